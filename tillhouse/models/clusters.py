@@ -17,10 +17,11 @@ def cluster_customers(lines: DataFrame, clusters: int = 4, seed: int = 0) -> Dat
     ``cluster_no`` counts from 1, starting with the group that has the highest mean sales.
     """
     customers = customer_traits(lines)
-    if customers.isEmpty():
+    coordinates = _standardised(customers)
+    if not coordinates:
         return customers.withColumn("cluster_no", F.lit(1))
 
-    points = customers.withColumn("features", _standardised(customers))
+    points = customers.withColumn("features", array_to_vector(F.array(*coordinates)))
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005).fit(points)
     assigned = model.transform(points)
 
@@ -44,11 +45,10 @@ def customer_traits(lines: DataFrame) -> DataFrame:
     return customers.withColumn("recency_days", recency).select("customer_id", *_TRAITS)
 
 
-def _standardised(customers: DataFrame) -> Column:
+def _standardised(customers: DataFrame) -> list[Column]:
+    """A standard score for each trait that varies; one that does not separates nobody."""
     logs = [F.log1p(trait) for trait in _TRAITS]
-    moments = customers.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    scores = (
-        (log - mean) / deviation if deviation else F.lit(0.0)
-        for log, (mean, deviation) in zip(logs, moments)
-    )
-    return array_to_vector(F.array(*scores))
+    moments = customers.agg(
+        *(F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs)
+    ).first()
+    return [(log - mean) / spread for log, (mean, spread, varies) in zip(logs, moments) if varies]

@@ -66,18 +66,19 @@ def predict_losses(training: DataFrame, unseen: DataFrame) -> DataFrame:
     lookups = concurrently(known.sparkSession, [partial(experience, by) for by in groups])
     expected_cost = _mean("product_id", "cost", _mean("sub_category", "cost", F.lit(cost_ratio)))
     loss_rate = _mean("discount", "losses", F.lit(losses / lines))
-    features = array_to_vector(
-        F.array(F.expr(list_share) - expected_cost, F.log(loss_rate / (1 - loss_rate)))
-    )
+    inputs = [F.expr(list_share) - expected_cost, F.log(loss_rate / (1 - loss_rate))]
 
-    def with_features(rows: DataFrame) -> DataFrame:
-        return look_up(rows, *lookups, spread_by="row_id").withColumn("features", features)
+    examples = look_up(known, *lookups, spread_by="row_id").select(
+        array_to_vector(F.array(*inputs)).alias("features"), F.col("own_losses").alias("label")
+    )
+    model = LogisticRegression(regParam=1e-6, tol=1e-4).fit(pin(examples))
 
-    examples = pin(with_features(known).select("features", "own_losses"))
-    model = LogisticRegression(labelCol="own_losses", regParam=1e-6, tol=1e-4).fit(examples)
+    # Scoring by expression keeps it inside Spark's generated code.
+    log_odds = sum((x * float(w) for x, w in zip(inputs, model.coefficients)), model.intercept)
     anonymous = unseen.selectExpr("*", "0 AS own_lines", "0 AS own_losses", "0 AS own_cost")
-    scored = model.transform(with_features(anonymous))
-    return scored.select(*unseen.columns, vector_to_array("probability")[1].alias("loss_probability"))
+    return look_up(anonymous, *lookups, spread_by="row_id").select(
+        *unseen.columns, (1 / (1 + F.exp(-log_odds))).alias("loss_probability")
+    )
 
 
 def score_latest_year(lines: DataFrame) -> DataFrame:

@@ -17,24 +17,26 @@ from tillhouse.operators.joins import Lookup, look_up
 Ordering = Sequence[Column | str]
 
 RANGE = "_range"
-_PLACE = "_place"
+PLACE = "_place"
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _PLACE_MASK = 2**33 - 1
 
 
 def sorted_ranges(rows: DataFrame, order_by: Ordering) -> DataFrame:
-    """Sort rows into ranges of similar size, numbered in the column ``RANGE``.
+    """Sort rows into ranges of similar size, adding the ``RANGE`` and each row's ``PLACE`` in it.
 
     The result is pinned because Spark draws the borders between ranges from a sample, and would
     draw different ones each time it was evaluated.
     """
-    return pin(rows.orderBy(*order_by).withColumn(RANGE, F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
+    return pin(ranged.withColumns({RANGE: F.spark_partition_id(), PLACE: place}))
 
 
 def number_rows(rows: DataFrame, order_by: Ordering, name: str, start: int = 1) -> DataFrame:
     """Put a gapless ``bigint`` number, counted from ``start``, in front of each row."""
-    ranged = _placed_ranges(rows, order_by)
+    ranged = sorted_ranges(rows, order_by)
     return ranged.select((_position(ranged) + start).alias(name), *rows.columns)
 
 
@@ -42,8 +44,8 @@ def rank_with_running_total(
     rows: DataFrame, order_by: Ordering, measure: str, rank: str, running_total: str
 ) -> DataFrame:
     """Add each row's rank from 1, and the sum of ``measure`` through that row."""
-    ranged = _placed_ranges(rows, order_by)
-    so_far = Window.partitionBy(RANGE).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = sorted_ranges(rows, order_by)
+    so_far = Window.partitionBy(RANGE).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)
     return ranged.select(
         *rows.columns,
         (_position(ranged) + 1).alias(rank),
@@ -79,14 +81,8 @@ def assign_tiers(
     return numbered.select(*rows.columns, (tier + 1).alias(name))
 
 
-def _placed_ranges(rows: DataFrame, order_by: Ordering) -> DataFrame:
-    """As ``sorted_ranges``, with each row's place in its range as well."""
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return pin(rows.orderBy(*order_by).withColumns({RANGE: F.spark_partition_id(), _PLACE: place}))
-
-
 def _position(ranged: DataFrame) -> Column:
-    return _before_range(ranged, F.count("*")) + F.col(_PLACE)
+    return _before_range(ranged, F.count("*")) + F.col(PLACE)
 
 
 def _before_range(ranged: DataFrame, total: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import fold_case
 from tillhouse.operators.hot_keys import PARTS, HotKeys
-from tillhouse.operators.ordering import RANGE, sorted_ranges
+from tillhouse.operators.ordering import PLACE, RANGE, sorted_ranges
 
 _CONTENT = "_content"
 
@@ -72,7 +72,7 @@ def chain_versions(
     """
     marked = HotKeys(versions, [key]).mark(versions)
     ordinary = marked.where(F.col(PARTS) == 1).withColumn(RANGE, F.lit(0))
-    hot = sorted_ranges(marked.where(F.col(PARTS) > 1), [key, version])
+    hot = sorted_ranges(marked.where(F.col(PARTS) > 1), [key, version]).drop(PLACE)
     as_previous, as_following = F.struct(version, *previous), F.struct(version, *following)
 
     across = Window.partitionBy(key).orderBy(RANGE)
