@@ -12,7 +12,7 @@ from tillhouse.plans.bronze import UNCONVERTIBLE_ROWS, BatchRefused, import_hist
 from tillhouse.plans.cleansing import cleanse, enrich_sales, silver_rules
 from tillhouse.plans.options import LoadOptions
 from tillhouse.plans.runs import backfill, build_warehouse, refresh_warehouse
-from tillhouse.plans.silver import merge_silver, write_silver
+from tillhouse.plans.silver import import_silver, load_silver, merge_latest, offer_to_silver
 from tillhouse.plans.staging import MALFORMED_LINES
 from tillhouse.plans.warehouse import BRONZE, SILVER, STAGING, Warehouse
 from tillhouse.schema import LINE_VERSION, ORDER_COLUMNS, RAW_LINE
@@ -149,14 +149,28 @@ def test_each_rule_rejects_what_it_names(spark):
     ]
 
 
-def test_silver_refuses_violations_and_stays_intact(spark, warehouse):
-    write_silver(warehouse, enrich_sales(lines_frame(spark, [line(1)])))
+def test_silver_takes_a_sound_candidate_and_refuses_any_other(spark, warehouse):
+    offer_to_silver(warehouse, lines_frame(spark, [line(1)]))
+    unsound = lines_frame(spark, [line(2), line(2), line(3, order_id="x" * 21)])
+    failed = offer_to_silver(warehouse, unsound).where("NOT passed")
+    assert values(failed, "rule_name", "violations") == [("primary_key", 2), ("text_length", 1)]
+    assert stored(warehouse, SILVER, "row_id") == [(1,)]
+
+
+def test_a_rebuild_that_fails_its_check_keeps_the_old_silver(spark, warehouse, monkeypatch):
+    import_silver(warehouse, lines_frame(spark, [line(1)]))
+    monkeypatch.setattr("tillhouse.plans.silver.cleanse", lambda rows, _: enrich_sales(rows))
+    with pytest.raises(ConstraintViolation, match="positive_quantity"):
+        load_silver(warehouse, history=frame(spark, LINE_VERSION, [version(1, 2, quantity=0)]))
+    assert stored(warehouse, SILVER, "row_id") == [(1,)]
+    assert values(load_report(warehouse), "layer", "status") == [("silver", "failed")]
+
+
+def test_a_merge_that_would_double_a_line_keeps_the_old_silver(spark, warehouse):
+    import_silver(warehouse, lines_frame(spark, [line(1)]))
     with pytest.raises(ConstraintViolation, match="primary_key"):
-        twice = [line(2), line(2, order_date="2020-01-01")]
-        write_silver(warehouse, enrich_sales(lines_frame(spark, twice)))
-    with pytest.raises(ConstraintViolation, match="text_length"):
-        merge_silver(warehouse, frame(spark, LINE_VERSION, [version(1, 1, order_id="x" * 21)]))
-    assert stored(warehouse, SILVER, "row_id", "order_id") == [(1, "O1")]
+        merge_latest(warehouse, lines_frame(spark, [line(2), line(2, order_date="2020-01-01")]))
+    assert stored(warehouse, SILVER, "row_id") == [(1,)]
 
 
 def test_the_summary_follows_moves_and_removals_and_counts_nothing_twice(spark, warehouse):

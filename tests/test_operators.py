@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import final_plan, frame, settings, values
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import repeated_pairs
+from tillhouse.operators.equality import Equality, new_rows
 from tillhouse.operators.joins import Lookup, broadcast_limit, look_up
 from tillhouse.operators.ordering import assign_tiers, number_rows, rank_with_running_total
 from tillhouse.operators.rules import (
@@ -21,7 +22,7 @@ from tillhouse.operators.rules import (
     not_null,
     one_of,
 )
-from tillhouse.operators.versions import chain_versions, latest_per_key, new_rows, row_content
+from tillhouse.operators.versions import chain_versions, latest_per_key
 
 ROWS = 30_000
 
@@ -85,9 +86,9 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_fits(spark, skewed):
         return Lookup(spark.range(10).selectExpr("id AS key", f"space({width}) AS text"), ["key"])
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2KB"}):
-        assert broadcast_limit(spark) == 2048
+        assert broadcast_limit(spark) == 20_480
         assert "hashpartitioning" not in final_plan(look_up(skewed, table(10), spread_by="id"))
-        assert "SortMergeJoin" in final_plan(look_up(skewed, table(300), spread_by="id"))
+        assert "SortMergeJoin" in final_plan(look_up(skewed, table(3000), spread_by="id"))
 
 
 def test_the_latest_version_is_kept_with_its_nulls(spark):
@@ -117,9 +118,9 @@ def test_new_rows_is_a_set_difference_that_ignores_trailing_spaces(spark):
     incoming = frame(
         spark, schema, [(None, "seen"), (None, " seen"), (None, "SEEN"), (1, "b  "), (1, "b ")]
     )
-    exact = new_rows(incoming, history, row_content(incoming, list(schema)))
+    exact = new_rows(incoming, history, Equality(schema))
     assert values(exact) == [(None, " seen"), (None, "SEEN"), (1, "b ")]
-    any_case = new_rows(incoming, history, row_content(incoming, list(schema), ignore_case=True))
+    any_case = new_rows(incoming, history, Equality(schema, ignore_case=True))
     assert values(any_case) == [(None, " seen"), (1, "b ")]
 
 

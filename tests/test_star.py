@@ -5,7 +5,7 @@ from tests.support import final_plan, line, lines_frame, settings, values
 from tillhouse.datasets import ORDER_LINES
 from tillhouse.operators.rules import ConstraintViolation
 from tillhouse.plans.cleansing import enrich_sales
-from tillhouse.plans.silver import write_silver
+from tillhouse.plans.silver import import_silver
 from tillhouse.star import changing
 from tillhouse.star.build import build_star, dim_date
 from tillhouse.star.model import CUSTOMER, PRODUCT
@@ -41,7 +41,7 @@ def test_the_views_equal_the_built_star(spark, warehouse, small_data):
     lines = enrich_sales(ORDER_LINES.read(spark, small_data))
     publish_gold(warehouse)
     assert read_view(warehouse, "dim_customer").isEmpty()
-    write_silver(warehouse, lines)
+    import_silver(warehouse, lines)
 
     star = build_star(lines)
     tables = {f"dim_{dimension.name}": members for dimension, members in star.members.items()}
@@ -57,7 +57,7 @@ def test_the_views_number_many_members_and_split_a_hot_customer(spark, warehouse
         .withColumn("customer_id", F.expr("format_string('C%05d', greatest(row_id - 20000, 1))"))
         .repartition(8)
     )
-    write_silver(warehouse, lines)
+    import_silver(warehouse, lines)
     publish_gold(warehouse)
     keys = values(read_view(warehouse, "dim_customer"), "customer_key", "customer_id")
     assert keys == [(key, f"C{key:05}") for key in range(1, 20_001)]

@@ -24,10 +24,10 @@ def sales_cube(lines: DataFrame) -> DataFrame:
 
     ``grouping_level`` has a bit for each axis that is left out, from 8 for the year down to 1.
     """
-    lines = lines.withColumn("year", order_year())
-    cells = lines.groupBy(*CUBE_AXES).agg(line_items(), total_sales(), total_profit())
+    lines = lines.withColumn("finest", F.struct(order_year(), *CUBE_AXES[1:]))
+    cells = lines.groupBy("finest").agg(line_items(), total_sales(), total_profit())
     parts = (
-        cells.select("*", F.explode(_containing_cells(F.struct(*CUBE_AXES))).alias("cell")),
+        cells.select("*", F.explode(_containing_cells("array(finest)")).alias("cell")),
         _distinct_per_cell(lines, "order_id", "total_orders"),
         _distinct_per_cell(lines, "customer_id", "customer_count"),
     )
@@ -122,23 +122,22 @@ def _distinct_per_cell(lines: DataFrame, counted: str, name: str) -> DataFrame:
     """
     footprints = (
         lines.groupBy(counted)
-        .agg(F.sort_array(F.collect_set(F.struct(*CUBE_AXES))).alias("finest"))
-        .groupBy("finest")
+        .agg(F.sort_array(F.collect_set("finest")).alias("footprint"))
+        .groupBy("footprint")
         .agg(F.count("*").alias(name))
     )
-    reached = F.array_distinct(F.flatten(F.transform("finest", _containing_cells)))
-    return footprints.select(F.explode(reached).alias("cell"), name)
+    return footprints.select(F.explode(_containing_cells("footprint")).alias("cell"), name)
 
 
-def _containing_cells(finest: Column) -> Column:
-    """The cell of each grouping level that contains a finest cell."""
+def _containing_cells(finest_cells: str) -> Column:
+    """The distinct cells, of all grouping levels, that contain any of an array of finest cells."""
 
     def at(level: int) -> Column:
         left_out = format(level, f"0{len(CUBE_AXES)}b")
-        axes = (
-            (F.lit(None) if bit == "1" else finest[axis]).alias(axis)
-            for axis, bit in zip(CUBE_AXES, left_out)
+        axes = ", ".join(
+            f"IF({bit} = 1, NULL, cell.{axis}) AS {axis}" for axis, bit in zip(CUBE_AXES, left_out)
         )
-        return F.struct(F.lit(level).alias("grouping_level"), *axes)
+        widened = f"transform({finest_cells}, cell -> struct({level} AS grouping_level, {axes}))"
+        return F.array_distinct(F.expr(widened))
 
-    return F.array(*map(at, range(2 ** len(CUBE_AXES))))
+    return F.concat(*map(at, range(2 ** len(CUBE_AXES))))

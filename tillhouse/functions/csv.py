@@ -13,22 +13,14 @@ _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields with their quotes still on, or null if its quoting is broken."""
+    """The texts of a line's fields, or null if its quoting is broken."""
     delimited = F.concat(F.lit(","), line)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         delimited.rlike(rf"\A(?:,(?:{_FIELD}))*+\z"),
-        F.regexp_extract_all(delimited, F.lit(f",({_FIELD})")),
+        F.transform(F.regexp_extract_all(delimited, F.lit(f",({_FIELD})")), _unquoted),
     )
 
 
-def field_value(fields: str, position: int) -> Column:
-    """The text of one field of ``split_fields``, counted from 0. An empty field is null."""
-    field = f"get({fields}, {position})"
-    return F.expr(
-        f"""CASE
-            WHEN {field} IN ('', '""') THEN NULL
-            WHEN startswith({field}, '"')
-                THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-            ELSE {field}
-        END"""
-    )
+def _unquoted(field: Column) -> Column:
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

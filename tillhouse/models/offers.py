@@ -1,6 +1,6 @@
 """Products to offer each customer next."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.execution import pin
@@ -21,67 +21,63 @@ def recommend_products(lines: DataFrame, offers: int = 10, prior_products: int =
     ``offers`` plus the number of products that the customer has from that list.
     """
     owned = pin(lines.select("customer_id", "product_id").distinct())
-    products = pin(_catalogue(lines, owned))
-    homes = Lookup(products.select("product_id", "sub_category"), ["product_id"])
-    purchases = look_up(owned, homes, spread_by="customer_id")
-
-    # A null ``list`` is the overall best-seller list. A customer has one row per list.
-    on_lists = F.explode(F.array("sub_category", F.lit(None))).alias("list")
-    holdings = pin(
-        purchases.select("customer_id", on_lists)
-        .groupBy("customer_id", "list")
-        .agg(F.count("*").alias("held"))
-    )
-    best_sellers = number_within(
-        products.select("*", on_lists), ["list"], [F.desc("buyers"), "product_id"], "place", "size"
-    )
-    places = holdings.select(
-        "customer_id",
-        "list",
-        F.explode(F.sequence(F.lit(1), F.col("held") + offers)).alias("place"),
+    products = _catalogue(lines, owned)
+    places = _holdings(owned, products).withColumn(
+        "place", F.explode(F.sequence(F.lit(1), F.col("held") + offers))
     )
-    listed = Lookup(best_sellers.drop("size"), ["list", "place"], null_safe=["list"])
-    candidates = (
-        look_up(places, listed, spread_by="customer_id", how="inner")
-        .drop("list", "place")
-        .distinct()
-        .join(owned, ["customer_id", "product_id"], "left_anti")
+    candidates = look_up(places, _best_sellers(products), spread_by="customer_id", how="inner")
+
+    # The overall list knows nothing of taste; where that matters, the product's own list has it too.
+    taste = "IF(list IS NULL, 0, held) * group_share"
+    score = F.expr(f"({taste} + {prior_products} * overall_share) / (all_held + {prior_products})")
+    unbought = (
+        candidates.select("customer_id", "product_id", score.alias("score"))
+        .unionByName(owned, allowMissingColumns=True)
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
+        .where("NOT is_owned")
     )
-    return _best(pin(candidates), holdings, offers, prior_products)
+    # Spark keeps only each customer's best in every task before it shuffles them for this window.
+    by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return unbought.select(
+        "customer_id", F.row_number().over(by_score).alias("rank_no"), "product_id", "score"
+    ).where(F.col("rank_no") <= offers)
 
 
-def _catalogue(lines: DataFrame, owned: DataFrame) -> DataFrame:
-    """Each product's latest sub-category, and its share of the buyers there and overall."""
+def _catalogue(lines: DataFrame, owned: DataFrame) -> Lookup:
+    """Each product's latest sub-category and its number of buyers."""
     homes = lines.groupBy("product_id").agg(
         F.max_by("sub_category", F.struct("order_date", "row_id")).alias("sub_category")
     )
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    products = pin(homes.join(buyers, "product_id"))
-    groups = products.groupBy("sub_category").agg(F.sum("buyers").alias("group_buyers"))
-    return look_up(products, Lookup(groups, ["sub_category"]), spread_by="product_id").select(
-        *products.columns,
-        (F.col("buyers") / F.col("group_buyers")).alias("group_share"),
-        (F.col("buyers") / products.agg(F.sum("buyers")).scalar()).alias("overall_share"),
-    )
+    return Lookup(homes.join(buyers, "product_id"), ["product_id"])
 
 
-def _best(candidates: DataFrame, holdings: DataFrame, offers: int, prior: int) -> DataFrame:
-    """Score the candidates. Spark keeps each customer's best per task before it shuffles them."""
-    in_group = holdings.selectExpr("customer_id", "list AS sub_category", "held AS held_in_group")
-    overall = holdings.where("list IS NULL").drop("list")
-    informed = look_up(
-        candidates,
-        Lookup(in_group, ["customer_id", "sub_category"]),
-        Lookup(overall, ["customer_id"]),
-        spread_by="product_id",
-    )
-    score = F.expr(
-        f"(coalesce(held_in_group, 0) * group_share + {prior} * overall_share) / (held + {prior})"
+def _lists() -> Column:
+    """The two lists that a product is on: its sub-category's, and the overall one, which is null."""
+    return F.explode(F.array("sub_category", F.lit(None)))
+
+
+def _holdings(owned: DataFrame, products: Lookup) -> DataFrame:
+    """Per customer and list, the products ``held`` from it, and those from all lists."""
+    return pin(
+        look_up(owned, products, spread_by="customer_id")
+        .withColumn("list", _lists())
+        .groupBy("customer_id", "list")
+        .agg(F.count("*").alias("held"))
+        .withColumn("all_held", F.max("held").over(Window.partitionBy("customer_id")))
     )
-    by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        informed.withColumn("score", score)
-        .withColumn("rank_no", F.row_number().over(by_score))
-        .where(F.col("rank_no") <= offers)
-        .select("customer_id", "rank_no", "product_id", "score")
+
+
+def _best_sellers(products: Lookup) -> Lookup:
+    """The product at each place of each list, with its share of the buyers in its group and all."""
+    groups = products.table.groupBy("sub_category").agg(F.sum("buyers").alias("group_buyers"))
+    all_buyers = products.table.agg(F.sum("buyers")).scalar()
+    entries = look_up(products.table, Lookup(groups, ["sub_category"]), spread_by="product_id").select(
+        _lists().alias("list"),
+        "product_id",
+        (F.col("buyers") / F.col("group_buyers")).alias("group_share"),
+        (F.col("buyers") / all_buyers).alias("overall_share"),
     )
+    placed = number_within(entries, ["list"], [F.desc("overall_share"), "product_id"], "place", "size")
+    return Lookup(placed.drop("size"), ["list", "place"], null_safe=["list"])

@@ -20,20 +20,19 @@ def coerce_types(
     a failure only in a ``required`` column. Two columns are added: ``bad_columns`` joins the names
     of the failed columns with commas, and ``raw`` keeps the original text of rows that have any.
     """
-    others = [name for name in rows.columns if name not in schema]
-    typed = rows.selectExpr(
-        *others,
-        *(
-            f"{converted_sql(name, sql_type, max_lengths.get(name))} AS {name}"
-            for name, sql_type in schema.items()
-        ),
-        *(f"{name} AS _raw_{name}" for name in schema),
-    )
-    failed = ", ".join(
-        f"IF({failed_sql(f'_raw_{name}', name, sql_type, name in required)}, '{name}', NULL)"
+    converted = {
+        name: converted_sql(name, sql_type, max_lengths.get(name))
+        for name, sql_type in schema.items()
+    }
+    failures = (
+        f"IF({failed_sql(name, converted[name], sql_type, name in required)}, '{name}', NULL)"
         for name, sql_type in schema.items()
     )
-    originals = ", ".join(f"_raw_{name} AS {name}" for name in schema)
-    return typed.selectExpr("*", f"concat_ws(',', {failed}) AS bad_columns").selectExpr(
-        *others, *schema, "bad_columns", f"IF(bad_columns = '', NULL, struct({originals})) AS raw"
+    # Spark evaluates an expression only once per row, however often a projection repeats it.
+    bad_columns = f"concat_ws(',', {', '.join(failures)})"
+    return rows.selectExpr(
+        *(name for name in rows.columns if name not in schema),
+        *(f"{value} AS {name}" for name, value in converted.items()),
+        f"{bad_columns} AS bad_columns",
+        f"IF({bad_columns} = '', NULL, struct({', '.join(schema)})) AS raw",
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.execution import pin
@@ -10,20 +10,23 @@ from tillhouse.execution import pin
 PARTS = "_parts"
 
 _SAMPLED_SHARE = 0.01
-_PARTS_PER_TASK = 4
+_SLOTS_PER_TASK = 4
+
+
+def work_slots(spark: SparkSession) -> int:
+    """Into how many pieces to cut work so that hashing them to shuffle tasks comes out even."""
+    return _SLOTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 class HotKeys:
     """The frequent keys of some rows, each with the number of parts to split it into.
 
-    The work is divided into a few slots per shuffle task, and a key gets as many parts as its share
-    of the rows would fill. Fewer keys than there are slots can fill more than one, so this list is
-    safe to broadcast whatever the data. Shares come from a sample, which decides only how work is
-    spread and never what a job returns.
+    A key gets as many parts as the ``work_slots`` that its share of the rows would fill. Fewer keys
+    than there are slots can fill more than one, so this list is safe to broadcast whatever the
+    data. Shares come from a sample, which decides how work is spread but never what a job returns.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._names = {name: f"_hot_{name}" for name in key}
         counts = (
             rows.select(*key)
@@ -33,7 +36,7 @@ class HotKeys:
             .count()
         )
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
-        parts = F.ceil(share * tasks * _PARTS_PER_TASK)
+        parts = F.ceil(share * work_slots(rows.sparkSession))
         self._parts = pin(counts.withColumn(PARTS, parts).where(F.col(PARTS) > 1).drop("count"))
 
     def mark(self, rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ several tasks and that key's few table rows copied to each of them.
 import re
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -18,6 +18,9 @@ from tillhouse.operators.hot_keys import PARTS, HotKeys
 _SALT = "_salt"
 _BYTES_PER_FIELD = 16
 
+# Spark holds compressed files against its broadcast threshold; in memory, rows are this much larger.
+_EXPANSION = 10
+
 
 class Lookup:
     """A table made ready for joins on the columns ``on``: computed once, and measured.
@@ -28,12 +31,10 @@ class Lookup:
     def __init__(
         self, table: DataFrame, on: Sequence[str], null_safe: Collection[str] = ()
     ) -> None:
-        measured = Observation()
-        row_bytes = " + ".join(_field_bytes(field) for field in table.schema)
-        self.table = pin(table.observe(measured, F.expr(f"sum({row_bytes}) AS bytes")))
+        self.table = pin(table)
         self.on = tuple(on)
         self.null_safe = frozenset(null_safe)
-        self.fits_broadcast = (measured.get["bytes"] or 0) <= broadcast_limit(table.sparkSession)
+        self.fits_broadcast = _bytes_in_memory(self.table) <= broadcast_limit(table.sparkSession)
 
 
 def look_up(rows: DataFrame, *lookups: Lookup, spread_by: str, how: str = "left") -> DataFrame:
@@ -54,10 +55,10 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: str, how: str = "left"
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasts are turned off."""
+    """The most bytes of rows to broadcast; negative if the session has broadcasts turned off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return _EXPANSION * int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def _salted_join(
@@ -84,6 +85,11 @@ def _join(
     return joined.drop(*theirs.values())
 
 
+def _bytes_in_memory(table: DataFrame) -> int:
+    row_bytes = " + ".join(_field_bytes(field) for field in table.schema)
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
 def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, (StringType, BinaryType)):
         content = field.name

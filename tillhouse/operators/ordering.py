@@ -23,13 +23,14 @@ PLACE = "_place"
 _PLACE_MASK = 2**33 - 1
 
 
-def sorted_ranges(rows: DataFrame, order_by: Ordering) -> DataFrame:
+def sorted_ranges(rows: DataFrame, order_by: Ordering, ranges: int | None = None) -> DataFrame:
     """Sort rows into ranges of similar size, adding the ``RANGE`` and each row's ``PLACE`` in it.
 
-    The result is pinned because Spark draws the borders between ranges from a sample, and would
-    draw different ones each time it was evaluated.
+    Unless ``ranges`` is given, their number adapts to the data. The result is pinned because Spark
+    draws the borders from a sample, and would draw different ones each time it was evaluated.
     """
-    ranged = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    layout = [ranges, *order_by] if ranges else order_by
+    ranged = rows.repartitionByRange(*layout).sortWithinPartitions(*order_by)
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     return pin(ranged.withColumns({RANGE: F.spark_partition_id(), PLACE: place}))
 

@@ -87,11 +87,7 @@ def check_constraints(rows: DataFrame, rules: Sequence[Rule], key: Sequence[str]
 
     Rules are counted without moving rows; only the key columns are shuffled.
     """
-    names = [rule.name for rule in rules]
-    by_rule = rows.agg(F.count("*").alias("rows_checked"), *violation_counts(rules)).unpivot(
-        "rows_checked", names, "rule_name", "violations"
-    )
-    by_key = (
+    findings = (
         rows.groupBy(*key)
         .agg(F.count("*").alias("copies"))
         .selectExpr(
@@ -100,12 +96,17 @@ def check_constraints(rows: DataFrame, rules: Sequence[Rule], key: Sequence[str]
             "coalesce(sum(copies), 0) AS rows_checked",
         )
     )
-    return by_key.unionByName(by_rule).withColumn("passed", F.col("violations") == 0)
+    if rules:
+        counts = rows.agg(F.count("*").alias("rows_checked"), *violation_counts(rules))
+        by_rule = counts.unpivot("rows_checked", counts.columns[1:], "rule_name", "violations")
+        findings = findings.unionByName(by_rule)
+    return findings.withColumn("passed", F.col("violations") == 0)
 
 
-def enforce_constraints(rows: DataFrame, rules: Sequence[Rule], key: Sequence[str]) -> None:
-    """Raise ``ConstraintViolation`` unless the key is unique and every row passes every rule."""
+def enforce_constraints(rows: DataFrame, rules: Sequence[Rule], key: Sequence[str]) -> int:
+    """Count the rows, and raise ``ConstraintViolation`` if a key repeats or a rule is broken."""
     findings = check_constraints(rows, rules, key).collect()
     violations = {row.rule_name: row.violations for row in findings if not row.passed}
     if violations:
         raise ConstraintViolation(violations)
+    return findings[0].rows_checked

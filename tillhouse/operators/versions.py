@@ -5,12 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import fold_case
-from tillhouse.operators.hot_keys import PARTS, HotKeys
+from tillhouse.operators.hot_keys import PARTS, HotKeys, work_slots
 from tillhouse.operators.ordering import PLACE, RANGE, sorted_ranges
 
-_CONTENT = "_content"
-
 
 def latest_per_key(
     versions: DataFrame, key: Sequence[str], version: Column | str, *aggregates: Column
@@ -28,33 +25,6 @@ def latest_per_key(
     return grouped.select(*own, *extras)
 
 
-def row_content(rows: DataFrame, columns: Sequence[str], ignore_case: bool = False) -> Column:
-    """What makes two rows the same: typed values, null matching null, trailing spaces ignored."""
-    types = dict(rows.dtypes)
-
-    def comparable(name: str) -> Column | str:
-        if types[name] != "string":
-            return name
-        return F.rtrim(fold_case(name) if ignore_case else name).alias(name)
-
-    return F.struct(*map(comparable, columns))
-
-
-def first_of_equals(rows: DataFrame, content: Column) -> DataFrame:
-    """Of the rows with one ``content``, keep the one that sorts first by all columns in order."""
-    return _firsts(rows, content).select("_first.*")
-
-
-def new_rows(incoming: DataFrame, history: DataFrame, content: Column) -> DataFrame:
-    """Set difference: each incoming ``content`` that is nowhere in the history, once.
-
-    Of equal incoming rows the one that sorts first is kept. Copies on either side are collapsed
-    before the shuffle, and the join reuses that shuffle.
-    """
-    known = history.select(content.alias(_CONTENT)).distinct()
-    return _firsts(incoming, content).join(known, _CONTENT, "left_anti").select("_first.*")
-
-
 def chain_versions(
     versions: DataFrame,
     key: str,
@@ -72,7 +42,8 @@ def chain_versions(
     """
     marked = HotKeys(versions, [key]).mark(versions)
     ordinary = marked.where(F.col(PARTS) == 1).withColumn(RANGE, F.lit(0))
-    hot = sorted_ranges(marked.where(F.col(PARTS) > 1), [key, version]).drop(PLACE)
+    hot_rows, ranges = marked.where(F.col(PARTS) > 1), work_slots(versions.sparkSession)
+    hot = sorted_ranges(hot_rows, [key, version], ranges).drop(PLACE)
     as_previous, as_following = F.struct(version, *previous), F.struct(version, *following)
 
     across = Window.partitionBy(key).orderBy(RANGE)
@@ -101,7 +72,3 @@ def chain_versions(
             F.coalesce(F.lead(as_following).over(within), "_after").alias("following"),
         )
     )
-
-
-def _firsts(rows: DataFrame, content: Column) -> DataFrame:
-    return rows.groupBy(content.alias(_CONTENT)).agg(F.min(F.struct("*")).alias("_first"))

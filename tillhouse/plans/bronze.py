@@ -4,15 +4,16 @@ Any number of batches are loaded in one pass, with the outcome of loading them o
 ascending ``batch_no``. The history, which dwarfs a delivery, is then read once and not per batch.
 """
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently, snapshot
 from tillhouse.operators.coercion import coerce_types
 from tillhouse.operators.dimensions import next_key
+from tillhouse.operators.equality import Equality, first_of_equals, new_rows
 from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.operators.ordering import number_rows
-from tillhouse.operators.versions import first_of_equals, latest_per_key, new_rows, row_content
+from tillhouse.operators.versions import latest_per_key
 from tillhouse.plans.audit import LoadResult, logged
 from tillhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from tillhouse.plans.warehouse import BRONZE, STAGING, TableSpec, Warehouse
@@ -115,17 +116,10 @@ def versions_of(history: DataFrame, lines: DataFrame) -> DataFrame:
 
 def mark_reverts(versions: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``is_revert`` to some of the history's versions: does it equal an older one?"""
-    content = row_content(history, ORDER_COLUMNS)
-    first_seen = (
-        versions_of(history, versions)
-        .groupBy(content.alias("content"))
-        .agg(F.min("bronze_id").alias("first_id"))
-    )
-    return (
-        versions.withColumn("content", content)
-        .join(first_seen, "content")
-        .select(*versions.columns, (F.col("first_id") < F.col("bronze_id")).alias("is_revert"))
-    )
+    related = versions_of(history, versions).select("bronze_id", *ORDER_COLUMNS)
+    originals = first_of_equals(related, Equality(ORDER_LINE))
+    flags = originals.selectExpr("bronze_id", "false AS is_revert")
+    return versions.join(flags, "bronze_id", "left").fillna({"is_revert": True})
 
 
 def _append_new(warehouse: Warehouse, incoming: DataFrame, options: LoadOptions) -> dict[int, int]:
@@ -137,21 +131,22 @@ def _append_new(warehouse: Warehouse, incoming: DataFrame, options: LoadOptions)
         [lambda: versions_of(history, incoming), lambda: next_key(history, "bronze_id")],
     )
     select_new = _changed_rows if options.keep_reverts else new_rows
-    fresh = select_new(incoming, related, row_content(incoming, ORDER_COLUMNS, options.ignore_case))
+    fresh = select_new(incoming, related, Equality(ORDER_LINE, options.ignore_case))
     numbered = number_rows(fresh, ["batch_no", *ORDER_COLUMNS], "bronze_id", first_id)
     appended = bronze.append(numbered.withColumn("bronze_load_date", F.localtimestamp()))
     return dict(appended.groupBy("batch_no").count().collect())
 
 
-def _changed_rows(incoming: DataFrame, history: DataFrame, content: Column) -> DataFrame:
+def _changed_rows(incoming: DataFrame, history: DataFrame, equality: Equality) -> DataFrame:
     """Each batch's last word on a line, where it differs from the line's state before the batch.
 
     A line's window holds its stored state and at most one row per batch.
     """
-    distinct = first_of_equals(incoming, F.struct("batch_no", content))
+    distinct = first_of_equals(incoming, equality, within=["batch_no"])
     sent = distinct.groupBy("batch_no", "row_id").agg(F.max(F.struct("*")).alias("last"))
     stored = latest_per_key(history.select("bronze_id", *ORDER_COLUMNS), ["row_id"], "bronze_id")
     states = sent.select("last.*").unionByName(stored.drop("bronze_id"), allowMissingColumns=True)
+    content = F.struct(*equality.compared().values())
     in_turn = Window.partitionBy("row_id").orderBy(F.asc_nulls_first("batch_no"))
     return (
         states.withColumn("is_change", ~content.eqNullSafe(F.lag(content).over(in_turn)))

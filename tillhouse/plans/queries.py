@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import ORDER_HISTORY, ORDER_LINES, STAGED_ORDERS
 from tillhouse.plans import bronze, runs, silver, summary
 from tillhouse.plans.audit import LOAD_LOG, SUCCEEDED
-from tillhouse.plans.cleansing import enrich_sales
 from tillhouse.plans.options import LoadOptions
 from tillhouse.plans.warehouse import BRONZE, SILVER, Warehouse, scratch_warehouse
 from tillhouse.schema import ENRICHED_LINE, ORDER_COLUMNS
@@ -45,15 +44,14 @@ def load_bronze_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rebuilt from the history: latest versions, validated, trimmed and enriched."""
     with scratch_warehouse(spark) as warehouse:
-        bronze.import_history(warehouse, ORDER_HISTORY.read(spark, data_dir))
-        silver.load_silver(warehouse)
+        silver.load_silver(warehouse, history=ORDER_HISTORY.read(spark, data_dir))
         return warehouse.table(SILVER).read().select(*ENRICHED_LINE)
 
 
 def merge_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the history is merged into the existing lines, with what befell each row."""
     with scratch_warehouse(spark) as warehouse:
-        silver.write_silver(warehouse, enrich_sales(ORDER_LINES.read(spark, data_dir)))
+        silver.import_silver(warehouse, ORDER_LINES.read(spark, data_dir))
         actions = silver.merge_silver(warehouse, ORDER_HISTORY.read(spark, data_dir))
         merged = warehouse.table(SILVER).read().select(*ORDER_COLUMNS)
     return with_actions(merged, actions, ["row_id"])

@@ -1,9 +1,12 @@
 """Silver: one valid, current row per line, by full rebuild or by merging new versions."""
 
-from pyspark.sql import DataFrame, Observation
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.rules import enforce_constraints
+from tillhouse.execution import concurrently, pin
+from tillhouse.operators.rules import check_constraints, enforce_constraints
 from tillhouse.plans.audit import LoadResult, logged
 from tillhouse.plans.cleansing import (
     cleanse,
@@ -11,6 +14,7 @@ from tillhouse.plans.cleansing import (
     is_valid,
     latest_versions,
     silver_constraints,
+    silver_rules,
     trim_text,
 )
 from tillhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
@@ -20,37 +24,47 @@ from tillhouse.sources.merge import merge_into
 
 
 def load_silver(
-    warehouse: Warehouse, batch_no: int | None = None, options: LoadOptions = DEFAULT_OPTIONS
+    warehouse: Warehouse,
+    batch_no: int | None = None,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    history: DataFrame | None = None,
 ) -> LoadResult:
-    """Rebuild silver from all of bronze, and log the load. Invalid lines are left out."""
+    """Rebuild silver from all of bronze, or from another ``history``, and log the load.
+
+    Invalid lines are left out. The new rows are checked once more, as they were stored, before they
+    replace the old ones; on a ``ConstraintViolation`` silver stays as it was.
+    """
     with logged(warehouse, "silver", batch_no) as results:
-        history = warehouse.table(BRONZE).read().select("bronze_id", *ORDER_COLUMNS)
-        counts = Observation()
-        latest = (
-            latest_versions(history, F.count("*").alias("versions"))
-            .withColumn("valid", is_valid(options.ignore_case))
-            .observe(
-                counts,
-                F.zeroifnull(F.sum("versions")).alias("rows_read"),
-                F.count_if("valid").alias("rows_written"),
-                F.count_if(~F.col("valid")).alias("rows_rejected"),
-            )
+        versions = warehouse.table(BRONZE).read() if history is None else history
+        latest = latest_versions(versions.select("bronze_id", *ORDER_COLUMNS))
+        lines = _stamped(cleanse(latest, options.ignore_case))
+        draft, (read, known_lines) = concurrently(
+            warehouse.spark,
+            [
+                lambda: warehouse.table(SILVER).draft(lines),
+                lambda: versions.agg(F.count("*"), F.count_distinct("row_id")).first(),
+            ],
         )
-        write_silver(warehouse, cleanse(latest, options.ignore_case), options)
-        results.append(LoadResult(batch_no, **counts.get))
+        written = enforce_constraints(draft.read(), silver_rules(options.ignore_case), ["row_id"])
+        draft.publish()
+        results.append(LoadResult(batch_no, read, written, known_lines - written))
     return results[0]
 
 
-def write_silver(
-    warehouse: Warehouse, lines: DataFrame, options: LoadOptions = DEFAULT_OPTIONS
-) -> None:
-    """Replace silver with enriched lines, once they have passed its constraints.
+def import_silver(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Replace silver with order lines that were validated elsewhere, taking them as they are."""
+    warehouse.table(SILVER).replace(_stamped(enrich_sales(lines)))
+
 
-    Otherwise ``ConstraintViolation`` is raised and silver stays as it was.
+def offer_to_silver(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Import order lines only if they meet all of silver's constraints, and return the findings.
+
+    With even one violation nothing is written.
     """
-    draft = warehouse.table(SILVER).draft(_stamped(lines))
-    _check(draft.read(), options)
-    draft.publish()
+    findings = pin(check_constraints(lines, silver_constraints(), key=["row_id"]))
+    if findings.where("NOT passed").isEmpty():
+        import_silver(warehouse, lines)
+    return findings
 
 
 def merge_silver(
@@ -76,13 +90,9 @@ def merge_latest(
         key=["row_id"],
         compared=ORDER_COLUMNS,
         delete_when=~F.col("valid"),
-        check=lambda rows: _check(rows, options),
+        check=partial(enforce_constraints, rules=[], key=["row_id"]),
     )
 
 
 def _stamped(lines: DataFrame) -> DataFrame:
     return lines.withColumn("dwh_create_date", F.localtimestamp())
-
-
-def _check(rows: DataFrame, options: LoadOptions) -> None:
-    enforce_constraints(rows, silver_constraints(options.ignore_case), key=["row_id"])

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.execution import snapshot
 from tillhouse.functions.conversion import converted_sql, failed_sql
-from tillhouse.operators.versions import row_content
+from tillhouse.operators.equality import Equality
 from tillhouse.plans.bronze import CONVERTIBLE, REQUIRED, count_batches, type_lines, versions_of
 from tillhouse.schema import ORDER_COLUMNS, ORDER_LINE, TEXT_LIMITS
 
@@ -52,20 +52,21 @@ def diff_batches(staged: DataFrame, history: DataFrame) -> DataFrame:
     typed = snapshot(type_lines(staged).drop("raw"))
     incoming = typed.where(CONVERTIBLE)
     stored = versions_of(history, incoming).withColumn("batch_no", F.lit(_HISTORY))
-    compared = ("batch_no", "row_id", row_content(history, ORDER_COLUMNS).alias("content"))
-
-    # Both windows follow an aggregate, so each of their partitions has at most one row per batch.
-    def sent_before(*same: str) -> Column:
-        return F.min("batch_no").over(Window.partitionBy(*same)) < F.col("batch_no")
+    both = incoming.unionByName(stored, allowMissingColumns=True)
 
+    # A set of batches, like a line's window after the second grouping, has one entry per batch.
+    first_batch = F.min("batch_no").over(Window.partitionBy("row_id"))
     outcomes = (
-        incoming.select(*compared)
-        .unionByName(stored.select(*compared))
-        .distinct()
-        .withColumn("is_known", sent_before("row_id", "content"))
+        Equality(ORDER_LINE)
+        .group(both)
+        .agg(F.collect_set("batch_no").alias("sent_in"))
+        .selectExpr("row_id", "posexplode(sort_array(sent_in)) AS (times_before, batch_no)")
         .groupBy("batch_no", "row_id")
-        .agg(F.expr("count_if(is_known) AS known"), F.expr("count_if(NOT is_known) AS unseen"))
-        .withColumn("is_old_line", sent_before("row_id"))
+        .agg(
+            F.expr("count_if(times_before > 0) AS known"),
+            F.expr("count_if(times_before = 0) AS unseen"),
+        )
+        .withColumn("is_old_line", first_batch < F.col("batch_no"))
         .groupBy("batch_no")
         .agg(
             F.expr("sum(known) AS known_rows"),

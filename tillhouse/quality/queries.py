@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import EXTRACT_LINES, ORDER_HISTORY, ORDER_LINES, STAGED_ORDERS
-from tillhouse.operators import rules
 from tillhouse.plans.bronze import type_lines
-from tillhouse.plans.cleansing import enrich_sales, silver_constraints
+from tillhouse.plans.cleansing import enrich_sales
+from tillhouse.plans.silver import offer_to_silver
+from tillhouse.plans.warehouse import scratch_warehouse
 from tillhouse.quality import deliveries, layers
 from tillhouse.schema import ORDER_COLUMNS
 from tillhouse.sources.csv_files import data_lines, split_lines
@@ -46,12 +47,9 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the guard on silver finds if the raw history is offered to it, per constraint.
-
-    ``write_silver`` and ``merge_silver`` run the same count, and publish nothing unless all pass.
-    """
-    candidate = ORDER_HISTORY.read(spark, data_dir)
-    return rules.check_constraints(candidate, silver_constraints(), key=["row_id"])
+    """The violations, per constraint, for which silver refuses the raw history as its contents."""
+    with scratch_warehouse(spark) as warehouse:
+        return offer_to_silver(warehouse, ORDER_HISTORY.read(spark, data_dir))
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.execution import snapshot
-from tillhouse.functions.csv import field_value, split_fields
+from tillhouse.functions.csv import split_fields
 from tillhouse.operators.joins import Lookup, look_up
 
 
@@ -54,7 +54,7 @@ def read_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def split_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Split ``line_text`` into the columns, by position.
+    """Split ``line_text`` into the columns, by position. An empty field is null.
 
     ``reason`` is null for a well-formed line, ``quoting`` if a quoted field is not closed where it
     should be, or else ``width`` if ``field_count`` is not the number of columns. ``is_blank`` marks
@@ -68,7 +68,7 @@ def split_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         (F.trim("line_text") == "").alias("is_blank"),
         reason.alias("reason"),
         width.alias("field_count"),
-        *(field_value("_fields", position).alias(name) for position, name in enumerate(columns)),
+        *(F.expr(f"nullif(get(_fields, {at}), '') AS {name}") for at, name in enumerate(columns)),
     )
 
 

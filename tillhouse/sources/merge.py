@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import snapshot
+from tillhouse.execution import pin, snapshot
 from tillhouse.sources.tables import Table
 
 INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
@@ -66,6 +66,12 @@ def merge_into(
     return actions.select(*key, "action")
 
 
+def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+    """Insert or replace rows by key. The whole table is written again, which suits summaries."""
+    rows = pin(rows.select(*table.schema))
+    table.replace(table.read().join(rows, list(key), "left_anti").unionByName(rows))
+
+
 def with_actions(rows: DataFrame, actions: DataFrame, key: Sequence[str]) -> DataFrame:
     """Label every row of a merged table with what the merge did to it."""
     return rows.join(actions, list(key), "left").fillna({"action": UNCHANGED})

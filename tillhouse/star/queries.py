@@ -10,7 +10,7 @@ from tillhouse.execution import concurrently, pin
 from tillhouse.functions.arithmetic import money_sum
 from tillhouse.operators.dimensions import build_dimension
 from tillhouse.plans.cleansing import enrich_sales
-from tillhouse.plans.silver import write_silver
+from tillhouse.plans.silver import import_silver
 from tillhouse.plans.warehouse import scratch_warehouse
 from tillhouse.sources.merge import with_actions
 from tillhouse.star import any_case, build, changing, stored, views
@@ -71,7 +71,7 @@ def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and keys of the five gold views, which were published before silver was filled."""
     with scratch_warehouse(spark) as warehouse:
         views.publish_gold(warehouse)
-        write_silver(warehouse, _silver(spark, data_dir))
+        import_silver(warehouse, ORDER_LINES.read(spark, data_dir))
         sizes = (
             views.read_view(warehouse, view).agg(
                 F.lit(view).alias("view_name"),

@@ -9,7 +9,7 @@ from tillhouse.functions.arithmetic import MONEY_TOTAL, money_sum, percent
 from tillhouse.operators.rules import violation_counts
 from tillhouse.plans.cleansing import silver_rules
 from tillhouse.plans.warehouse import TableSpec, Warehouse
-from tillhouse.sources.merge import merge_into
+from tillhouse.sources.merge import upsert
 from tillhouse.streaming.runner import start
 
 DAILY_SALES = TableSpec(
@@ -72,8 +72,4 @@ def _keep_current(
 ) -> StreamingQuery:
     """Upsert changed totals. They are absolute values, so a repeated micro-batch does no harm."""
     table = warehouse.table(spec)
-
-    def upsert(changed: DataFrame, _epoch: int) -> None:
-        merge_into(table, changed, key)
-
-    return start(warehouse, spec.name, totals, upsert, every)
+    return start(warehouse, spec.name, totals, lambda rows, _: upsert(table, rows, key), every)
