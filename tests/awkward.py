@@ -75,7 +75,7 @@ def _skewed(pick, prefix, choices):
 
 
 def _valid_line(pick, row_id):
-    ordered = date(pick.choice([2019, 2020, 2022]), pick.choice([1, 2, 6, 12]), pick.choice([1, 28]))
+    ordered = date(*map(pick.choice, ([2019, 2020, 2022], [1, 2, 6, 12], [1, 28])))
     sales = Decimal(pick.choice(_AMOUNTS))
     return {
         "row_id": row_id * 2**30,

@@ -105,12 +105,12 @@ def assert_matches_sql(query, spark, data_dir):
     actual = list(zip(*(column.to_pylist() for column in result.columns)))
 
     assert result.column_names == names
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), data_dir
     if "\nORDER BY" not in sql:
         actual.sort(key=_sort_key)
         expected.sort(key=_sort_key)
     for got, wanted in zip(actual, expected):
-        assert all(map(_same, got, wanted)), f"{got} is not {wanted}"
+        assert all(map(_same, got, wanted)), f"{got} is not {wanted} in {data_dir}"
 
 
 def final_plan(rows):

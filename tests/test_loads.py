@@ -80,7 +80,8 @@ def test_a_failed_layer_is_logged_and_stops_the_later_ones(warehouse, tmp_path):
     with pytest.raises(BatchRefused, match="ship_date value '2/30/2023'"):
         refresh_warehouse(warehouse, source, LoadOptions(strict=True))
 
-    assert [(row.layer, row.status, bool(row.error)) for row in load_report(warehouse).collect()] == [
+    log = load_report(warehouse).collect()
+    assert [(row.layer, row.status, bool(row.error)) for row in log] == [
         ("bronze", "failed", True),
         ("staging", "succeeded", False),
         ("staging", "failed", True),
@@ -98,7 +99,7 @@ def test_a_change_back_is_kept_only_on_request(spark, warehouse, keep_reverts, s
 
 
 @pytest.mark.parametrize("owner, step", [(Draft, "publish"), (audit, "_record")])
-def test_a_stopped_backfill_resumes_without_loss_or_repeat(spark, warehouse, monkeypatch, owner, step):
+def test_a_stopped_backfill_loses_and_repeats_nothing(spark, warehouse, monkeypatch, owner, step):
     batches = staged(spark, [line(2), line(1)], [line(1), line(3), line(None)], [line(1, sales=5)])
     load_batches(warehouse, batches.where("batch_no = 1"))
 
@@ -175,10 +176,10 @@ def test_a_merge_that_would_double_a_line_keeps_the_old_silver(spark, warehouse)
 
 def test_the_summary_follows_moves_and_removals_and_counts_nothing_twice(spark, warehouse):
     lines = lines_frame(spark, [line(month, order_date=f"2023-0{month}-01") for month in (1, 2, 3)])
-    changes = [version(1, 1, order_date="2023-04-01", sales=7), version(2, 2, quantity=0)]
-    changes[1]["order_date"] = None
+    changes = [version(1, 1, order_date="2023-04-01", sales=7), version(2, 2, order_date=None)]
     summary.store_summary(warehouse, lines)
     for _ in range(2):
         touched = summary.refresh_summary(warehouse, lines, frame(spark, LINE_VERSION, changes))
         assert touched == [202301, 202302, 202304]
-        assert stored(warehouse, summary.MONTHLY_SUMMARY, "month", "total_sales") == [(3, 100), (4, 7)]
+        months = stored(warehouse, summary.MONTHLY_SUMMARY, "month", "total_sales")
+        assert months == [(3, 100), (4, 7)]

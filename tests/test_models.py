@@ -12,7 +12,7 @@ from tillhouse.datasets import ORDER_LINES
 from tillhouse.models import queries
 from tillhouse.models.catalogue import suggest_sub_category
 from tillhouse.models.clusters import cluster_customers
-from tillhouse.models.forecast import forecast_sales
+from tillhouse.models.forecast import backtest, forecast_sales
 from tillhouse.models.margins import discount_margin_fit, score_latest_year
 from tillhouse.models.offers import recommend_products
 
@@ -37,7 +37,8 @@ def test_a_fit_needs_varying_discounts_and_a_falling_margin_to_break_even(spark)
         for name, group in points.items()
         for discount, sales, profit in group
     ]
-    falling, flat, constant = (row[3:] for row in values(discount_margin_fit(lines_frame(spark, rows))))
+    fits = discount_margin_fit(lines_frame(spark, rows))
+    falling, flat, constant = (row[3:] for row in values(fits))
     assert falling == pytest.approx((0.3, -1, 1, 0.3))
     assert flat == (pytest.approx(1 / 3), 0, None, None)
     assert constant == (None,) * 4
@@ -94,6 +95,16 @@ def test_a_forecast_needs_two_years(spark, last_day, rows):
     assert forecast_sales(lines, ["state"]).count() == rows
 
 
+def test_a_backtest_holds_out_the_last_year(spark):
+    months = pd.date_range("2020-01-01", periods=36, freq="MS").date
+    steady = [line(n, order_date=day, sales=100 + 10 * n + n % 12) for n, day in enumerate(months)]
+    stopped = [line(0, order_date=day, state="Ohio") for day in months[:24]]
+    assert values(backtest(lines_frame(spark, steady + stopped), ["state"])) == [
+        ("Ohio", 0, 100, 100, 100),
+        ("Texas", 400.5, 0, 0, 120),
+    ]
+
+
 def test_clusters_are_settled_ordered_and_tighter_than_sales_tiers(spark, medium_data):
     customers = queries.cluster_customers(spark, medium_data).toPandas()
     traits = customers[["recency_days", "total_orders", "lifetime_sales"]].astype(float)
@@ -172,6 +183,7 @@ def test_offers_foresee_more_purchases_than_the_best_sellers(spark, medium_data)
         for customer, products in owned.items()
         for product in [each for each in ranking if each not in products][:10]
     }
-    known = ORDER_LINES.read(spark, medium_data).where(F.col("order_date") < latest.order_date.min())
+    cut_off = latest.order_date.min()
+    known = ORDER_LINES.read(spark, medium_data).where(F.col("order_date") < cut_off)
     offered = set(values(recommend_products(known), "customer_id", "product_id"))
     assert len(offered & bought_later) > len(best_sellers & bought_later)

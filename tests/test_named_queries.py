@@ -1,19 +1,18 @@
 """Every named query with an exact result against its DuckDB SQL."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import assert_matches_sql
+from tillhouse.execution import concurrently
 from tillhouse.named_queries import named_queries
 from tillhouse.verification import expected_sql
 
-EXACT = {name: query for name, query in named_queries().items() if expected_sql(query)}
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql_on_awkward_data(spark, awkward_data, name):
-    assert_matches_sql(EXACT[name], spark, awkward_data)
+EXACT = [query for query in named_queries().values() if expected_sql(query)]
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql_on_ordinary_data(spark, small_data, name):
-    assert_matches_sql(EXACT[name], spark, small_data)
+@pytest.mark.parametrize("query", EXACT)
+def test_query_matches_its_sql_on_ordinary_and_awkward_data(spark, small_data, awkward_data, query):
+    folders = (small_data, awkward_data)
+    concurrently(spark, [partial(assert_matches_sql, query, spark, folder) for folder in folders])

@@ -43,7 +43,7 @@ def largest_task_share(rows):
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_numbers_equal_a_global_window_however_rows_are_partitioned(skewed, as_if_large, partitions):
+def test_numbers_equal_a_global_window_in_any_partitioning(skewed, as_if_large, partitions):
     order = ["key", F.desc("id")]
     numbered = number_rows(skewed.repartition(partitions), order, "n", start=100)
     expected = skewed.withColumn("n", F.row_number().over(Window.orderBy(*order)) + 99)
@@ -126,7 +126,11 @@ def test_new_rows_is_a_set_difference_that_ignores_trailing_spaces(spark):
 
 def test_a_null_breaks_only_the_rule_against_nulls(spark):
     rows = frame(spark, {"n": "int", "name": "string"}, [(1, "O'Hara "), (None, None), (9, "x")])
-    rules = [not_null("filled", ["n"]), in_range("small", "n", 0, 1), one_of("known", "name", ["O'Hara"])]
+    rules = [
+        not_null("filled", ["n"]),
+        in_range("small", "n", 0, 1),
+        one_of("known", "name", ["O'Hara"]),
+    ]
     valid, rejected = apply_rules(rows, rules)
     assert values(valid, "n") == [(1,)]
     assert values(rejected, "n", "broken_rules") == [(None, "filled"), (9, "small,known")]

@@ -162,7 +162,8 @@ def test_keys_with_very_many_descriptions_are_weighted_not_multiplied(spark):
 
 def test_a_built_star_gives_the_same_pack_as_silver(spark, warehouse, small_data):
     def pack(facts):
-        return {name: values(table.read()) for name, table in save_reports(warehouse, facts).items()}
+        saved = save_reports(warehouse, facts)
+        return {name: values(table.read()) for name, table in saved.items()}
 
     silver = enrich_sales(ORDER_LINES.read(spark, small_data))
     assert pack(StarFacts(build_star(silver))) == pack(SilverFacts(silver))

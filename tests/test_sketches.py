@@ -24,8 +24,11 @@ def lines(data_dir):
 
 def test_distinct_counts_are_close_at_every_level(spark, data_dir, lines):
     rows = queries.approx_distinct_rollup(spark, data_dir).collect()
-    levels = {"all": ["segment"], "year": ["segment", "year"], "month": ["segment", "year", "month"]}
-    groups = {(level, key): group for level, by in levels.items() for key, group in lines.groupby(by)}
+    periods = ["segment", "year", "month"]
+    levels = {"all": periods[:1], "year": periods[:2], "month": periods}
+    groups = {
+        (level, key): group for level, by in levels.items() for key, group in lines.groupby(by)
+    }
     assert len(rows) == len(groups)
     for row in rows:
         group = groups[row.period_level, tuple(row[name] for name in levels[row.period_level])]

@@ -77,7 +77,8 @@ def test_no_table_of_the_star_is_replaced_if_one_fails(spark, warehouse):
     other = silver(spark, line(2, customer_id="C0"))
     with pytest.raises(Exception, match="broken"):
         store_star(warehouse, build_star(other.withColumn("quantity", F.raise_error("broken"))))
-    assert values(stored_star(warehouse).join("customer_id"), "sales_key", "customer_id") == [(1, "C1")]
+    kept = stored_star(warehouse).join("customer_id")
+    assert values(kept, "sales_key", "customer_id") == [(1, "C1")]
 
 
 def test_stable_keys_survive_members_that_sort_before_them(spark, warehouse):
@@ -95,9 +96,8 @@ def test_stable_keys_survive_members_that_sort_before_them(spark, warehouse):
 
 def test_an_upsert_overwrites_descriptions_and_then_finds_nothing_to_do(spark, warehouse):
     changing.upsert_dimension(warehouse, silver(spark, line(1)), PRODUCT)
-    lines = silver(
-        spark, line(1, order_date="2024-01-01", product_name="New"), line(2), line(3, product_id="P0")
-    )
+    renamed = line(1, order_date="2024-01-01", product_name="New")
+    lines = silver(spark, renamed, line(2), line(3, product_id="P0"))
     assert values(changing.upsert_dimension(warehouse, lines, PRODUCT)) == [
         (1, "updated"),
         (2, "inserted"),

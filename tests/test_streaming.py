@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, line, values, version, write_csv
 from tillhouse.datasets import ORDER_HISTORY, ORDER_LINES, STORED_DIMENSIONS
 from tillhouse.operators.rules import check_constraints
+from tillhouse.plans.audit import finished_batches
 from tillhouse.plans.bronze import UNCONVERTIBLE_ROWS, import_history
 from tillhouse.plans.cleansing import cleanse, latest_versions, silver_rules
 from tillhouse.plans.warehouse import BRONZE
@@ -53,11 +54,13 @@ def test_arriving_files_reach_bronze_and_quarantine_exactly_once(spark, warehous
     layers.csv_to_bronze(warehouse, str(tmp_path)).awaitTermination()
     forget_last_commit(warehouse)
     write_csv(tmp_path / "c.csv", [line(2), line(1, sales=5)])
-    layers.csv_to_bronze(warehouse, str(tmp_path)).awaitTermination()
+    restarted = layers.csv_to_bronze(warehouse, str(tmp_path))
+    restarted.awaitTermination()
 
     bronze = warehouse.table(BRONZE).read()
     assert values(bronze, "bronze_id", "row_id", "sales") == [(7, 1, 100), (8, 2, 100), (9, 1, 5)]
     assert values(warehouse.table(UNCONVERTIBLE_ROWS).read(), "sales") == [("$5",)]
+    assert all(str(restarted.id) in row.source for row in finished_batches(warehouse).collect())
 
 
 def test_streamed_silver_equals_a_rebuild(warehouse, feed):
@@ -83,9 +86,8 @@ def test_each_line_becomes_one_fact_row_with_the_highest_keys(spark, warehouse,
     fact = warehouse.table(layers.STREAMED_FACT).read()
     for dimension, stored in members.items():
         highest = {row[1:]: row[0] for row in values(stored, dimension.key, *dimension.natural_key)}
-        expected = [
-            (row[0], highest.get(row[1:])) for row in values(lines, "row_id", *dimension.natural_key)
-        ]
+        wanted = values(lines, "row_id", *dimension.natural_key)
+        expected = [(row[0], highest.get(row[1:])) for row in wanted]
         assert values(fact, "sales_key", dimension.key) == expected
 
 

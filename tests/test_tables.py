@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, settings, values
-from tillhouse.execution import scratch_folder, shared_folder
+from tillhouse.execution import concurrently, scratch_folder, scratch_scope, shared_folder
 from tillhouse.plans.warehouse import TableSpec, Warehouse
 from tillhouse.sources.csv_files import read_lines, read_records
 from tillhouse.sources.merge import merge_into
@@ -16,6 +17,10 @@ PARTITIONED = TableSpec("gold", "partitioned", SCHEMA, "part")
 ROWS = [(1, "a", 1), (2, "b", 2), (3, "c", 3)]
 
 
+def local(uri):
+    return Path(uri.removeprefix("file:"))
+
+
 def contents(table):
     """A table's rows, which SQL users must see just as the library does."""
     assert values(table.spark.table(table.name)) == values(table.read())
@@ -69,13 +74,24 @@ def test_rows_outside_the_named_partitions_are_refused(spark, warehouse):
         warehouse.table(PARTITIONED).replace(frame(spark, SCHEMA, ROWS), partitions=[1])
 
 
-def test_only_wholly_superseded_writes_are_retired(spark, warehouse):
-    table = warehouse.table(PARTITIONED)
-    table.replace(frame(spark, SCHEMA, ROWS))
+def test_retired_folders_can_be_deleted_without_losing_a_row(spark, warehouse):
+    partitioned, plain = warehouse.table(PARTITIONED), warehouse.table(PLAIN)
+    partitioned.replace(frame(spark, SCHEMA, ROWS))
     for text in "xy":
-        table.replace(frame(spark, SCHEMA, [(1, text, 1)]), partitions=[1])
-    table.draft(table.read())
-    assert [Path(path).name for path in table.retired_folders()] == ["write=2"]
+        partitioned.replace(frame(spark, SCHEMA, [(1, text, 1)]), partitions=[1])
+        plain.replace(partitioned.read())
+        plain.draft(partitioned.read())
+
+    retired = warehouse.retired_folders()
+    assert [path.split("/gold/")[1] for path in retired] == [
+        "partitioned/write=1/part=1",
+        "partitioned/write=2",
+        "plain/write=1",
+        "plain/write=2",
+    ]
+    for path in retired:
+        shutil.rmtree(local(path))
+    assert contents(partitioned) == contents(plain) == [(1, "y", 1), *ROWS[1:]]
 
 
 def test_a_merge_rewrites_only_the_partitions_that_change(spark, warehouse):
@@ -97,7 +113,7 @@ def test_a_merge_rewrites_only_the_partitions_that_change(spark, warehouse):
 def test_line_numbers_hold_when_a_file_is_read_in_many_splits(spark, tmp_path):
     body = "".join(f"{number},x\r\n" for number in range(2, 3000))
     (tmp_path / "long.csv").write_text(f"\r\n{body}cut\r\n  \r\n3002,x", newline="")
-    (tmp_path / "short.csv").write_text("﻿1,x\n2,x\n", encoding="utf-8")
+    (tmp_path / "short.csv").write_text("\ufeff1,x\n2,x\n", encoding="utf-8")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         records = read_records(read_lines(spark.read, str(tmp_path)), ["a", "b"]).collect()
 
@@ -106,8 +122,13 @@ def test_line_numbers_hold_when_a_file_is_read_in_many_splits(spark, tmp_path):
     assert [(row.line_no, row.line_text) for row in records if row.reason] == [(3000, "cut")]
 
 
-def test_scratch_data_goes_to_the_shared_folder(spark):
-    assert scratch_folder(spark, "test").startswith(shared_folder(spark))
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = concurrently(spark, [lambda: scratch_folder(spark, "test")])[0]
+        assert local(inside).is_dir() and inside.startswith(shared_folder(spark))
+    after = scratch_folder(spark, "test")
+    assert [local(path).exists() for path in (before, inside, after)] == [True, False, True]
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -11,6 +11,7 @@ from tillhouse.functions.text import fold_ascii_case
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.operators.ordering import assign_tiers
+from tillhouse.operators.series import pair_periods
 from tillhouse.star.model import LOCATION
 
 
@@ -48,31 +49,19 @@ def quartile_migration(lines: DataFrame) -> DataFrame:
     yearly = lines.groupBy(order_year(), "customer_id").agg(total_sales())
     ranking = [F.desc("total_sales"), "customer_id"]
     tiered = assign_tiers(yearly, ranking, "quartile", within=["year"])
-    first_year, last_year = (tiered.agg(bound("year")).scalar() for bound in (F.min, F.max))
-    # Each customer year is the end of one move and the start of the next year's.
-    ends = tiered.selectExpr(
-        "customer_id",
-        """inline(array(
-            struct(year, 0 AS origin, quartile AS target, 0 AS before, total_sales AS after),
-            struct(year + 1 AS year, quartile AS origin, 0 AS target, total_sales AS before,
-                   0 AS after)
-        ))""",
-    )
-    moves = (
-        ends.where((F.col("year") > first_year) & (F.col("year") <= last_year))
-        .groupBy("year", "customer_id")
+    return (
+        pair_periods(tiered, ["customer_id"], "year")
+        .groupBy(
+            "year",
+            F.col("prior_quartile").cast("int").alias("from_quartile"),
+            F.col("quartile").cast("int").alias("to_quartile"),
+        )
         .agg(
-            F.max("origin").cast("int").alias("from_quartile"),
-            F.max("target").cast("int").alias("to_quartile"),
-            F.sum("before").alias("before"),
-            F.sum("after").alias("after"),
+            F.count("*").alias("customer_count"),
+            money_sum("prior_total_sales").alias("prior_year_sales"),
+            money_sum("total_sales").alias("total_sales"),
         )
     )
-    return moves.groupBy("year", "from_quartile", "to_quartile").agg(
-        F.count("*").alias("customer_count"),
-        money_sum("before").alias("prior_year_sales"),
-        money_sum("after").alias("total_sales"),
-    )
 
 
 def identity_groups(lines: DataFrame) -> DataFrame:

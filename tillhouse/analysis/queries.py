@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analysis import customers, markets, products, shipping, sketches
+from tillhouse.analysis import bridge, customers, markets, products, shipping, sketches
 from tillhouse.datasets import ORDER_LINES
 from tillhouse.plans.warehouse import scratch_warehouse
 
@@ -27,6 +27,11 @@ def monthly_growth_by_subcategory(spark: SparkSession, data_dir: str) -> DataFra
     return markets.monthly_growth(ORDER_LINES.read(spark, data_dir))
 
 
+def sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in sales, by volume, price, new and dropped products."""
+    return bridge.sales_bridge(ORDER_LINES.read(spark, data_dir))
+
+
 def shipping_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact mean, median and tail of the shipping delay per region and ship mode."""
     return shipping.delay_profile(ORDER_LINES.read(spark, data_dir))

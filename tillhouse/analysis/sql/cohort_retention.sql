@@ -4,7 +4,9 @@ lines AS (
         date_trunc('quarter', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_start
     FROM order_lines
 ),
-cohorts AS (SELECT cohort_start, count(DISTINCT customer_id) AS cohort_size FROM lines GROUP BY ALL),
+cohorts AS (
+    SELECT cohort_start, count(DISTINCT customer_id) AS cohort_size FROM lines GROUP BY ALL
+),
 activity AS (
     SELECT cohort_start, (date_diff('month', cohort_start, order_date) // 3)::INTEGER
             AS quarters_since,

@@ -65,6 +65,12 @@ def log(spark: SparkSession, args: argparse.Namespace) -> None:
     load_report(_open(spark, args)).show(_SHOWN_ROWS, truncate=False)
 
 
+def retired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that no table uses any more."""
+    for path in _open(spark, args).retired_folders():
+        print(path)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of Parquet datasets."""
     result = named_queries()[args.name](spark, args.data_dir)
@@ -112,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
         "--from-stored-star", action="store_true", help="read the stored star, not silver"
     )
     add(log, stored)
+    add(retired, stored)
     named = add(query)
     named.add_argument("name", choices=sorted(named_queries()), metavar="name")
     named.add_argument("data_dir")

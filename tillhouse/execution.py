@@ -5,19 +5,20 @@ Everything is kept below ``spark.checkpoint.dir``, the folder that all machines
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.folders import Folder
 
-Result = TypeVar("Result")
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data. Only a local session may do without the setting."""
@@ -33,12 +34,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new shared folder that is removed again when this application ends."""
+    """Make a new shared folder. It lasts until its ``scratch_scope`` or the application ends."""
     folder = Folder(spark, shared_folder(spark)) / f"tillhouse-{label}-{uuid.uuid4().hex}"
-    folder.create_until_exit()
+    remove = folder.create_temporary()
+    if scope := _cleanup.get():
+        scope.callback(remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a block, or a decorated function, as soon as it ends.
+
+    It suits jobs that leave their results in tables and hand back no DataFrame.
+    """
+    with ExitStack() as scope:
+        scope.callback(_cleanup.reset, _cleanup.set(scope))
+        yield
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and keep them with their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -46,7 +60,7 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def snapshot(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, and keep them as Parquet.
+    """Compute ``rows`` now, once, and keep them as Parquet in a scratch folder.
 
     It costs more than ``pin``, and pays off for wide rows: later reads skip the columns they do
     not need, and the optimizer knows the true size when it plans joins.
@@ -57,8 +71,10 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+def concurrently[Result](spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs together, so that none waits for another's last task."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
         return [job.result() for job in running]

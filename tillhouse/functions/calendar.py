@@ -27,9 +27,14 @@ def date_attributes_sql(day: str) -> list[str]:
     ]
 
 
-def date_key(day: str) -> Column:
-    """A date as the integer yyyyMMdd."""
-    return F.expr(date_key_sql(day))
+def key_year(date_key: str) -> Column:
+    """The ``year`` of a date key, without a join to the date dimension."""
+    return F.expr(f"int({date_key} DIV 10000) AS year")
+
+
+def key_month(date_key: str) -> Column:
+    """The ``month`` of a date key, without a join to the date dimension."""
+    return F.expr(f"int({date_key} DIV 100 % 100) AS month")
 
 
 def month_key(day: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Ways to compare text. A space is always U+0020; tabs and other white space are ordinary text."""
+"""Text helpers. A space is always U+0020; tabs and other white space are ordinary text."""
 
 from collections.abc import Iterable
 
@@ -13,6 +13,12 @@ def trimmed(columns: Iterable[str]) -> dict[str, Column]:
     return {name: F.trim(name) for name in columns}
 
 
+def sql_literal(text: str) -> str:
+    """Text as a Spark SQL string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def fold_case(text: Column | str) -> Column:
     """Unicode lower case, in which both forms of the small sigma are one letter."""
     return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))

@@ -1,20 +1,23 @@
 """Customer groups by recency, frequency and monetary value."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import pin
+from tillhouse.execution import concurrently, pin
 from tillhouse.functions.arithmetic import money_sum
 
 _TRAITS = ("recency_days", "total_orders", "lifetime_sales")
 
 
-def cluster_customers(lines: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
+def cluster_customers(lines: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
     """Group customers by k-means on the standardised logarithms of their three traits.
 
-    ``cluster_no`` counts from 1, starting with the group that has the highest mean sales.
+    K-means can settle on a poor grouping, so the tightest of several ``starts`` is kept.
+    ``cluster_no`` counts from 1, beginning with the group that has the highest mean sales.
     """
     customers = customer_traits(lines)
     coordinates = _standardised(customers)
@@ -22,8 +25,9 @@ def cluster_customers(lines: DataFrame, clusters: int = 4, seed: int = 0) -> Dat
         return customers.withColumn("cluster_no", F.lit(1))
 
     points = customers.withColumn("features", array_to_vector(F.array(*coordinates)))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005).fit(points)
-    assigned = model.transform(points)
+    trials = (KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01) for seed in range(starts))
+    models = concurrently(lines.sparkSession, [partial(trial.fit, points) for trial in trials])
+    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     means = assigned.groupBy("prediction").agg(F.avg("lifetime_sales").alias("sales")).collect()
     by_sales = [row.prediction for row in sorted(means, key=lambda row: (-row.sales, row[0]))]

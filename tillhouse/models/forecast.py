@@ -24,13 +24,54 @@ def forecast_sales(lines: DataFrame, series: Sequence[str], horizon: int = 12) -
     through its own mean. Both are plain sums, to which empty months add nothing, so every series
     is fitted in a single aggregation.
     """
-    month = F.col("month")
-    sold = pin(
-        lines.groupBy(*series, month_index("order_date").alias("month")).agg(
-            F.sum("sales").alias("sales")
+    sold = _monthly_sales(lines, series)
+    return _extended(sold, series, *_month_range(sold), horizon)
+
+
+def backtest(lines: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Forecast the last twelve months from those before, and measure each series' errors.
+
+    ``naive_error`` is the mean absolute error of just repeating the year before. A series whose
+    ``forecast_error`` is no lower gains nothing from the model.
+    """
+    sold = _monthly_sales(lines, series)
+    first, last = _month_range(sold)
+    forecasts = _extended(sold, series, first, last - 12, horizon=12)
+
+    def sales_after(months: int, name: str) -> DataFrame:
+        start = month_start(F.col("month") + months).alias("month_start")
+        return sold.select(*series, start, F.col("sales").cast("double").alias(name))
+
+    key = [*series, "month_start"]
+    return (
+        forecasts.join(sales_after(0, "actual"), key, "left")
+        .join(sales_after(12, "year_ago"), key, "left")
+        .fillna(0, ["actual", "year_ago"])
+        .groupBy(*series)
+        .agg(
+            F.expr("avg(actual) AS mean_sales"),
+            F.expr("avg(forecast_sales - actual) AS forecast_bias"),
+            F.expr("avg(abs(forecast_sales - actual)) AS forecast_error"),
+            F.expr("avg(abs(year_ago - actual)) AS naive_error"),
         )
     )
-    first, last = sold.agg(F.zeroifnull(F.min(month)), F.zeroifnull(F.max(month))).first()
+
+
+def _monthly_sales(lines: DataFrame, series: Sequence[str]) -> DataFrame:
+    months = lines.groupBy(*series, month_index("order_date").alias("month"))
+    return pin(months.agg(F.sum("sales").alias("sales")))
+
+
+def _month_range(sold: DataFrame) -> tuple[int, int]:
+    return sold.agg(F.zeroifnull(F.min("month")), F.zeroifnull(F.max("month"))).first()
+
+
+def _extended(
+    sold: DataFrame, series: Sequence[str], first: int, last: int, horizon: int
+) -> DataFrame:
+    """Fit the months from ``first`` to ``last``, and forecast those that follow."""
+    month = F.col("month")
+    sold = sold.where(month <= last)
     if last - first + 1 < _SHORTEST_HISTORY:
         sold, last = sold.limit(0), first + _SHORTEST_HISTORY
 

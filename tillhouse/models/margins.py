@@ -3,7 +3,7 @@
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +20,8 @@ _HIGHEST_COST_RATIO = 1.5
 def discount_margin_fit(lines: DataFrame) -> DataFrame:
     """Per sub-category, the least-squares line of margin on discount, and where it reaches zero."""
     # Dividing as decimals gives equal margins the very same double, so "never varies" is exact.
-    points = lines.selectExpr(
-        "category", "sub_category", "double(discount) AS x", "double(try_divide(profit, sales)) AS y"
+    points = lines.withColumns(
+        {"x": F.col("discount").cast("double"), "y": F.try_divide("profit", "sales").cast("double")}
     )
     x_varies, y_varies = (F.min(axis) < F.max(axis) for axis in "xy")
     fits = points.groupBy("category", "sub_category").agg(
@@ -39,60 +39,55 @@ def predict_losses(training: DataFrame, unseen: DataFrame) -> DataFrame:
     A line loses money when its discount leaves less of the list price than the product costs. The
     main input to the logistic regression is therefore that headroom, with the cost estimated from
     the product's training lines, or else its sub-category's, or else all. The other input is how
-    often the same discount ended in a loss. A training line is left out of its own estimates.
+    often the same discount ended in a loss.
     """
-    list_share = "double(1 - discount)"
-    cost = f"{list_share} * (1 - try_divide(double(profit), double(sales)))"
-    known = training.selectExpr(
-        "row_id",
-        "product_id",
-        "sub_category",
-        "discount",
-        "1 AS own_lines",
-        "double(profit < 0) AS own_losses",
-        f"greatest(0, least({cost}, {_HIGHEST_COST_RATIO})) AS own_cost",
+    price_left = F.expr("double(1 - discount)")
+    cost = price_left * F.expr("1 - try_divide(double(profit), double(sales))")
+    known = training.withColumns(
+        {
+            "loss": F.expr("double(profit < 0)"),
+            "cost": F.greatest(F.lit(0), F.least(cost, F.lit(_HIGHEST_COST_RATIO))),
+        }
     )
-    lines, losses, cost_ratio = known.agg(
-        F.count("*"), F.zeroifnull(F.sum("own_losses")), F.avg("own_cost")
-    ).first()
-    if losses in (0, lines):
-        return unseen.withColumn("loss_probability", F.lit(float(losses > 0)))
-
-    def experience(by: str) -> Lookup:
-        sums = (F.sum(f"own_{name}").alias(f"{by}_{name}") for name in ("lines", "losses", "cost"))
-        return Lookup(known.groupBy(by).agg(*sums), [by])
-
-    groups = ("product_id", "sub_category", "discount")
-    lookups = concurrently(known.sparkSession, [partial(experience, by) for by in groups])
-    expected_cost = _mean("product_id", "cost", _mean("sub_category", "cost", F.lit(cost_ratio)))
-    loss_rate = _mean("discount", "losses", F.lit(losses / lines))
-    inputs = [F.expr(list_share) - expected_cost, F.log(loss_rate / (1 - loss_rate))]
+    loss_rate, cost_ratio = known.agg(F.avg("loss"), F.avg("cost")).first()
+    if loss_rate in (None, 0, 1):
+        return unseen.withColumn("loss_probability", F.lit(loss_rate or 0.0))
+
+    def experience(by: str, measure: str) -> Lookup:
+        seen = F.struct(F.count("*").alias("lines"), F.sum(measure).alias("total"))
+        return Lookup(known.groupBy(by).agg(seen.alias(f"seen_by_{by}")), [by])
+
+    averaged = {"product_id": "cost", "sub_category": "cost", "discount": "loss"}
+    jobs = [partial(experience, by, measure) for by, measure in averaged.items()]
+    lookups = concurrently(known.sparkSession, jobs)
+    expected_cost = _smoothed_mean("product_id", _smoothed_mean("sub_category", F.lit(cost_ratio)))
+    expected_loss = _smoothed_mean("discount", F.lit(loss_rate))
+    inputs = [price_left - expected_cost, F.log(expected_loss / (1 - expected_loss))]
 
     examples = look_up(known, *lookups, spread_by="row_id").select(
-        array_to_vector(F.array(*inputs)).alias("features"), F.col("own_losses").alias("label")
+        array_to_vector(F.array(*inputs)).alias("features"), "loss"
     )
-    model = LogisticRegression(regParam=1e-6, tol=1e-4).fit(pin(examples))
+    model = LogisticRegression(labelCol="loss", regParam=1e-4, tol=1e-4).fit(pin(examples))
 
     # Scoring by expression keeps it inside Spark's generated code.
     log_odds = sum((x * float(w) for x, w in zip(inputs, model.coefficients)), model.intercept)
-    anonymous = unseen.selectExpr("*", "0 AS own_lines", "0 AS own_losses", "0 AS own_cost")
-    return look_up(anonymous, *lookups, spread_by="row_id").select(
+    return look_up(unseen, *lookups, spread_by="row_id").select(
         *unseen.columns, (1 / (1 + F.exp(-log_odds))).alias("loss_probability")
     )
 
 
 def score_latest_year(lines: DataFrame) -> DataFrame:
     """Train on all years but the latest, and score that one. No rows if there is only one year."""
-    year = F.year("order_date")
-    first, last = lines.agg(F.min(year), F.max(year)).first()
-    latest = lines.where((year == last) & F.lit(first != last))
-    return predict_losses(lines.where(year < last), latest).selectExpr(
+    day = F.col("order_date")
+    first, last = lines.agg(F.year(F.min(day)), F.year(F.max(day))).first()
+    new_year = F.make_date(F.lit(last), F.lit(1), F.lit(1))
+    latest = lines.where((day >= new_year) & F.lit(first != last))
+    return predict_losses(lines.where(day < new_year), latest).selectExpr(
         "row_id", "profit < 0 AS is_loss_making", "loss_probability"
     )
 
 
-def _mean(group: str, measure: str, prior: Column) -> Column:
-    """A group's mean over the other training lines, drawn towards the prior when they are few."""
-    total = F.zeroifnull(f"{group}_{measure}") - F.col(f"own_{measure}")
-    lines = F.zeroifnull(f"{group}_lines") - F.col("own_lines")
+def _smoothed_mean(by: str, prior: Column) -> Column:
+    """The training mean of a line's group, nearer to the prior the fewer lines the group has."""
+    total, lines = (F.zeroifnull(f"seen_by_{by}.{part}") for part in ("total", "lines"))
     return (total + prior * _PRIOR_LINES) / (lines + _PRIOR_LINES)

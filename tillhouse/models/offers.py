@@ -27,7 +27,7 @@ def recommend_products(lines: DataFrame, offers: int = 10, prior_products: int =
     )
     candidates = look_up(places, _best_sellers(products), spread_by="customer_id", how="inner")
 
-    # The overall list knows nothing of taste; where that matters, the product's own list has it too.
+    # The overall list leaves taste out. A product that needs it to win is on its own list too.
     taste = "IF(list IS NULL, 0, held) * group_share"
     score = F.expr(f"({taste} + {prior_products} * overall_share) / (all_held + {prior_products})")
     unbought = (
@@ -54,7 +54,7 @@ def _catalogue(lines: DataFrame, owned: DataFrame) -> Lookup:
 
 
 def _lists() -> Column:
-    """The two lists that a product is on: its sub-category's, and the overall one, which is null."""
+    """The two lists that a product is on: its sub-category's, and null for the overall one."""
     return F.explode(F.array("sub_category", F.lit(None)))
 
 
@@ -73,11 +73,12 @@ def _best_sellers(products: Lookup) -> Lookup:
     """The product at each place of each list, with its share of the buyers in its group and all."""
     groups = products.table.groupBy("sub_category").agg(F.sum("buyers").alias("group_buyers"))
     all_buyers = products.table.agg(F.sum("buyers")).scalar()
-    entries = look_up(products.table, Lookup(groups, ["sub_category"]), spread_by="product_id").select(
+    grouped = look_up(products.table, Lookup(groups, ["sub_category"]), spread_by="product_id")
+    entries = grouped.select(
         _lists().alias("list"),
         "product_id",
         (F.col("buyers") / F.col("group_buyers")).alias("group_share"),
         (F.col("buyers") / all_buyers).alias("overall_share"),
     )
-    placed = number_within(entries, ["list"], [F.desc("overall_share"), "product_id"], "place", "size")
-    return Lookup(placed.drop("size"), ["list", "place"], null_safe=["list"])
+    placed = number_within(entries, ["list"], [F.desc("overall_share"), "product_id"], "place")
+    return Lookup(placed.drop("group_size"), ["list", "place"], null_safe=["list"])

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.datasets import ORDER_HISTORY, ORDER_LINES
 from tillhouse.models import catalogue, clusters, forecast, margins, offers
 
+FORECAST_SERIES = ("country", "state", "category")
+
 
 def discount_margin_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sub-category, how margin falls with discount, and the discount at which it is gone."""
@@ -18,8 +20,12 @@ def predict_loss_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next twelve months of sales for every state and category."""
-    series = ["country", "state", "category"]
-    return forecast.forecast_sales(ORDER_LINES.read(spark, data_dir), series)
+    return forecast.forecast_sales(ORDER_LINES.read(spark, data_dir), FORECAST_SERIES)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How that forecast would have fared over the last year, against repeating the year before."""
+    return forecast.backtest(ORDER_LINES.read(spark, data_dir), FORECAST_SERIES)
 
 
 def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:

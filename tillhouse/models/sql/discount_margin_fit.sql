@@ -5,7 +5,8 @@ fits AS (
         CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) ** 2 END AS r_squared
     FROM (
         SELECT *, discount::DOUBLE AS x,
-            (profit::DECIMAL(28, 4) * 10000)::HUGEINT / (sales::DECIMAL(28, 4) * 10000)::HUGEINT AS y
+            (profit::DECIMAL(28, 4) * 10000)::HUGEINT
+                / (sales::DECIMAL(28, 4) * 10000)::HUGEINT AS y
         FROM order_lines
     )
     GROUP BY category, sub_category

@@ -18,7 +18,7 @@ from tillhouse.operators.hot_keys import PARTS, HotKeys
 _SALT = "_salt"
 _BYTES_PER_FIELD = 16
 
-# Spark holds compressed files against its broadcast threshold; in memory, rows are this much larger.
+# Spark's broadcast threshold is meant for compressed files. Rows in memory are this much larger.
 _EXPANSION = 10
 
 
@@ -38,7 +38,7 @@ class Lookup:
 
 
 def look_up(rows: DataFrame, *lookups: Lookup, spread_by: str, how: str = "left") -> DataFrame:
-    """Join each lookup's other columns to ``rows``, once per matching table row.
+    """Add the lookups' other columns to ``rows``, in any order, once per matching table row.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``spread_by`` names a column
     that varies within a hot key. Rows are spread by its hash, not at random, so that a task that
@@ -46,7 +46,8 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: str, how: str = "left"
     ``rows``, which should therefore be stored or pinned.
     """
     joined = rows
-    for lookup in lookups:
+    # Broadcast joins go first, so that the columns they use up need not be shuffled.
+    for lookup in sorted(lookups, key=lambda each: not each.fits_broadcast):
         if lookup.fits_broadcast:
             joined = _join(joined, F.broadcast(lookup.table), lookup.on, lookup.null_safe, how)
         else:

@@ -55,13 +55,15 @@ def rank_with_running_total(
 
 
 def number_within(
-    rows: DataFrame, groups: Sequence[str], order_by: Ordering, name: str, size: str
+    rows: DataFrame, groups: Sequence[str], order_by: Ordering, name: str
 ) -> DataFrame:
-    """Number the rows of each group from 1, and add the group's size. A group may span tasks."""
+    """Number the rows of each group from 1, and add its ``group_size``. A group may span tasks."""
     numbered = number_rows(rows, [*groups, *order_by], name)
     if not groups:
-        return numbered.withColumn(size, F.lit(numbered.count()))
-    spans = numbered.groupBy(*groups).agg(F.min(name).alias("_first"), F.count("*").alias(size))
+        return numbered.withColumn("group_size", F.lit(numbered.count()))
+    spans = numbered.groupBy(*groups).agg(
+        F.min(name).alias("_first"), F.count("*").alias("group_size")
+    )
     placed = look_up(numbered, Lookup(spans, groups, null_safe=groups), spread_by=name)
     return placed.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
 
@@ -73,8 +75,8 @@ def assign_tiers(
 
     Tier 1 comes first, sizes differ by at most one, and the larger tiers lead.
     """
-    numbered = number_within(rows, within, order_by, "_number", "_size")
-    position, size = F.col("_number") - 1, F.col("_size")
+    numbered = number_within(rows, within, order_by, "_number")
+    position, size = F.col("_number") - 1, F.col("group_size")
     small_size, large_tiers = whole_quotient(size, F.lit(tiers)), size % tiers
     tier = F.when(
         position < large_tiers * (small_size + 1), whole_quotient(position, small_size + 1)

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import sql_literal
+
 PRIMARY_KEY = "primary_key"
 
 
@@ -40,9 +42,7 @@ def one_of(name: str, column: str, values: Iterable[str], ignore_case: bool = Fa
     text = f"rtrim({column})"
     if ignore_case:
         text, values = f"lower({text})", [value.lower() for value in values]
-    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
-    listed = ", ".join(f"'{value}'" for value in escaped)
-    return Rule(name, f"{text} IN ({listed})")
+    return Rule(name, f"{text} IN ({', '.join(map(sql_literal, values))})")
 
 
 def greater_than(name: str, column: str, low: float) -> Rule:

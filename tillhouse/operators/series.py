@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import pin
@@ -14,7 +14,7 @@ def fill_gaps(totals: DataFrame, series: Sequence[str], period: str) -> DataFram
     ``period`` is a date or an integer. All remaining columns are measures, and are 0 in new rows.
     """
     totals = pin(totals)
-    first, last = (totals.agg(bound(period)).scalar() for bound in (F.min, F.max))
+    first, last = _bounds(totals, period)
     spans = totals.select(*series).distinct().withColumns({"_first": first, "_last": last})
     spine = spans.select(*series, F.explode(F.sequence("_first", "_last")).alias(period))
     measures = (
@@ -23,3 +23,28 @@ def fill_gaps(totals: DataFrame, series: Sequence[str], period: str) -> DataFram
         if name not in spine.columns
     )
     return spine.join(totals, spine.columns, "left").select(*spine.columns, *measures)
+
+
+def pair_periods(totals: DataFrame, series: Sequence[str], period: str) -> DataFrame:
+    """Put each measure beside its value in the period before, as ``prior_<measure>``.
+
+    There is a row for each period after the table's first and each series that occurs in it or in
+    the one before; the side on which it does not is 0. ``period`` is an integer, and ``totals``
+    should be stored or pinned.
+    """
+    measures = [name for name in totals.columns if name not in (*series, period)]
+    as_prior = totals.withColumn(period, F.col(period) + 1).withColumnsRenamed(
+        {name: f"prior_{name}" for name in measures}
+    )
+    both = totals.unionByName(as_prior, allowMissingColumns=True)
+    paired = [name for name in both.columns if name not in (*series, period)]
+    first, last = _bounds(totals, period)
+    return (
+        both.where((F.col(period) > first) & (F.col(period) <= last))
+        .groupBy(*series, period)
+        .agg(*(F.zeroifnull(F.max(name)).alias(name) for name in paired))
+    )
+
+
+def _bounds(totals: DataFrame, period: str) -> tuple[Column, Column]:
+    return totals.agg(F.min(period)).scalar(), totals.agg(F.max(period)).scalar()

@@ -7,7 +7,7 @@ ascending ``batch_no``. The history, which dwarfs a delivery, is then read once
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, snapshot
+from tillhouse.execution import concurrently, scratch_scope, snapshot
 from tillhouse.operators.coercion import coerce_types
 from tillhouse.operators.dimensions import next_key
 from tillhouse.operators.equality import Equality, first_of_equals, new_rows
@@ -82,6 +82,7 @@ def load_batches(
     return results
 
 
+@scratch_scope()
 def append_batches(
     warehouse: Warehouse, staged: DataFrame, options: LoadOptions = DEFAULT_OPTIONS
 ) -> list[LoadResult]:

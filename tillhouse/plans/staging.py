@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently
+from tillhouse.execution import concurrently, scratch_scope
 from tillhouse.plans.audit import LoadResult, logged
 from tillhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from tillhouse.plans.warehouse import STAGING, TableSpec, Warehouse
@@ -36,6 +36,7 @@ def load_staging(
     return results[0]
 
 
+@scratch_scope()
 def stage_lines(warehouse: Warehouse, lines: DataFrame, batch_no: int) -> LoadResult:
     """Replace staging with the well-formed lines, and the batch's quarantine with the others."""
     records = read_records(lines, ORDER_COLUMNS).withColumn("batch_no", F.lit(batch_no))

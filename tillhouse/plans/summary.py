@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import snapshot
+from tillhouse.execution import scratch_scope, snapshot
 from tillhouse.functions.arithmetic import MONEY_TOTAL, money_sum
 from tillhouse.functions.calendar import month_key
 from tillhouse.plans.cleansing import is_valid, latest_versions, trim_text
@@ -32,6 +32,7 @@ def store_summary(warehouse: Warehouse, lines: DataFrame) -> None:
     warehouse.table(MONTHLY_SUMMARY).replace(_summarise(lines))
 
 
+@scratch_scope()
 def refresh_summary(warehouse: Warehouse, lines: DataFrame, versions: DataFrame) -> list[int]:
     """Apply newer versions to the summary of ``lines``, and return the months that were replaced.
 
@@ -48,7 +49,10 @@ def refresh_summary(warehouse: Warehouse, lines: DataFrame, versions: DataFrame)
     months = leaving.unionByName(entering).select(month_key("order_date")).distinct()
     touched = sorted(row[0] for row in months.collect())
     if touched:
-        in_touched = lines.where(month_key("order_date").isin(touched))
+        # Unlike the list of months, a plain bound on the date lets the scan skip older files.
+        year, month = divmod(touched[0], 100)
+        recent = lines.where(F.col("order_date") >= F.expr(f"make_date({year}, {month}, 1)"))
+        in_touched = recent.where(month_key("order_date").isin(touched))
         current = in_touched.join(changes, "row_id", "left_anti").unionByName(entering)
         warehouse.table(MONTHLY_SUMMARY).replace(_summarise(current), touched)
     return touched

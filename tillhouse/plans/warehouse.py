@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from tillhouse.execution import scratch_folder
 from tillhouse.schema import ENRICHED_LINE, LINE_VERSION, RAW_LINE, Schema
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.tables import Table, sql_path
+from tillhouse.sources.tables import Table, location_sql, retired_folders
 
 LAYERS = ("staging", "bronze", "silver", "gold", "audit")
 
@@ -60,15 +60,15 @@ class Warehouse:
         self.root = root or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}"
         self._tables: dict[str, Table] = {}
 
-        home = Folder(spark, self.root).qualified()
-        latest = max(home.numbered(_GENERATION), default=0)
+        self._home = Folder(spark, self.root).qualified()
+        latest = max(self._home.numbered(_GENERATION), default=0)
         generation = latest + 1 if reset or not latest else latest
-        self.folder = home / f"{_GENERATION}={generation}"
+        self.folder = self._home / f"{_GENERATION}={generation}"
         self.folder.create()
 
         for layer in LAYERS:
-            location = sql_path(home / "namespaces" / self.namespace(layer))
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace(layer)} LOCATION {location}")
+            location = location_sql(self._home / "namespaces" / self.namespace(layer))
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace(layer)} {location}")
         if reset:
             self._drop_catalog_entries()
 
@@ -92,6 +92,15 @@ class Warehouse:
         """Where a stream keeps its progress: beside the tables it feeds, and reset with them."""
         return (self.folder / "streams" / stream).path
 
+    def retired_folders(self) -> list[str]:
+        """The folders that no table uses any more. Deleting them is left to the operator."""
+        generations = self._home.numbered(_GENERATION).values()
+        retired = [earlier.path for earlier in list(generations)[:-1]]
+        for layer in LAYERS:
+            for table in (self.folder / layer).names():
+                retired += retired_folders(self.folder / layer / table)
+        return retired
+
     def _drop_catalog_entries(self) -> None:
         for namespace in map(self.namespace, reversed(LAYERS)):
             for entry in self.spark.catalog.listTables(namespace):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import money_sum, percent
+from tillhouse.functions.calendar import key_year
 from tillhouse.operators.dimensions import Dimension
 from tillhouse.operators.rules import broken_rules
 from tillhouse.plans.cleansing import is_valid, latest_versions, silver_rules
@@ -19,9 +20,8 @@ def silver_rejects(history: DataFrame) -> DataFrame:
 
     ``had_valid_version`` tells a line that a correction spoilt from one that was never right.
     """
-    judged = history.select(
-        "row_id", "bronze_id", "order_id", "sales", broken_rules(silver_rules()).alias("broken_rules")
-    )
+    broken = broken_rules(silver_rules()).alias("broken_rules")
+    judged = history.select("row_id", "bronze_id", "order_id", "sales", broken)
     valid = F.col("broken_rules") == ""
     return latest_versions(judged, F.bool_or(valid).alias("had_valid_version")).where(~valid)
 
@@ -67,7 +67,7 @@ def natural_key_conflicts(lines: DataFrame) -> DataFrame:
         members = lines.groupBy(*dimension.attributes).agg(
             F.count("*").alias("line_items"), F.sum("sales").alias("sales")
         )
-        parts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in dimension.natural_key)
+        parts = (F.expr(f"coalesce(string({name}), '')") for name in dimension.natural_key)
         return (
             members.groupBy(*dimension.natural_key)
             .agg(
@@ -93,7 +93,7 @@ def star_integrity(silver: DataFrame) -> DataFrame:
     by_ship_date = (
         SilverFacts(silver)
         .rows()
-        .groupBy(F.expr("int(order_date_key DIV 10000) AS year"), "ship_date_key")
+        .groupBy(key_year("order_date_key"), "ship_date_key")
         .agg(
             F.count("*").alias("lines"),
             F.sum("copies").alias("facts"),

@@ -2,12 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.datasets import EXTRACT_LINES, ORDER_HISTORY, ORDER_LINES, STAGED_ORDERS
+from tillhouse.datasets import (
+    EXTRACT_LINES,
+    ORDER_HISTORY,
+    ORDER_LINES,
+    STAGED_ORDERS,
+    STORED_DIMENSIONS,
+)
 from tillhouse.plans.bronze import type_lines
 from tillhouse.plans.cleansing import enrich_sales
 from tillhouse.plans.silver import offer_to_silver
 from tillhouse.plans.warehouse import scratch_warehouse
-from tillhouse.quality import deliveries, layers
+from tillhouse.quality import deliveries, layers, upkeep
 from tillhouse.schema import ORDER_COLUMNS
 from tillhouse.sources.csv_files import data_lines, split_lines
 
@@ -65,3 +71,14 @@ def natural_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact against silver per year: repeated lines, inflated sales and unmatched ship dates."""
     return layers.star_integrity(enrich_sales(ORDER_LINES.read(spark, data_dir)))
+
+
+def duplicate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that were entered a second time under a new ``row_id``, and so count double."""
+    return upkeep.duplicate_lines(ORDER_LINES.read(spark, data_dir))
+
+
+def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and sales for which the persisted dimensions are current, outdated or missing."""
+    stored = {each: dataset.read(spark, data_dir) for each, dataset in STORED_DIMENSIONS.items()}
+    return upkeep.dimension_drift(ORDER_LINES.read(spark, data_dir), stored)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently, pin, snapshot
 from tillhouse.functions.arithmetic import money_sum
+from tillhouse.functions.calendar import key_month, key_year
 from tillhouse.operators.dimensions import Dimension, members_of
 from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.star.build import Star
@@ -29,9 +30,6 @@ _SUMMARIES = (
     "by_customer_order",
 )
 
-_YEAR = "int(order_date_key DIV 10000) AS year"
-_MONTH = "int(order_date_key DIV 100 % 100) AS month"
-
 
 class Facts(ABC):
     """Fact rows and their dimensions. A row stands for as many facts as its ``copies`` says."""
@@ -57,7 +55,7 @@ class Facts(ABC):
         loss_copies = F.when(F.col("is_loss_making"), F.col("copies")).otherwise(0)
         return (
             self.rows()
-            .groupBy(F.expr(_YEAR), F.expr(_MONTH), "ship_mode")
+            .groupBy(key_year("order_date_key"), key_month("order_date_key"), "ship_mode")
             .agg(
                 *_totals(),
                 F.sum(_weighted("shipping_delay_days")).alias("delay_days"),
@@ -80,7 +78,7 @@ class Facts(ABC):
     @cached_property
     def by_product_and_year(self) -> DataFrame:
         """Totals per member of the product dimension and order year."""
-        return self._per_member(PRODUCT, _totals(), F.expr(_YEAR))
+        return self._per_member(PRODUCT, _totals(), key_year("order_date_key"))
 
     @cached_property
     def by_customer(self) -> DataFrame:
@@ -147,7 +145,7 @@ class SilverFacts(Facts):
 
     def __init__(self, silver: DataFrame) -> None:
         super().__init__(silver.sparkSession)
-        self._silver = silver
+        self._members = {dimension: members_of(silver, dimension) for dimension in DIMENSIONS}
         surrogates = {dimension.key for dimension in DIMENSIONS}
         self._rows = silver.selectExpr(
             *fact_columns_sql(name for name in FACT_SALES if name not in surrogates),
@@ -160,12 +158,14 @@ class SilverFacts(Facts):
         return self._with_counts(others).withColumn("copies", F.expr(copies))
 
     def members(self, dimension: Dimension) -> DataFrame:
-        return members_of(self._silver, dimension)
+        return self._members[dimension]
 
     def link(self, dimension: Dimension) -> list[str]:
         return list(dimension.natural_key)
 
     def precompute(self) -> None:
+        pinned = concurrently(self.spark, [partial(pin, rows) for rows in self._members.values()])
+        self._members = dict(zip(DIMENSIONS, pinned))
         self._rows = snapshot(self._with_counts(DIMENSIONS))
         super().precompute()
 

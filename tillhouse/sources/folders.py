@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -24,14 +26,23 @@ class Folder:
         files, path = self._resolve()
         files.mkdirs(path)
 
-    def create_until_exit(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
+    def create_temporary(self) -> Callable[[], None]:
+        """Make the folder, which must be new, and return a function that removes it again.
+
+        If that is never called, the folder is removed when the application ends.
+        """
         files, path = self._resolve()
         if files.exists(path):
             raise FileExistsError(self.path)
         files.mkdirs(path)
         files.deleteOnExit(path)
 
+        def remove() -> None:
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
+        return remove
+
     def add_marker(self, name: str) -> None:
         """Put an empty file in the folder."""
         files, path = (self / name)._resolve()
@@ -41,14 +52,16 @@ class Folder:
         files, path = (self / name)._resolve()
         return files.exists(path)
 
+    def names(self) -> list[str]:
+        """What the folder holds; nothing if it does not exist."""
+        files, path = self._resolve()
+        entries = files.listStatus(path) if files.exists(path) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def numbered(self, label: str) -> dict[int, Folder]:
         """The subfolders named ``label=<number>``, in ascending order."""
-        files, path = self._resolve()
-        if not files.exists(path):
-            return {}
         prefix = f"{label}="
-        names = (entry.getPath().getName() for entry in files.listStatus(path))
-        numbers = (int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        numbers = (int(name[len(prefix) :]) for name in self.names() if name.startswith(prefix))
         return {number: self / f"{prefix}{number}" for number in sorted(numbers)}
 
     def _resolve(self):

@@ -5,7 +5,7 @@ of the table only when it is marked as published and the catalog is pointed at i
 fails leaves the table as it was, and a job may read the table that it replaces. The marks let a
 session with an empty catalog find the table again.
 
-A table has one writer at a time. No file is ever deleted: see ``Table.retired_folders``.
+A table has one writer at a time. No file is ever deleted: see ``retired_folders``.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import sql_literal
 from tillhouse.schema import Schema, ddl
 from tillhouse.sources.folders import Folder
 
@@ -80,23 +81,13 @@ class Table:
                 (folder / f"{self.partition_by}={emptied}").create()
         return Draft(self, folder)
 
-    def retired_folders(self) -> list[str]:
-        """Folders of superseded or abandoned writes, safe to delete once no job reads them."""
-        live = [f"{location.path}/" for location in self._locations().values()]
-        newest = max(self._published, default=0)
-        return [
-            folder.path
-            for number, folder in self.folder.numbered(_WRITE).items()
-            if number < newest and not any(path.startswith(f"{folder.path}/") for path in live)
-        ]
-
     def _create(self) -> None:
         unused = self.folder / "empty"
         unused.create()
         partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {self.name} ({ddl(self.schema)}) USING parquet {partitioning}"
-            f" LOCATION {sql_path(unused)}"
+            f" {location_sql(unused)}"
         )
         self._register(self._locations(), known=())
 
@@ -104,10 +95,10 @@ class Table:
         """Point the catalog at the folders. ``known`` lists the partitions it has, if certain."""
         alter = f"ALTER TABLE {self.name}"
         if None in locations:
-            self.spark.sql(f"{alter} SET LOCATION {sql_path(locations[None])}")
+            self.spark.sql(f"{alter} SET {location_sql(locations[None])}")
         elif locations:
             names = {value: f"PARTITION ({self.partition_by} = {value})" for value in locations}
-            places = {value: f"LOCATION {sql_path(folder)}" for value, folder in locations.items()}
+            places = {value: location_sql(folder) for value, folder in locations.items()}
             additions = " ".join(f"{names[value]} {places[value]}" for value in locations)
             self.spark.sql(f"{alter} ADD IF NOT EXISTS {additions}")
             for value in locations:
@@ -151,7 +142,24 @@ class Draft:
         self.table._register(self.table._contents(self.folder), known)
 
 
-def sql_path(folder: Folder) -> str:
-    """A folder's path as a SQL string literal."""
-    escaped = folder.path.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+def retired_folders(table_folder: Folder) -> list[str]:
+    """The folders of a table that hold only superseded or abandoned rows.
+
+    They can be deleted once no running job reads them. Writes after the last published one may
+    still be under way, and are not listed.
+    """
+    retired, replaced = [], set()
+    for write in reversed(table_folder.numbered(_WRITE).values()):
+        published = write.has(_PUBLISHED)
+        parts = {name for name in write.names() if "=" in name} or {"whole table"}
+        if published and not parts <= replaced:
+            retired += [(write / name).path for name in parts & replaced]
+            replaced |= parts
+        elif replaced:
+            retired.append(write.path)
+    return sorted(retired)
+
+
+def location_sql(folder: Folder) -> str:
+    """The clause that places a namespace, table or partition in a folder."""
+    return f"LOCATION {sql_literal(folder.path)}"

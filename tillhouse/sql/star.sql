@@ -13,7 +13,8 @@ products AS (
     GROUP BY product_id, category, sub_category, product_name
 ),
 locations AS (
-    SELECT rank() OVER (ORDER BY country, state, city, postal_code NULLS FIRST, region) AS location_key,
+    SELECT rank() OVER (ORDER BY country, state, city, postal_code NULLS FIRST, region)
+            AS location_key,
         country, state, city, postal_code, region
     FROM silver
     GROUP BY country, state, city, postal_code, region

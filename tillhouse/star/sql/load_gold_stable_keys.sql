@@ -13,7 +13,8 @@ customers AS (
     )
 ),
 products AS (
-    SELECT (product_id, category, sub_category, product_name) AS member, min(product_key) AS product_key
+    SELECT (product_id, category, sub_category, product_name) AS member,
+        min(product_key) AS product_key
     FROM stored_products
     GROUP BY ALL
     UNION ALL
@@ -41,5 +42,6 @@ locations AS (
 SELECT row_id AS sales_key, customer_key, product_key, location_key, sales, profit
 FROM order_lines
 JOIN customers ON customers.member IS NOT DISTINCT FROM (customer_id, customer_name, segment)
-JOIN products ON products.member IS NOT DISTINCT FROM (product_id, category, sub_category, product_name)
+JOIN products
+    ON products.member IS NOT DISTINCT FROM (product_id, category, sub_category, product_name)
 JOIN locations ON locations.member IS NOT DISTINCT FROM (country, state, city, postal_code, region)

@@ -45,7 +45,7 @@ _MEASURES = {
 TOTALS = TableSpec(
     "gold", "customer_value", {"customer_id": "string", **_MEASURES, "epoch": "bigint"}
 )
-"""``epoch`` is the last micro-batch that changed the row. Customers who lost all lines stay, at 0."""
+"""``epoch`` is the last micro-batch that changed the row. A row stays when it falls to 0."""
 
 
 def track_customer_value(

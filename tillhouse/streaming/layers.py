@@ -48,7 +48,8 @@ def csv_to_bronze(
     """
 
     def load(lines: DataFrame, epoch: int) -> None:
-        source = f"stream batch {epoch}"
+        stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        source = f"stream {stream_id}, micro-batch {epoch}"
         if finished_batches(warehouse).where(F.col("source") == source).isEmpty():
             batch_no = next_batch_no(warehouse)
             with logged(warehouse, "staging", batch_no, source) as results:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.execution import scratch_scope
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schema import Schema, ddl
 
@@ -36,7 +37,7 @@ def start(
         stream.writeStream.queryName(f"{warehouse.name}_{name}")
         .option("checkpointLocation", warehouse.stream_checkpoint(name))
         .outputMode("update")
-        .foreachBatch(apply_batch)
+        .foreachBatch(scratch_scope()(apply_batch))
         .trigger(**trigger)
         .start()
     )
