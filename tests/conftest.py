@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
-from tests.support import settings
 from tillhouse.plans.warehouse import scratch_warehouse
-from tillhouse.session import build_session
+from tillhouse.session import build_session, overridden
 
 
 @pytest.fixture(scope="session")
@@ -53,7 +52,7 @@ def warehouse(spark):
 @pytest.fixture
 def as_if_large(spark):
     """Take the paths of a large cluster: nothing fits a broadcast, and no tasks are merged."""
-    with settings(
+    with overridden(
         spark,
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -54,7 +54,7 @@ def test_deliveries_flow_through_every_layer(spark, warehouse, tmp_path):
     assert results == {
         "staging": LoadResult(2, 5, 5, 0),
         "bronze": LoadResult(2, 5, 3, 0),
-        "silver": LoadResult(2, 6, 3, 1),
+        "silver": LoadResult(2, 6, 3, 1, through_load=2),
     }
     assert warehouse.table(STAGING).read().count() == 5
     fact = read_view(warehouse, "fact_sales")
@@ -122,6 +122,21 @@ def test_a_stopped_backfill_loses_and_repeats_nothing(spark, warehouse, monkeypa
     assert stored(restarted, SILVER, "row_id", "sales") == [(1, 5), (2, 100), (3, 100)]
 
 
+def test_an_incremental_load_reads_only_new_versions_and_keeps_other_years(spark, warehouse):
+    old = [version(1, 1, order_date="2019-01-01"), version(2, 2), version(3, 3)]
+    import_history(warehouse, frame(spark, LINE_VERSION, old))
+    incremental = LoadOptions(incremental=True)
+    assert load_silver(warehouse, options=incremental).rows_read == 3
+    files_before = set(warehouse.table(SILVER).read().inputFiles())
+
+    changes = [line(2, sales=5), line(3, quantity=0), line(4), line(4, sales=200)]
+    load_batches(warehouse, staged(spark, changes))
+    assert load_silver(warehouse, 1, incremental) == LoadResult(1, 4, 2, 1, through_load=2)
+    assert stored(warehouse, SILVER, "row_id", "sales") == [(1, 100), (2, 5), (4, 200)]
+    kept = files_before & set(warehouse.table(SILVER).read().inputFiles())
+    assert kept and all("order_year=2019" in file for file in kept)
+
+
 def test_each_rule_rejects_what_it_names(spark):
     cases = [
         ({"postal_code": None, "discount": 1, "customer_name": " ", "segment": "Consumer "}, ""),
@@ -161,8 +176,9 @@ def test_silver_takes_a_sound_candidate_and_refuses_any_other(spark, warehouse):
 def test_a_rebuild_that_fails_its_check_keeps_the_old_silver(spark, warehouse, monkeypatch):
     import_silver(warehouse, lines_frame(spark, [line(1)]))
     monkeypatch.setattr("tillhouse.plans.silver.cleanse", lambda rows, _: enrich_sales(rows))
+    import_history(warehouse, frame(spark, LINE_VERSION, [version(1, 2, quantity=0)]))
     with pytest.raises(ConstraintViolation, match="positive_quantity"):
-        load_silver(warehouse, history=frame(spark, LINE_VERSION, [version(1, 2, quantity=0)]))
+        load_silver(warehouse)
     assert stored(warehouse, SILVER, "row_id") == [(1,)]
     assert values(load_report(warehouse), "layer", "status") == [("silver", "failed")]
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, frame, settings, values
+from tests.support import final_plan, frame, values
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import repeated_pairs
 from tillhouse.operators.equality import Equality, new_rows
@@ -23,6 +23,7 @@ from tillhouse.operators.rules import (
     one_of,
 )
 from tillhouse.operators.versions import chain_versions, latest_per_key
+from tillhouse.session import overridden
 
 ROWS = 30_000
 
@@ -85,7 +86,7 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_fits(spark, skewed):
     def table(width):
         return Lookup(spark.range(10).selectExpr("id AS key", f"space({width}) AS text"), ["key"])
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2KB"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "2KB"}):
         assert broadcast_limit(spark) == 20_480
         assert "hashpartitioning" not in final_plan(look_up(skewed, table(10), spread_by="id"))
         assert "SortMergeJoin" in final_plan(look_up(skewed, table(3000), spread_by="id"))

@@ -1,11 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, line, lines_frame, settings, values
+from tests.support import final_plan, line, lines_frame, values
 from tillhouse.datasets import ORDER_LINES
 from tillhouse.operators.rules import ConstraintViolation
 from tillhouse.plans.cleansing import enrich_sales
 from tillhouse.plans.silver import import_silver
+from tillhouse.session import overridden
 from tillhouse.star import changing
 from tillhouse.star.build import build_star, dim_date
 from tillhouse.star.model import CUSTOMER, PRODUCT
@@ -67,7 +68,7 @@ def test_the_views_number_many_members_and_split_a_hot_customer(spark, warehouse
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
-    with settings(spark, small_limits):
+    with overridden(spark, small_limits):
         plan = final_plan(read_view(warehouse, "fact_sales"))
     assert "SortMergeJoin(skew=true) [customer_id" in plan
 

@@ -12,7 +12,8 @@ from tillhouse.operators.rules import check_constraints
 from tillhouse.plans.audit import finished_batches
 from tillhouse.plans.bronze import UNCONVERTIBLE_ROWS, import_history
 from tillhouse.plans.cleansing import cleanse, latest_versions, silver_rules
-from tillhouse.plans.warehouse import BRONZE
+from tillhouse.plans.options import LoadOptions
+from tillhouse.plans.warehouse import BRONZE, SILVER
 from tillhouse.schema import LINE_VERSION
 from tillhouse.streaming import customer_value, layers, totals
 from tillhouse.streaming.runner import watch_parquet
@@ -54,11 +55,12 @@ def test_arriving_files_reach_bronze_and_quarantine_exactly_once(spark, warehous
     layers.csv_to_bronze(warehouse, str(tmp_path)).awaitTermination()
     forget_last_commit(warehouse)
     write_csv(tmp_path / "c.csv", [line(2), line(1, sales=5)])
-    restarted = layers.csv_to_bronze(warehouse, str(tmp_path))
+    restarted = layers.csv_to_bronze(warehouse, str(tmp_path), LoadOptions(incremental=True))
     restarted.awaitTermination()
 
     bronze = warehouse.table(BRONZE).read()
     assert values(bronze, "bronze_id", "row_id", "sales") == [(7, 1, 100), (8, 2, 100), (9, 1, 5)]
+    assert values(warehouse.table(SILVER).read(), "row_id", "sales") == [(1, 5), (2, 100)]
     assert values(warehouse.table(UNCONVERTIBLE_ROWS).read(), "sales") == [("$5",)]
     assert all(str(restarted.id) in row.source for row in finished_batches(warehouse).collect())
 

@@ -1,13 +1,15 @@
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, settings, values
+from tests.support import frame, values
 from tillhouse.execution import concurrently, scratch_folder, scratch_scope, shared_folder
 from tillhouse.plans.warehouse import TableSpec, Warehouse
+from tillhouse.session import overridden
 from tillhouse.sources.csv_files import read_lines, read_records
 from tillhouse.sources.merge import merge_into
 
@@ -69,6 +71,13 @@ def test_an_interrupted_publication_is_completed_on_opening(spark, warehouse, mo
     assert contents(reopened) == [(7, "g", 1), (8, "h", 8)]
 
 
+def test_a_table_can_be_recreated_empty_with_other_columns(spark, warehouse):
+    warehouse.table(PARTITIONED).replace(frame(spark, SCHEMA, ROWS))
+    changed = warehouse.recreate(replace(PARTITIONED, schema={"day": "date", "part": "int"}))
+    assert spark.table(changed.name).columns == ["day", "part"]
+    assert contents(changed) == []
+
+
 def test_rows_outside_the_named_partitions_are_refused(spark, warehouse):
     with pytest.raises(ValueError, match=r"\[2, 3\]"):
         warehouse.table(PARTITIONED).replace(frame(spark, SCHEMA, ROWS), partitions=[1])
@@ -114,7 +123,7 @@ def test_line_numbers_hold_when_a_file_is_read_in_many_splits(spark, tmp_path):
     body = "".join(f"{number},x\r\n" for number in range(2, 3000))
     (tmp_path / "long.csv").write_text(f"\r\n{body}cut\r\n  \r\n3002,x", newline="")
     (tmp_path / "short.csv").write_text("\ufeff1,x\n2,x\n", encoding="utf-8")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         records = read_records(read_lines(spark.read, str(tmp_path)), ["a", "b"]).collect()
 
     assert len(records) == 3001
@@ -122,6 +131,12 @@ def test_line_numbers_hold_when_a_file_is_read_in_many_splits(spark, tmp_path):
     assert [(row.line_no, row.line_text) for row in records if row.reason] == [(3000, "cut")]
 
 
+def test_with_crlf_line_ends_a_lone_cr_or_lf_is_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'header\r\n"two\nlines",x\r\r\n1,2\r\n')
+    records = read_records(read_lines(spark.read, str(tmp_path), "\r\n"), ["a", "b"])
+    assert values(records, "a", "b") == [("1", "2"), ("two\nlines", "x\r")]
+
+
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     before = scratch_folder(spark, "test")
     with scratch_scope():

@@ -40,7 +40,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the files that arrive in a folder into bronze."""
+    """Load the files that arrive in a folder into bronze, and with --incremental into silver."""
     csv_to_bronze(_open(spark, args), args.source, _options(args), args.every).awaitTermination()
 
 
@@ -99,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--strict", action="store_true", help="fail on an unconvertible value")
     loading.add_argument("--keep-reverts", action="store_true", help="load changes to old values")
     loading.add_argument("--ignore-case", action="store_true", help="compare text in any case")
+    loading.add_argument("--incremental", action="store_true", help="merge changes into silver")
 
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)

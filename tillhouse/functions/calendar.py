@@ -6,6 +6,11 @@ The ``_sql`` forms return text because view definitions need them too.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# English names, in the order of Spark's month() and dayofweek(). Formatting a date instead would
+# pass it through the session's time zone.
+_MONTHS = "January February March April May June July August September October November December"
+_WEEKDAYS = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday"
+
 
 def date_key_sql(day: str) -> str:
     """A date as the integer yyyyMMdd."""
@@ -20,9 +25,9 @@ def date_attributes_sql(day: str) -> list[str]:
         f"year({day}) AS year",
         f"quarter({day}) AS quarter",
         f"month({day}) AS month",
-        f"date_format({day}, 'MMMM') AS month_name",
+        f"{_name_sql(f'month({day})', _MONTHS)} AS month_name",
         f"day({day}) AS day",
-        f"date_format({day}, 'EEEE') AS day_name",
+        f"{_name_sql(f'dayofweek({day})', _WEEKDAYS)} AS day_name",
         f"int(dayofweek({day}) IN (1, 7)) AS is_weekend",
     ]
 
@@ -52,6 +57,10 @@ def month_start(index: Column) -> Column:
     return F.make_date(F.floor(index / 12), index % 12 + 1, F.lit(1))
 
 
-def month_name(month: Column | str) -> Column:
+def month_name(month: str) -> Column:
     """The full English name of month 1 to 12."""
-    return F.date_format(F.make_date(F.lit(2000), month, F.lit(1)), "MMMM")
+    return F.expr(_name_sql(month, _MONTHS))
+
+
+def _name_sql(number: str, names: str) -> str:
+    return f"element_at(split('{names}', ' '), {number})"

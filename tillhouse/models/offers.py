@@ -7,6 +7,8 @@ from tillhouse.execution import pin
 from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.operators.ordering import number_within
 
+_PLACES_PER_PAGE = 1000
+
 
 def recommend_products(lines: DataFrame, offers: int = 10, prior_products: int = 40) -> DataFrame:
     """The ``offers`` likeliest next products of each customer, among those not yet bought.
@@ -22,9 +24,7 @@ def recommend_products(lines: DataFrame, offers: int = 10, prior_products: int =
     """
     owned = pin(lines.select("customer_id", "product_id").distinct())
     products = _catalogue(lines, owned)
-    places = _holdings(owned, products).withColumn(
-        "place", F.explode(F.sequence(F.lit(1), F.col("held") + offers))
-    )
+    places = _places(_holdings(owned, products), offers)
     candidates = look_up(places, _best_sellers(products), spread_by="customer_id", how="inner")
 
     # The overall list leaves taste out. A product that needs it to win is on its own list too.
@@ -60,7 +60,7 @@ def _lists() -> Column:
 
 def _holdings(owned: DataFrame, products: Lookup) -> DataFrame:
     """Per customer and list, the products ``held`` from it, and those from all lists."""
-    return pin(
+    return (
         look_up(owned, products, spread_by="customer_id")
         .withColumn("list", _lists())
         .groupBy("customer_id", "list")
@@ -69,6 +69,16 @@ def _holdings(owned: DataFrame, products: Lookup) -> DataFrame:
     )
 
 
+def _places(holdings: DataFrame, offers: int) -> DataFrame:
+    """The places to look at in each list, in pages so that tasks share the very deep ones."""
+    depth = F.col("held") + offers
+    first_places = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_PAGE))
+    pages = holdings.withColumn("first", F.explode(first_places))
+    last = F.least(depth, F.col("first") + _PLACES_PER_PAGE - 1)
+    spread = pin(pages.repartition("customer_id", "first"))
+    return spread.withColumn("place", F.explode(F.sequence("first", last)))
+
+
 def _best_sellers(products: Lookup) -> Lookup:
     """The product at each place of each list, with its share of the buyers in its group and all."""
     groups = products.table.groupBy("sub_category").agg(F.sum("buyers").alias("group_buyers"))

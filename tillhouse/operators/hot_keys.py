@@ -10,6 +10,7 @@ from tillhouse.execution import pin
 PARTS = "_parts"
 
 _SAMPLED_SHARE = 0.01
+_FEWEST_SAMPLED_PER_PART = 3
 _SLOTS_PER_TASK = 4
 
 
@@ -36,9 +37,16 @@ class HotKeys:
             .count()
         )
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
-        parts = F.ceil(share * work_slots(rows.sparkSession))
+        parts = F.least(
+            F.ceil(share * work_slots(rows.sparkSession)),
+            F.floor(F.col("count") / _FEWEST_SAMPLED_PER_PART),
+        )
         self._parts = pin(counts.withColumn(PARTS, parts).where(F.col(PARTS) > 1).drop("count"))
 
+    def total_parts(self) -> int:
+        """The parts of all hot keys together; 0 if no key is hot."""
+        return self._parts.agg(F.zeroifnull(F.sum(PARTS))).first()[0]
+
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add the column ``PARTS`` to rows that have the key. It is 1 for an ordinary key."""
         same_key = " AND ".join(f"{name} <=> {hot}" for name, hot in self._names.items())

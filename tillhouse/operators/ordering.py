@@ -17,14 +17,14 @@ from tillhouse.operators.joins import Lookup, look_up
 Ordering = Sequence[Column | str]
 
 RANGE = "_range"
-PLACE = "_place"
+_PLACE = "_place"
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _PLACE_MASK = 2**33 - 1
 
 
 def sorted_ranges(rows: DataFrame, order_by: Ordering, ranges: int | None = None) -> DataFrame:
-    """Sort rows into ranges of similar size, adding the ``RANGE`` and each row's ``PLACE`` in it.
+    """Sort rows into ranges of similar size, adding the ``RANGE`` and each row's place in it.
 
     Unless ``ranges`` is given, their number adapts to the data. The result is pinned because Spark
     draws the borders from a sample, and would draw different ones each time it was evaluated.
@@ -32,7 +32,7 @@ def sorted_ranges(rows: DataFrame, order_by: Ordering, ranges: int | None = None
     layout = [ranges, *order_by] if ranges else order_by
     ranged = rows.repartitionByRange(*layout).sortWithinPartitions(*order_by)
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return pin(ranged.withColumns({RANGE: F.spark_partition_id(), PLACE: place}))
+    return pin(ranged.withColumns({RANGE: F.spark_partition_id(), _PLACE: place}))
 
 
 def number_rows(rows: DataFrame, order_by: Ordering, name: str, start: int = 1) -> DataFrame:
@@ -46,7 +46,7 @@ def rank_with_running_total(
 ) -> DataFrame:
     """Add each row's rank from 1, and the sum of ``measure`` through that row."""
     ranged = sorted_ranges(rows, order_by)
-    so_far = Window.partitionBy(RANGE).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(RANGE).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, 0)
     return ranged.select(
         *rows.columns,
         (_position(ranged) + 1).alias(rank),
@@ -85,7 +85,7 @@ def assign_tiers(
 
 
 def _position(ranged: DataFrame) -> Column:
-    return _before_range(ranged, F.count("*")) + F.col(PLACE)
+    return _before_range(ranged, F.count("*")) + F.col(_PLACE)
 
 
 def _before_range(ranged: DataFrame, total: Column) -> Column:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.hot_keys import PARTS, HotKeys, work_slots
-from tillhouse.operators.ordering import PLACE, RANGE, sorted_ranges
+from tillhouse.operators.hot_keys import PARTS, HotKeys
+from tillhouse.operators.ordering import RANGE, sorted_ranges
 
 
 def latest_per_key(
@@ -40,35 +40,41 @@ def chain_versions(
     An ordinary key is one window partition. The versions of hot keys are first cut into sorted
     ranges, which are chained separately and then tied together at their ends.
     """
-    marked = HotKeys(versions, [key]).mark(versions)
-    ordinary = marked.where(F.col(PARTS) == 1).withColumn(RANGE, F.lit(0))
-    hot_rows, ranges = marked.where(F.col(PARTS) > 1), work_slots(versions.sparkSession)
-    hot = sorted_ranges(hot_rows, [key, version], ranges).drop(PLACE)
     as_previous, as_following = F.struct(version, *previous), F.struct(version, *following)
 
-    across = Window.partitionBy(key).orderBy(RANGE)
-    ends = hot.groupBy(key, RANGE).agg(
-        F.count("*").alias("size"),
-        F.max_by(as_previous, version).alias("last"),
-        F.min_by(as_following, version).alias("first"),
-    )
+    def chained(rows: DataFrame, *stretch: str) -> DataFrame:
+        in_turn = Window.partitionBy(*stretch).orderBy(version)
+        return rows.select(
+            "*",
+            F.row_number().over(in_turn).cast("bigint").alias("version_no"),
+            F.lag(as_previous).over(in_turn).alias("previous"),
+            F.lead(as_following).over(in_turn).alias("following"),
+        )
+
+    hot_keys = HotKeys(versions, [key])
+    ranges = hot_keys.total_parts()
+    if not ranges:
+        return chained(versions, key)
+
+    marked = hot_keys.mark(versions)
+    ordinary = marked.where(F.col(PARTS) == 1).drop(PARTS)
+    hot = sorted_ranges(marked.where(F.col(PARTS) > 1), [key, version], ranges)
+
     # There is one tie per hot key and range it reaches, so their number follows the task count.
-    ties = ends.select(
-        key,
-        RANGE,
-        (F.sum("size").over(across) - F.col("size")).alias("_versions_before"),
-        F.lag("last").over(across).alias("_before"),
-        F.lead("first").over(across).alias("_after"),
+    across = Window.partitionBy(key).orderBy(RANGE)
+    ties = hot.groupBy(key, RANGE).agg(
+        (F.sum(F.count("*")).over(across) - F.count("*")).alias("_versions_before"),
+        F.lag(F.max_by(as_previous, version)).over(across).alias("_before"),
+        F.lead(F.min_by(as_following, version)).over(across).alias("_after"),
     )
-
-    within = Window.partitionBy(key, RANGE).orderBy(version)
-    return (
-        ordinary.unionByName(hot)
-        .join(F.broadcast(ties), [key, RANGE], "left")
-        .select(
+    tied = (
+        chained(hot, key, RANGE)
+        .join(F.broadcast(ties), [key, RANGE])
+        .selectExpr(
             *versions.columns,
-            (F.row_number().over(within) + F.zeroifnull("_versions_before")).alias("version_no"),
-            F.coalesce(F.lag(as_previous).over(within), "_before").alias("previous"),
-            F.coalesce(F.lead(as_following).over(within), "_after").alias("following"),
+            "version_no + _versions_before AS version_no",
+            "coalesce(previous, _before) AS previous",
+            "coalesce(following, _after) AS following",
         )
     )
+    return chained(ordinary, key).unionByName(tied)

@@ -28,6 +28,7 @@ LOAD_LOG = TableSpec(
         "rows_rejected": "bigint",
         "seconds": "bigint",
         "error": "string",
+        "through_load": "int",
         "finished_at": "timestamp_ntz",
         "entry_no": "int",
     },
@@ -39,11 +40,13 @@ LOAD_LOG = TableSpec(
 class LoadResult:
     """The outcome of loading one batch into one layer. Counts are unknown if the load broke off."""
 
-    batch_no: int | None
+    batch_no: int | None = None
     rows_read: int | None = None
     rows_written: int | None = None
     rows_rejected: int | None = None
     error: str | None = None
+    through_load: int | None = None
+    """For silver, the last ``load_no`` of bronze that it now reflects."""
 
     @property
     def status(self) -> str:
@@ -83,6 +86,12 @@ def finished_batches(warehouse: Warehouse) -> DataFrame:
     return log.where(f"layer = 'bronze' AND status = '{SUCCEEDED}'").select("batch_no", "source")
 
 
+def silver_through_load(warehouse: Warehouse) -> int | None:
+    """The last bronze load that silver is known to reflect."""
+    log = warehouse.table(LOAD_LOG).read().where(f"layer = 'silver' AND status = '{SUCCEEDED}'")
+    return log.agg(F.max_by("through_load", "entry_no")).first()[0]
+
+
 def _record(
     warehouse: Warehouse, layer: str, source: str | None, results: list[LoadResult], seconds: int
 ) -> None:

@@ -17,5 +17,8 @@ class LoadOptions:
     ignore_case: bool = False
     """Ignore case when looking for unseen rows and when checking the lists of allowed values."""
 
+    incremental: bool = False
+    """Merge only bronze's new versions into silver, instead of rebuilding it from all of them."""
+
 
 DEFAULT_OPTIONS = LoadOptions()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import ORDER_HISTORY, ORDER_LINES, STAGED_ORDERS
 from tillhouse.plans import bronze, runs, silver, summary
-from tillhouse.plans.audit import LOAD_LOG, SUCCEEDED
+from tillhouse.plans.audit import LOAD_LOG, SUCCEEDED, logged
 from tillhouse.plans.options import LoadOptions
 from tillhouse.plans.warehouse import BRONZE, SILVER, Warehouse, scratch_warehouse
 from tillhouse.schema import ENRICHED_LINE, ORDER_COLUMNS
@@ -44,7 +44,17 @@ def load_bronze_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rebuilt from the history: latest versions, validated, trimmed and enriched."""
     with scratch_warehouse(spark) as warehouse:
-        silver.load_silver(warehouse, history=ORDER_HISTORY.read(spark, data_dir))
+        with logged(warehouse, "silver") as results:
+            results.append(silver.rebuild_silver(warehouse, ORDER_HISTORY.read(spark, data_dir)))
+        return warehouse.table(SILVER).read().select(*ENRICHED_LINE)
+
+
+def load_silver_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after it caught up with the staged batches from just the versions that they added."""
+    with scratch_warehouse(spark) as warehouse:
+        bronze.import_history(warehouse, ORDER_HISTORY.read(spark, data_dir))
+        silver.load_silver(warehouse)
+        runs.backfill(warehouse, STAGED_ORDERS.read(spark, data_dir), LoadOptions(incremental=True))
         return warehouse.table(SILVER).read().select(*ENRICHED_LINE)
 
 

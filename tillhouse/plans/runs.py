@@ -47,7 +47,7 @@ def backfill(
     options: LoadOptions = DEFAULT_OPTIONS,
     batches_per_load: int = 100,
 ) -> list[LoadResult]:
-    """Load the staged batches that are not yet finished into bronze, then rebuild silver.
+    """Load the staged batches that are not yet finished into bronze, and then load silver.
 
     To resume after a stop, call it again. Each load is appended whole or not at all, and one that
     was appended but not logged adds nothing when repeated, so no version is lost, doubled or

@@ -1,13 +1,14 @@
 """Silver: one valid, current row per line, by full rebuild or by merging new versions."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, pin
+from tillhouse.execution import concurrently, pin, scratch_scope
 from tillhouse.operators.rules import check_constraints, enforce_constraints
-from tillhouse.plans.audit import LoadResult, logged
+from tillhouse.plans.audit import LoadResult, logged, silver_through_load
 from tillhouse.plans.cleansing import (
     cleanse,
     enrich_sales,
@@ -20,37 +21,53 @@ from tillhouse.plans.cleansing import (
 from tillhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from tillhouse.plans.warehouse import BRONZE, SILVER, Warehouse
 from tillhouse.schema import ORDER_COLUMNS
-from tillhouse.sources.merge import merge_into
+from tillhouse.sources.merge import DELETED, merge_into
 
 
+@scratch_scope()
 def load_silver(
-    warehouse: Warehouse,
-    batch_no: int | None = None,
-    options: LoadOptions = DEFAULT_OPTIONS,
-    history: DataFrame | None = None,
+    warehouse: Warehouse, batch_no: int | None = None, options: LoadOptions = DEFAULT_OPTIONS
 ) -> LoadResult:
-    """Rebuild silver from all of bronze, or from another ``history``, and log the load.
+    """Bring silver in line with bronze, and log the load.
 
-    Invalid lines are left out. The new rows are checked once more, as they were stored, before they
-    replace the old ones; on a ``ConstraintViolation`` silver stays as it was.
+    An incremental load reads only the versions that bronze has gained since the last silver load,
+    and leaves the same rows as a rebuild. Without such a load in the log, it is a rebuild.
     """
+    bronze = warehouse.table(BRONZE)
+    through_load = max(bronze.partitions(), default=0)
+    history = bronze.read()
+    reflected = silver_through_load(warehouse) if options.incremental else None
     with logged(warehouse, "silver", batch_no) as results:
-        versions = warehouse.table(BRONZE).read() if history is None else history
-        latest = latest_versions(versions.select("bronze_id", *ORDER_COLUMNS))
-        lines = _stamped(cleanse(latest, options.ignore_case))
-        draft, (read, known_lines) = concurrently(
-            warehouse.spark,
-            [
-                lambda: warehouse.table(SILVER).draft(lines),
-                lambda: versions.agg(F.count("*"), F.count_distinct("row_id")).first(),
-            ],
-        )
-        written = enforce_constraints(draft.read(), silver_rules(options.ignore_case), ["row_id"])
-        draft.publish()
-        results.append(LoadResult(batch_no, read, written, known_lines - written))
+        if reflected is None:
+            counts = rebuild_silver(warehouse, history, options)
+        else:
+            counts = _catch_up(warehouse, history.where(F.col("load_no") > reflected), options)
+        results.append(replace(counts, batch_no=batch_no, through_load=through_load))
     return results[0]
 
 
+def rebuild_silver(
+    warehouse: Warehouse, history: DataFrame, options: LoadOptions = DEFAULT_OPTIONS
+) -> LoadResult:
+    """Replace silver with the valid latest versions of a history, without writing to the load log.
+
+    The new rows are checked once more, as they were stored, before they replace the old ones. On a
+    ``ConstraintViolation`` silver stays as it was.
+    """
+    latest = latest_versions(history.select("bronze_id", *ORDER_COLUMNS))
+    lines = _stamped(cleanse(latest, options.ignore_case))
+    draft, (read, known_lines) = concurrently(
+        warehouse.spark,
+        [
+            lambda: warehouse.table(SILVER).draft(lines),
+            lambda: history.agg(F.count("*"), F.count_distinct("row_id")).first(),
+        ],
+    )
+    written = enforce_constraints(draft.read(), silver_rules(options.ignore_case), ["row_id"])
+    draft.publish()
+    return LoadResult(rows_read=read, rows_written=written, rows_rejected=known_lines - written)
+
+
 def import_silver(warehouse: Warehouse, lines: DataFrame) -> None:
     """Replace silver with order lines that were validated elsewhere, taking them as they are."""
     warehouse.table(SILVER).replace(_stamped(enrich_sales(lines)))
@@ -94,5 +111,14 @@ def merge_latest(
     )
 
 
+def _catch_up(warehouse: Warehouse, versions: DataFrame, options: LoadOptions) -> LoadResult:
+    actions = merge_silver(warehouse, versions, options)
+    judged = versions.select("row_id", "bronze_id", is_valid(options.ignore_case).alias("valid"))
+    written = actions.where(F.col("action") != DELETED)
+    rejected = latest_versions(judged).where("NOT valid")
+    counts = concurrently(warehouse.spark, [versions.count, written.count, rejected.count])
+    return LoadResult(None, *counts)
+
+
 def _stamped(lines: DataFrame) -> DataFrame:
     return lines.withColumn("dwh_create_date", F.localtimestamp())

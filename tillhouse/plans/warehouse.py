@@ -77,12 +77,20 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The declared table, created empty on first use."""
-        name = f"{self.namespace(spec.layer)}.{spec.name}"
+        name = self._catalog_name(spec)
         if name not in self._tables:
             folder = self.folder / spec.layer / spec.name
             self._tables[name] = Table(name, folder, spec.schema, spec.partition_by)
         return self._tables[name]
 
+    def recreate(self, spec: TableSpec) -> Table:
+        """Drop a table and create it again, empty, for instance after its columns have changed."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(spec)}")
+        self._tables.pop(self._catalog_name(spec), None)
+        table = self.table(spec)
+        table.replace(table.read().limit(0))
+        return table
+
     def create_layer_tables(self) -> None:
         """Make staging, bronze and silver visible in the catalog before anything is loaded."""
         for spec in (STAGING, BRONZE, SILVER):
@@ -101,6 +109,9 @@ class Warehouse:
                 retired += retired_folders(self.folder / layer / table)
         return retired
 
+    def _catalog_name(self, spec: TableSpec) -> str:
+        return f"{self.namespace(spec.layer)}.{spec.name}"
+
     def _drop_catalog_entries(self) -> None:
         for namespace in map(self.namespace, reversed(LAYERS)):
             for entry in self.spark.catalog.listTables(namespace):

@@ -10,7 +10,7 @@ from tillhouse.plans.bronze import load_bronze
 from tillhouse.plans.cleansing import enrich_sales, latest_versions
 from tillhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from tillhouse.plans.runs import next_batch_no
-from tillhouse.plans.silver import merge_latest
+from tillhouse.plans.silver import load_silver, merge_latest
 from tillhouse.plans.staging import stage_lines
 from tillhouse.plans.warehouse import SILVER, TableSpec, Warehouse
 from tillhouse.schema import ENRICHED_LINE
@@ -44,7 +44,7 @@ def csv_to_bronze(
     """Watch a folder, and load the CSV files that arrive together as one delivery.
 
     Rows are compared with the bronze table itself, not with stream state, so a repeat is known
-    however long ago its original came.
+    however long ago its original came. With the ``incremental`` option, silver follows each load.
     """
 
     def load(lines: DataFrame, epoch: int) -> None:
@@ -55,6 +55,8 @@ def csv_to_bronze(
             with logged(warehouse, "staging", batch_no, source) as results:
                 results.append(stage_lines(warehouse, lines, batch_no))
             load_bronze(warehouse, batch_no, options, source)
+        if options.incremental:
+            load_silver(warehouse, options=options)
 
     arriving = read_lines(warehouse.spark.readStream, folder, options.line_end)
     return start(warehouse, "csv_to_bronze", arriving, load, every)

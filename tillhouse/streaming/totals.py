@@ -9,6 +9,7 @@ from tillhouse.functions.arithmetic import MONEY_TOTAL, money_sum, percent
 from tillhouse.operators.rules import violation_counts
 from tillhouse.plans.cleansing import silver_rules
 from tillhouse.plans.warehouse import TableSpec, Warehouse
+from tillhouse.session import overridden
 from tillhouse.sources.merge import upsert
 from tillhouse.streaming.runner import start
 
@@ -39,6 +40,9 @@ RULE_VIOLATIONS = TableSpec(
     },
 )
 
+# A stream keeps one state store per shuffle partition, and these states are too small for many.
+_MOST_STATE_STORES = 8
+
 
 def daily_sales(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep sales, profit and losses per order date, region and category."""
@@ -72,4 +76,7 @@ def _keep_current(
 ) -> StreamingQuery:
     """Upsert changed totals. They are absolute values, so a repeated micro-batch does no harm."""
     table = warehouse.table(spec)
-    return start(warehouse, spec.name, totals, lambda rows, _: upsert(table, rows, key), every)
+    setting = "spark.sql.shuffle.partitions"
+    stores = min(int(totals.sparkSession.conf.get(setting)), _MOST_STATE_STORES)
+    with overridden(totals.sparkSession, {setting: str(stores)}):
+        return start(warehouse, spec.name, totals, lambda rows, _: upsert(table, rows, key), every)
