@@ -54,6 +54,7 @@ _BROKEN_LINES = [
 def write_datasets(folder: Path, size: int = 240, seed: int = 1) -> None:
     pick = random.Random(seed)
     lines = [_valid_line(pick, row_id) for row_id in range(1, size + 1)]
+    lines += [{**lines[number % 3], "row_id": -1 - number} for number in range(size // 40)]
     history = _history(pick, lines)
     staged = _staged(pick, history + lines)
     tables = [

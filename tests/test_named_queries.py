@@ -1,5 +1,6 @@
 """Every named query with an exact result against its DuckDB SQL."""
 
+import re
 from functools import partial
 
 import pytest
@@ -11,8 +12,48 @@ from tillhouse.verification import expected_sql
 
 EXACT = [query for query in named_queries().values() if expected_sql(query)]
 
+# Physical operators that pair every row with every other, or that pass rows through Python.
+UNWANTED = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
+
+# Between them, these use every operator that works differently once nothing fits a broadcast.
+SIZE_DEPENDENT = [
+    "load_bronze",
+    "fact_sales_line_grain",
+    "upsert_dim_product",
+    "order_value_by_segment",
+    "customer_value_quartiles",
+    "value_quartile_migration",
+    "customer_identity_groups",
+    "product_pairs",
+    "duplicate_order_lines",
+]
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plans of everything that is pinned or fetched during a test."""
+    seen = []
+
+    def recording(action):
+        def record(rows):
+            seen.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(rows)
+
+        return record
+
+    frames = type(spark.range(0))
+    for name in ("checkpoint", "toArrow"):
+        monkeypatch.setattr(frames, name, recording(getattr(frames, name)))
+    return seen
+
 
 @pytest.mark.parametrize("query", EXACT)
-def test_query_matches_its_sql_on_ordinary_and_awkward_data(spark, small_data, awkward_data, query):
+def test_query_matches_its_sql_with_a_sound_plan(spark, small_data, awkward_data, plans, query):
     folders = (small_data, awkward_data)
     concurrently(spark, [partial(assert_matches_sql, query, spark, folder) for folder in folders])
+    assert plans and not any(map(UNWANTED.search, plans))
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_query_matches_its_sql_when_nothing_is_small(spark, awkward_data, as_if_large, name):
+    assert_matches_sql(named_queries()[name], spark, awkward_data)

@@ -62,6 +62,14 @@ def test_a_new_catalog_finds_replaced_emptied_and_appended_partitions(spark, war
     assert contents(Warehouse(spark, warehouse.name, warehouse.root).table(PARTITIONED)) == expected
 
 
+@pytest.mark.parametrize("spec", [PLAIN, PARTITIONED])
+def test_a_warehouse_may_lie_in_a_folder_with_an_awkward_name(spark, warehouse, tmp_path, spec):
+    table = Warehouse(spark, warehouse.name, str(tmp_path / "o'neil's données")).table(spec)
+    for rows in (ROWS, ROWS[:1]):
+        table.replace(frame(spark, SCHEMA, rows))
+        assert contents(table) == rows
+
+
 def test_an_interrupted_publication_is_completed_on_opening(spark, warehouse, monkeypatch):
     table = warehouse.table(PARTITIONED)
     table.replace(frame(spark, SCHEMA, ROWS))

@@ -44,7 +44,7 @@ def build_dimension(rows: DataFrame, dimension: Dimension) -> DataFrame:
 
 def new_members(rows: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
     """The members that a stored dimension lacks, numbered on from its highest key."""
-    missing = members_of(rows, dimension).subtract(stored.select(*dimension.attributes))
+    missing = members_of(rows, dimension).subtract(members_of(stored, dimension))
     start = next_key(stored, dimension.key)
     return number_rows(missing, dimension.attributes, dimension.key, start)
 

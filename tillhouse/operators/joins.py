@@ -37,10 +37,12 @@ class Lookup:
         self.fits_broadcast = _bytes_in_memory(self.table) <= broadcast_limit(table.sparkSession)
 
 
-def look_up(rows: DataFrame, *lookups: Lookup, spread_by: str, how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame, *lookups: Lookup, spread_by: Column | str, how: str = "left"
+) -> DataFrame:
     """Add the lookups' other columns to ``rows``, in any order, once per matching table row.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``spread_by`` names a column
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``spread_by`` is a column
     that varies within a hot key. Rows are spread by its hash, not at random, so that a task that
     is run again sends them to the same place. Finding hot keys takes a narrow extra pass over
     ``rows``, which should therefore be stored or pinned.
@@ -63,7 +65,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def _salted_join(
-    rows: DataFrame, lookup: Lookup, hot: HotKeys, spread_by: str, how: str
+    rows: DataFrame, lookup: Lookup, hot: HotKeys, spread_by: Column | str, how: str
 ) -> DataFrame:
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return hot.mark(side).withColumn(_SALT, salt).drop(PARTS)

@@ -75,9 +75,8 @@ def logged(
 
 def load_report(warehouse: Warehouse) -> DataFrame:
     """Status, row counts, duration and error of every load so far, newest first."""
-    log = warehouse.table(LOAD_LOG).read().orderBy(F.desc("entry_no"), F.desc("batch_no"))
-    counts = ("rows_read", "rows_written", "rows_rejected")
-    return log.select("layer", "status", *counts, "seconds", "error")
+    log = warehouse.table(LOAD_LOG).read()
+    return log.orderBy(F.desc("entry_no"), F.desc("batch_no")).drop("entry_no", "through_load")
 
 
 def finished_batches(warehouse: Warehouse) -> DataFrame:

@@ -17,13 +17,9 @@ def customer_type(orders: str) -> Column:
 
 def top_customers_by_sales(facts: Facts, limit: int = 10) -> DataFrame:
     """The customers with the highest sales, with their profit and number of orders."""
-    return (
-        facts.by_customer.select(
-            *CUSTOMER.attributes, "total_sales", "total_profit", "total_orders"
-        )
-        .orderBy(F.desc("total_sales"), *CUSTOMER.attributes)
-        .limit(limit)
-    )
+    shown = (*CUSTOMER.attributes, "total_sales", "total_profit", "total_orders")
+    customers = facts.by_customer_with_orders.select(*shown)
+    return customers.orderBy(F.desc("total_sales"), *CUSTOMER.attributes).limit(limit)
 
 
 def top_customers_by_profit(facts: Facts, limit: int = 10) -> DataFrame:

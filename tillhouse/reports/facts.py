@@ -1,4 +1,4 @@
-"""The sales facts as reports see them: six summaries, from silver or from a built star.
+"""The sales facts as reports see them: a few summaries, from silver or from a built star.
 
 Facts are totalled per key before any dimension is joined. The join then has one row per member,
 and a customer with a third of all lines weighs no more in it than any other.
@@ -26,7 +26,7 @@ _SUMMARIES = (
     "by_discount",
     "by_product",
     "by_product_and_year",
-    "by_customer",
+    "by_customer_with_orders",
     "by_customer_order",
 )
 
@@ -82,7 +82,12 @@ class Facts(ABC):
 
     @cached_property
     def by_customer(self) -> DataFrame:
-        """Totals and the number of orders per member of the customer dimension."""
+        """Totals per member of the customer dimension."""
+        return self._per_member(CUSTOMER, _totals())
+
+    @cached_property
+    def by_customer_with_orders(self) -> DataFrame:
+        """As ``by_customer``, with the number of orders, which costs a larger shuffle."""
         orders = F.count_distinct("order_number").alias("total_orders")
         return self._per_member(CUSTOMER, [*_totals(), orders])
 
@@ -109,13 +114,18 @@ class Facts(ABC):
             setattr(self, summary, pin(getattr(self, summary)))
 
         concurrently(self.spark, [partial(keep, summary) for summary in _SUMMARIES])
+        self.by_customer = self.by_customer_with_orders
 
     def _per_member(
         self, dimension: Dimension, aggregates: list[Column], *also_by: Column
     ) -> DataFrame:
         link = self.link(dimension)
-        per_key = self.rows(dimension).groupBy(*link, *also_by).agg(*aggregates)
-        return per_key.join(self.members(dimension), link)
+
+        def per_key() -> Lookup:
+            return Lookup(self.rows(dimension).groupBy(*link, *also_by).agg(*aggregates), link)
+
+        totals, members = concurrently(self.spark, [per_key, partial(pin, self.members(dimension))])
+        return look_up(members, totals, spread_by=F.struct(*dimension.description), how="inner")
 
 
 class StarFacts(Facts):
