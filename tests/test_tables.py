@@ -70,13 +70,20 @@ def test_a_warehouse_may_lie_in_a_folder_with_an_awkward_name(spark, warehouse,
         assert contents(table) == rows
 
 
-def test_an_interrupted_publication_is_completed_on_opening(spark, warehouse, monkeypatch):
+def test_opening_completes_publications_that_the_catalog_missed(spark, warehouse, monkeypatch):
     table = warehouse.table(PARTITIONED)
     table.replace(frame(spark, SCHEMA, ROWS))
-    monkeypatch.setattr(table, "_register", lambda *_: None)
+    monkeypatch.setattr(table, "_update_catalog", lambda: None)
     table.replace(frame(spark, SCHEMA, [(7, "g", 1), (8, "h", 8)]))
+    table.append(frame(spark, SCHEMA, [(9, "i", None)]))
     reopened = Warehouse(spark, warehouse.name, warehouse.root).table(PARTITIONED)
-    assert contents(reopened) == [(7, "g", 1), (8, "h", 8)]
+    assert contents(reopened) == [(7, "g", 1), (8, "h", 8), (9, "i", 9)]
+
+
+def test_a_wrong_root_cannot_take_over_a_table(spark, warehouse, tmp_path):
+    warehouse.table(PLAIN)
+    with pytest.raises(ValueError, match="already exists"):
+        Warehouse(spark, warehouse.name, str(tmp_path)).table(PLAIN)
 
 
 def test_a_table_can_be_recreated_empty_with_other_columns(spark, warehouse):

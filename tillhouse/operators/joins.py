@@ -20,6 +20,7 @@ _BYTES_PER_FIELD = 16
 
 # Spark's broadcast threshold is meant for compressed files. Rows in memory are this much larger.
 _EXPANSION = 10
+_LARGEST_BROADCAST = 2**30
 
 
 class Lookup:
@@ -61,7 +62,8 @@ def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes of rows to broadcast; negative if the session has broadcasts turned off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return _EXPANSION * int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    threshold = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return min(_EXPANSION * threshold, _LARGEST_BROADCAST)
 
 
 def _salted_join(
@@ -72,8 +74,8 @@ def _salted_join(
 
     spread = salted(rows, F.pmod(F.xxhash64(spread_by), PARTS) + 1)
     copied = salted(lookup.table, F.explode(F.sequence(F.lit(1), PARTS)))
-    # The hint stops the optimizer from broadcasting on an estimate what was measured as too large.
     on = (*lookup.on, _SALT)
+    # The hint stops the optimizer from broadcasting on an estimate what was measured as too large.
     return _join(spread, copied.hint("merge"), on, lookup.null_safe, how).drop(_SALT)
 
 

@@ -61,17 +61,17 @@ class Warehouse:
         self._tables: dict[str, Table] = {}
 
         self._home = Folder(spark, self.root).qualified()
+        for namespace in map(self.namespace, LAYERS):
+            location = location_sql(self._home / "namespaces" / namespace)
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} {location}")
+        if reset:
+            self._drop_catalog_entries()
+
         latest = max(self._home.numbered(_GENERATION), default=0)
         generation = latest + 1 if reset or not latest else latest
         self.folder = self._home / f"{_GENERATION}={generation}"
         self.folder.create()
 
-        for layer in LAYERS:
-            location = location_sql(self._home / "namespaces" / self.namespace(layer))
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace(layer)} {location}")
-        if reset:
-            self._drop_catalog_entries()
-
     def namespace(self, layer: str) -> str:
         return f"{self.name}_{layer}"
 

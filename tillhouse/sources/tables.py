@@ -10,7 +10,7 @@ A table has one writer at a time. No file is ever deleted: see ``retired_folders
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,13 +25,14 @@ Locations = Mapping[int | None, Folder]
 
 _WRITE = "write"
 _PUBLISHED = "_PUBLISHED"
+_LAST_WRITE = "tillhouse.last_write"
 
 
 class Table:
     """An external Parquet table, optionally partitioned by one integer column without nulls.
 
-    Making the object creates the table if the catalog lacks it, and completes a publication that
-    was interrupted.
+    Making the object creates the table if the catalog lacks it, and tells the catalog about any
+    published write that it has missed.
     """
 
     def __init__(
@@ -42,11 +43,10 @@ class Table:
         self.folder = folder
         self.schema = schema
         self.partition_by = partition_by
-        self._published: dict[int, Locations] = {}
-        if self.spark.catalog.tableExists(name):
-            self._register(next(reversed(self._published_writes()), {}))
-        else:
+        self._published: dict[str, Locations] = {}
+        if not self.spark.catalog.tableExists(name):
             self._create()
+        self._update_catalog()
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
@@ -82,38 +82,52 @@ class Table:
         return Draft(self, folder)
 
     def _create(self) -> None:
-        unused = self.folder / "empty"
-        unused.create()
+        unwritten = self.folder / "empty"
+        unwritten.create()
         partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {self.name} ({ddl(self.schema)}) USING parquet {partitioning}"
-            f" {location_sql(unused)}"
+            f" {location_sql(unwritten)} {_last_write_sql(unwritten.path)}"
         )
-        self._register(self._locations(), known=())
-
-    def _register(self, locations: Locations, known: Collection[int] | None = None) -> None:
-        """Point the catalog at the folders. ``known`` lists the partitions it has, if certain."""
-        alter = f"ALTER TABLE {self.name}"
-        if None in locations:
-            self.spark.sql(f"{alter} SET {location_sql(locations[None])}")
-        elif locations:
-            names = {value: f"PARTITION ({self.partition_by} = {value})" for value in locations}
-            places = {value: location_sql(folder) for value, folder in locations.items()}
-            additions = " ".join(f"{names[value]} {places[value]}" for value in locations)
-            self.spark.sql(f"{alter} ADD IF NOT EXISTS {additions}")
-            for value in locations:
-                if known is None or value in known:
-                    self.spark.sql(f"{alter} {names[value]} SET {places[value]}")
-
-    def _published_writes(self) -> list[Locations]:
-        """What each published write holds, oldest first."""
-        for number, folder in self.folder.numbered(_WRITE).items():
-            if number not in self._published and folder.has(_PUBLISHED):
-                self._published[number] = self._contents(folder)
-        return [self._published[number] for number in sorted(self._published)]
+
+    def _update_catalog(self) -> None:
+        """Point the catalog at the published writes that follow the last one it knows."""
+        known = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(_LAST_WRITE)
+        if not (known or "").startswith(f"{self.folder.path}/"):
+            raise ValueError(f"{self.name} already exists, and not in {self.folder.path}")
+        writes = self._published_writes()
+        missed = writes[writes.index(known) + 1 :] if known in writes else writes
+        if missed:
+            for change in self._catalog_changes(self._combined(missed)):
+                self.spark.sql(f"ALTER TABLE {self.name} {change}")
+            self.spark.sql(f"ALTER TABLE {self.name} SET {_last_write_sql(missed[-1])}")
+
+    def _catalog_changes(self, locations: Locations) -> list[str]:
+        if not self.partition_by:
+            return [f"SET {location_sql(locations[None])}"]
+        existing = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        moves, additions = [], []
+        for value, folder in locations.items():
+            partition = f"{self.partition_by}={value}"
+            if partition in existing:
+                moves.append(f"PARTITION ({partition}) SET {location_sql(folder)}")
+            else:
+                additions.append(f"PARTITION ({partition}) {location_sql(folder)}")
+        return [*moves, f"ADD {' '.join(additions)}"] if additions else moves
+
+    def _published_writes(self) -> list[str]:
+        """The paths of the published writes, oldest first. What each holds is read only once."""
+        writes = self.folder.numbered(_WRITE).values()
+        for write in writes:
+            if write.path not in self._published and write.has(_PUBLISHED):
+                self._published[write.path] = self._contents(write)
+        return [write.path for write in writes if write.path in self._published]
+
+    def _combined(self, writes: Iterable[str]) -> Locations:
+        return {value: at for write in writes for value, at in self._published[write].items()}
 
     def _locations(self) -> Locations:
-        return {value: at for write in self._published_writes() for value, at in write.items()}
+        return self._combined(self._published_writes())
 
     def _contents(self, write: Folder) -> Locations:
         return write.numbered(self.partition_by) if self.partition_by else {None: write}
@@ -137,9 +151,8 @@ class Draft:
         return self.table._scan(self.table._contents(self.folder))
 
     def publish(self) -> None:
-        known = self.table.partitions()
         self.folder.add_marker(_PUBLISHED)
-        self.table._register(self.table._contents(self.folder), known)
+        self.table._update_catalog()
 
 
 def retired_folders(table_folder: Folder) -> list[str]:
@@ -163,3 +176,7 @@ def retired_folders(table_folder: Folder) -> list[str]:
 def location_sql(folder: Folder) -> str:
     """The clause that places a namespace, table or partition in a folder."""
     return f"LOCATION {sql_literal(folder.path)}"
+
+
+def _last_write_sql(path: str) -> str:
+    return f"TBLPROPERTIES ('{_LAST_WRITE}' = {sql_literal(path)})"
