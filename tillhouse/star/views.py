@@ -17,19 +17,18 @@ VIEW_KEYS = {
 _SEARCH_STEPS = 12
 
 # A view cannot pin an intermediate result, so it cannot number rows the way number_rows does.
-# Instead the members with the lowest hashes serve as borders: an even sample that is the same on
-# every evaluation. Each member finds its range among them by binary search, is numbered within that
-# range, and is shifted by the sizes of the ranges before. Only the borders and one count per range
-# ever meet in one place.
+# Instead one member from each of a fixed number of hash buckets serves as a border: an even sample
+# that is the same on every evaluation. Each member finds its range among the borders by binary
+# search, is numbered within that range, and is shifted by the sizes of the ranges before. Only the
+# borders and one count per range ever meet in one place.
 _DIMENSION_VIEW = """
 WITH members AS (
     SELECT DISTINCT {attributes} FROM {silver}
 ),
 sampled AS (
-    SELECT struct({attributes}) AS border
-    FROM members
-    ORDER BY xxhash64({attributes}), {attributes}
-    LIMIT {borders}
+    SELECT min(struct(hash, member)).member AS border
+    FROM (SELECT xxhash64({attributes}) AS hash, struct({attributes}) AS member FROM members)
+    GROUP BY pmod(hash, {borders})
 ),
 bordered AS (
     SELECT struct({attributes}) AS member,
