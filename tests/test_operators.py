@@ -12,7 +12,7 @@ from tests.support import final_plan, frame, values
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import repeated_pairs
 from tillhouse.operators.equality import Equality, new_rows
-from tillhouse.operators.joins import Lookup, broadcast_limit, look_up
+from tillhouse.operators.joins import Lookup, broadcast_limit, look_up, matching_rows
 from tillhouse.operators.ordering import assign_tiers, number_rows, rank_with_running_total
 from tillhouse.operators.rules import (
     ConstraintViolation,
@@ -92,6 +92,14 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_fits(spark, skewed):
         assert "SortMergeJoin" in final_plan(look_up(skewed, table(3000), spread_by="id"))
 
 
+def test_many_new_keys_and_few_stored_ones_do_not_shuffle_the_table(spark, skewed):
+    arriving = spark.range(2990, 50_000).toDF("key")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "2KB"}):
+        found = matching_rows(skewed, arriving, ["key"], spread_by="id")
+        assert "hashpartitioning" not in final_plan(found)
+    assert values(found) == values(skewed.where("key >= 2990"))
+
+
 def test_the_latest_version_is_kept_with_its_nulls(spark):
     schema = {"version": "int", "key": "int", "text": "string"}
     versions = frame(spark, schema, [(1, 1, "old"), (3, 1, None), (2, 2, "only")])

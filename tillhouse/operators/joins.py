@@ -58,6 +58,20 @@ def look_up(
     return joined
 
 
+def matching_rows(
+    stored: DataFrame, arriving: DataFrame, key: Sequence[str], spread_by: str
+) -> DataFrame:
+    """The rows of a large table whose key occurs among some arriving rows.
+
+    Most arriving keys are usually new. So if they are too many to broadcast, a shuffle of the keys
+    alone first narrows them to the stored ones, which often spares shuffling the table itself.
+    """
+    keys = Lookup(arriving.select(*key).distinct(), key)
+    if not keys.fits_broadcast:
+        keys = Lookup(keys.table.join(stored.select(*key).distinct(), list(key)), key)
+    return look_up(stored, keys, spread_by=spread_by, how="left_semi")
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes of rows to broadcast; negative if the session has broadcasts turned off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

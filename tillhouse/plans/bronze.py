@@ -11,7 +11,7 @@ from tillhouse.execution import concurrently, scratch_scope, snapshot
 from tillhouse.operators.coercion import coerce_types
 from tillhouse.operators.dimensions import next_key
 from tillhouse.operators.equality import Equality, first_of_equals, new_rows
-from tillhouse.operators.joins import Lookup, look_up
+from tillhouse.operators.joins import matching_rows
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.versions import latest_per_key
 from tillhouse.plans.audit import LoadResult, logged
@@ -110,9 +110,8 @@ def append_batches(
 
 
 def versions_of(history: DataFrame, lines: DataFrame) -> DataFrame:
-    """The versions with a ``row_id`` of the lines. If those are few, no version is shuffled."""
-    row_ids = Lookup(lines.select("row_id").distinct(), ["row_id"])
-    return look_up(history, row_ids, spread_by="bronze_id", how="left_semi")
+    """The part of a history that concerns these lines."""
+    return matching_rows(history, lines, ["row_id"], spread_by="bronze_id")
 
 
 def mark_reverts(versions: DataFrame, history: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import pin, snapshot
+from tillhouse.execution import concurrently, pin, snapshot
+from tillhouse.operators.joins import Lookup, look_up, matching_rows
 from tillhouse.sources.tables import Table
 
 INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
@@ -26,8 +27,7 @@ def merge_into(
     returned, and only the partitions that gain or lose a row are written again. ``check`` sees
     those partitions before they are published, and can refuse them by raising.
 
-    The key must not be null. The changes are stored first so that the optimizer knows their size:
-    when they are few, the table is not shuffled.
+    The key must not be null. The table is shuffled only if very many of its rows change.
     """
     key = list(key)
     stored = table.read()
@@ -35,7 +35,7 @@ def merge_into(
     values = F.struct(*(compared or table.schema))
     partition = F.col(table.partition_by) if table.partition_by else F.lit(0)
 
-    replaced = stored.join(changes, key, "left_semi").select(
+    replaced = matching_rows(stored, changes, key, spread_by=key[0]).select(
         *key, values.alias("_old_values"), partition.alias("_old_partition")
     )
     exists = F.col("_old_values").isNotNull()
@@ -55,9 +55,16 @@ def merge_into(
     )
 
     partitions = actions.select(F.explode("_partitions")).dropna().distinct()
-    touched = [row[0] for row in partitions.collect()]
+    touched, leaving = concurrently(
+        table.spark,
+        [
+            lambda: [row[0] for row in partitions.collect()],
+            lambda: Lookup(actions.where(F.col("action") != INSERTED).select(key), key),
+        ],
+    )
     if touched:
-        kept = stored.where(partition.isin(touched)).join(actions, key, "left_anti")
+        affected = stored.where(partition.isin(touched))
+        kept = look_up(affected, leaving, spread_by=key[0], how="left_anti")
         added = changes.join(actions.where(F.col("action") != DELETED), key, "left_semi")
         draft = table.draft(kept.unionByName(added.select(*table.schema)), touched)
         if check:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.execution import snapshot
 from tillhouse.functions.arithmetic import MONEY_TOTAL
-from tillhouse.operators.joins import Lookup, look_up
+from tillhouse.operators.joins import matching_rows
 from tillhouse.plans.cleansing import is_valid, latest_versions
 from tillhouse.plans.warehouse import TableSpec, Warehouse
 from tillhouse.reports.customers import customer_type
@@ -104,8 +104,7 @@ def _changes(entries: DataFrame, earlier: DataFrame) -> DataFrame:
         F.expr("sum(sign * sales) AS sales"),
         F.expr("sum(sign * profit) AS profit"),
     )
-    touched = Lookup(moving.select(order).distinct(), order)
-    related = look_up(earlier, touched, spread_by="row_id", how="left_semi")
+    related = matching_rows(earlier, moving, order, spread_by="row_id")
     before = related.groupBy(order).agg(F.sum("sign").alias("had"))
     return (
         moved.join(before, order, "left")
