@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +49,12 @@ class Folder:
         files, path = (self / name)._resolve()
         files.createNewFile(path)
 
+    def write(self, name: str, content: bytes) -> None:
+        """Put a small new file in the folder."""
+        files, path = (self / name)._resolve()
+        with closing(files.create(path, False)) as stream:
+            stream.write(content)
+
     def has(self, name: str) -> bool:
         files, path = (self / name)._resolve()
         return files.exists(path)
