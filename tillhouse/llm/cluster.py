@@ -10,7 +10,7 @@ from pathlib import Path
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.execution import scratch_folder, snapshot
+from tillhouse.execution import scratch_folder, scratch_scope, snapshot
 from tillhouse.llm.batches import Batches
 from tillhouse.session import overridden
 from tillhouse.sources.folders import Folder
@@ -34,6 +34,16 @@ def stored(rows: DataFrame) -> DataFrame:
         return snapshot(rows)
 
 
+def stored_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Keep a job's result in the shared folder, and remove all that it stored on the way."""
+    path = f"{scratch_folder(spark, 'result')}/rows"
+    with scratch_scope():
+        rows = job()
+        with overridden(spark, _RELEASE_SHUFFLES):
+            rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def task_files(uri: str) -> tuple[FileSystem, str]:
     """The file system and path by which a Python task reaches one of Spark's qualified paths."""
     if uri.startswith("file:"):

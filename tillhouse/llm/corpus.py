@@ -5,6 +5,7 @@ its text, so that rows with a null or reused id keep results of their own.
 """
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,16 +32,17 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def with_results(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
-    """Join results by ``KEY``. The input columns are nested in ``row``, so that none can clash.
+    """Join results by ``KEY``. The input columns are nested in ``row``, so that none can clash."""
+    return join_measured(docs.select(F.struct("*").alias("row"), *_key()), results, KEY, how)
 
-    The texts are shuffled only if the results are measured as too large to broadcast.
-    """
-    lookup = Lookup(results, KEY)
-    theirs = lookup.table.withColumnsRenamed({name: f"their_{name}" for name in KEY})
+
+def join_measured(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A null-safe join that shuffles ``rows`` only if ``table`` is measured as too large to send."""
+    lookup = Lookup(table, on)
+    theirs = lookup.table.withColumnsRenamed({name: f"their_{name}" for name in on})
     theirs = F.broadcast(theirs) if lookup.fits_broadcast else theirs.hint("merge")
-    same = F.expr(" AND ".join(f"{name} <=> their_{name}" for name in KEY))
-    rows = docs.select(F.struct("*").alias("row"), *_key())
-    return rows.join(theirs, same, how).drop(*(f"their_{name}" for name in KEY))
+    same = F.expr(" AND ".join(f"{name} <=> their_{name}" for name in on))
+    return rows.join(theirs, same, how).drop(*(f"their_{name}" for name in on))
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
