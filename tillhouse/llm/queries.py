@@ -4,12 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.execution import scratch_folder
-from tillhouse.llm.corpus import BENCHMARK, DOCUMENTS
+from tillhouse.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES, in_fold
 from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.language_model import PieceModel, adapt_scores, count_words, score_documents
 from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.repeats import remaining_bytes, repeated_spans
+from tillhouse.llm.search import build_index, search
 from tillhouse.llm.simhash import near_duplicate_groups
 from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.llm.tokenization import vocabulary_file
+from tillhouse.llm.toxicity import THRESHOLD, score_toxicity, train_from_labels
+from tillhouse.llm.url_filter import judge_urls
+
+_URL_RULES = """
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+        ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/') AS rules(verdict, host, path)
+"""
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches in the whole corpus for every hundredth document, by its id."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    queries = docs.where("doc_id % 100 = 0").selectExpr("doc_id AS query_id", "text")
+    return search(build_index(docs), queries, k=10)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +65,39 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, folder).selectExpr(
         "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of a held-out fifth."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir), in_fold(0)
+    model = train_from_labels(docs, LABELS.read(spark, data_dir).where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule or by the links of its host."""
+    return judge_urls(PAGES.read(spark, data_dir), spark.sql(_URL_RULES))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under piece and word models that never saw a held-out fifth."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir), in_fold(1)
+    counts = count_words(docs.where(~held_out))
+    model = PieceModel.from_sentencepiece(vocabulary_file("piece_bpe_32k.model"))
+    scores = score_documents(docs, adapt_scores(model, counts), counts)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur twice, and what is left."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    return remaining_bytes(docs, repeated_spans(docs, length=400)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
