@@ -51,11 +51,10 @@ def test_crowded_anchors_are_cut_again_and_shards_spill(spark, monkeypatch):
     assert grams == [34, 48, 50]
 
 
-@pytest.mark.parametrize("length", [14])
-def test_chance_repeats_in_random_text(spark, as_if_large, length):
+def test_chance_repeats_in_random_text_beside_a_hot_group_of_copies(spark, as_if_large):
     draw = random.Random(1)
     texts = ["".join(draw.choices("ab", k=draw.randrange(90))) for _ in range(40)]
-    assert_like_brute_force(spark, [*enumerate(texts)], length)
+    assert_like_brute_force(spark, [*enumerate(texts + ["the very same text"] * 2000)], 14)
 
 
 def test_cutting_never_leaves_part_of_a_character(spark):

@@ -33,21 +33,24 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def with_results(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     """Join results by ``KEY``. The input columns are nested in ``row``, so that none can clash."""
-    return join_measured(docs.select(F.struct("*").alias("row"), *_key()), results, KEY, how)
+    return join_null_safe(_keyed(docs), results.hint("merge"), KEY, how)
 
 
-def join_measured(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A null-safe join that shuffles ``rows`` only if ``table`` is measured as too large to send."""
-    lookup = Lookup(table, on)
-    theirs = lookup.table.withColumnsRenamed({name: f"their_{name}" for name in on})
-    theirs = F.broadcast(theirs) if lookup.fits_broadcast else theirs.hint("merge")
-    same = F.expr(" AND ".join(f"{name} <=> their_{name}" for name in on))
-    return rows.join(theirs, same, how).drop(*(f"their_{name}" for name in on))
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose ``KEY`` is not among the unwanted ones.
 
+    The texts are shuffled only if those keys are measured as too many to broadcast.
+    """
+    lookup = Lookup(unwanted.select(*KEY), KEY)
+    keys = F.broadcast(lookup.table) if lookup.fits_broadcast else lookup.table.hint("merge")
+    return join_null_safe(_keyed(docs), keys, KEY, "left_anti").select("row.*")
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``KEY`` is not among the unwanted ones."""
-    return with_results(docs, unwanted.select(*KEY), "left_anti").select("row.*")
+
+def join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A join on shared columns in which a null matches a null."""
+    theirs = {name: f"their_{name}" for name in on}
+    same = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in theirs.items()))
+    return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
 def with_new_text(joined: DataFrame, text: Column) -> DataFrame:
@@ -72,6 +75,10 @@ def lower_ascii(text: Column) -> Column:
     )
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.struct("*").alias("row"), *_key())
+
+
 def _text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 

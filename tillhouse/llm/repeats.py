@@ -18,16 +18,17 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillhouse.llm.anchors import cut_segments
 from tillhouse.llm.batches import Batches, flat_bytes, offsets_of, sized_batches
 from tillhouse.llm.cluster import map_batches, stored
-from tillhouse.llm.corpus import KEY, join_measured, texts_of, with_new_text, with_results
+from tillhouse.llm.corpus import KEY, join_null_safe, texts_of, with_new_text, with_results
 from tillhouse.llm.external_memory import Workspace
 from tillhouse.llm.induced_sorting import LONGEST_RUN, sorted_suffixes
+from tillhouse.operators.hot_keys import PARTS, HotKeys
 from tillhouse.operators.joins import Lookup, look_up
 
 _SPANS = "doc_id long, text_hash long, start long, size long"
@@ -113,15 +114,16 @@ def _triage(texts: DataFrame, length: int, gram: int) -> tuple[DataFrame, DataFr
     ``texts`` are stretches of documents from the offset ``base``.
     """
     segments = stored(map_batches(texts, partial(_segments, length=length, gram=gram), _SEGMENTS))
-    copies = F.expr("count(*) + count_if(extent > size) AS copies")
-    shared = segments.groupBy("anchor").agg(copies).where("copies > 1").select("anchor")
-    place = F.xxhash64(*_SPAN)
-    candidates = stored(
-        look_up(segments, Lookup(shared, ["anchor"]), spread_by=place, how="left_semi")
-    )
+    # A hot anchor is certainly shared, so its segments need not meet to be counted.
+    marked = HotKeys(segments, ["anchor"]).mark(segments)
+    uses = F.sum(F.expr("IF(extent > size, 2, 1)"))
+    counted = marked.where(F.col(PARTS) == 1).withColumn("uses", uses.over(Window.partitionBy("anchor")))
+    shared = counted.where("uses > 1").drop("uses").union(marked.where(F.col(PARTS) > 1))
+    candidates = stored(shared.drop(PARTS))
 
+    place = F.xxhash64(*_SPAN)
     anywhere = (F.first(name).alias(name) for name in (*_SPAN, "base", "anchor_at"))
-    distinct = stored(candidates.groupBy(*_CONTENT).agg(copies, *anywhere))
+    distinct = stored(candidates.groupBy(*_CONTENT).agg(uses.alias("copies"), *anywhere))
     with_copies = Lookup(distinct.where("copies > 1").select(*_CONTENT), _CONTENT)
     copied = look_up(candidates, with_copies, spread_by=place, how="left_semi")
 
@@ -136,7 +138,7 @@ def _triage(texts: DataFrame, length: int, gram: int) -> tuple[DataFrame, DataFr
         .agg(F.collect_list(described).alias("wanted"))
     )
     fetched = (
-        join_measured(texts, wanted, (*KEY, "base"), "inner")
+        join_null_safe(texts, wanted.hint("merge"), (*KEY, "base"), "inner")
         .select(*KEY, "base", "content", F.inline("wanted"))
         .withColumn("content", F.expr("substring(content, int(start - base) + 1, int(size))"))
     )
