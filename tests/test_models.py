@@ -30,6 +30,7 @@ def test_a_fit_needs_varying_discounts_and_a_falling_margin_to_break_even(spark)
     points = {
         "falling": [(0, 100, 30), (0.1, 100, 20)],
         "flat": [(0, "0.3", "0.1"), (0.5, "0.9", "0.3")],
+        "level": [(0, 100, 10), (0.1, 100, 30), (0.2, 100, 10)],
         "one discount": [(0.2, 100, 5), (0.2, 100, 9)],
     }
     rows = [
@@ -38,9 +39,10 @@ def test_a_fit_needs_varying_discounts_and_a_falling_margin_to_break_even(spark)
         for discount, sales, profit in group
     ]
     fits = discount_margin_fit(lines_frame(spark, rows))
-    falling, flat, constant = (row[3:] for row in values(fits))
+    falling, flat, level, constant = (row[3:] for row in values(fits))
     assert falling == pytest.approx((0.3, -1, 1, 0.3))
     assert flat == (pytest.approx(1 / 3), 0, None, None)
+    assert level == (pytest.approx(1 / 6), 0, 0, None)
     assert constant == (None,) * 4
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.execution import concurrently, pin
 from tillhouse.operators.joins import Lookup, look_up
 
+# A covariance this small beside its terms is what rounding leaves of 0, and its sign means nothing.
+_ROUNDING = 1e-14
+
 # How many lines' worth of trust a broader average gets against a narrower one.
 _PRIOR_LINES = 3
 
@@ -24,11 +27,15 @@ def discount_margin_fit(lines: DataFrame) -> DataFrame:
         {"x": F.col("discount").cast("double"), "y": F.try_divide("profit", "sales").cast("double")}
     )
     x_varies, y_varies = (F.min(axis) < F.max(axis) for axis in "xy")
+    noise = F.expr(f"{_ROUNDING} * sqrt(avg(x * x) * avg(y * y))")
+    level = F.abs(F.covar_pop("x", "y")) <= noise
+    slope = F.when(x_varies, F.when(level, 0.0).otherwise(F.regr_slope("y", "x")))
+    r_squared = F.when(level, 0.0).otherwise(F.regr_r2("y", "x"))
     fits = points.groupBy("category", "sub_category").agg(
         F.count("*").alias("line_items"),
         F.when(x_varies, F.regr_intercept("y", "x")).alias("intercept"),
-        F.when(x_varies, F.regr_slope("y", "x")).alias("slope"),
-        F.when(x_varies & y_varies, F.regr_r2("y", "x")).alias("r_squared"),
+        slope.alias("slope"),
+        F.when(x_varies & y_varies, r_squared).alias("r_squared"),
     )
     return fits.withColumn("break_even_discount", F.expr("IF(slope < 0, -intercept / slope, NULL)"))
 

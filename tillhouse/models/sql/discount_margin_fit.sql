@@ -1,8 +1,10 @@
 WITH
 fits AS (
     SELECT category, sub_category, count(*) AS line_items, avg(x) AS mean_x, avg(y) AS mean_y,
-        CASE WHEN min(x) < max(x) THEN covar_pop(x, y) / var_pop(x) END AS slope,
-        CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) ** 2 END AS r_squared
+        abs(covar_pop(x, y)) > 1e-14 * sqrt(avg(x * x) * avg(y * y)) AS sloped,
+        CASE WHEN min(x) < max(x) THEN if(sloped, covar_pop(x, y) / var_pop(x), 0) END AS slope,
+        CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN if(sloped, corr(x, y) ** 2, 0) END
+            AS r_squared
     FROM (
         SELECT *, discount::DOUBLE AS x,
             (profit::DECIMAL(28, 4) * 10000)::HUGEINT
