@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import pin
+from tillhouse.operators.hot_keys import work_slots
 from tillhouse.operators.joins import Lookup, look_up
 
 SMALL_BASKET = 32
@@ -81,5 +82,7 @@ def _small_basket_pairs(kept: DataFrame) -> DataFrame:
 
 def _large_basket_pairs(kept: DataFrame) -> DataFrame:
     partners = Lookup(kept.selectExpr("basket", "a AS b"), ["basket"])
-    met = look_up(kept, partners, spread_by="a", how="inner")
+    # The rows are few and their pairs many, so the number of tasks must not follow their size.
+    spread = kept.repartition(work_slots(kept.sparkSession), "basket", "a")
+    met = look_up(spread, partners, spread_by="a", how="inner")
     return met.where("a.item < b.item").select("a", "b")
