@@ -21,6 +21,10 @@ _SEARCH_STEPS = 12
 # that is the same on every evaluation. Each member finds its range among the borders by binary
 # search, is numbered within that range, and is shifted by the sizes of the ranges before. Only the
 # borders and one count per range ever meet in one place.
+#
+# Exploding each member once keeps the borders from becoming a column of the distinct rows: the
+# optimizer then hands them straight to the search. HAVING keeps it from giving the sample a scan of
+# its own, and the sizes come from the numbered members, so both reuse a shuffle that exists anyway.
 _DIMENSION_VIEW = """
 WITH members AS (
     SELECT DISTINCT {attributes} FROM {silver}
@@ -29,30 +33,31 @@ sampled AS (
     SELECT min(struct(hash, member)).member AS border
     FROM (SELECT xxhash64({attributes}) AS hash, struct({attributes}) AS member FROM members)
     GROUP BY pmod(hash, {borders})
+    HAVING count(*) > 0
 ),
 bordered AS (
-    SELECT struct({attributes}) AS member,
-           (SELECT sort_array(collect_list(border)) FROM sampled) AS borders
-    FROM members
+    SELECT member, (SELECT sort_array(collect_list(border)) FROM sampled) AS borders
+    FROM (SELECT explode(array(struct({attributes}))) AS member FROM members)
 ),
 ranged AS (
     SELECT member,
-           aggregate(
+           zeroifnull(aggregate(
                array({steps}),
                0,
                (passed, step) -> passed + IF(get(borders, passed + step - 1) <= member, step, 0)
-           ) AS range_no
+           )) AS range_no
     FROM bordered
 ),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY range_no ORDER BY member) AS place FROM ranged
+),
 shifts AS (
-    SELECT range_no, sum(count(*)) OVER (ORDER BY range_no) - count(*) AS shift
-    FROM ranged
+    SELECT range_no, sum(max(place)) OVER (ORDER BY range_no) - max(place) AS shift
+    FROM placed
     GROUP BY range_no
 )
-SELECT /*+ BROADCAST(shifts) */
-       shift + row_number() OVER (PARTITION BY range_no ORDER BY member) AS {key},
-       member.*
-FROM ranged LEFT JOIN shifts USING (range_no)
+SELECT /*+ BROADCAST(shifts) */ shift + place AS {key}, member.*
+FROM placed LEFT JOIN shifts USING (range_no)
 """
 
 
