@@ -61,3 +61,21 @@ def as_if_large(spark):
         },
     ):
         yield
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plans of everything that is pinned or fetched during a test."""
+    seen = []
+
+    def recording(action):
+        def record(rows):
+            seen.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(rows)
+
+        return record
+
+    frames = type(spark.range(0))
+    for name in ("checkpoint", "toArrow"):
+        monkeypatch.setattr(frames, name, recording(getattr(frames, name)))
+    return seen

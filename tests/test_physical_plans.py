@@ -35,4 +35,11 @@ def test_versions_are_reduced_before_their_only_shuffle(spark, small_data):
 
 def test_a_small_delivery_does_not_shuffle_the_history(spark, small_data):
     versions = ORDER_HISTORY.read(spark, small_data)
-    assert "ShuffleQueryStage" not in final_plan(versions_of(versions, versions.limit(5)))
+    plan = final_plan(versions_of(versions, versions.limit(5)))
+    assert "ShuffleQueryStage" not in plan
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(row_id.*LessThanOrEqual\(row_id", plan)
+
+
+def test_a_report_scans_the_lines_twice(spark, small_data, plans):
+    reports.margin_by_subcategory(spark, small_data).toArrow()
+    assert sum(plan.count("FileScan") for plan in plans) == 2

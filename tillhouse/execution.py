@@ -12,6 +12,7 @@ from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.sources.folders import Folder
 
@@ -20,12 +21,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process, so that all tasks see the same disk."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data. Only a local session may do without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
     if context.getCheckpointDir() is None:
@@ -44,7 +50,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made in a block, or a decorated function, as soon as it ends.
+    """Remove the scratch folders and pins made in a block, or a decorated function, when it ends.
 
     It suits jobs that leave their results in tables and hand back no DataFrame.
     """
@@ -56,7 +62,23 @@ def scratch_scope() -> Iterator[None]:
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and keep them with their partitions and order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    if scope := _cleanup.get():
+        scope.callback(_remove_checkpoint, pinned)
+    return pinned
+
+
+def pin_and_total(rows: DataFrame, amount: str) -> tuple[DataFrame, int]:
+    """Pin rows, unless they are pinned already, and sum an integer SQL expression on the way.
+
+    A task that runs twice may count twice, so the total is an upper bound.
+    """
+    total = F.expr(f"coalesce(sum({amount}), 0) AS total")
+    if _is_pinned(rows):
+        return rows, rows.agg(total).first()[0]
+    observed = rows.observe("pinned", total)
+    pinned = pin(observed)
+    return pinned, observed._jdf.queryExecution().observedMetrics().apply("pinned").getLong(0)
 
 
 def snapshot(rows: DataFrame) -> DataFrame:
@@ -78,3 +100,18 @@ def concurrently[Result](spark: SparkSession, jobs: Iterable[Callable[[], Result
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
         ]
         return [job.result() for job in running]
+
+
+def _is_pinned(rows: DataFrame) -> bool:
+    """Whether rows are a pin, or only compute columns from one."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Project" and plan.deterministic():
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRDD" and plan.rdd().isCheckpointed()
+
+
+def _remove_checkpoint(pinned: DataFrame) -> None:
+    """Have Spark remove a checkpoint now, as it otherwise would only on request and much later."""
+    cleaner = pinned.sparkSession.sparkContext._jsc.sc().cleaner()
+    if cleaner.isDefined():
+        cleaner.get().doCleanCheckpoint(pinned._jdf.queryExecution().analyzed().rdd().id())

@@ -1,10 +1,13 @@
 """Dimensions: their members, their surrogate keys, and lookups of those keys."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.execution import pin
 from tillhouse.operators.joins import Lookup
 from tillhouse.operators.ordering import number_rows
 
@@ -37,6 +40,14 @@ def members_of(rows: DataFrame, dimension: Dimension) -> DataFrame:
     return rows.select(*dimension.attributes).distinct()
 
 
+def members_of_all(rows: DataFrame, dimensions: Sequence[Dimension]) -> dict[Dimension, DataFrame]:
+    """The ``members_of`` several dimensions without a common column, pinned from a single scan."""
+    sets = [dimension.attributes for dimension in dimensions]
+    absent = [F.grouping(each.attributes[0]).alias(f"not_{each.name}") for each in dimensions]
+    found = pin(rows.groupingSets(sets, *chain.from_iterable(sets)).agg(*absent))
+    return {each: found.where(f"not_{each.name} = 0").select(*each.attributes) for each in dimensions}
+
+
 def build_dimension(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """The members, numbered from 1 in ascending order of their attributes, nulls first."""
     return number_rows(members_of(rows, dimension), dimension.attributes, dimension.key)

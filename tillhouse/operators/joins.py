@@ -7,12 +7,13 @@ several tasks and that key's few table rows copied to each of them.
 
 import re
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tillhouse.execution import pin
+from tillhouse.execution import concurrently, pin_and_total
 from tillhouse.operators.hot_keys import PARTS, HotKeys
 
 _SALT = "_salt"
@@ -32,10 +33,10 @@ class Lookup:
     def __init__(
         self, table: DataFrame, on: Sequence[str], null_safe: Collection[str] = ()
     ) -> None:
-        self.table = pin(table)
+        self.table, size = pin_and_total(table, " + ".join(map(_field_bytes, table.schema)))
         self.on = tuple(on)
         self.null_safe = frozenset(null_safe)
-        self.fits_broadcast = _bytes_in_memory(self.table) <= broadcast_limit(table.sparkSession)
+        self.fits_broadcast = size <= broadcast_limit(table.sparkSession)
 
 
 def look_up(
@@ -63,15 +64,30 @@ def matching_rows(
 ) -> DataFrame:
     """The rows of a large table whose key occurs among some arriving rows.
 
-    Most arriving keys are usually new. So if they are too many to broadcast, a shuffle of the keys
-    alone first narrows them to the stored ones, which often spares shuffling the table itself.
+    The scan skips files outside the range of the arriving keys. Most of these are usually new. So
+    if they are too many to broadcast, a shuffle of the keys alone first narrows them to the stored
+    ones, which often spares shuffling the table itself.
     """
-    keys = Lookup(arriving.select(*key).distinct(), key)
+    keys, stored = concurrently(
+        stored.sparkSession,
+        [
+            partial(Lookup, arriving.select(*key).distinct(), key),
+            partial(within_bounds, stored, arriving, key),
+        ],
+    )
     if not keys.fits_broadcast:
         keys = Lookup(keys.table.join(stored.select(*key).distinct(), list(key)), key)
     return look_up(stored, keys, spread_by=spread_by, how="left_semi")
 
 
+def within_bounds(stored: DataFrame, arriving: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows between the least and greatest arriving keys, by a filter that scans push down."""
+    bounds = arriving.agg(*(F.array(F.min(name), F.max(name)) for name in key)).first()
+    for name, (low, high) in zip(key, bounds):
+        stored = stored.where(F.col(name).between(low, high))
+    return stored
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes of rows to broadcast; negative if the session has broadcasts turned off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -104,11 +120,6 @@ def _join(
     return joined.drop(*theirs.values())
 
 
-def _bytes_in_memory(table: DataFrame) -> int:
-    row_bytes = " + ".join(_field_bytes(field) for field in table.schema)
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-
-
 def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, (StringType, BinaryType)):
         content = field.name

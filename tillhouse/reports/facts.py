@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.execution import concurrently, pin, snapshot
 from tillhouse.functions.arithmetic import money_sum
 from tillhouse.functions.calendar import key_month, key_year
-from tillhouse.operators.dimensions import Dimension, members_of
+from tillhouse.operators.dimensions import Dimension, members_of_all
 from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.star.build import Star
 from tillhouse.star.model import CUSTOMER, DIMENSIONS, FACT_SALES, PRODUCT, fact_columns_sql
@@ -120,12 +120,9 @@ class Facts(ABC):
         self, dimension: Dimension, aggregates: list[Column], *also_by: Column
     ) -> DataFrame:
         link = self.link(dimension)
-
-        def per_key() -> Lookup:
-            return Lookup(self.rows(dimension).groupBy(*link, *also_by).agg(*aggregates), link)
-
-        totals, members = concurrently(self.spark, [per_key, partial(pin, self.members(dimension))])
-        return look_up(members, totals, spread_by=F.struct(*dimension.description), how="inner")
+        totals = Lookup(self.rows(dimension).groupBy(*link, *also_by).agg(*aggregates), link)
+        described = F.struct(*dimension.description)
+        return look_up(self.members(dimension), totals, spread_by=described, how="inner")
 
 
 class StarFacts(Facts):
@@ -150,12 +147,12 @@ class SilverFacts(Facts):
 
     The fact view repeats a line for each combination of descriptions that its natural keys have.
     Here the line is weighted by that number instead, so nothing is numbered or multiplied, however
-    many descriptions a key has.
+    many descriptions a key has. A report reads silver twice: for all members, and for its totals.
     """
 
     def __init__(self, silver: DataFrame) -> None:
         super().__init__(silver.sparkSession)
-        self._members = {dimension: members_of(silver, dimension) for dimension in DIMENSIONS}
+        self._members = members_of_all(silver, DIMENSIONS)
         surrogates = {dimension.key for dimension in DIMENSIONS}
         self._rows = silver.selectExpr(
             *fact_columns_sql(name for name in FACT_SALES if name not in surrogates),
@@ -174,8 +171,6 @@ class SilverFacts(Facts):
         return list(dimension.natural_key)
 
     def precompute(self) -> None:
-        pinned = concurrently(self.spark, [partial(pin, rows) for rows in self._members.values()])
-        self._members = dict(zip(DIMENSIONS, pinned))
         self._rows = snapshot(self._with_counts(DIMENSIONS))
         super().precompute()
 
