@@ -2,6 +2,7 @@
 
 import csv
 import math
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from tillhouse.schema import ORDER_COLUMNS, ORDER_LINE
+from tillhouse.schema import ORDER_COLUMNS, ORDER_LINE, RAW_LINE
 from tillhouse.verification import expected_sql
 
 _ARROW_TYPES = {
@@ -82,6 +83,15 @@ def values(rows, *columns):
     return sorted(map(tuple, rows.select(*columns or ["*"]).collect()), key=_sort_key)
 
 
+def staged(spark, *batches):
+    rows = [{**row, "batch_no": number} for number, batch in enumerate(batches, 1) for row in batch]
+    return frame(spark, {"batch_no": "int", **RAW_LINE}, rows)
+
+
+def stored(warehouse, spec, *columns):
+    return values(warehouse.table(spec).read(), *columns)
+
+
 def write_csv(file: Path, rows):
     """Write order lines as a delivery file, and return its path."""
     file.parent.mkdir(parents=True, exist_ok=True)
@@ -99,11 +109,12 @@ def assert_matches_sql(query, spark, data_dir):
         for file in Path(data_dir).glob("*.parquet"):
             database.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         answer = database.sql(sql)
-        names, expected = list(answer.columns), answer.fetchall()
+        names, kinds, expected = list(answer.columns), list(answer.types), answer.fetchall()
     result = query(spark, data_dir).toArrow()
     actual = list(zip(*(column.to_pylist() for column in result.columns)))
 
     assert result.column_names == names
+    assert list(map(_kind, result.schema.types)) == list(map(_kind, kinds))
     assert len(actual) == len(expected), data_dir
     if "\nORDER BY" not in sql:
         actual.sort(key=_sort_key)
@@ -130,6 +141,12 @@ def _typed(value, kind):
     return Decimal(str(value)) if kind.startswith("decimal") else value
 
 
+def _kind(column_type):
+    """The family of an Arrow or DuckDB type. Exact types are left to the hand-worked tests."""
+    name = str(column_type).lower().replace("varchar", "string")
+    return re.search("int|decimal|double|string|date|timestamp|bool", name)[0]
+
+
 def _sort_key(row):
     return [(value is not None, 0 if value is None else value) for value in row]
 

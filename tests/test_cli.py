@@ -1,5 +1,9 @@
-from tests.support import line, values, write_csv
+import pytest
+
+from tests.support import line, lines_frame, staged, stored, values, write_csv
 from tillhouse.cli import main
+from tillhouse.plans.warehouse import BRONZE, SILVER, STAGING
+from tillhouse.star.stable import stable_star
 
 
 def test_a_delivery_becomes_saved_reports(spark, warehouse, tmp_path, capsys):
@@ -15,6 +19,25 @@ def test_a_delivery_becomes_saved_reports(spark, warehouse, tmp_path, capsys):
     assert capsys.readouterr().out.count("succeeded") == 3
 
 
+def test_each_layer_and_repair_has_a_command_of_its_own(spark, warehouse, tmp_path):
+    def run(command, *arguments):
+        main([command, warehouse.name, *map(str, arguments), "--root", warehouse.root])
+        return [len(stored(warehouse, layer)) for layer in (STAGING, BRONZE, SILVER)]
+
+    assert run("staging", write_csv(tmp_path / "a.csv", [line(1), line(2, sales="$5")])) == [2, 0, 0]
+    assert run("bronze") == [2, 1, 0]
+    assert run("silver") == [2, 1, 1]
+    assert run("replay", "--repair", "sales", "ltrim('$', sales)") == [2, 2, 1]
+    staged(spark, [line(3)]).write.parquet(str(tmp_path / "batches"))
+    assert run("backfill", tmp_path / "batches") == run("compact") == run("stable") == [2, 3, 3]
+    assert len(warehouse.table(BRONZE).read().inputFiles()) == 1
+    assert values(stable_star(warehouse).fact, "sales") == [(5,), (100,), (100,)]
+
+    lines_frame(spark, [line(3), line(4)]).write.parquet(str(tmp_path / "lines"))
+    with pytest.raises(SystemExit, match="key_violations=1"):
+        run("adopt", "silver", tmp_path / "lines")
+
+
 def test_a_named_query_is_written_whole(spark, small_data, tmp_path):
     main(["query", "fact_orders", small_data, "--output", str(tmp_path / "orders")])
     orders = spark.read.parquet(str(tmp_path / "orders"))

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import frame, line, lines_frame, values, version, write_csv
+from tests.support import frame, line, lines_frame, staged, stored, values, version, write_csv
 from tillhouse.operators.rules import ConstraintViolation, apply_rules
 from tillhouse.plans import audit, summary
 from tillhouse.plans.audit import LoadResult, load_report
@@ -15,20 +15,11 @@ from tillhouse.plans.runs import backfill, build_warehouse, refresh_warehouse
 from tillhouse.plans.silver import import_silver, load_silver, merge_latest, offer_to_silver
 from tillhouse.plans.staging import MALFORMED_LINES
 from tillhouse.plans.warehouse import BRONZE, SILVER, STAGING, Warehouse
-from tillhouse.schema import LINE_VERSION, ORDER_COLUMNS, RAW_LINE
+from tillhouse.schema import LINE_VERSION, ORDER_COLUMNS
 from tillhouse.sources.tables import Draft
 from tillhouse.star.views import read_view
 
 
-def staged(spark, *batches):
-    rows = [{**row, "batch_no": number} for number, batch in enumerate(batches, 1) for row in batch]
-    return frame(spark, {"batch_no": "int", **RAW_LINE}, rows)
-
-
-def stored(warehouse, spec, *columns):
-    return values(warehouse.table(spec).read(), *columns)
-
-
 def test_deliveries_flow_through_every_layer(spark, warehouse, tmp_path):
     first = [
         line(1, product_id="P2", product_name='Pad 8", 電話'),
@@ -64,7 +55,7 @@ def test_deliveries_flow_through_every_layer(spark, warehouse, tmp_path):
 
 def test_a_reset_empties_the_warehouse_and_a_header_alone_loads_nothing(spark, warehouse, tmp_path):
     import_history(warehouse, frame(spark, LINE_VERSION, [version(1, 1)]))
-    with pytest.raises(ValueError, match="already has a history"):
+    with pytest.raises(ConstraintViolation, match="primary_key"):
         import_history(warehouse, frame(spark, LINE_VERSION, [version(1, 1)]))
 
     source = write_csv(tmp_path / "empty.csv", [])
@@ -122,7 +113,7 @@ def test_a_stopped_backfill_loses_and_repeats_nothing(spark, warehouse, monkeypa
     assert stored(restarted, SILVER, "row_id", "sales") == [(1, 5), (2, 100), (3, 100)]
 
 
-def test_an_incremental_load_reads_only_new_versions_and_keeps_other_years(spark, warehouse):
+def test_an_incremental_load_reads_only_new_versions_and_keeps_other_months(spark, warehouse):
     old = [version(1, 1, order_date="2019-01-01"), version(2, 2), version(3, 3)]
     import_history(warehouse, frame(spark, LINE_VERSION, old))
     incremental = LoadOptions(incremental=True)
@@ -134,7 +125,7 @@ def test_an_incremental_load_reads_only_new_versions_and_keeps_other_years(spark
     assert load_silver(warehouse, 1, incremental) == LoadResult(1, 4, 2, 1, through_load=2)
     assert stored(warehouse, SILVER, "row_id", "sales") == [(1, 100), (2, 5), (4, 200)]
     kept = files_before & set(warehouse.table(SILVER).read().inputFiles())
-    assert kept and all("order_year=2019" in file for file in kept)
+    assert kept and all("month_key=201901" in file for file in kept)
 
 
 def test_each_rule_rejects_what_it_names(spark):

@@ -9,15 +9,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, frame, values
+from tillhouse.execution import pin
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.cooccurrence import repeated_pairs
+from tillhouse.operators.cooccurrence import _large_basket_pairs, repeated_pairs
 from tillhouse.operators.equality import Equality, new_rows
 from tillhouse.operators.joins import Lookup, broadcast_limit, look_up, matching_rows
 from tillhouse.operators.ordering import assign_tiers, number_rows, rank_with_running_total
 from tillhouse.operators.rules import (
+    Constraints,
     ConstraintViolation,
     apply_rules,
-    enforce_constraints,
     in_range,
     not_null,
     one_of,
@@ -148,7 +149,7 @@ def test_a_null_breaks_only_the_rule_against_nulls(spark):
 def test_constraints_report_every_violation(spark):
     rows = frame(spark, {"key": "int", "n": "int"}, [(1, 0), (1, 5), (2, 0)])
     with pytest.raises(ConstraintViolation) as refusal:
-        enforce_constraints(rows, [in_range("small", "n", 0, 1)], ["key"])
+        Constraints("key", (in_range("small", "n", 0, 1),)).enforce(rows)
     assert refusal.value.violations == {"primary_key": 2, "small": 1}
 
 
@@ -185,3 +186,15 @@ def test_a_basket_with_billions_of_pairs_is_not_expanded(spark):
     contents = items.selectExpr("item", "explode(array(-1, item DIV 2)) AS basket")
     counts = repeated_pairs(contents).groupBy(F.expr("item_b - item_a"), "baskets_both").count()
     assert values(counts) == [(1, 2, 50_000)]
+
+
+def test_the_pairs_of_one_large_basket_are_made_by_many_tasks(spark):
+    kept = pin(spark.range(2500, numPartitions=1).selectExpr("1 AS basket", "struct(id AS item) AS a"))
+    made = [count for _, count in values(_large_basket_pairs(kept).groupBy(F.spark_partition_id()).count())]
+    assert sum(made) == 2500 * 2499 // 2
+    assert len(made) >= 8 and max(made) < 2 * sum(made) / len(made)
+
+
+def test_a_lookup_does_not_pin_again_what_is_pinned(spark):
+    renamed = pin(spark.range(3)).selectExpr("id AS key")
+    assert Lookup(renamed, ["key"]).table is renamed

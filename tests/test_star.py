@@ -1,13 +1,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, line, lines_frame, values
+from tests.support import final_plan, frame, line, lines_frame, values, version
 from tillhouse.datasets import ORDER_LINES
 from tillhouse.operators.rules import ConstraintViolation
 from tillhouse.plans.cleansing import enrich_sales
 from tillhouse.plans.silver import import_silver
+from tillhouse.plans.warehouse import Warehouse
+from tillhouse.schema import LINE_VERSION
 from tillhouse.session import overridden
-from tillhouse.star import changing
+from tillhouse.sources.folders import Folder
+from tillhouse.star import changing, stable
 from tillhouse.star.build import build_star, dim_date
 from tillhouse.star.model import CUSTOMER, PRODUCT
 from tillhouse.star.stored import store_star, stored_star
@@ -50,15 +53,21 @@ def test_the_views_equal_the_built_star(spark, warehouse, small_data):
         assert read_view(warehouse, view).dtypes == built.dtypes
         assert values(read_view(warehouse, view)) == values(built)
 
+    customers = read_view(warehouse, "dim_customer")
+    customers.collect()
+    plan = customers._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange [member" in plan and "ReusedExchange [customer_id" in plan
+    assert "borders#" not in plan
+
 
 def test_the_views_number_many_members_and_split_a_hot_customer(spark, warehouse, as_if_large):
     lines = (
         silver(spark, line(0))
         .withColumn("row_id", F.explode(F.sequence(F.lit(1), F.lit(40_000))))
         .withColumn("customer_id", F.expr("format_string('C%05d', greatest(row_id - 20000, 1))"))
-        .repartition(8)
     )
-    import_silver(warehouse, lines)
+    with overridden(spark, {"spark.sql.files.maxRecordsPerFile": "2000"}):
+        import_silver(warehouse, lines)
     publish_gold(warehouse)
     keys = values(read_view(warehouse, "dim_customer"), "customer_key", "customer_id")
     assert keys == [(key, f"C{key:05}") for key in range(1, 20_001)]
@@ -82,17 +91,44 @@ def test_no_table_of_the_star_is_replaced_if_one_fails(spark, warehouse):
     assert values(kept, "sales_key", "customer_id") == [(1, "C1")]
 
 
+def test_a_stop_at_any_marker_leaves_the_whole_old_star_or_the_new(spark, warehouse, monkeypatch):
+    store_star(warehouse, build_star(silver(spark, line(1))))
+    newer, write = build_star(silver(spark, line(1), line(2, customer_id="C0"))), Folder.write
+    for markers, expected in [(1, [(1, "C1")]), (5, [(1, "C1")]), (6, [(1, "C1"), (2, "C0")])]:
+        steps = iter(range(markers - 1))
+        with monkeypatch.context() as patched, pytest.raises(StopIteration):
+            patched.setattr(Folder, "write", lambda *given: write(*given) or next(steps))
+            store_star(warehouse, newer)
+        star = stored_star(Warehouse(spark, warehouse.name, warehouse.root))
+        assert values(star.join("customer_id"), "sales_key", "customer_id") == expected
+        assert spark.table(f"{warehouse.name}_gold.stored_fact_sales").count() == len(expected)
+
+
 def test_stable_keys_survive_members_that_sort_before_them(spark, warehouse):
-    changing.load_stable_star(warehouse, silver(spark, line(1)))
+    stable.load_stable_star(warehouse, silver(spark, line(1)))
     for _ in range(2):
-        changing.load_stable_star(warehouse, silver(spark, line(1), line(2, customer_id="C0")))
-        customers = warehouse.table(changing.stable_dimension(CUSTOMER)).read()
+        stable.load_stable_star(warehouse, silver(spark, line(1), line(2, customer_id="C0")))
+        customers = stable.stable_star(warehouse).members[CUSTOMER]
         assert values(customers, "customer_key", "customer_id") == [(1, "C1"), (2, "C0")]
 
-    fact = warehouse.table(changing.STABLE_FACT).read()
+    fact = stable.stable_star(warehouse).fact
     assert values(fact, "sales_key", "customer_key") == [(1, 1), (2, 2)]
     with pytest.raises(ConstraintViolation, match=r"customer_key \(1 rows\)"):
-        changing.enforce_foreign_keys(fact, {CUSTOMER: customers.where("customer_key = 1")})
+        stable.enforce_foreign_keys(fact, {CUSTOMER: customers.where("customer_key = 1")})
+
+
+def test_a_refresh_keeps_members_and_other_months_and_can_be_repeated(spark, warehouse):
+    stable.load_stable_star(warehouse, silver(spark, line(1), line(2), line(3, order_date="2020-05-05")))
+    files = set(stable.stable_star(warehouse).fact.inputFiles())
+    changes = [version(1, 1, customer_id="C0"), version(2, 2, sales=0), version(3, 4, order_date="2024-02-29")]
+    for actions in ([(1, "updated"), (2, "deleted"), (4, "inserted")], []):
+        assert values(stable.refresh_stable_star(warehouse, frame(spark, LINE_VERSION, changes))) == actions
+
+    star = stable.stable_star(warehouse)
+    assert values(star.fact, "sales_key", "customer_key") == [(1, 2), (3, 1), (4, 1)]
+    assert values(star.dates, "date_key") == [(20200505,), (20230107,), (20240229,)]
+    (kept,) = files & set(star.fact.inputFiles())
+    assert "month_key=202005" in kept
 
 
 def test_an_upsert_overwrites_descriptions_and_then_finds_nothing_to_do(spark, warehouse):

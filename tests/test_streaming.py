@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, line, values, version, write_csv
 from tillhouse.datasets import ORDER_HISTORY, ORDER_LINES, STORED_DIMENSIONS
+from tillhouse.execution import shared_folder
 from tillhouse.operators.rules import check_constraints
 from tillhouse.plans.audit import finished_batches
 from tillhouse.plans.bronze import UNCONVERTIBLE_ROWS, import_history
@@ -82,6 +83,45 @@ def test_customer_value_equals_totals_over_rebuilt_silver(warehouse, feed):
     assert values(tracked.drop("customer_type")) == values(expected)
 
 
+@pytest.mark.parametrize(
+    "job, kept, result, expected",
+    [
+        (
+            customer_value.track_customer_value,
+            customer_value.LEDGER,
+            lambda warehouse: values(customer_value.current_customer_value(warehouse)),
+            [("C2", 1, 1, 7, 20, "One-Time Customer")],
+        ),
+        (
+            layers.versions_to_silver,
+            layers.APPLIED_VERSIONS,
+            lambda warehouse: values(layers.streamed_silver(warehouse), "row_id", "bronze_id"),
+            [(1, 9)],
+        ),
+    ],
+)
+def test_old_epochs_are_folded_and_nothing_is_left_behind(
+    spark, warehouse, tmp_path, job, kept, result, expected
+):
+    arrivals = [
+        [version(2, 1), version(3, 2)],
+        [version(5, 1, sales=5)],
+        [version(6, 2, quantity=0)],
+        [version(1, 1, sales=1), version(4, 2)],
+        [version(9, 1, sales=7, customer_id="C2")],
+    ]
+    for rows in arrivals:
+        frame(spark, LINE_VERSION, rows).coalesce(1).write.parquet(str(tmp_path), mode="append")
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    pins = set(shared.rglob("rdd-*"))
+
+    stream = watch_parquet(spark, str(tmp_path), LINE_VERSION, files_per_batch=1)
+    job(warehouse, stream, fold_every=2).awaitTermination()
+    assert list(warehouse.table(kept).partitions()) == [2, 4]
+    assert set(shared.rglob("rdd-*")) <= pins
+    assert result(warehouse) == expected
+
+
 def test_each_line_becomes_one_fact_row_with_the_highest_keys(spark, warehouse, awkward_data, feed):
     members = {each: table.read(spark, awkward_data) for each, table in STORED_DIMENSIONS.items()}
     lines = feed(partial(layers.lines_to_fact, dimensions=members), ORDER_LINES)

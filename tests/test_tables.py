@@ -10,6 +10,8 @@ from tests.support import frame, values
 from tillhouse.execution import concurrently, scratch_folder, scratch_scope, shared_folder
 from tillhouse.plans.warehouse import TableSpec, Warehouse
 from tillhouse.session import overridden
+from tillhouse.sources import compaction
+from tillhouse.sources.compaction import compact
 from tillhouse.sources.csv_files import read_lines, read_records
 from tillhouse.sources.merge import merge_into
 
@@ -55,7 +57,7 @@ def test_a_new_catalog_finds_replaced_emptied_and_appended_partitions(spark, war
     table.replace(frame(spark, SCHEMA, ROWS))
     table.replace(frame(spark, SCHEMA, [(9, "z", 2)]), partitions=[2, 3])
     table.append(frame(spark, SCHEMA, [(5, "e", None)]))
-    expected = [(1, "a", 1), (5, "e", 4), (9, "z", 2)]
+    expected = [(1, "a", 1), (5, "e", 3), (9, "z", 2)]
     assert contents(table) == expected
 
     spark.sql(f"DROP TABLE {table.name}")
@@ -172,3 +174,39 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_warehouse_name_must_be_an_identifier(spark, tmp_path):
     with pytest.raises(ValueError, match="snake_case"):
         Warehouse(spark, "sales; --", str(tmp_path))
+
+
+def test_a_file_in_parts_has_one_header_and_one_count_of_lines(spark, tmp_path):
+    (tmp_path / "week.parts").mkdir()
+    for part, text in enumerate(["header\n2,x\n", "3,x\n4,x\n", "cut\n6,x"]):
+        (tmp_path / "week.parts" / f"{part:02}.csv").write_text(text)
+    records = read_records(read_lines(spark.read, str(tmp_path)), ["a", "b"])
+    assert values(records, "line_no", "a") == [(2, "2"), (3, "3"), (4, "4"), (5, "cut"), (6, "6")]
+    assert all(file.endswith("week.parts") for (file,) in values(records, "file"))
+
+
+def test_compaction_folds_runs_of_small_partitions_and_leaves_large_ones(spark, warehouse):
+    table = warehouse.table(PARTITIONED)
+    for rows in (3, 4, 5000, 2, 2):
+        table.append(spark.range(rows, numPartitions=1).selectExpr("id AS key", "md5(string(id)) text"))
+    before, large = values(table.read().drop("part")), table.partitions()[3].path
+    for _ in range(2):
+        compact(table, ["key"], target_bytes=50_000)
+        assert list(table.partitions()) == [2, 3, 5] and table.last_write() == 6
+    assert table.partitions()[3].path == large
+    assert [row[:2] for row in contents(table)] == before
+
+
+def test_a_compaction_that_would_lose_a_row_is_not_published(spark, warehouse, monkeypatch):
+    table, as_one = warehouse.table(PARTITIONED), compaction._as_one
+    table.replace(frame(spark, SCHEMA, ROWS))
+    monkeypatch.setattr(compaction, "_as_one", lambda *given: as_one(*given).where("key > 1"))
+    with pytest.raises(RuntimeError, match="would change"):
+        compact(table, ["key"])
+    assert contents(table) == ROWS
+
+
+def test_a_cluster_refuses_a_default_root_on_a_local_disk(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="local to one machine"):
+        Warehouse(spark, "sales")

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.execution import concurrently
 from tillhouse.functions.text import sql_literal
+from tillhouse.operators.joins import within_bounds
 
 PRIMARY_KEY = "primary_key"
 
@@ -32,6 +34,44 @@ class ConstraintViolation(ValueError):
         super().__init__(f"Constraints violated: {broken}")
 
 
+@dataclass(frozen=True)
+class Constraints:
+    """What every row of a table satisfies: a ``key`` of its own, and the ``rules``."""
+
+    key: str
+    rules: tuple[Rule, ...] = ()
+
+    def count(self, rows: DataFrame, stored: DataFrame | None = None) -> tuple[int, dict[str, int]]:
+        """The number of rows, and of those that break each constraint that any row breaks.
+
+        A row breaks ``primary_key`` if its key is not null and recurs, or is among the ``stored``.
+        """
+
+        def repeated_keys() -> int:
+            keys = rows.selectExpr(self.key, "true AS is_new")
+            if stored is not None:
+                keys = keys.union(within_bounds(stored, rows, [self.key]).selectExpr(self.key, "false"))
+            uses = keys.dropna().groupBy(self.key).agg(F.expr("IF(count(*) > 1, count_if(is_new), 0) n"))
+            return uses.agg(F.zeroifnull(F.sum("n"))).first()[0]
+
+        by_rule = rows.agg(F.count("*"), *violation_counts(self.rules))
+        repeated, (total, *broken) = concurrently(rows.sparkSession, [repeated_keys, by_rule.first])
+        counts = zip([PRIMARY_KEY, *(rule.name for rule in self.rules)], [repeated, *broken])
+        return total, {name: count for name, count in counts if count}
+
+    def enforce(self, rows: DataFrame, stored: DataFrame | None = None) -> int:
+        """Count the rows, and raise ``ConstraintViolation`` if one breaks a constraint."""
+        total, violations = self.count(rows, stored)
+        if violations:
+            raise ConstraintViolation(violations)
+        return total
+
+
+def all_of(name: str, rules: Iterable[Rule]) -> Rule:
+    """None of the rules is broken."""
+    return Rule(name, " AND ".join(f"NOT {rule.broken_sql}" for rule in rules))
+
+
 def not_null(name: str, columns: Iterable[str]) -> Rule:
     """Every one of the columns has a value."""
     return Rule(name, " AND ".join(f"{column} IS NOT NULL" for column in columns))
@@ -62,7 +102,7 @@ def max_length(name: str, limits: Mapping[str, int]) -> Rule:
 
 def passes(rules: Sequence[Rule]) -> Column:
     """True for a row that breaks no rule; never null."""
-    return F.expr(" AND ".join(f"NOT {rule.broken_sql}" for rule in rules))
+    return F.expr(all_of("valid", rules).condition)
 
 
 def broken_rules(rules: Sequence[Rule]) -> Column:
@@ -101,12 +141,3 @@ def check_constraints(rows: DataFrame, rules: Sequence[Rule], key: Sequence[str]
         by_rule = counts.unpivot("rows_checked", counts.columns[1:], "rule_name", "violations")
         findings = findings.unionByName(by_rule)
     return findings.withColumn("passed", F.col("violations") == 0)
-
-
-def enforce_constraints(rows: DataFrame, rules: Sequence[Rule], key: Sequence[str]) -> int:
-    """Count the rows, and raise ``ConstraintViolation`` if a key repeats or a rule is broken."""
-    findings = check_constraints(rows, rules, key).collect()
-    violations = {row.rule_name: row.violations for row in findings if not row.passed}
-    if violations:
-        raise ConstraintViolation(violations)
-    return findings[0].rows_checked

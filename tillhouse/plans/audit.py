@@ -1,15 +1,20 @@
 """The load log: what each load did and how long it took, and so which batches are finished."""
 
+import json
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.plans.warehouse import TableSpec, Warehouse
+from tillhouse.schema import ddl
+from tillhouse.sources.compaction import fold_aged
+from tillhouse.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +34,7 @@ LOAD_LOG = TableSpec(
         "seconds": "bigint",
         "error": "string",
         "through_load": "int",
+        "basis": "string",
         "finished_at": "timestamp_ntz",
         "entry_no": "int",
     },
@@ -48,6 +54,9 @@ class LoadResult:
     through_load: int | None = None
     """For silver, the last ``load_no`` of bronze that it now reflects."""
 
+    basis: str | None = field(default=None, compare=False)
+    """For silver, the write and the options for which ``through_load`` holds."""
+
     @property
     def status(self) -> str:
         return FAILED if self.error else SUCCEEDED
@@ -55,28 +64,29 @@ class LoadResult:
 
 @contextmanager
 def logged(
-    warehouse: Warehouse, layer: str, batch_no: int | None = None, source: str | None = None
+    warehouse: Warehouse, layer: str, sources: Mapping[int | None, str | None] | None = None
 ) -> Iterator[list[LoadResult]]:
-    """Time a load, and log the results that it puts in the yielded list.
+    """Time a load of the batches in ``sources``, and log the results it puts in the yielded list.
 
-    An exception is logged as a failed load and raised again, so that later layers do not run.
+    Batches that are loaded in one pass have one duration, which is logged with the last of them. An
+    exception is logged as a failure of each batch and raised again, so that later layers do not run.
     """
+    sources = sources or {None: None}
     results: list[LoadResult] = []
     started = time.monotonic()
     try:
         yield results
     except Exception as error:
-        results[:] = [LoadResult(batch_no, error=f"{type(error).__name__}: {error}")]
+        results[:] = [LoadResult(each, error=f"{type(error).__name__}: {error}") for each in sources]
         raise
     finally:
         if results:
-            _record(warehouse, layer, source, results, int(time.monotonic() - started))
+            _record(warehouse, layer, sources, results, int(time.monotonic() - started))
 
 
 def load_report(warehouse: Warehouse) -> DataFrame:
-    """Status, row counts, duration and error of every load so far, newest first."""
-    log = warehouse.table(LOAD_LOG).read()
-    return log.orderBy(F.desc("entry_no"), F.desc("batch_no")).drop("entry_no", "through_load")
+    """Status, row counts, duration and error of every load so far, newest first. Times are UTC."""
+    return _newest_first(warehouse).drop("entry_no", "through_load", "basis")
 
 
 def finished_batches(warehouse: Warehouse) -> DataFrame:
@@ -85,21 +95,31 @@ def finished_batches(warehouse: Warehouse) -> DataFrame:
     return log.where(f"layer = 'bronze' AND status = '{SUCCEEDED}'").select("batch_no", "source")
 
 
-def silver_through_load(warehouse: Warehouse) -> int | None:
-    """The last bronze load that silver is known to reflect."""
-    log = warehouse.table(LOAD_LOG).read().where(f"layer = 'silver' AND status = '{SUCCEEDED}'")
-    return log.agg(F.max_by("through_load", "entry_no")).first()[0]
+def last_success(warehouse: Warehouse, layer: str) -> Row | None:
+    """The log entry of the latest load of a layer that succeeded."""
+    return _newest_first(warehouse).where(f"layer = '{layer}' AND status = '{SUCCEEDED}'").first()
+
+
+def append_records(table: Table, records: Sequence[Mapping]) -> None:
+    """Append a few rows to a table of the audit layer, and keep its partitions few."""
+    rows = F.from_json(F.lit(json.dumps(records)), f"array<struct<{ddl(table.schema)}>>")
+    table.draft_next(table.spark.tvf.inline(rows)).publish()
+    fold_aged(table, ["batch_no"])
+
+
+def _newest_first(warehouse: Warehouse) -> DataFrame:
+    log = warehouse.table(LOAD_LOG).read()
+    return log.orderBy(["entry_no", "finished_at", "batch_no"], ascending=False)
 
 
 def _record(
-    warehouse: Warehouse, layer: str, source: str | None, results: list[LoadResult], seconds: int
+    warehouse: Warehouse, layer: str, sources: Mapping, results: list[LoadResult], seconds: int
 ) -> None:
-    entries = []
-    for result in results:
-        logger.info("%s load %s after %d s: %s", layer, result.status, seconds, result)
-        fields = dict(
-            asdict(result), layer=layer, source=source, status=result.status, seconds=seconds
-        )
-        entries.append(F.struct(*(F.lit(value).alias(name) for name, value in fields.items())))
-    rows = warehouse.spark.tvf.inline(F.array(*entries))
-    warehouse.table(LOAD_LOG).append(rows.withColumn("finished_at", F.localtimestamp()))
+    logger.info("%s load took %d s: %s", layer, seconds, results)
+    shared = {"layer": layer, "finished_at": datetime.now(UTC).replace(tzinfo=None).isoformat()}
+    entries = [
+        asdict(result) | shared | {"source": sources[result.batch_no], "status": result.status}
+        for result in results
+    ]
+    entries[-1]["seconds"] = seconds
+    append_records(warehouse.table(LOAD_LOG), entries)

@@ -4,6 +4,8 @@ Any number of batches are loaded in one pass, with the outcome of loading them o
 ascending ``batch_no``. The history, which dwarfs a delivery, is then read once and not per batch.
 """
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +16,13 @@ from tillhouse.operators.equality import Equality, first_of_equals, new_rows
 from tillhouse.operators.joins import matching_rows
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.versions import latest_per_key
-from tillhouse.plans.audit import LoadResult, logged
+from tillhouse.plans.audit import LoadResult, finished_batches, last_success, logged
+from tillhouse.plans.batches import number_batches
 from tillhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from tillhouse.plans.warehouse import BRONZE, STAGING, TableSpec, Warehouse
 from tillhouse.schema import ORDER_COLUMNS, ORDER_LINE, RAW_LINE, TEXT_LIMITS
+from tillhouse.sources.compaction import TARGET_FILE_BYTES, compact, fold_aged
+from tillhouse.sources.tables import Draft, Table
 
 UNCONVERTIBLE_ROWS = TableSpec(
     "bronze",
@@ -27,6 +32,12 @@ UNCONVERTIBLE_ROWS = TableSpec(
 )
 """The quarantine for staged rows that cannot be typed, with their raw values."""
 
+DELIVERED_LINES = TableSpec(
+    "bronze", "delivered_lines", {"row_id": "bigint", "batch_no": "int", "load_no": "int"}, "load_no"
+)
+"""Per load, the last batch that brought each line, whether or not that made a new version."""
+
+FILE_ORDER = ("row_id", "bronze_id")
 REQUIRED = ("row_id",)
 CONVERTIBLE = "bad_columns = ''"
 
@@ -48,21 +59,22 @@ def count_batches(typed: DataFrame) -> DataFrame:
 
 
 def import_history(warehouse: Warehouse, versions: DataFrame) -> None:
-    """Start bronze from versions that were loaded elsewhere, keeping their ids and stamps."""
-    bronze = warehouse.table(BRONZE)
-    if bronze.partitions():
-        raise ValueError(f"{bronze.name} already has a history")
-    bronze.append(versions.withColumn("batch_no", F.lit(None)))
-
-
-def load_bronze(
-    warehouse: Warehouse,
-    batch_no: int,
-    options: LoadOptions = DEFAULT_OPTIONS,
-    source: str | None = None,
-) -> LoadResult:
-    """Load the staging table as one batch. Raises ``BatchRefused`` if a strict load fails."""
-    with logged(warehouse, "bronze", batch_no, source) as results:
+    """Append versions that were loaded elsewhere, keeping their ids and stamps, all or none."""
+    warehouse.table(BRONZE).draft_next(versions.withColumn("batch_no", F.lit(None))).publish()
+
+
+def compact_bronze(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Fold bronze's small files into large ones, sorted by line. No version, id or stamp changes."""
+    compact(warehouse.table(BRONZE), FILE_ORDER, target_bytes)
+
+
+def load_bronze(warehouse: Warehouse, options: LoadOptions = DEFAULT_OPTIONS) -> LoadResult:
+    """Load the batch that staging holds. Raises ``BatchRefused`` if a strict load fails."""
+    delivery = last_success(warehouse, "staging")
+    if not delivery:
+        raise ValueError("Nothing has been loaded into staging yet")
+    batch_no = delivery.batch_no
+    with logged(warehouse, "bronze", {batch_no: delivery.source}) as results:
         staged = warehouse.table(STAGING).read().withColumn("batch_no", F.lit(batch_no))
         results += append_batches(warehouse, staged, options) or [LoadResult(batch_no, 0, 0, 0)]
     if results[0].error:
@@ -77,7 +89,8 @@ def load_batches(
 
     A batch that a strict load refuses is logged as failed and does not hold up the later ones.
     """
-    with logged(warehouse, "bronze") as results:
+    staged, sources = number_batches(warehouse, staged)
+    with logged(warehouse, "bronze", sources) as results:
         results += append_batches(warehouse, staged, options)
     return results
 
@@ -88,27 +101,55 @@ def append_batches(
 ) -> list[LoadResult]:
     """Quarantine what cannot be typed and append what is new, without writing to the load log.
 
-    It is safe to repeat: rows that were appended are no longer new, and each batch's quarantine is
-    replaced, not added to.
+    Batch numbers must be the warehouse's own. It is safe to repeat: each batch's quarantine is
+    replaced, not added to, and rows that reached bronze but not the log are only counted.
     """
     typed = snapshot(type_lines(staged))
     batches = sorted(count_batches(typed).collect())
     errors = _first_errors(typed) if options.strict else {}
-    accepted = typed.where(CONVERTIBLE).where(~F.col("batch_no").isin(list(errors)))
-
-    _, written = concurrently(
+    batch_no = F.col("batch_no")
+    accepted = typed.where(CONVERTIBLE).where(~batch_no.isin(list(errors)))
+
+    history = warehouse.table(BRONZE).read()
+    present = _count_per_batch(history.where(batch_no.isin([each.batch_no for each in batches])))
+    incoming = accepted.select("batch_no", *ORDER_COLUMNS)
+    if present:
+        if options.keep_reverts:
+            # Against the state that they have led to, these batches would look like changes back.
+            incoming = incoming.where(batch_no > max(present))
+        for logged_before, _ in finished_batches(warehouse).where(batch_no.isin(*present)).collect():
+            present.pop(logged_before, None)
+
+    appended, *_ = concurrently(
         warehouse.spark,
         [
+            lambda: draft_new_versions(warehouse, incoming, options),
             lambda: _quarantine(warehouse, typed, batches),
-            lambda: _append_new(warehouse, accepted.select("batch_no", *ORDER_COLUMNS), options),
+            lambda: _note_deliveries(warehouse, accepted),
         ],
     )
+    appended.publish()
+    written = present + _count_per_batch(appended.read())
     return [
-        LoadResult(batch_no, read, written.get(batch_no, 0), rejected, errors.get(batch_no))
-        for batch_no, read, rejected in batches
+        LoadResult(number, read, written[number], rejected, errors.get(number))
+        for number, read, rejected in batches
     ]
 
 
+def draft_new_versions(
+    warehouse: Warehouse, incoming: DataFrame, options: LoadOptions = DEFAULT_OPTIONS
+) -> Draft:
+    """Number, stamp and write those of some typed rows with a ``batch_no`` that are new."""
+    bronze = warehouse.table(BRONZE)
+    related, first_id = concurrently(
+        warehouse.spark, [lambda: versions_of(bronze.read(), incoming), lambda: _next_id(bronze)]
+    )
+    select_new = _changed_rows if options.keep_reverts else new_rows
+    fresh = select_new(incoming, related, Equality(ORDER_LINE, options.ignore_case))
+    numbered = number_rows(fresh, ["batch_no", *ORDER_COLUMNS], "bronze_id", first_id)
+    return bronze.draft_next(numbered.withColumn("bronze_load_date", F.localtimestamp()))
+
+
 def versions_of(history: DataFrame, lines: DataFrame) -> DataFrame:
     """The part of a history that concerns these lines."""
     return matching_rows(history, lines, ["row_id"], spread_by="bronze_id")
@@ -122,19 +163,22 @@ def mark_reverts(versions: DataFrame, history: DataFrame) -> DataFrame:
     return versions.join(flags, "bronze_id", "left").fillna({"is_revert": True})
 
 
-def _append_new(warehouse: Warehouse, incoming: DataFrame, options: LoadOptions) -> dict[int, int]:
-    """Number and append the rows that are new, and count them per batch."""
-    bronze = warehouse.table(BRONZE)
-    history = bronze.read()
-    related, first_id = concurrently(
-        warehouse.spark,
-        [lambda: versions_of(history, incoming), lambda: next_key(history, "bronze_id")],
-    )
-    select_new = _changed_rows if options.keep_reverts else new_rows
-    fresh = select_new(incoming, related, Equality(ORDER_LINE, options.ignore_case))
-    numbered = number_rows(fresh, ["batch_no", *ORDER_COLUMNS], "bronze_id", first_id)
-    appended = bronze.append(numbered.withColumn("bronze_load_date", F.localtimestamp()))
-    return dict(appended.groupBy("batch_no").count().collect())
+def _next_id(bronze: Table) -> int:
+    """The id after the highest. That is in the newest load, unless imports brought their own."""
+    history, loads = bronze.read(), bronze.partitions()
+    newest = history.where(F.col("load_no") == max(loads, default=0))
+    highest, imported = newest.selectExpr("max(bronze_id)", "some(batch_no IS NULL)").first()
+    return next_key(history, "bronze_id") if imported and len(loads) > 1 else (highest or 0) + 1
+
+
+def _count_per_batch(versions: DataFrame) -> Counter[int]:
+    return Counter(dict(versions.groupBy("batch_no").count().collect()))
+
+
+def _note_deliveries(warehouse: Warehouse, accepted: DataFrame) -> None:
+    table = warehouse.table(DELIVERED_LINES)
+    table.draft_next(accepted.groupBy("row_id").agg(F.max("batch_no").alias("batch_no"))).publish()
+    fold_aged(table, ["row_id"])
 
 
 def _changed_rows(incoming: DataFrame, history: DataFrame, equality: Equality) -> DataFrame:

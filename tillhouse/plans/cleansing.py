@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.arithmetic import ratio
 from tillhouse.functions.text import trimmed
 from tillhouse.operators.rules import (
+    Constraints,
     Rule,
     greater_than,
     in_range,
@@ -22,6 +23,8 @@ SHIP_MODES = ("Standard Class", "Second Class", "First Class", "Same Day")
 SEGMENTS = ("Consumer", "Corporate", "Home Office")
 CATEGORIES = ("Office Supplies", "Furniture", "Technology")
 
+TEXT_LENGTH = max_length("text_length", TEXT_LIMITS)
+
 
 def silver_rules(ignore_case: bool = False) -> list[Rule]:
     """The rules for a line to enter silver, judged on its untrimmed values.
@@ -43,9 +46,9 @@ def silver_rules(ignore_case: bool = False) -> list[Rule]:
     ]
 
 
-def silver_constraints(ignore_case: bool = False) -> list[Rule]:
-    """What every stored silver row satisfies, apart from having a ``row_id`` of its own."""
-    return [max_length("text_length", TEXT_LIMITS), *silver_rules(ignore_case)]
+def silver_constraints(ignore_case: bool = False) -> Constraints:
+    """What every stored silver row satisfies."""
+    return Constraints("row_id", (TEXT_LENGTH, *silver_rules(ignore_case)))
 
 
 def is_valid(ignore_case: bool = False) -> Column:

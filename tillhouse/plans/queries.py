@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import ORDER_HISTORY, ORDER_LINES, STAGED_ORDERS
-from tillhouse.plans import bronze, runs, silver, summary
+from tillhouse.plans import bronze, replay, runs, silver, summary
 from tillhouse.plans.audit import LOAD_LOG, SUCCEEDED, logged
+from tillhouse.plans.batches import number_batches
 from tillhouse.plans.options import LoadOptions
 from tillhouse.plans.warehouse import BRONZE, SILVER, Warehouse, scratch_warehouse
 from tillhouse.schema import ENRICHED_LINE, ORDER_COLUMNS
@@ -90,7 +91,8 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped_in = staged.agg(F.percentile_approx(batch_no, 0.5)).first()[0]
     with scratch_warehouse(spark) as first_run:
         bronze.load_batches(first_run, staged.where(batch_no < stopped_in))
-        bronze.append_batches(first_run, staged.where(batch_no == stopped_in))
+        unlogged, _ = number_batches(first_run, staged.where(batch_no == stopped_in))
+        bronze.append_batches(first_run, unlogged)
 
         restarted = Warehouse(spark, first_run.name, first_run.root)
         runs.backfill(restarted, staged)
@@ -107,6 +109,15 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.join(current, "bronze_id", "left").fillna({"in_silver": False})
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each row that the staged batches left in quarantine, after common repairs."""
+    with scratch_warehouse(spark) as warehouse:
+        _load_onto_history(warehouse, data_dir, LoadOptions())
+        replayed = replay.replay_quarantine(warehouse, replay.COMMON_REPAIRS)
+    repaired = ("row_id", "postal_code", "sales", "profit")
+    return replayed.select("batch_no", *repaired, "bad_columns", "outcome", "bronze_id")
+
+
 def _load_onto_history(warehouse: Warehouse, data_dir: str, options: LoadOptions) -> DataFrame:
     bronze.import_history(warehouse, ORDER_HISTORY.read(warehouse.spark, data_dir))
     bronze.load_batches(warehouse, STAGED_ORDERS.read(warehouse.spark, data_dir), options)

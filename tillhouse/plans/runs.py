@@ -1,11 +1,13 @@
 """Whole runs: the entry points for a scheduler. A layer that fails stops the layers after it."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dimensions import next_key
-from tillhouse.plans.audit import LoadResult, finished_batches
-from tillhouse.plans.bronze import load_batches, load_bronze
+from tillhouse.plans.audit import LoadResult, logged
+from tillhouse.plans.batches import finished_among, number_batches
+from tillhouse.plans.bronze import append_batches, load_bronze
 from tillhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from tillhouse.plans.silver import load_silver
 from tillhouse.plans.staging import load_staging
@@ -33,11 +35,11 @@ def refresh_warehouse(
     warehouse: Warehouse, source: str, options: LoadOptions = DEFAULT_OPTIONS
 ) -> dict[str, LoadResult]:
     """The routine run: take one delivery through staging, bronze and silver."""
-    batch_no = next_batch_no(warehouse)
+    staged = load_staging(warehouse, source, options)
     return {
-        "staging": load_staging(warehouse, source, batch_no, options),
-        "bronze": load_bronze(warehouse, batch_no, options, source),
-        "silver": load_silver(warehouse, batch_no, options),
+        "staging": staged,
+        "bronze": load_bronze(warehouse, options),
+        "silver": load_silver(warehouse, staged.batch_no, options),
     }
 
 
@@ -49,20 +51,19 @@ def backfill(
 ) -> list[LoadResult]:
     """Load the staged batches that are not yet finished into bronze, and then load silver.
 
+    A batch whose number the warehouse has already passed is loaded under the next free one.
+
     To resume after a stop, call it again. Each load is appended whole or not at all, and one that
-    was appended but not logged adds nothing when repeated, so no version is lost, doubled or
-    renumbered. Fewer ``batches_per_load`` lose less work to a stop but read the history more often.
+    was appended but not logged is then only logged, so no version is lost, doubled or renumbered.
+    Fewer ``batches_per_load`` lose less work to a stop but read the history more often.
     """
-    unfinished = staged.select("batch_no").subtract(finished_batches(warehouse).select("batch_no"))
-    pending = sorted(row.batch_no for row in unfinished.collect())
-    results = []
-    for first in range(0, len(pending), batches_per_load):
-        together = F.col("batch_no").isin(pending[first : first + batches_per_load])
-        results += load_batches(warehouse, staged.where(together), options)
+    staged, sources = number_batches(warehouse, staged)
+    pending = sorted(sources.keys() - finished_among(warehouse, sources))
+    loaded = []
+    for together in batched(pending, batches_per_load):
+        with logged(warehouse, "bronze", {each: sources[each] for each in together}) as results:
+            rows = staged.where(F.col("batch_no").isin(*together))
+            results += append_batches(warehouse, rows, options)
+        loaded += results
     load_silver(warehouse, options=options)
-    return results
-
-
-def next_batch_no(warehouse: Warehouse) -> int:
-    """The number for the next delivery. One that did not finish leaves its number to the retry."""
-    return next_key(finished_batches(warehouse), "batch_no")
+    return loaded

@@ -1,27 +1,27 @@
 """Silver: one valid, current row per line, by full rebuild or by merging new versions."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently, pin, scratch_scope
-from tillhouse.operators.rules import check_constraints, enforce_constraints
-from tillhouse.plans.audit import LoadResult, logged, silver_through_load
+from tillhouse.functions.calendar import month_key
+from tillhouse.operators.rules import check_constraints
+from tillhouse.plans.audit import LoadResult, last_success, logged
 from tillhouse.plans.cleansing import (
     cleanse,
     enrich_sales,
     is_valid,
     latest_versions,
     silver_constraints,
-    silver_rules,
     trim_text,
 )
 from tillhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from tillhouse.plans.warehouse import BRONZE, SILVER, Warehouse
 from tillhouse.schema import ORDER_COLUMNS
 from tillhouse.sources.merge import DELETED, merge_into
+from tillhouse.sources.tables import Table
 
 
 @scratch_scope()
@@ -31,18 +31,20 @@ def load_silver(
     """Bring silver in line with bronze, and log the load.
 
     An incremental load reads only the versions that bronze has gained since the last silver load,
-    and leaves the same rows as a rebuild. Without such a load in the log, it is a rebuild.
+    and leaves the same rows as a rebuild. It is a rebuild if anything else has written to silver
+    since, if the rules have changed, or if versions were imported, which may be of any age.
     """
     bronze = warehouse.table(BRONZE)
     through_load = max(bronze.partitions(), default=0)
     history = bronze.read()
-    reflected = silver_through_load(warehouse) if options.incremental else None
-    with logged(warehouse, "silver", batch_no) as results:
-        if reflected is None:
+    with logged(warehouse, "silver", {batch_no: None}) as results:
+        new = _unreflected(warehouse, history, through_load, options) if options.incremental else None
+        if new is None:
             counts = rebuild_silver(warehouse, history, options)
         else:
-            counts = _catch_up(warehouse, history.where(F.col("load_no") > reflected), options)
-        results.append(replace(counts, batch_no=batch_no, through_load=through_load))
+            counts = _catch_up(warehouse, new, options)
+        basis = _basis(warehouse, options)
+        results.append(replace(counts, batch_no=batch_no, through_load=through_load, basis=basis))
     return results[0]
 
 
@@ -59,26 +61,34 @@ def rebuild_silver(
     draft, (read, known_lines) = concurrently(
         warehouse.spark,
         [
-            lambda: warehouse.table(SILVER).draft(lines),
+            lambda: _table(warehouse, options).draft(lines),
             lambda: history.agg(F.count("*"), F.count_distinct("row_id")).first(),
         ],
     )
-    written = enforce_constraints(draft.read(), silver_rules(options.ignore_case), ["row_id"])
     draft.publish()
+    written = draft.checked_rows
     return LoadResult(rows_read=read, rows_written=written, rows_rejected=known_lines - written)
 
 
 def import_silver(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Replace silver with order lines that were validated elsewhere, taking them as they are."""
+    """Replace silver with order lines from elsewhere, untrimmed, if they meet its constraints."""
     warehouse.table(SILVER).replace(_stamped(enrich_sales(lines)))
 
 
+def append_silver(warehouse: Warehouse, lines: DataFrame) -> None:
+    """As ``import_silver``, but keeping the stored lines. Only the months that gain are written."""
+    table, added = warehouse.table(SILVER), _stamped(enrich_sales(lines))
+    months = [row.month_key for row in added.select("month_key").distinct().collect()]
+    neighbours = table.read().where(F.col("month_key").isin(months))
+    table.replace(neighbours.union(added.select(*table.schema)), months)
+
+
 def offer_to_silver(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Import order lines only if they meet all of silver's constraints, and return the findings.
 
     With even one violation nothing is written.
     """
-    findings = pin(check_constraints(lines, silver_constraints(), key=["row_id"]))
+    findings = pin(check_constraints(lines, SILVER.constraints.rules, key=["row_id"]))
     if findings.where("NOT passed").isEmpty():
         import_silver(warehouse, lines)
     return findings
@@ -90,7 +100,7 @@ def merge_silver(
     """Apply versions that are newer than silver, and return each affected line's ``action``.
 
     A line's latest version is inserted or replaces the stored row if it is valid, and deletes the
-    stored row if not. Only the order years that change are written again.
+    stored row if not. Only the order months that change are written again.
     """
     latest = latest_versions(versions.select("bronze_id", *ORDER_COLUMNS))
     return merge_latest(warehouse, latest, options)
@@ -102,15 +112,33 @@ def merge_latest(
     """As ``merge_silver``, for versions that are already reduced to one per line."""
     judged = latest.withColumn("valid", is_valid(options.ignore_case))
     return merge_into(
-        warehouse.table(SILVER),
+        _table(warehouse, options),
         _stamped(enrich_sales(trim_text(judged))),
         key=["row_id"],
         compared=ORDER_COLUMNS,
         delete_when=~F.col("valid"),
-        check=partial(enforce_constraints, rules=[], key=["row_id"]),
     )
 
 
+def _table(warehouse: Warehouse, options: LoadOptions) -> Table:
+    return warehouse.table(SILVER).under(silver_constraints(options.ignore_case))
+
+
+def _basis(warehouse: Warehouse, options: LoadOptions) -> str:
+    return f"write {warehouse.table(SILVER).last_write()}, ignore_case={options.ignore_case}"
+
+
+def _unreflected(
+    warehouse: Warehouse, history: DataFrame, through_load: int, options: LoadOptions
+) -> DataFrame | None:
+    """The versions that silver lacks, or None if merging them would not equal a rebuild."""
+    last = last_success(warehouse, "silver")
+    if not last or last.basis != _basis(warehouse, options) or last.through_load > through_load:
+        return None
+    versions = history.where(F.col("load_no") > last.through_load)
+    return versions if versions.where("batch_no IS NULL").isEmpty() else None
+
+
 def _catch_up(warehouse: Warehouse, versions: DataFrame, options: LoadOptions) -> LoadResult:
     actions = merge_silver(warehouse, versions, options)
     judged = versions.select("row_id", "bronze_id", is_valid(options.ignore_case).alias("valid"))
@@ -121,4 +149,6 @@ def _catch_up(warehouse: Warehouse, versions: DataFrame, options: LoadOptions) -
 
 
 def _stamped(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("dwh_create_date", F.localtimestamp())
+    # A line without an order date still needs a month, so that the constraints get to refuse it.
+    month = F.zeroifnull(month_key("order_date"))
+    return lines.withColumns({"dwh_create_date": F.localtimestamp(), "month_key": month})

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently, scratch_scope
 from tillhouse.plans.audit import LoadResult, logged
+from tillhouse.plans.batches import number_delivery
 from tillhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from tillhouse.plans.warehouse import STAGING, TableSpec, Warehouse
 from tillhouse.schema import ORDER_COLUMNS
@@ -27,10 +28,11 @@ MALFORMED_LINES = TableSpec(
 
 
 def load_staging(
-    warehouse: Warehouse, source: str, batch_no: int, options: LoadOptions = DEFAULT_OPTIONS
+    warehouse: Warehouse, source: str, options: LoadOptions = DEFAULT_OPTIONS
 ) -> LoadResult:
-    """Replace staging with the CSV file or folder ``source``, and log the load."""
-    with logged(warehouse, "staging", batch_no, source) as results:
+    """Replace staging with the CSV file or folder ``source`` as a new batch, and log the load."""
+    batch_no = number_delivery(warehouse, source)
+    with logged(warehouse, "staging", {batch_no: source}) as results:
         lines = read_lines(warehouse.spark.read, source, options.line_end)
         results.append(stage_lines(warehouse, lines, batch_no))
     return results[0]

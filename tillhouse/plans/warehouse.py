@@ -8,7 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tillhouse.execution import scratch_folder
+from tillhouse.execution import is_local, scratch_folder
+from tillhouse.operators.rules import Constraints, not_null
+from tillhouse.plans.cleansing import TEXT_LENGTH, silver_constraints
 from tillhouse.schema import ENRICHED_LINE, LINE_VERSION, RAW_LINE, Schema
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import Table, location_sql, retired_folders
@@ -26,28 +28,42 @@ class TableSpec:
     name: str
     schema: Schema
     partition_by: str | None = None
+    sort_by: str | None = None
+    constraints: Constraints | None = None
 
 
 STAGING = TableSpec("staging", "order_lines", RAW_LINE)
 """The latest delivery, all text."""
 
 BRONZE = TableSpec(
-    "bronze", "order_lines", {**LINE_VERSION, "batch_no": "int", "load_no": "int"}, "load_no"
+    "bronze",
+    "order_lines",
+    {**LINE_VERSION, "batch_no": "int", "load_no": "int"},
+    partition_by="load_no",
+    constraints=Constraints(
+        "bronze_id", (TEXT_LENGTH, not_null("not_null", ["bronze_id", "row_id", "bronze_load_date"]))
+    ),
 )
 """Every version of every line, typed, and only ever appended to."""
 
 SILVER = TableSpec(
-    "silver", "order_lines", {**ENRICHED_LINE, "dwh_create_date": "timestamp_ntz"}, "order_year"
+    "silver",
+    "order_lines",
+    {**ENRICHED_LINE, "dwh_create_date": "timestamp_ntz", "month_key": "int"},
+    partition_by="month_key",
+    sort_by="row_id",
+    constraints=silver_constraints(),
 )
-"""One valid, current row per line."""
+"""One valid, current row per line, by order month."""
 
 
 class Warehouse:
     """A warehouse with the namespaces ``<name>_<layer>`` and its files below ``root``.
 
     Opening one creates what is missing and keeps what is there. ``root`` defaults to a folder in
-    ``spark.sql.warehouse.dir``. With ``reset``, all tables and views are dropped and the warehouse
-    starts again, empty, in a new generation folder; the old generation's files stay where they are.
+    ``spark.sql.warehouse.dir``, which on a cluster must not be local. With ``reset``, all tables and
+    views are dropped and the warehouse starts again, empty, in a new generation folder; the old
+    generation's files stay where they are.
     """
 
     def __init__(
@@ -61,6 +77,8 @@ class Warehouse:
         self._tables: dict[str, Table] = {}
 
         self._home = Folder(spark, self.root).qualified()
+        if not root and self._home.path.startswith("file:") and not is_local(spark):
+            raise ValueError(f"{self.root} is local to one machine; give a root that all share")
         for namespace in map(self.namespace, LAYERS):
             location = location_sql(self._home / "namespaces" / namespace)
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} {location}")
@@ -80,7 +98,9 @@ class Warehouse:
         name = self._catalog_name(spec)
         if name not in self._tables:
             folder = self.folder / spec.layer / spec.name
-            self._tables[name] = Table(name, folder, spec.schema, spec.partition_by)
+            self._tables[name] = Table(
+                name, folder, spec.schema, spec.partition_by, spec.sort_by, spec.constraints
+            )
         return self._tables[name]
 
     def recreate(self, spec: TableSpec) -> Table:

@@ -10,7 +10,7 @@ from tillhouse.execution import concurrently
 from tillhouse.plans.warehouse import TableSpec, Warehouse
 from tillhouse.reports import customers, profitability, trends
 from tillhouse.reports.facts import Facts
-from tillhouse.sources.tables import Draft, Table
+from tillhouse.sources.tables import Draft, Table, publish_together
 
 REPORTS: dict[str, Callable[[Facts], DataFrame]] = {
     report.__name__: report
@@ -41,8 +41,8 @@ REPORTS: dict[str, Callable[[Facts], DataFrame]] = {
 def save_reports(warehouse: Warehouse, facts: Facts) -> dict[str, Table]:
     """Save every report as the gold table ``report_<name>``, replacing an earlier one.
 
-    The reports share their summaries, and none is published until all are written, so the pack
-    always describes one state of the facts.
+    The reports share their summaries, and are published as one, so the pack always describes
+    one state of the facts.
     """
     facts.precompute()
 
@@ -51,8 +51,7 @@ def save_reports(warehouse: Warehouse, facts: Facts) -> dict[str, Table]:
         return warehouse.table(TableSpec("gold", f"report_{name}", dict(rows.dtypes))).draft(rows)
 
     drafts = concurrently(warehouse.spark, [partial(draft, name) for name in REPORTS])
-    for written in drafts:
-        written.publish()
+    publish_together(drafts)
     return {name: written.table for name, written in zip(REPORTS, drafts)}
 
 

@@ -1,7 +1,8 @@
 """CSV deliveries: UTF-8 files with one header line, commas, and ``"`` quoting.
 
 Files are read line by line, in splits, so that a large file is shared between tasks and a broken
-line can spoil nothing but itself.
+line can spoil nothing but itself. A file may also come in pieces, as a folder named ``*.parts``:
+the files below that, in the order of their paths, are one file with one header line.
 """
 
 from collections.abc import Sequence
@@ -23,7 +24,7 @@ def read_lines(
     Without ``line_end``, each of CRLF, LF and CR ends a line.
     """
     return reader.text(path, lineSep=line_end, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file",
+        "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
         "value AS line_text",
     )
@@ -43,14 +44,15 @@ def read_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
             "line_text", F.when(F.col("reason").isNotNull(), F.col("line_text"))
         )
     )
-    in_file = Window.partitionBy("file").orderBy("split_start")
+    file = F.regexp_replace("path", r"(?<=\.parts)/.*", "")
+    in_file = Window.partitionBy(file).orderBy("path", "split_start")
     lines_before = F.sum(F.count("*")).over(in_file) - F.count("*")
-    splits = placed.groupBy("file", "split_start").agg(
-        (lines_before + 1 - F.min("place")).alias("shift")
+    splits = placed.groupBy("path", "split_start").agg(
+        file.alias("file"), (lines_before + 1 - F.min("place")).alias("shift")
     )
-    shifted = look_up(placed, Lookup(splits, ["file", "split_start"]), spread_by="place")
+    shifted = look_up(placed, Lookup(splits, ["path", "split_start"]), spread_by="place")
     numbered = shifted.withColumn("line_no", F.col("place") + F.col("shift"))
-    return data_lines(numbered).drop("split_start", "place", "shift")
+    return data_lines(numbered).drop("path", "split_start", "place", "shift")
 
 
 def split_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -18,6 +18,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.path.rpartition("/")[0])
+
     def qualified(self) -> Folder:
         """The same folder by its full URI, which means the same to the catalog as to a reader."""
         files, path = self._resolve()
@@ -44,16 +48,24 @@ class Folder:
 
         return remove
 
-    def add_marker(self, name: str) -> None:
-        """Put an empty file in the folder."""
-        files, path = (self / name)._resolve()
-        files.createNewFile(path)
-
     def write(self, name: str, content: bytes) -> None:
-        """Put a small new file in the folder."""
-        files, path = (self / name)._resolve()
-        with closing(files.create(path, False)) as stream:
+        """Put a small new file in the folder. It appears whole or not at all."""
+        files, partial = (self / f".{name}.partial")._resolve()
+        with closing(files.create(partial)) as stream:
             stream.write(content)
+        if not files.rename(partial, (self / name)._resolve()[1]):
+            raise OSError(f"Cannot write {name} in {self.path}")
+
+    def read(self, name: str) -> bytes:
+        files, path = (self / name)._resolve()
+        with closing(files.open(path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def file_sizes(self) -> list[int]:
+        """The sizes of the Parquet files in the folder."""
+        files, path = self._resolve()
+        entries = files.listStatus(path)
+        return [each.getLen() for each in entries if each.getPath().getName().endswith(".parquet")]
 
     def has(self, name: str) -> bool:
         files, path = (self / name)._resolve()

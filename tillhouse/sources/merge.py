@@ -1,13 +1,13 @@
 """Insert, update and delete by key, for Parquet tables, which have no ``MERGE``."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently, pin, snapshot
 from tillhouse.operators.joins import Lookup, look_up, matching_rows
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Draft, Table
 
 INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
 
@@ -18,17 +18,29 @@ def merge_into(
     key: Sequence[str],
     compared: Sequence[str] | None = None,
     delete_when: Column | None = None,
-    check: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Apply at most one change per key, all or nothing, and return the keys with their ``action``.
 
     A change that meets ``delete_when`` removes its row. Any other is inserted, or replaces its row
     if a ``compared`` column differs (by default, any column). Changes without effect are not
-    returned, and only the partitions that gain or lose a row are written again. ``check`` sees
-    those partitions before they are published, and can refuse them by raising.
+    returned, and only the partitions that gain or lose a row are written again.
 
-    The key must not be null. The table is shuffled only if very many of its rows change.
+    The key must not be null. The table is searched only between the least and the greatest key.
     """
+    actions, drafts = draft_merge(table, changes, key, compared, delete_when)
+    for draft in drafts:
+        draft.publish()
+    return actions
+
+
+def draft_merge(
+    table: Table,
+    changes: DataFrame,
+    key: Sequence[str],
+    compared: Sequence[str] | None = None,
+    delete_when: Column | None = None,
+) -> tuple[DataFrame, list[Draft]]:
+    """The actions of ``merge_into``, and its unpublished draft unless nothing changes."""
     key = list(key)
     stored = table.read()
     changes = snapshot(changes)
@@ -62,15 +74,13 @@ def merge_into(
             lambda: Lookup(actions.where(F.col("action") != INSERTED).select(key), key),
         ],
     )
+    drafts = []
     if touched:
         affected = stored.where(partition.isin(touched))
         kept = look_up(affected, leaving, spread_by=key[0], how="left_anti")
         added = changes.join(actions.where(F.col("action") != DELETED), key, "left_semi")
-        draft = table.draft(kept.unionByName(added.select(*table.schema)), touched)
-        if check:
-            check(draft.read())
-        draft.publish()
-    return actions.select(*key, "action")
+        drafts.append(table.draft(kept.unionByName(added.select(*table.schema)), touched))
+    return actions.select(*key, "action"), drafts
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:

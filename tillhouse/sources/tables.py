@@ -1,60 +1,85 @@
 """Catalog tables on plain Parquet, changed by write, audit, publish.
 
-Every write goes to a new folder, ``write=<n>``. It can be read and checked there, and becomes part
-of the table only when it is marked as published and the catalog is pointed at it. So a job that
-fails leaves the table as it was, and a job may read the table that it replaces. The marks let a
-session with an empty catalog find the table again.
+Every write goes to a new folder, ``write=<n>``, and is checked there against the table's
+constraints. It becomes part of the table only when it gets a marker, which lists the write that now
+holds each partition, and the catalog is pointed at it. So a job that fails leaves the table as it
+was, a job may read the table that it replaces, and a session with an empty catalog finds the table
+again from the newest marker alone.
 
 A table has one writer at a time. No file is ever deleted: see ``retired_folders``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+import copy
+import json
+import uuid
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import sql_literal
+from tillhouse.operators.rules import Constraints
 from tillhouse.schema import Schema, ddl
 from tillhouse.sources.folders import Folder
 
-Locations = Mapping[int | None, Folder]
-"""Folders by partition value. An unpartitioned table has one, under ``None``."""
+Contents = dict[int | None, int]
+"""The number of the write that holds each partition. An unpartitioned table has one, ``None``."""
 
 _WRITE = "write"
 _PUBLISHED = "_PUBLISHED"
+_SETS = "_published_sets"
 _LAST_WRITE = "tillhouse.last_write"
 
 
 class Table:
     """An external Parquet table, optionally partitioned by one integer column without nulls.
 
-    Making the object creates the table if the catalog lacks it, and tells the catalog about any
-    published write that it has missed.
+    With ``sort_by``, each write gathers the rows of a partition into few files, sorted by that
+    column. Making the object creates the table if the catalog lacks it, and tells the catalog about
+    any publication that it has missed.
     """
 
     def __init__(
-        self, name: str, folder: Folder, schema: Schema, partition_by: str | None = None
+        self,
+        name: str,
+        folder: Folder,
+        schema: Schema,
+        partition_by: str | None = None,
+        sort_by: str | None = None,
+        constraints: Constraints | None = None,
     ) -> None:
         self.spark = folder.spark
         self.name = name
         self.folder = folder
         self.schema = schema
         self.partition_by = partition_by
-        self._published: dict[str, Locations] = {}
+        self.sort_by = sort_by
+        self.constraints = constraints
         if not self.spark.catalog.tableExists(name):
             self._create()
         self._update_catalog()
 
+    def under(self, constraints: Constraints) -> Table:
+        """The same table, for a writer to whom other constraints apply."""
+        table = copy.copy(self)
+        table.constraints = constraints
+        return table
+
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
-        return self._scan(self._locations())
+        return self._scan(self._contents())
+
+    def last_write(self) -> int:
+        """The number of the newest published write, which changes whenever the table does."""
+        return _newest_publication(self.folder)[0]
 
-    def partitions(self) -> list[int]:
-        """The partition values that have been written."""
-        return sorted(value for value in self._locations() if value is not None)
+    def partitions(self) -> dict[int, Folder]:
+        """The folder of each partition that has rows, in ascending order."""
+        contents = sorted(self._contents().items()) if self.partition_by else []
+        return {value: self._location(value, write) for value, write in contents}
 
     def replace(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
         """Replace all rows, or only the given partitions."""
@@ -62,24 +87,39 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows, all or none, as the next partition in number, and read them back."""
-        number = max(self.partitions(), default=0) + 1
-        draft = self.draft(rows.withColumn(self.partition_by, F.lit(number)), [number])
+        draft = self.draft_next(rows)
         draft.publish()
         return draft.read()
 
+    def draft_next(self, rows: DataFrame) -> Draft:
+        """Write the rows as the next partition in number, without publishing them."""
+        number = max(self._contents(), default=0) + 1
+        return self.draft(rows.withColumn(self.partition_by, F.lit(number)), [number])
+
     def draft(self, rows: DataFrame, partitions: Collection[int] | None = None) -> Draft:
-        """Write a replacement for the table, or for the given partitions, without publishing it."""
+        """Write a replacement for the table, or for the given partitions, without publishing it.
+
+        Raises ``ConstraintViolation`` if the rows, as they were stored, break a rule or repeat a key
+        among themselves or with the partitions that stay.
+        """
         number = max(self.folder.numbered(_WRITE), default=0) + 1
-        folder = self.folder / f"{_WRITE}={number}"
-        casts = (f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.schema.items())
-        rows.selectExpr(*casts).write.parquet(folder.path, partitionBy=self.partition_by)
-        if self.partition_by:
-            written = folder.numbered(self.partition_by).keys()
-            if partitions is not None and (strays := written - set(partitions)):
+        folder = self._location(None, number)
+        rows = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in self.schema.items()))
+        if self.sort_by:
+            gathered = rows.hint("rebalance", self.partition_by)
+            rows = gathered.sortWithinPartitions(self.partition_by, self.sort_by)
+        rows.write.parquet(folder.path, partitionBy=self.partition_by)
+
+        values = folder.numbered(self.partition_by) if self.partition_by else [None]
+        written, kept = dict.fromkeys(values, number), {}
+        if self.partition_by and partitions is not None:
+            if strays := written.keys() - partitions:
                 raise ValueError(f"Rows for {self.name} fall in other partitions: {sorted(strays)}")
-            for emptied in set(self.partitions() if partitions is None else partitions) - written:
-                (folder / f"{self.partition_by}={emptied}").create()
-        return Draft(self, folder)
+            kept = {value: at for value, at in self._contents().items() if value not in partitions}
+        checked = self.constraints and self.constraints.enforce(
+            self._scan(written), self._scan(kept) if kept else None
+        )
+        return Draft(self, folder, written, kept, checked)
 
     def _create(self) -> None:
         unwritten = self.folder / "empty"
@@ -87,73 +127,101 @@ class Table:
         partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {self.name} ({ddl(self.schema)}) USING parquet {partitioning}"
-            f" {location_sql(unwritten)} {_last_write_sql(unwritten.path)}"
+            f" {location_sql(unwritten)} {_last_write_sql(self._location(None, 0))}"
         )
 
     def _update_catalog(self) -> None:
-        """Point the catalog at the published writes that follow the last one it knows."""
+        """Point the catalog at the newest publication, if it knows an older one."""
         known = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(_LAST_WRITE)
         if not (known or "").startswith(f"{self.folder.path}/"):
             raise ValueError(f"{self.name} already exists, and not in {self.folder.path}")
-        writes = self._published_writes()
-        missed = writes[writes.index(known) + 1 :] if known in writes else writes
-        if missed:
-            for change in self._catalog_changes(self._combined(missed)):
+        newest, contents = _newest_publication(self.folder)
+        if newest != (known := int(known.rpartition("=")[2])):
+            changes = self._catalog_changes(contents, known)
+            for change in (*changes, f"SET {_last_write_sql(self._location(None, newest))}"):
                 self.spark.sql(f"ALTER TABLE {self.name} {change}")
-            self.spark.sql(f"ALTER TABLE {self.name} SET {_last_write_sql(missed[-1])}")
 
-    def _catalog_changes(self, locations: Locations) -> list[str]:
+    def _catalog_changes(self, contents: Contents, known: int) -> list[str]:
         if not self.partition_by:
-            return [f"SET {location_sql(locations[None])}"]
-        existing = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        moves, additions = [], []
-        for value, folder in locations.items():
-            partition = f"{self.partition_by}={value}"
-            if partition in existing:
-                moves.append(f"PARTITION ({partition}) SET {location_sql(folder)}")
-            else:
-                additions.append(f"PARTITION ({partition}) {location_sql(folder)}")
-        return [*moves, f"ADD {' '.join(additions)}"] if additions else moves
-
-    def _published_writes(self) -> list[str]:
-        """The paths of the published writes, oldest first. What each holds is read only once."""
-        writes = self.folder.numbered(_WRITE).values()
-        for write in writes:
-            if write.path not in self._published and write.has(_PUBLISHED):
-                self._published[write.path] = self._contents(write)
-        return [write.path for write in writes if write.path in self._published]
-
-    def _combined(self, writes: Iterable[str]) -> Locations:
-        return {value: at for write in writes for value, at in self._published[write].items()}
-
-    def _locations(self) -> Locations:
-        return self._combined(self._published_writes())
-
-    def _contents(self, write: Folder) -> Locations:
-        return write.numbered(self.partition_by) if self.partition_by else {None: write}
-
-    def _scan(self, locations: Locations) -> DataFrame:
-        if not locations:
+            return [f"SET {location_sql(self._location(None, contents[None]))}"]
+        listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        changes, additions = [], []
+        for value, write in contents.items():
+            partition, at = f"{self.partition_by}={value}", self._location(value, write)
+            if partition not in listed:
+                additions.append(f"PARTITION ({partition}) {location_sql(at)}")
+            elif write > known:
+                changes.append(f"PARTITION ({partition}) SET {location_sql(at)}")
+            listed.discard(partition)
+        if additions:
+            changes.append(f"ADD {' '.join(additions)}")
+        if listed:
+            changes.append(f"DROP {', '.join(f'PARTITION ({gone})' for gone in listed)}")
+        return changes
+
+    def _contents(self) -> Contents:
+        return _newest_publication(self.folder)[1]
+
+    def _location(self, value: int | None, write: int) -> Folder:
+        folder = self.folder / f"{_WRITE}={write}"
+        return folder if value is None else folder / f"{self.partition_by}={value}"
+
+    def _scan(self, contents: Contents) -> DataFrame:
+        if not contents:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.items())
             return self.spark.range(0).selectExpr(*nulls).limit(0)
+        paths = (self._location(value, write).path for value, write in contents.items())
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.folder.path)
-        return reader.parquet(*(at.path for at in locations.values())).selectExpr(*self.schema)
+        return reader.parquet(*paths).selectExpr(*self.schema)
 
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not yet part of their table."""
+    """Rows that are written but not yet part of their table, and the partitions ``kept`` with them.
+
+    ``checked_rows`` is their number, if the table has constraints.
+    """
 
     table: Table
     folder: Folder
+    written: Contents
+    kept: Contents
+    checked_rows: int | None
 
     def read(self) -> DataFrame:
-        return self.table._scan(self.table._contents(self.folder))
+        return self.table._scan(self.written)
+
+    def whole_table(self) -> DataFrame:
+        """The rows that the table will have once the draft is published."""
+        return self.table._scan(self.kept | self.written)
 
     def publish(self) -> None:
-        self.folder.add_marker(_PUBLISHED)
+        self._mark(in_set=None)
         self.table._update_catalog()
 
+    def _mark(self, in_set: str | None) -> None:
+        marker = {"contents": list((self.kept | self.written).items()), "set": in_set}
+        self.folder.write(_PUBLISHED, json.dumps(marker).encode())
+
+
+def publish_together(drafts: Sequence[Draft]) -> None:
+    """Publish drafts of tables in one parent folder, all or none: one last marker validates all."""
+    name = uuid.uuid4().hex
+    for draft in drafts:
+        draft._mark(in_set=name)
+    (drafts[0].table.folder.parent / _SETS).write(name, b"")
+    for draft in drafts:
+        draft.table._update_catalog()
+
+
+def read_together(tables: Sequence[Table]) -> list[DataFrame]:
+    """The rows of several tables at one moment, even while they are being published together."""
+    while True:
+        before = [table.last_write() for table in tables]
+        rows = [table.read() for table in tables]
+        if before == [table.last_write() for table in tables]:
+            return rows
+
 
 def retired_folders(table_folder: Folder) -> list[str]:
     """The folders of a table that hold only superseded or abandoned rows.
@@ -161,16 +229,15 @@ def retired_folders(table_folder: Folder) -> list[str]:
     They can be deleted once no running job reads them. Writes after the last published one may
     still be under way, and are not listed.
     """
-    retired, replaced = [], set()
-    for write in reversed(table_folder.numbered(_WRITE).values()):
-        published = write.has(_PUBLISHED)
-        parts = {name for name in write.names() if "=" in name} or {"whole table"}
-        if published and not parts <= replaced:
-            retired += [(write / name).path for name in parts & replaced]
-            replaced |= parts
-        elif replaced:
-            retired.append(write.path)
-    return sorted(retired)
+    newest, contents = _newest_publication(table_folder)
+    live, retired = set(contents.values()), []
+    for number, write in table_folder.numbered(_WRITE).items():
+        if number in live:
+            parts = {int(name.partition("=")[2]): name for name in write.names() if "=" in name}
+            retired += [write / parts[value] for value in parts if contents.get(value) != number]
+        elif number < newest:
+            retired.append(write)
+    return sorted(folder.path for folder in retired)
 
 
 def location_sql(folder: Folder) -> str:
@@ -178,5 +245,14 @@ def location_sql(folder: Folder) -> str:
     return f"LOCATION {sql_literal(folder.path)}"
 
 
-def _last_write_sql(path: str) -> str:
-    return f"TBLPROPERTIES ('{_LAST_WRITE}' = {sql_literal(path)})"
+def _newest_publication(table_folder: Folder) -> tuple[int, Contents]:
+    for number, write in reversed(table_folder.numbered(_WRITE).items()):
+        if write.has(_PUBLISHED):
+            marker = json.loads(write.read(_PUBLISHED))
+            if not marker["set"] or (table_folder.parent / _SETS).has(marker["set"]):
+                return number, dict(marker["contents"])
+    return 0, {}
+
+
+def _last_write_sql(write: Folder) -> str:
+    return f"TBLPROPERTIES ('{_LAST_WRITE}' = {sql_literal(write.path)})"

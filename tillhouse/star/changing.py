@@ -1,6 +1,5 @@
-"""Three ways for a dimension to follow descriptions that change over time.
+"""Two ways for a dimension to follow descriptions that change over time. ``stable`` has a third.
 
-- ``load_stable_star`` adds a member for each new description and never changes an old one.
 - ``upsert_dimension`` overwrites the description and keeps the key.
 - ``dimension_history`` gives each description the period in which it was in force.
 """
@@ -12,23 +11,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently
 from tillhouse.functions.arithmetic import money_sum
-from tillhouse.operators.dimensions import Dimension, new_members, next_key
+from tillhouse.operators.dimensions import Dimension, next_key
 from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.operators.ordering import number_rows
-from tillhouse.operators.rules import ConstraintViolation
 from tillhouse.operators.versions import latest_per_key
 from tillhouse.plans.warehouse import TableSpec, Warehouse
 from tillhouse.sources.merge import merge_into
-from tillhouse.star.build import Members, key_lookups, with_keys
-from tillhouse.star.model import DIMENSIONS, FACT_SALES, dimension_schema, fact_columns_sql
-
-STABLE_FACT = TableSpec("gold", "stable_fact_sales", FACT_SALES)
-
-
-def stable_dimension(dimension: Dimension) -> TableSpec:
-    """The append-only table that ``load_stable_star`` keeps for a dimension."""
-    schema = {**dimension_schema(dimension), "load_no": "int"}
-    return TableSpec("gold", f"stable_dim_{dimension.name}", schema, "load_no")
+from tillhouse.star.model import dimension_schema
 
 
 def current_dimension(dimension: Dimension) -> TableSpec:
@@ -36,41 +25,6 @@ def current_dimension(dimension: Dimension) -> TableSpec:
     return TableSpec("gold", f"current_dim_{dimension.name}", dimension_schema(dimension))
 
 
-def load_stable_star(warehouse: Warehouse, silver: DataFrame) -> None:
-    """Append new members to the stable dimensions and replace the fact, one row per line.
-
-    Keys that were given out stay valid, so they can be kept outside the warehouse. Where a member
-    is stored twice, its lowest key is used.
-    """
-
-    def extended(dimension: Dimension) -> DataFrame:
-        table = warehouse.table(stable_dimension(dimension))
-        table.append(new_members(silver, table.read(), dimension))
-        lowest_key = F.min(dimension.key).alias(dimension.key)
-        return table.read().groupBy(*dimension.attributes).agg(lowest_key)
-
-    jobs = [partial(extended, dimension) for dimension in DIMENSIONS]
-    members = dict(zip(DIMENSIONS, concurrently(warehouse.spark, jobs)))
-    keyed = with_keys(silver, key_lookups(members, by_description=True))
-    draft = warehouse.table(STABLE_FACT).draft(keyed.selectExpr(*fact_columns_sql()))
-    enforce_foreign_keys(draft.read(), members)
-    draft.publish()
-
-
-def enforce_foreign_keys(fact: DataFrame, members: Members) -> None:
-    """Raise ``ConstraintViolation`` if a fact row has a key that is null or in no dimension."""
-
-    def orphans(dimension: Dimension) -> int:
-        used = fact.groupBy(dimension.key).count()
-        unknown = used.join(members[dimension], dimension.key, "left_anti")
-        return unknown.agg(F.sum("count")).first()[0]
-
-    counts = concurrently(fact.sparkSession, [partial(orphans, each) for each in members])
-    violations = {dimension.key: rows for dimension, rows in zip(members, counts) if rows}
-    if violations:
-        raise ConstraintViolation(violations)
-
-
 def upsert_dimension(warehouse: Warehouse, lines: DataFrame, dimension: Dimension) -> DataFrame:
     """Give each natural key the description on its latest line, and return each key's ``action``.
 

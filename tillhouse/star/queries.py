@@ -1,19 +1,19 @@
 """The dimensions, the facts and the gold loads as named queries over a data folder."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import ORDER_HISTORY, ORDER_LINES, STORED_DIMENSIONS
-from tillhouse.execution import concurrently, pin
+from tillhouse.execution import pin
 from tillhouse.functions.arithmetic import money_sum
 from tillhouse.operators.dimensions import build_dimension
 from tillhouse.plans.cleansing import enrich_sales
 from tillhouse.plans.silver import import_silver
-from tillhouse.plans.warehouse import scratch_warehouse
+from tillhouse.plans.warehouse import Warehouse, scratch_warehouse
 from tillhouse.sources.merge import with_actions
-from tillhouse.star import any_case, build, changing, stored, views
+from tillhouse.star import any_case, build, changing, stable, stored, views
 from tillhouse.star.model import CUSTOMER, DIMENSIONS, LOCATION, PRODUCT
 
 
@@ -105,17 +105,19 @@ def materialize_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_gold_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with keys from the persisted dimensions, after these gained its new members."""
     with scratch_warehouse(spark) as warehouse:
-        tables = {each: warehouse.table(changing.stable_dimension(each)) for each in DIMENSIONS}
-        imports = [
-            partial(tables[dimension].append, dataset.read(spark, data_dir))
-            for dimension, dataset in STORED_DIMENSIONS.items()
-        ]
-        concurrently(spark, imports)
-        changing.load_stable_star(warehouse, _silver(spark, data_dir))
-        fact = warehouse.table(changing.STABLE_FACT).read()
+        _load_stable_star(warehouse, data_dir)
+        fact = stable.stable_star(warehouse).fact
     return fact.select("sales_key", *(each.key for each in DIMENSIONS), "sales", "profit")
 
 
+def refresh_stored_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact after the history is carried into it, with what befell each row."""
+    with scratch_warehouse(spark) as warehouse:
+        _load_stable_star(warehouse, data_dir)
+        actions = stable.refresh_stable_star(warehouse, ORDER_HISTORY.read(spark, data_dir))
+        return with_actions(stable.stable_star(warehouse).fact, actions, ["sales_key"])
+
+
 def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persisted products after each took its latest description, with what befell each row."""
     with scratch_warehouse(spark) as warehouse:
@@ -125,5 +127,12 @@ def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
         return with_actions(table.read(), actions, [PRODUCT.key])
 
 
+def _load_stable_star(warehouse: Warehouse, data_dir: str) -> None:
+    spark = warehouse.spark
+    members = {each: dataset.read(spark, data_dir) for each, dataset in STORED_DIMENSIONS.items()}
+    stable.import_members(warehouse, members)
+    stable.load_stable_star(warehouse, _silver(spark, data_dir))
+
+
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_sales(ORDER_LINES.read(spark, data_dir))

@@ -4,6 +4,7 @@ from functools import partial
 
 from tillhouse.execution import concurrently
 from tillhouse.plans.warehouse import TableSpec, Warehouse
+from tillhouse.sources.tables import publish_together, read_together
 from tillhouse.star.build import Star
 from tillhouse.star.model import DIM_DATE, DIMENSIONS, FACT_SALES, dimension_schema
 
@@ -16,15 +17,15 @@ _MEMBERS = {
 
 
 def store_star(warehouse: Warehouse, star: Star) -> None:
-    """Replace the five stored tables. None is published until all are written, so keys agree."""
+    """Replace the five stored tables. They change as one, so their keys always agree."""
     contents = [(_FACT, star.fact), (_DATES, star.dates)]
     contents += [(_MEMBERS[dimension], members) for dimension, members in star.members.items()]
     writes = [partial(warehouse.table(spec).draft, rows) for spec, rows in contents]
-    for draft in concurrently(warehouse.spark, writes):
-        draft.publish()
+    publish_together(concurrently(warehouse.spark, writes))
 
 
 def stored_star(warehouse: Warehouse) -> Star:
     """The star as ``store_star`` last left it."""
-    members = {dimension: warehouse.table(spec).read() for dimension, spec in _MEMBERS.items()}
-    return Star(warehouse.table(_FACT).read(), members, warehouse.table(_DATES).read())
+    tables = [warehouse.table(spec) for spec in (_FACT, _DATES, *_MEMBERS.values())]
+    fact, dates, *members = read_together(tables)
+    return Star(fact, dict(zip(_MEMBERS, members)), dates)

@@ -3,4 +3,7 @@
 Each function starts a query that keeps a warehouse table current, and returns it. Its progress is
 stored in the warehouse, so starting it again resumes it. Every micro-batch can safely be applied
 twice, which makes the tables exactly-once. No job uses a watermark: late data is never dropped.
+
+A micro-batch searches earlier ones only within the range of its own keys, and after ``fold_every``
+micro-batches their partitions are folded into one, so that a stream does not slow with age.
 """

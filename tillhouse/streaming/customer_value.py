@@ -17,6 +17,7 @@ from tillhouse.plans.cleansing import is_valid, latest_versions
 from tillhouse.plans.warehouse import TableSpec, Warehouse
 from tillhouse.reports.customers import customer_type
 from tillhouse.schema import ORDER_LINE
+from tillhouse.sources.compaction import FOLD_EVERY, fold_aged
 from tillhouse.streaming.runner import start
 
 LEDGER = TableSpec(
@@ -44,16 +45,29 @@ _MEASURES = {
 }
 
 TOTALS = TableSpec(
-    "gold", "customer_value", {"customer_id": "string", **_MEASURES, "epoch": "bigint"}
+    "gold",
+    "customer_value",
+    {"customer_id": "string", **_MEASURES, "epoch": "bigint", "bucket": "int"},
+    partition_by="bucket",
+    sort_by="customer_id",
 )
 """``epoch`` is the last micro-batch that changed the row. A row stays when it falls to 0."""
 
 
 def track_customer_value(
-    warehouse: Warehouse, versions: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    versions: DataFrame,
+    every: str | None = None,
+    fold_every: int = FOLD_EVERY,
+    buckets: int = 32,
 ) -> StreamingQuery:
-    """Keep the customer totals current from versions that arrive in any order."""
+    """Keep the customer totals current from versions that arrive in any order.
+
+    Customers are hashed into ``buckets``, of which a micro-batch rewrites only those that it touches.
+    Choose their number for the customers to come: it cannot change once there are totals.
+    """
     ledger, totals = warehouse.table(LEDGER), warehouse.table(TOTALS)
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
 
     def book(batch: DataFrame, epoch: int) -> None:
         if not totals.read().where(F.col("epoch") == epoch).isEmpty():
@@ -61,15 +75,18 @@ def track_customer_value(
         earlier = ledger.read().where(F.col("epoch") < epoch).drop("epoch")
         draft = ledger.draft(_entries(batch, earlier).withColumn("epoch", F.lit(epoch)), [epoch])
         draft.publish()
-        changes = snapshot(_changes(draft.read(), earlier).withColumn("epoch", F.lit(epoch)))
-        totals.replace(_added(totals.read(), changes))
+        changes = _changes(draft.read(), earlier)
+        changes = snapshot(changes.withColumns({"epoch": F.lit(epoch), "bucket": bucket}))
+        touched = [row.bucket for row in changes.select("bucket").distinct().collect()]
+        totals.replace(_added(totals.read().where(F.col("bucket").isin(touched)), changes), touched)
+        fold_aged(ledger, ["row_id"], fold_every, _outstanding)
 
     return start(warehouse, "customer_value", versions, book, every)
 
 
 def current_customer_value(warehouse: Warehouse) -> DataFrame:
     """The totals and the repeat status of every customer who has lines."""
-    customers = warehouse.table(TOTALS).read().where("line_items > 0").drop("epoch")
+    customers = warehouse.table(TOTALS).read().where("line_items > 0").drop("epoch", "bucket")
     return customers.withColumn("customer_type", customer_type("total_orders"))
 
 
@@ -85,7 +102,8 @@ def _entries(batch: DataFrame, earlier: DataFrame) -> DataFrame:
         is_valid().cast("int").alias("sign"),
     )
     arrived = snapshot(latest_versions(booked))
-    standing = latest_versions(earlier.where("sign >= 0").join(arrived, "row_id", "left_semi"))
+    related = matching_rows(earlier.where("sign >= 0"), arrived, ["row_id"], spread_by="bronze_id")
+    standing = latest_versions(related)
     reversals = standing.withColumn("sign", -F.col("sign"))
     return (
         arrived.select("row_id", F.struct("*").alias("new"))
@@ -120,11 +138,12 @@ def _changes(entries: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _added(totals: DataFrame, changes: DataFrame) -> DataFrame:
-    """The totals with the changes added. Only the changed customers are shuffled."""
-    updated = (
-        totals.join(changes, "customer_id", "left_semi")
-        .unionByName(changes)
-        .groupBy("customer_id")
-        .agg(*(F.sum(name).alias(name) for name in _MEASURES), F.max("epoch").alias("epoch"))
-    )
-    return totals.join(changes, "customer_id", "left_anti").unionByName(updated)
+    sums = (F.sum(name).alias(name) for name in _MEASURES)
+    together = totals.unionByName(changes).groupBy("bucket", "customer_id")
+    return together.agg(*sums, F.max("epoch").alias("epoch"))
+
+
+def _outstanding(entries: DataFrame) -> DataFrame:
+    """The entries that are left when each reversal cancels the version that it reverses."""
+    pairs = entries.groupBy(*(name for name in entries.columns if name != "sign"))
+    return pairs.agg(F.expr("IF(count(*) = 1, max(sign), NULL) AS sign")).dropna(subset="sign")

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.execution import snapshot
+from tillhouse.operators.joins import matching_rows
 from tillhouse.plans.audit import finished_batches, logged
-from tillhouse.plans.bronze import load_bronze
+from tillhouse.plans.batches import number_delivery
+from tillhouse.plans.bronze import FILE_ORDER, load_bronze
 from tillhouse.plans.cleansing import enrich_sales, latest_versions
 from tillhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
-from tillhouse.plans.runs import next_batch_no
 from tillhouse.plans.silver import load_silver, merge_latest
 from tillhouse.plans.staging import stage_lines
-from tillhouse.plans.warehouse import SILVER, TableSpec, Warehouse
+from tillhouse.plans.warehouse import BRONZE, SILVER, TableSpec, Warehouse
 from tillhouse.schema import ENRICHED_LINE
+from tillhouse.sources.compaction import FOLD_EVERY, fold_aged
 from tillhouse.sources.csv_files import read_lines
 from tillhouse.star.build import Members, key_lookups, with_keys
 from tillhouse.star.model import DIMENSIONS, FACT_SALES, fact_columns_sql
@@ -40,6 +42,7 @@ def csv_to_bronze(
     folder: str,
     options: LoadOptions = DEFAULT_OPTIONS,
     every: str | None = None,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Watch a folder, and load the CSV files that arrive together as one delivery.
 
@@ -51,12 +54,13 @@ def csv_to_bronze(
         stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         source = f"stream {stream_id}, micro-batch {epoch}"
         if finished_batches(warehouse).where(F.col("source") == source).isEmpty():
-            batch_no = next_batch_no(warehouse)
-            with logged(warehouse, "staging", batch_no, source) as results:
+            batch_no = number_delivery(warehouse, source)
+            with logged(warehouse, "staging", {batch_no: source}) as results:
                 results.append(stage_lines(warehouse, lines, batch_no))
-            load_bronze(warehouse, batch_no, options, source)
+            load_bronze(warehouse, options)
         if options.incremental:
             load_silver(warehouse, options=options)
+        fold_aged(warehouse.table(BRONZE), FILE_ORDER, fold_every)
 
     arriving = read_lines(warehouse.spark.readStream, folder, options.line_end)
     return start(warehouse, "csv_to_bronze", arriving, load, every)
@@ -67,6 +71,7 @@ def versions_to_silver(
     versions: DataFrame,
     options: LoadOptions = DEFAULT_OPTIONS,
     every: str | None = None,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Merge bronze versions into silver in whatever order they arrive.
 
@@ -77,26 +82,21 @@ def versions_to_silver(
 
     def merge(batch: DataFrame, epoch: int) -> None:
         arrived = snapshot(latest_versions(batch))
-        newest = (
-            applied.read()
-            .join(arrived, "row_id", "left_semi")
-            .groupBy("row_id")
-            .agg(F.max("bronze_id").alias("applied_id"))
-        )
+        newest = _newest(matching_rows(applied.read(), arrived, ["row_id"], spread_by="bronze_id"))
+        newest = newest.withColumnRenamed("bronze_id", "applied_id")
         # An equal id means that this micro-batch is being repeated, and must be finished.
-        winners = arrived.join(newest, "row_id", "left").where(
-            "applied_id IS NULL OR bronze_id >= applied_id"
-        )
+        wins = "applied_id IS NULL OR bronze_id >= applied_id"
+        winners = snapshot(arrived.join(newest, "row_id", "left").where(wins))
         applied.replace(winners.withColumn("epoch", F.lit(epoch)), [epoch])
         merge_latest(warehouse, winners, options)
+        fold_aged(applied, ["row_id"], fold_every, _newest)
 
     return start(warehouse, "versions_to_silver", versions, merge, every)
 
 
 def streamed_silver(warehouse: Warehouse) -> DataFrame:
     """The silver lines, each with the ``bronze_id`` that ``versions_to_silver`` last applied."""
-    applied = warehouse.table(APPLIED_VERSIONS).read()
-    newest = applied.groupBy("row_id").agg(F.max("bronze_id").alias("bronze_id"))
+    newest = _newest(warehouse.table(APPLIED_VERSIONS).read())
     return warehouse.table(SILVER).read().select(*ENRICHED_LINE).join(newest, "row_id", "left")
 
 
@@ -121,5 +121,10 @@ def lines_to_fact(
             *fact_columns_sql(), f"{unknown} AS has_unknown_member", f"{epoch} AS epoch"
         )
         fact.replace(rows, [epoch])
+        fold_aged(fact, ["order_date_key", "sales_key"])
 
     return start(warehouse, "lines_to_fact", lines, append, every)
+
+
+def _newest(applied: DataFrame) -> DataFrame:
+    return applied.groupBy("row_id").agg(F.max("bronze_id").alias("bronze_id"))
