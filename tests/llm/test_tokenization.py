@@ -37,6 +37,11 @@ def test_ids_equal_those_of_whole_texts(name, texts):
     assert_same_ids(*encoders(name), texts + ODD_TEXTS)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_latin_letter_is_spelt_as_the_tokenizer_spells_it(name):
+    assert_same_ids(*encoders(name), [f"{c}a{c} {c}{c}s" for c in map(chr, range(0x250))])
+
+
 def test_ids_stay_right_when_stretches_are_forgotten(monkeypatch):
     monkeypatch.setattr(tokenization, "_REMEMBERED_BYTES", 2000)
     for seed in range(8):

@@ -7,6 +7,7 @@ worker has not seen lately. The ids are the same as those of the whole text.
 
 import json
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -21,6 +22,7 @@ from tillhouse.llm.batches import binary_array, flat_bytes, offsets_of, position
 
 _REMEMBERED_BYTES = 16 * 2**20
 _STRETCHES_PER_CALL = 4096
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 # Split patterns, besides the byte-level default, that end a word at each place that ``_cuts`` finds.
 _WORD_PATTERNS = [r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"]
@@ -56,8 +58,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self.highest_id = max(self._tokenizer.get_vocab().values())
         self._may_cut = _splits_at_cuts(json.loads(definition))
+        self._spelling = self._letter_spellings() if self._may_cut else None
         self._stretches = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
         self._uses = np.empty(0, np.float32)
@@ -90,11 +94,32 @@ class Encoder:
 
     def _tokenize(self, stretches: pa.Array) -> pa.ListArray:
         texts = [raw.decode(errors="replace") for raw in stretches.to_numpy(zero_copy_only=False)]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
+        ids = list(map(self._ids_of_text, texts))
         offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
         return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32))
 
+    def _ids_of_text(self, text: str) -> list[int]:
+        if self._spelling and _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _letter_spellings(self) -> dict[int, str] | None:
+        """What the model sees of each plain letter and of a leading space.
+
+        With these a plain word goes straight to the model, which takes a quarter of the time.
+        """
+        tokenizer = self._tokenizer
+        added = tokenizer.get_added_tokens_decoder().values()
+        if any(_PLAIN_WORD.fullmatch(token.content) for token in added):
+            return None
+
+        def seen(text: str) -> str:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
+
+        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+        return str.maketrans({" ": seen(" a")[:-1]} | {letter: seen(letter) for letter in letters})
+
     def _forget_rare(self) -> None:
         kept = np.argsort(self._uses, kind="stable")[len(self._uses) // 3 + 1 :]
         self._stretches, self._ids = self._stretches.take(kept), self._ids.take(kept)
