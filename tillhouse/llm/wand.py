@@ -17,7 +17,8 @@ import numpy as np
 from tillhouse.llm.batches import offsets_of, owners, ranges
 
 _BLOCK = 64
-_FIRST_STRIDE = 8
+_FIRST_STRIDE = 16
+_LONG_LIST = 8
 
 # Probing costs more than reading, so the pivot comes once the bounds reach this share of the
 # threshold. Any share up to 1 gives the same result.
@@ -27,7 +28,7 @@ _PIVOT_SHARE = 0.4
 class ShardSearcher:
     """Posting lists, one after another, as ascending ``docs`` with their ``impacts``.
 
-    ``tie_ranks`` orders documents of equal score. Lists with a posting per two blocks or more get
+    ``tie_ranks`` orders documents of equal score. Lists with several postings per block get
     the maximum, the members and the first posting of each block. Shorter ones are read whole.
     """
 
@@ -35,10 +36,10 @@ class ShardSearcher:
         self, sizes: np.ndarray, docs: np.ndarray, impacts: np.ndarray, tie_ranks: np.ndarray
     ) -> None:
         self._sizes, self._starts = sizes, offsets_of(sizes)[:-1]
-        self._docs, self._impacts, self._tie_ranks = docs, impacts, tie_ranks
+        self._docs, self._impacts, self._tie_ranks = docs.astype(np.intp), impacts, tie_ranks
         self._blocks = -(-len(tie_ranks) // _BLOCK)
 
-        long = np.flatnonzero(2 * sizes >= self._blocks)
+        long = np.flatnonzero(sizes >= _LONG_LIST * self._blocks)
         self._row = np.full(len(sizes), -1)
         self._row[long] = np.arange(len(long))
         postings = ranges(self._starts[long], sizes[long])
@@ -72,7 +73,7 @@ class ShardSearcher:
             best = best[np.lexsort((self._tie_ranks[best], -scores[best]))[:k]]
             if len(best) == k:
                 threshold = scores[best[-1]]
-            first, end = end, 6 * end
+            first, end = end, 16 * end
         return best, scores[best]
 
     def _visit(
@@ -102,8 +103,9 @@ class ShardSearcher:
         self, scores: np.ndarray, starts: np.ndarray, sizes: np.ndarray, weights: np.ndarray
     ) -> None:
         postings = ranges(starts, sizes)
-        shares = np.rint(weights.repeat(sizes) * self._impacts.take(postings))
-        scores += np.bincount(self._docs.take(postings), shares, len(scores))
+        shares = self._impacts.take(postings)
+        shares *= weights.repeat(sizes)
+        np.add.at(scores, self._docs.take(postings), np.rint(shares, out=shares))
 
     def _probe(
         self, scores: np.ndarray, docs: np.ndarray, rows: np.ndarray, weights: np.ndarray
