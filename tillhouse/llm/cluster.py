@@ -5,6 +5,7 @@ import re
 import threading
 import zipfile
 from collections.abc import Callable
+from contextvars import Context
 from pathlib import Path
 
 from pyarrow.fs import FileSystem
@@ -61,7 +62,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in _PACKAGE.rglob("*.py"):
                 archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-        folder = Folder(spark, scratch_folder(spark, "code")).qualified()
+        # Executors that join later fetch it too, so it must outlive the caller's scratch scope.
+        folder = Folder(spark, Context().run(scratch_folder, spark, "code")).qualified()
         folder.write("tillhouse-tasks.zip", content.getvalue())
         context.addPyFile(f"{folder.path}/tillhouse-tasks.zip")
         _shipped_to.add(context.applicationId)
