@@ -1,4 +1,5 @@
 import heapq
+import os
 import tracemalloc
 from itertools import count, pairwise
 from os.path import commonprefix
@@ -13,6 +14,11 @@ from tillhouse.llm.external_memory import ExternalQueue, Workspace
 from tillhouse.llm.induced_sorting import sorted_suffixes
 
 
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("spill"))
+
+
 def assert_sorted_like_brute_force(text, cap, workspace):
     text += b"\0"
     chunks = sorted_suffixes(np.frombuffer(text, np.uint8), 256, cap, workspace)
@@ -36,8 +42,8 @@ def fibonacci_word(steps):
     st.sampled_from([1, 3, 8, 1000]),
     st.sampled_from([16, 10_000]),
 )
-def test_suffixes_and_prefixes_equal_a_plain_sort(parts, cap, budget):
-    assert_sorted_like_brute_force(b"".join(parts), cap, Workspace(budget))
+def test_suffixes_and_prefixes_equal_a_plain_sort(folder, parts, cap, budget):
+    assert_sorted_like_brute_force(b"".join(parts), cap, Workspace(budget, folder))
 
 
 @pytest.mark.parametrize(
@@ -45,16 +51,17 @@ def test_suffixes_and_prefixes_equal_a_plain_sort(parts, cap, budget):
     [fibonacci_word(15), b"a" * 900, bytes(range(1, 256)) * 3, prose(1, 400, 9).encode() * 2],
     ids=["fibonacci", "one run", "rising", "prose"],
 )
-def test_deep_recursion_through_spilled_queues(text):
-    workspace = Workspace(64)
+def test_deep_recursion_through_spilled_queues(folder, text):
+    workspace = Workspace(64, folder)
     assert_sorted_like_brute_force(text, 400, workspace)
-    assert workspace.spills > 3
+    assert workspace.spills > 3 and not os.listdir(folder)
 
 
-def test_memory_stays_far_below_the_size_of_the_arrays():
+def test_memory_stays_far_below_the_size_of_the_arrays(folder):
     symbols = np.frombuffer(prose(2, 120_000, 50).encode() + b"\0", np.uint8)
     tracemalloc.start()
-    sorted_count = sum(len(some) for some, _ in sorted_suffixes(symbols, 256, 400, Workspace(16_384)))
+    chunks = sorted_suffixes(symbols, 256, 400, Workspace(16_384, folder))
+    sorted_count = sum(len(some) for some, _ in chunks)
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert sorted_count == len(symbols)
@@ -64,7 +71,7 @@ def test_memory_stays_far_below_the_size_of_the_arrays():
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.lists(st.integers(0, 9), max_size=9), st.integers(1, 5)), max_size=30))
 def test_the_queue_behaves_like_a_stable_heap(steps):
-    queue, heap, serial = ExternalQueue(Workspace(24)), [], count()
+    queue, heap, serial = ExternalQueue(Workspace(24, None)), [], count()
     for keys, wanted in steps:
         entries = [(key, next(serial)) for key in sorted(keys)]
         queue.push(*np.array(entries, np.int64).reshape(-1, 2).T)

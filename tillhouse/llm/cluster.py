@@ -52,6 +52,12 @@ def task_files(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
+def mounted_scratch(spark: SparkSession, label: str) -> str | None:
+    """A new shared folder as a plain path, or None if the shared storage is not mounted."""
+    uri = Folder(spark, scratch_folder(spark, label)).qualified().path
+    return task_files(uri)[1] if uri.startswith("file:") else None
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send the package to the executors, once per application, unless it came as an archive."""
     context = spark.sparkContext

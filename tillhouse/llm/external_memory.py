@@ -1,10 +1,9 @@
 """Arrays and a priority queue for one task, which spill to disk beyond a memory budget.
 
-Spill files lie beside those of Spark's own sorts. They have no name, vanish with the task, and are
-never an input of another task, so losing them costs only a retry of this one.
+Spill files have no name, vanish with the task, and are never an input of another task, so losing
+them costs only a retry of this one.
 """
 
-import os
 import tempfile
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -18,14 +17,18 @@ _Run = tuple[np.ndarray, np.ndarray]
 
 
 class Workspace:
-    """Hands out arrays. Those of more than ``budget`` elements are mapped from spill files."""
+    """Hands out arrays. Those of over ``budget`` elements are mapped from files in ``folder``.
 
-    def __init__(self, budget: int) -> None:
+    Without a folder they stay in memory, and the budget only sizes the steps of the work.
+    """
+
+    def __init__(self, budget: int, folder: str | None) -> None:
         self.budget = budget
+        self.folder = folder
         self.spills = 0
 
     def zeros(self, size: int, dtype: type = np.int64) -> np.ndarray:
-        if size <= self.budget:
+        if size <= self.budget or not self.folder:
             return np.zeros(size, dtype)
         with self._spill_file() as file:
             return np.asarray(np.memmap(file, dtype, "w+", shape=size))
@@ -40,6 +43,8 @@ class Workspace:
         return np.concatenate(held, dtype=dtype)
 
     def spill(self, parts: Iterable[np.ndarray], dtype: type = np.int64) -> np.ndarray:
+        if not self.folder:
+            return np.concatenate(list(parts), dtype=dtype)
         with self._spill_file() as file:
             for part in parts:
                 file.write(np.ascontiguousarray(part, dtype))
@@ -55,9 +60,8 @@ class Workspace:
         return (array[chunk] for chunk in self.chunks(len(array)))
 
     def _spill_file(self) -> BinaryIO:
-        folders = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")
         self.spills += 1
-        return tempfile.TemporaryFile(dir=folders[self.spills % len(folders)] or None)
+        return tempfile.TemporaryFile(dir=self.folder)
 
 
 class ExternalQueue:

@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 
 from tillhouse.llm.anchors import cut_segments
 from tillhouse.llm.batches import Batches, flat_bytes, offsets_of, sized_batches
-from tillhouse.llm.cluster import map_batches, stored
+from tillhouse.llm.cluster import map_batches, mounted_scratch, stored
 from tillhouse.llm.corpus import KEY, join_null_safe, texts_of, with_new_text, with_results
 from tillhouse.llm.external_memory import Workspace
 from tillhouse.llm.induced_sorting import LONGEST_RUN, sorted_suffixes
@@ -41,13 +41,19 @@ _ANCHORS_PER_SHARD = 2
 
 
 def repeated_spans(
-    docs: DataFrame, length: int = 400, shard_bytes: int = 4 * 2**20, memory_budget: int = 2**21
+    docs: DataFrame,
+    length: int = 400,
+    shard_bytes: int = 4 * 2**20,
+    memory_budget: int = 2**20,
+    spill_folder: str | None = None,
 ) -> DataFrame:
     """For each document with repeats: its key, and the ``starts`` and ``ends`` of their maximal runs.
 
     Offsets count UTF-8 bytes from 0. Every occurrence counts, overlapping ones and those in the same
     document too, and no match crosses documents. A task keeps arrays and queues of up to
-    ``memory_budget`` elements in memory and spills the rest, whatever ``shard_bytes`` is.
+    ``memory_budget`` elements in memory and spills the rest, whatever ``shard_bytes`` is. Spill files
+    go to the shared folder. If that is not a mounted file system, name a ``spill_folder`` that is, or
+    else keep shards small enough for memory, as they are by default.
 
     Null, empty and short texts have no repeats. Repeated rows are copies of each other and are
     reported once. A null ``doc_id`` is an id like any other, and other columns are ignored.
@@ -73,7 +79,8 @@ def repeated_spans(
     shards = reduce(DataFrame.union, undecided).repartition(
         max(total // shard_bytes + 1, busy), "anchor"
     )
-    work = partial(_repeats_in_shard, length=length, gram=grams[0], budget=memory_budget)
+    workspace = Workspace(memory_budget, spill_folder or mounted_scratch(docs.sparkSession, "sort"))
+    work = partial(_repeats_in_shard, length=length, gram=grams[0], workspace=workspace)
     found = map_batches(shards.select(*_SPAN, "anchor_at", "content"), work, _SPANS)
     return stored(_maximal_runs(reduce(DataFrame.union, copied, found)))
 
@@ -175,9 +182,9 @@ def _digests(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.frombuffer(digests, np.uint8).reshape(-1, _DIGEST_BYTES)
 
 
-def _repeats_in_shard(batches: Batches, length: int, gram: int, budget: int) -> Batches:
+def _repeats_in_shard(batches: Batches, length: int, gram: int, workspace: Workspace) -> Batches:
     """Sort the suffixes of a shard's segments, and report the runs of windows that have a twin."""
-    workspace, places = Workspace(budget), []
+    places = []
     saved = gram - _DIGEST_BYTES
     window = length - saved
 
