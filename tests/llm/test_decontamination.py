@@ -9,7 +9,14 @@ from tillhouse.llm.queries import benchmark_contamination
 
 # Made-up benchmark items: a long one, a short one given twice, and some without words or id.
 QUESTION = " ".join(f"q{number}" for number in range(15))
-ITEMS = [(10, QUESTION), (9, "Émile's  CAT"), (9, "Émile s cat"), (2, None), (3, "?!"), (None, "zz")]
+ITEMS = [
+    (10, QUESTION),
+    (9, "Émile's  CAT"),
+    (9, "Émile s cat"),
+    (2, None),
+    (3, "?!"),
+    (None, "zz"),
+]
 
 
 @pytest.fixture

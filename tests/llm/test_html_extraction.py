@@ -31,13 +31,15 @@ def labelled(spark, rows):
 
 
 def pages(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return with_clashing_columns(frame)
 
 
 @pytest.mark.parametrize(
     "html, expected",
     [
-        ("<p>a <b>b</b>c\n\t d<br>e<P>f&amp;amp; &#x41;&lt;p&gt;&nbsp;", ["a bc d e", "f&amp; A<p>"]),
+        ("<p>a <b>b</b>c\n\t d<br>e<P>f", ["a bc d e", "f"]),
+        ("f&amp;amp; &#x41;&lt;p&gt;&nbsp;", ["f&amp; A<p>"]),
         ('<title>t</title><script>x = "</p>"</SCRIPT><style>p {}</style>a<!-- <p>b -->c', ["ac"]),
         ('<div title="a > b" x=it\'s>1 < 2<p>in</p>out</span></li></div>', ["1 < 2", "in", "out"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><svg/>d<hr>e", ["a", "b", "c", "d", "e"]),
@@ -49,7 +51,7 @@ def test_markup_becomes_blocks_of_text(html, expected):
     assert blocks(html) == expected
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"'& a", "<p>", "</div>", "<div ", "<li>", "<!--", "<script"])))
+@given(st.lists(st.sampled_from([*"<>/=\"'& a", *"<p> </div> <div <li> <!-- <script".split()])))
 def test_any_string_gives_a_tree_with_parents_first(parts):
     nodes, parents = parse_page("".join(parts))
     assert all(parent < place for place, parent in enumerate(parents))

@@ -50,7 +50,8 @@ def test_best_fit_equals_a_plain_search_for_the_fullest_bin(sizes):
 
 
 def test_odd_rows_are_packed_and_assembled_whole(spark, vocabulary):
-    rows = [*enumerate([*ODD_TEXTS, prose(1, 20_000), " a" * 63, " a" * 64]), (None, "x"), (3, "One")]
+    texts = [*ODD_TEXTS, prose(1, 20_000), " a" * 63, " a" * 64]
+    rows = [*enumerate(texts), (None, "x"), (3, "One")]
     pieces = pack_documents(with_clashing_columns(corpus(spark, rows)), vocabulary, 0, capacity=64)
     found = values(pieces, "doc_id", "piece", "start", "length", "ids")
     assert sorted(found, key=repr) == sorted(expected_pieces(rows, vocabulary, 64), key=repr)
@@ -82,7 +83,8 @@ def test_an_empty_corpus_has_no_pieces(spark, vocabulary):
 
 def test_the_query_packs_close_to_the_lower_bound(spark, medium_data, vocabulary):
     pieces = packed_pieces(spark, medium_data)
-    expected = expected_pieces(read_rows(medium_data, "documents", "doc_id", "text"), vocabulary, 2048)
+    rows = read_rows(medium_data, "documents", "doc_id", "text")
+    expected = expected_pieces(rows, vocabulary, 2048)
     assert values(pieces, "doc_id", "piece", "start", "length", "ids_crc32") == sorted(
         (*piece[:4], zlib.crc32(piece[4])) for piece in expected
     )

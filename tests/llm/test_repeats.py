@@ -3,8 +3,6 @@ import random
 import re
 from collections import Counter
 
-import pytest
-
 from tests.llm.support import ODD_TEXTS, corpus, prose, read_rows, with_clashing_columns
 from tests.support import values
 from tillhouse.llm import repeats
@@ -38,7 +36,8 @@ def test_odd_rows_and_passages_at_the_threshold(spark):
         *(passage[:200], passage[200:400]),
         *("a" * 400, "b" * 401, "é" * 90_000, prose(2, 12) * 40, prose(3, 40_000) + passage[:420]),
     ]
-    rows = [*enumerate(texts), *[(50, prose(4, 150))] * 2, (50, prose(5, 150)), (None, passage[:450])]
+    odd_ids = [*[(50, prose(4, 150))] * 2, (50, prose(5, 150)), (None, passage[:450])]
+    rows = [*enumerate(texts), *odd_ids]
     assert_like_brute_force(spark, rows, 400)
 
 

@@ -21,11 +21,12 @@ def brute_force(rows, query, k):
     docs = [(doc_id, terms(text)) for doc_id, text in rows]
     mean = sum(own.total() for _, own in docs) / len(docs)
     df = Counter(term for _, own in docs for term in own)
+    idf = {term: math.log((len(docs) + 1) / (df[term] + 0.5)) for term in terms(query)}
     scored = []
     for doc_id, own in docs:
         norm = 1.2 * (0.25 + 0.75 * own.total() / mean)
         score = math.fsum(
-            uses * math.log((len(docs) + 1) / (df[term] + 0.5)) * 2.2 * own[term] / (own[term] + norm)
+            uses * idf[term] * 2.2 * own[term] / (own[term] + norm)
             for term, uses in terms(query).items()
         )
         scored += [(-score, doc_id is None, doc_id)] * (score > 0)
@@ -60,7 +61,8 @@ def test_pruning_skips_most_postings_and_changes_no_result(monkeypatch, pivot_sh
 
 
 def test_many_shards_and_rounds_merge_exactly(spark):
-    texts = [*ODD_TEXTS, *[prose(1)] * 9, *(prose(n, 5 + n, 300) for n in range(120)), prose(0, 60_000)]
+    ordinary = (prose(number, 5 + number, 300) for number in range(120))
+    texts = [*ODD_TEXTS, *[prose(1)] * 9, *ordinary, prose(0, 60_000)]
     rows = [(None, prose(1)), (3, "One"), *enumerate(texts)]
     docs = with_clashing_columns(corpus(spark, rows))
     index = build_index(docs.repartition(2 * spark.sparkContext.defaultParallelism), 2000)

@@ -85,5 +85,6 @@ def test_the_query_matches_a_comparison_of_all_pairs(spark, medium_data):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in rows}
     close = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 4]
     assert values(simhash_groups(spark, medium_data)) == sorted(
-        (doc_id, f"{prints[doc_id]:016x}", root) for doc_id, root in components(prints, close).items()
+        (doc_id, f"{prints[doc_id]:016x}", root)
+        for doc_id, root in components(prints, close).items()
     )

@@ -33,7 +33,8 @@ def test_unconfirmed_and_unseen_toxic_texts_are_found(spark):
     model = train_toxicity(training, ids(spark, [*range(20), 0, None, 9999]), prior=0.13)
 
     long = f"{prose(1, 100_000)} grumblest"
-    rows = [*enumerate([*ODD_TEXTS, prose(700), toxic[50], long]), (None, toxic[51]), (6, prose(700))]
+    texts = [*ODD_TEXTS, prose(700), toxic[50], long]
+    rows = [*enumerate(texts), (None, toxic[51]), (6, prose(700))]
     docs = with_clashing_columns(corpus(spark, rows))
     scores = values(score_toxicity(docs, model), "doc_id", "score")
     assert len(scores) == len(rows) and all(0 < score < 1 for _, score in scores)

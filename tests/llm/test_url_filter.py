@@ -31,7 +31,7 @@ def pages(spark, rows):
 
 def test_the_longest_fitting_rule_wins(spark, rules):
     expected = {
-        "HTTP://A.Example.NET/en/x?q=/de/#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
+        "HTTP://A.Example.NET/en/x?/de/#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
         "https://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "https://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "https://other.net?next=http://x.net/": ("other.net", "", None, "allow"),
@@ -80,9 +80,11 @@ def test_scores_solve_the_pagerank_equations(spark):
         tolerance=1e-3,
     )
     seeds = np.eye(8)
-    for column, graph, start in (("trust", weights, seeds[0] + seeds[1]), ("distrust", weights.T, seeds[7])):
+    flows = {"trust": (weights, seeds[0] + seeds[1]), "distrust": (weights.T, seeds[7])}
+    for column, (graph, start) in flows.items():
         exact = np.linalg.solve(np.eye(8) - 0.4 * graph.T / graph.sum(axis=1), start)
-        assert [score for _, score in values(scores, "host", column)] == pytest.approx(exact, abs=1e-3)
+        found = [score for _, score in values(scores, "host", column)]
+        assert found == pytest.approx(exact, abs=1e-3)
 
 
 def test_empty_tables(spark, rules):

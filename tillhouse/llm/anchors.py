@@ -29,7 +29,7 @@ class Segments(NamedTuple):
 def cut_segments(
     content: np.ndarray, offsets: np.ndarray, length: int, gram: int
 ) -> Iterator[Segments]:
-    """Segment the windows of ``length`` bytes of the texts between ``offsets``, a part at a time."""
+    """Segment the windows of ``length`` bytes of the texts between ``offsets``, part by part."""
     for first in range(0, len(content) - length + 1, _WINDOWS_AT_ONCE):
         part = content[first : first + _WINDOWS_AT_ONCE + length - 1]
         hashes = _gram_hashes(part, gram, _WINDOWS_AT_ONCE + length)

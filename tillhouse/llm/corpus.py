@@ -15,7 +15,13 @@ from tillhouse.operators.joins import Lookup
 
 DOCUMENTS = Dataset(
     "documents",
-    {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    {
+        "doc_id": "bigint",
+        "text": "string",
+        "lang": "string",
+        "source": "string",
+        "n_chars": "bigint",
+    },
 )
 LABELS = Dataset("labels", {"doc_id": "bigint", "toxic": "int"})
 BENCHMARK = Dataset("benchmark", {"item_id": "bigint", "text": "string"})

@@ -30,10 +30,10 @@ def find_contamination(
 ) -> DataFrame:
     """Measure how much of each document comes from a benchmark of ``item_id`` and ``text``.
 
-    Per document: its key, ``n_words``, the positions from 1 of its ``hit_words``, the ``items`` that
-    occur in it (as sorted strings), and ``contaminated``: at least one word in ``one_in`` is hit.
-    The windows are measured, and if they exceed ``broadcast_bytes`` the corpus is scanned once for
-    each part of that size.
+    Per document: its key, ``n_words``, the positions from 1 of its ``hit_words``, the ``items``
+    that occur in it (as sorted strings), and ``contaminated``: at least one word in ``one_in`` is
+    hit. The windows are measured, and if they exceed ``broadcast_bytes`` the corpus is scanned once
+    for each part of that size.
 
     A null or empty text has no words, on either side, and so is clean. An item with a null id hits
     words but is not listed. Repeated items count once, and rows equal in ``doc_id`` and text are

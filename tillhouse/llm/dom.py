@@ -12,8 +12,8 @@ from html import unescape
 # HTML elements that start a block of text, and those whose content is not shown.
 _BLOCKS = frozenset(
     """address article aside blockquote button caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr label legend li main menu nav ol
-    p pre section summary table tbody td tfoot th thead tr ul""".split()
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr label legend li main menu nav
+    ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 _UNSHOWN = "script|style|title|textarea|select|noscript|template|iframe|svg"
 

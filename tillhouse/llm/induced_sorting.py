@@ -264,7 +264,8 @@ def _run_keys(symbols: np.ndarray, workspace: Workspace) -> np.ndarray:
     for chunk in reversed(workspace.chunks(len(symbols) - 1)):
         some = symbols[chunk.start : chunk.stop + 1].astype(np.int64)
         ends = np.flatnonzero(some[:-1] != some[1:])
-        at_end = some[ends] << _RUN_BITS | np.where(some[ends] > some[ends + 1], 1, 2**_RUN_BITS - 1)
+        last_of_run = np.where(some[ends] > some[ends + 1], 1, 2**_RUN_BITS - 1)
+        at_end = some[ends] << _RUN_BITS | last_of_run
         ends, at_end = np.append(ends, len(some) - 1), np.append(at_end, keys[chunk.stop])
         sizes = np.diff(ends, prepend=-1)
         if np.any(sizes - 1 + np.abs(at_end.astype(np.int16)) > LONGEST_RUN):

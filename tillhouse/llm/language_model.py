@@ -1,9 +1,9 @@
 """Document probabilities under a unigram model of subword pieces, summed over all segmentations.
 
-A text is lower-cased from A to Z and split at ASCII white space. Each word is spelt after one space,
-and an end mark follows the last. No piece crosses a space, so the sum over a document's lattice is
-the product of the sums over its words' lattices, and a word is worked out once however often it is
-used. A smoothed model of whole words gives a baseline to compare with.
+A text is lower-cased from A to Z and split at ASCII white space. Each word is spelt after one
+space, and an end mark follows the last. No piece crosses a space, so the sum over a document's
+lattice is the product of the sums over its words' lattices, and a word is worked out once however
+often it is used. A smoothed model of whole words gives a baseline to compare with.
 """
 
 from collections import defaultdict
@@ -54,7 +54,8 @@ class PieceModel:
         """The pieces and scores of a model file, with every single byte as a last resort.
 
         A unigram file's scores are log probabilities. A BPE file's are negated merge ranks, and
-        become probabilities by Zipf's law. The end, and pieces without a score, count as the rarest.
+        become probabilities by Zipf's law. The end, and pieces without a score, count as the
+        rarest.
         """
         file = SentencePieceProcessor(model_file=path)
         special = (file.is_control, file.is_unknown, file.is_byte)
@@ -87,13 +88,15 @@ def adapt_scores(
 ) -> PieceModel:
     """Move the scores towards a corpus by expectation-maximisation. The pieces stay as they are.
 
-    The given scores weigh as much as ``prior_uses`` pieces of text, and so stand on an empty corpus.
+    The given scores weigh as much as ``prior_uses`` pieces of text, and so stand on an empty
+    corpus.
     """
     prior = prior_uses * np.exp(model.scores)
     ends = counts.where(F.col("word") == END).agg(F.zeroifnull(F.sum("count"))).first()[0]
     words = counts.where(F.col("word") != END)
     for _ in range(rounds):
-        expected = map_batches(words, partial(_expect_batches, model=model), "piece long, uses double")
+        work = partial(_expect_batches, model=model)
+        expected = map_batches(words, work, "piece long, uses double")
         expected = expected.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
         uses = prior.copy()
         uses[expected["piece"].to_numpy()] += expected["uses"].to_numpy()
@@ -113,7 +116,8 @@ def score_documents(
     shuffled.
 
     A null or blank text is the end alone. Rows with null or repeated ids are scored like any other,
-    other columns are ignored, an empty corpus gives no rows, and with empty counts nothing is known.
+    other columns are ignored, an empty corpus gives no rows, and with empty counts nothing is
+    known.
     """
     total, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     common = counts.where(F.octet_length("word") <= 32).orderBy(F.desc("count"), "word")

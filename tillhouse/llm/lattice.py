@@ -39,7 +39,7 @@ def expected_uses(
 
 
 class _Lattice:
-    """The edges (``start``, ``end``, ``piece``) of some words, ordered by the offset they end at."""
+    """The edges (``start``, ``end``, ``piece``) of some words, by the offset they end at."""
 
     def __init__(self, words: pa.Array, pieces: tuple[bytes, ...]) -> None:
         children, piece_at = _trie(pieces)

@@ -42,13 +42,13 @@ def pack_documents(
 
     A document is its ids followed by ``end_id``. Only one that exceeds the capacity is cut: into
     full pieces, after a first piece that takes the remainder. The result has a row per piece:
-    ``doc_id``, ``piece``, its ``start`` in the document, ``length``, ``ids`` (little-endian 32-bit),
-    ``sequence_id`` and ``offset``. Pieces meet others of their own partition first, so a corpus that
-    is sorted by length packs better after a shuffle.
+    ``doc_id``, ``piece``, its ``start`` in the document, ``length``, ``ids`` (little-endian
+    32-bit), ``sequence_id`` and ``offset``. Pieces meet others of their own partition first, so a
+    corpus that is sorted by length packs better after a shuffle.
 
-    A null or empty text is the end id alone. Rows with a null or repeated ``doc_id`` are packed like
-    any other, equal lengths keep their input order, other columns are ignored, and an empty corpus
-    gives no rows.
+    A null or empty text is the end id alone. Rows with a null or repeated ``doc_id`` are packed
+    like any other, equal lengths keep their input order, other columns are ignored, and an empty
+    corpus gives no rows.
     """
     if capacity < 1 or fan_in < 2:
         raise ValueError("capacity must be at least 1 and fan_in at least 2")

@@ -1,9 +1,9 @@
 """A max-pooling classifier from positive and unlabelled examples, without any known negative.
 
 Unlabelled examples are a mixture in which positives have the share ``prior``. The loss on negatives
-is therefore the loss on the unlabelled, less ``prior`` times the same loss on the positives. A model
-that memorises its positives drives that estimate below zero, so it is held at zero, as in Kiryo et
-al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017).
+is therefore the loss on the unlabelled, less ``prior`` times the same loss on the positives. A
+model that memorises its positives drives that estimate below zero, so it is held at zero, as in
+Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017).
 """
 
 from typing import NamedTuple

@@ -47,13 +47,13 @@ def repeated_spans(
     memory_budget: int = 2**20,
     spill_folder: str | None = None,
 ) -> DataFrame:
-    """For each document with repeats: its key, and the ``starts`` and ``ends`` of their maximal runs.
+    """Per document with repeats: its key, and the ``starts`` and ``ends`` of their maximal runs.
 
-    Offsets count UTF-8 bytes from 0. Every occurrence counts, overlapping ones and those in the same
-    document too, and no match crosses documents. A task keeps arrays and queues of up to
-    ``memory_budget`` elements in memory and spills the rest, whatever ``shard_bytes`` is. Spill files
-    go to the shared folder. If that is not a mounted file system, name a ``spill_folder`` that is, or
-    else keep shards small enough for memory, as they are by default.
+    Offsets count UTF-8 bytes from 0. Every occurrence counts, overlapping ones and those in the
+    same document too, and no match crosses documents. A task keeps arrays and queues of up to
+    ``memory_budget`` elements in memory and spills the rest, whatever ``shard_bytes`` is. Spill
+    files go to the shared folder. If that is not a mounted file system, name a ``spill_folder``
+    that is, or else keep shards small enough for memory, as they are by default.
 
     Null, empty and short texts have no repeats. Repeated rows are copies of each other and are
     reported once. A null ``doc_id`` is an id like any other, and other columns are ignored.
@@ -86,7 +86,7 @@ def repeated_spans(
 
 
 def remaining_bytes(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, ``n_bytes``, ``n_spans``, and exactly the bytes ``kept`` outside them."""
+    """Per row: ``doc_id``, ``n_bytes``, ``n_spans``, and the very bytes ``kept`` outside them."""
     joined = with_results(docs, spans).withColumn("content", _content())
     return joined.select(
         "doc_id",
@@ -124,7 +124,8 @@ def _triage(texts: DataFrame, length: int, gram: int) -> tuple[DataFrame, DataFr
     # A hot anchor is certainly shared, so its segments need not meet to be counted.
     marked = HotKeys(segments, ["anchor"]).mark(segments)
     uses = F.sum(F.expr("IF(extent > size, 2, 1)"))
-    counted = marked.where(F.col(PARTS) == 1).withColumn("uses", uses.over(Window.partitionBy("anchor")))
+    per_anchor = uses.over(Window.partitionBy("anchor"))
+    counted = marked.where(F.col(PARTS) == 1).withColumn("uses", per_anchor)
     shared = counted.where("uses > 1").drop("uses").union(marked.where(F.col(PARTS) > 1))
     candidates = stored(shared.drop(PARTS))
 
@@ -224,9 +225,10 @@ def _abbreviated(segments: pa.RecordBatch, gram: int) -> np.ndarray:
     kept[starts[:, None] + np.arange(gram)] = False
     names = _digests(content.tobytes(), starts, starts + gram).astype(np.uint16) + _FIRST_DIGEST
     removed = gram * np.arange(len(starts))
+    places = [starts - removed] * _DIGEST_BYTES + [offsets[1:] - removed - gram]
     return np.insert(
         content[kept].astype(np.uint16) + _FIRST_BYTE,
-        np.column_stack([starts - removed] * _DIGEST_BYTES + [offsets[1:] - removed - gram]).ravel(),
+        np.column_stack(places).ravel(),
         np.pad(names, ((0, 0), (0, 1)), constant_values=_SEPARATOR).ravel(),
     )
 
@@ -254,6 +256,6 @@ def _outside_spans() -> Column:
     gaps = F.zip_with(
         F.array_prepend("ends", F.lit(0).cast("bigint")),
         F.array_append("starts", F.length("content").cast("bigint")),
-        lambda start, end: F.substring("content", (start + 1).cast("int"), (end - start).cast("int")),
+        lambda a, b: F.substring("content", (a + 1).cast("int"), (b - a).cast("int")),
     )
     return F.array_join(gaps.cast("array<string>"), "")

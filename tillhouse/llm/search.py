@@ -3,8 +3,8 @@
 The index is a table with one row per shard, built where the documents lie. Term weights and the
 mean length come from the whole corpus, so scores of different shards compare, and the best ``k`` of
 the shards' own best are the best overall. Shards are searched in rounds of growing size, each with
-the k-th score so far as the threshold to start from. Tasks stream the queries from the shared folder
-in blocks, so that neither queries nor documents need fit any one machine.
+the k-th score so far as the threshold to start from. Tasks stream the queries from the shared
+folder in blocks, so that neither queries nor documents need fit any one machine.
 
 A term is a run of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased.
 """
@@ -70,11 +70,12 @@ def build_index(docs: DataFrame, shard_bytes: int = 24 * 2**20) -> DataFrame:
 def search(
     index: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75
 ) -> DataFrame:
-    """For each row of ``query_id`` and ``text``, the ``rank``, ``doc_id`` and ``score`` of the best.
+    """Per row of ``query_id`` and ``text``, the ``rank``, ``doc_id`` and ``score`` of the best.
 
-    A term weighs ``ln(1 + (N - df + 0.5) / (df + 0.5))`` for each time that the query has it. Ties go
-    to the smaller ``doc_id``, and null ids come last. Only documents that share a term are found, so
-    a null or empty query, or an empty index, gives no rows. Repeated queries are each answered.
+    A term weighs ``ln(1 + (N - df + 0.5) / (df + 0.5))`` for each time that the query has it. Ties
+    go to the smaller ``doc_id``, and null ids come last. Only documents that share a term are
+    found, so a null or empty query, or an empty index, gives no rows. Repeated queries are each
+    answered.
     """
     spark = index.sparkSession
     documents, words, parts = index.selectExpr(
@@ -208,4 +209,5 @@ def _search_block(
     query = owners(np.array([len(docs) for docs, _ in found]))
     docs, scores = map(np.concatenate, zip(*found))
     hits = {"doc_id": shard["doc_ids"].values.take(docs), "score": scores}
-    return pa.record_batch({name: queries[name].take(query) for name in ("query", "query_id")} | hits)
+    asking = {name: queries[name].take(query) for name in ("query", "query_id")}
+    return pa.record_batch(asking | hits)

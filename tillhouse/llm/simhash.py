@@ -27,15 +27,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
     links connect. Its id is its smallest ``doc_id``. Equal fingerprints are collapsed before the
     search, so a group of copies costs as much as one document.
 
-    A null or blank text has the fingerprint 0 and is linked like any other. Repeated rows each get a
-    row. A null ``doc_id`` never names a group, so a group of such rows alone has a null id. Other
+    A null or blank text has the fingerprint 0 and is linked like any other. Repeated rows each get
+    a row. A null ``doc_id`` never names a group, so a group of such rows alone has a null id. Other
     columns are ignored, and an empty corpus gives no rows.
     """
     work = partial(_fingerprint_batches, shingle_words=shingle_words)
-    rows = stored(map_batches(texts_of(docs), work, "doc_id long, text_hash long, fingerprint long"))
-    distinct = stored(
-        rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    )
+    schema = "doc_id long, text_hash long, fingerprint long"
+    rows = stored(map_batches(texts_of(docs), work, schema))
+    summary = (F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    distinct = stored(rows.groupBy("fingerprint").agg(*summary))
     roots = connected_components(spanning_links(distinct, radius), "one", "other")
     members = roots.selectExpr("explode(array(node, root)) AS fingerprint", "root").distinct()
     grouped = stored(

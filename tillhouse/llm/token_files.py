@@ -61,7 +61,8 @@ def write_token_files(
     written = map_batches(ordered, work, "place long, name string, documents long, tokens long")
     with scratch_scope():
         shards = rank_with_running_total(stored(written), ["place"], "tokens", "shard", "end")
-        manifest = shards.selectExpr("shard", "name", "documents", "end - tokens AS start", "tokens")
+        start = (F.col("end") - F.col("tokens")).alias("start")
+        manifest = shards.select("shard", "name", "documents", start, "tokens")
         manifest.write.parquet((folder / "manifest").path)
 
 

@@ -24,7 +24,7 @@ _REMEMBERED_BYTES = 16 * 2**20
 _STRETCHES_PER_CALL = 4096
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
-# Split patterns, besides the byte-level default, that end a word at each place that ``_cuts`` finds.
+# Split patterns, besides the byte-level default, that end a word wherever ``_cuts`` does.
 _WORD_PATTERNS = [r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"]
 
 # Normalizers that treat the two sides of such a place independently.

@@ -154,7 +154,8 @@ def _examples(positives: DataFrame, unlabelled: DataFrame, terms: pa.Array) -> E
             sets = pa.ListArray.from_arrays(offsets, term.astype(np.int32))
             yield pa.record_batch({"terms": sets, "known": batch["known"]})
 
-    both = positives.selectExpr("text", "true AS known").union(unlabelled.selectExpr("text", "false"))
+    both = positives.selectExpr("text", "true AS known")
+    both = both.union(unlabelled.selectExpr("text", "false AS known"))
     sets = (
         map_batches(both, term_sets, "terms array<int>, known boolean")
         .groupBy("terms")

@@ -1,9 +1,9 @@
 """A conditional random field over trees, with exact inference by sum-product message passing.
 
 Each node has a binary label. The potential between a node and its parent is a logistic function of
-the node's features, with one set of weights for either label of the parent. The node's own potential
-is a third linear function, scaled by its ``mass``. The masses of a tree sum to at most 1, so that
-the evidence that rises from its leaves is bounded however many they are.
+the node's features, with one set of weights for either label of the parent. The node's own
+potential is a third linear function, scaled by its ``mass``. The masses of a tree sum to at most 1,
+so that the evidence that rises from its leaves is bounded however many they are.
 """
 
 from dataclasses import dataclass

@@ -1,8 +1,9 @@
 """URL verdicts from rules and from trust that spreads along links, with DataFrame functions alone.
 
-A URL that a rule fits gets the rule's verdict. All others get the verdict of their host. Trust flows
-from trusted hosts to those that they link to, as personalised PageRank (Gyöngyi et al., "Combating
-Web Spam with TrustRank", 2004), and distrust from blocked hosts back to those that link to them.
+A URL that a rule fits gets the rule's verdict. All others get the verdict of their host. Trust
+flows from trusted hosts to those that they link to, as personalised PageRank (Gyöngyi et al.,
+"Combating Web Spam with TrustRank", 2004), and distrust from blocked hosts back to those that link
+to them.
 """
 
 from functools import reduce
@@ -28,11 +29,12 @@ def judge_urls(
 ) -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
 
-    ``rules`` have ``host``, ``path`` and a ``verdict`` of ``allow`` or ``block``. A rule fits its host
-    and all subdomains if the path starts with its own. The longest wins, and of equals the one that
-    blocks. A host is a seed if rules give one verdict to most of its pages, or if it is only linked
-    to and a rule fits its front page. ``seeds`` may add more, as ``host`` and ``verdict``. A host is
-    blocked if its distrust exceeds its trust and reaches ``threshold``, where a seed's own is 1.
+    ``rules`` have ``host``, ``path`` and a ``verdict`` of ``allow`` or ``block``. A rule fits its
+    host and all subdomains if the path starts with its own. The longest wins, and of equals the one
+    that blocks. A host is a seed if rules give one verdict to most of its pages, or if it is only
+    linked to and a rule fits its front page. ``seeds`` may add more, as ``host`` and ``verdict``. A
+    host is blocked if its distrust exceeds its trust and reaches ``threshold``, where a seed's own
+    is 1.
 
     A URL that is null or lacks ``://`` has an empty host and path, and is allowed. Null HTML has no
     links, and a rule with a null is ignored. Each row gets a verdict, also with a null or repeated
@@ -63,7 +65,8 @@ def judge_urls(
         return with_rules.withColumn("best", F.array_max(fits))
 
     front_pages = edges.selectExpr("target", "'/'", "false").distinct()
-    voted = _majority_seeds(ruled(located.selectExpr("host", "path", "true AS own").union(front_pages)))
+    voters = located.selectExpr("host", "path", "true AS own").union(front_pages)
+    voted = _majority_seeds(ruled(voters))
     seeds = voted if seeds is None else voted.union(seeds.select(_lower("host"), "verdict"))
     scores = Lookup(host_trust(edges, seeds, damping, tolerance), ["host"])
 
@@ -85,10 +88,10 @@ def host_trust(
 ) -> DataFrame:
     """The ``trust`` and ``distrust`` of each ``host`` that a seed reaches.
 
-    ``edges`` have ``source``, ``target`` and ``weight``. Each seed starts with 1. In each round, every
-    host passes on ``damping`` times what it has just received, divided by weight, until no host
-    receives more than ``tolerance``. The totals are personalised PageRank up to a constant factor,
-    in a unit that does not shrink as seeds are added.
+    ``edges`` have ``source``, ``target`` and ``weight``. Each seed starts with 1. In each round,
+    every host passes on ``damping`` times what it has just received, divided by weight, until no
+    host receives more than ``tolerance``. The totals are personalised PageRank up to a constant
+    factor, in a unit that does not shrink as seeds are added.
     """
     flows = edges.selectExpr(
         "stack(2, 'allow', source, target, 'block', target, source) AS (verdict, host, next)",
@@ -97,7 +100,8 @@ def host_trust(
     sender = ["verdict", "host"]
     totals = Lookup(flows.groupBy(*sender).agg(F.sum("weight").alias("total")), sender)
     share = damping * F.col("weight") / F.col("total")
-    flows = pin(look_up(flows, totals, spread_by="next").select(*sender, "next", share.alias("share")))
+    flows = look_up(flows, totals, spread_by="next")
+    flows = pin(flows.select(*sender, "next", share.alias("share")))
 
     received = [Lookup(seeds.select(*sender).distinct().withColumn("mass", F.lit(1.0)), sender)]
     while not received[-1].table.where(F.col("mass") > tolerance).isEmpty():
@@ -119,9 +123,10 @@ def host_trust(
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """For each host, the ``rules`` of itself and its parent domains. They compare by precedence."""
+    last_labels = "substring_index(host, '.', -1 - i)"
     domains = hosts.selectExpr(
         "host",
-        r"explode(transform(split(host, '\\.'), (_, i) -> substring_index(host, '.', -1 - i))) domain",
+        rf"explode(transform(split(host, '\\.'), (_, i) -> {last_labels})) AS domain",
     )
     name = F.concat("host", "path")
     rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("rule"), "path")
@@ -138,7 +143,8 @@ def _majority_seeds(ruled: DataFrame) -> DataFrame:
     vote = F.when(F.col("own"), 2).otherwise(1)
 
     def majority(verdict: str) -> Column:
-        return F.when(2 * F.sum(F.when(F.col("best.verdict") == verdict, vote)) > F.sum(vote), verdict)
+        in_favour = F.sum(F.when(F.col("best.verdict") == verdict, vote))
+        return F.when(2 * in_favour > F.sum(vote), verdict)
 
     verdict = F.coalesce(majority("allow"), majority("block"))
     return ruled.groupBy("host").agg(verdict.alias("verdict")).dropna()
