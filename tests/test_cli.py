@@ -24,7 +24,8 @@ def test_each_layer_and_repair_has_a_command_of_its_own(spark, warehouse, tmp_pa
         main([command, warehouse.name, *map(str, arguments), "--root", warehouse.root])
         return [len(stored(warehouse, layer)) for layer in (STAGING, BRONZE, SILVER)]
 
-    assert run("staging", write_csv(tmp_path / "a.csv", [line(1), line(2, sales="$5")])) == [2, 0, 0]
+    source = write_csv(tmp_path / "a.csv", [line(1), line(2, sales="$5")])
+    assert run("staging", source) == [2, 0, 0]
     assert run("bronze") == [2, 1, 0]
     assert run("silver") == [2, 1, 1]
     assert run("replay", "--repair", "sales", "ltrim('$', sales)") == [2, 2, 1]

@@ -189,8 +189,9 @@ def test_a_basket_with_billions_of_pairs_is_not_expanded(spark):
 
 
 def test_the_pairs_of_one_large_basket_are_made_by_many_tasks(spark):
-    kept = pin(spark.range(2500, numPartitions=1).selectExpr("1 AS basket", "struct(id AS item) AS a"))
-    made = [count for _, count in values(_large_basket_pairs(kept).groupBy(F.spark_partition_id()).count())]
+    basket = spark.range(2500, numPartitions=1).selectExpr("1 AS basket", "struct(id AS item) AS a")
+    per_task = _large_basket_pairs(pin(basket)).groupBy(F.spark_partition_id()).count()
+    made = [count for _, count in values(per_task)]
     assert sum(made) == 2500 * 2499 // 2
     assert len(made) >= 8 and max(made) < 2 * sum(made) / len(made)
 

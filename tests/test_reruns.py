@@ -82,7 +82,8 @@ def test_loads_go_on_after_a_compaction_as_if_there_had_been_none(spark, warehou
 
 def test_five_corrections_in_five_years_rewrite_five_months(spark, warehouse):
     days = [f"{year}-0{month}-01" for year in range(2019, 2024) for month in (1, 2, 3)]
-    import_silver(warehouse, lines_frame(spark, [line(n, order_date=d) for n, d in enumerate(days)]))
+    lines = [line(number, order_date=day) for number, day in enumerate(days)]
+    import_silver(warehouse, lines_frame(spark, lines))
     before = set(warehouse.table(SILVER).read().inputFiles())
     corrections = (version(n, n, order_date=days[n], sales=5) for n in range(0, 15, 3))
     merge_silver(warehouse, history(spark, *corrections))
@@ -106,11 +107,13 @@ def test_an_import_is_stored_whole_or_reported(spark, warehouse):
         return offer_import(warehouse, "silver", lines_frame(spark, lines))
 
     assert offer(line(1, city=" Austin")) == ImportResult("imported", 1, 0, 0, 0)
-    unsound = [line(1), line(2), line(2, sales=0, quantity=0), line(None), line(None, state="x" * 101)]
+    keyless = [line(None), line(None, state="x" * 101)]
+    unsound = [line(1), line(2), line(2, sales=0, quantity=0), *keyless]
     assert offer(*unsound, line(3)) == ImportResult("refused", 6, 3, 1, 3)
     assert "positive_quantity (1 rows)" in load_report(warehouse).first().error
     assert offer(line(3, profit=-1)).status == "imported"
-    assert stored(warehouse, SILVER, "city", "is_loss_making") == [(" Austin", False), ("Austin", True)]
+    cities = stored(warehouse, SILVER, "city", "is_loss_making")
+    assert cities == [(" Austin", False), ("Austin", True)]
 
 
 def test_a_replay_loads_each_repaired_row_once_and_overrides_nothing(spark, warehouse):

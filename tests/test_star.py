@@ -118,11 +118,14 @@ def test_stable_keys_survive_members_that_sort_before_them(spark, warehouse):
 
 
 def test_a_refresh_keeps_members_and_other_months_and_can_be_repeated(spark, warehouse):
-    stable.load_stable_star(warehouse, silver(spark, line(1), line(2), line(3, order_date="2020-05-05")))
+    lines = silver(spark, line(1), line(2), line(3, order_date="2020-05-05"))
+    stable.load_stable_star(warehouse, lines)
     files = set(stable.stable_star(warehouse).fact.inputFiles())
-    changes = [version(1, 1, customer_id="C0"), version(2, 2, sales=0), version(3, 4, order_date="2024-02-29")]
+    added = version(3, 4, order_date="2024-02-29")
+    changes = [version(1, 1, customer_id="C0"), version(2, 2, sales=0), added]
+    versions = frame(spark, LINE_VERSION, changes)
     for actions in ([(1, "updated"), (2, "deleted"), (4, "inserted")], []):
-        assert values(stable.refresh_stable_star(warehouse, frame(spark, LINE_VERSION, changes))) == actions
+        assert values(stable.refresh_stable_star(warehouse, versions)) == actions
 
     star = stable.stable_star(warehouse)
     assert values(star.fact, "sales_key", "customer_key") == [(1, 2), (3, 1), (4, 1)]

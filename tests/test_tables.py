@@ -188,7 +188,8 @@ def test_a_file_in_parts_has_one_header_and_one_count_of_lines(spark, tmp_path):
 def test_compaction_folds_runs_of_small_partitions_and_leaves_large_ones(spark, warehouse):
     table = warehouse.table(PARTITIONED)
     for rows in (3, 4, 5000, 2, 2):
-        table.append(spark.range(rows, numPartitions=1).selectExpr("id AS key", "md5(string(id)) text"))
+        keys = spark.range(rows, numPartitions=1)
+        table.append(keys.selectExpr("id AS key", "md5(string(id)) AS text"))
     before, large = values(table.read().drop("part")), table.partitions()[3].path
     for _ in range(2):
         compact(table, ["key"], target_bytes=50_000)

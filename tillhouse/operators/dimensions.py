@@ -45,7 +45,9 @@ def members_of_all(rows: DataFrame, dimensions: Sequence[Dimension]) -> dict[Dim
     sets = [dimension.attributes for dimension in dimensions]
     absent = [F.grouping(each.attributes[0]).alias(f"not_{each.name}") for each in dimensions]
     found = pin(rows.groupingSets(sets, *chain.from_iterable(sets)).agg(*absent))
-    return {each: found.where(f"not_{each.name} = 0").select(*each.attributes) for each in dimensions}
+    return {
+        each: found.where(f"not_{each.name} = 0").select(*each.attributes) for each in dimensions
+    }
 
 
 def build_dimension(rows: DataFrame, dimension: Dimension) -> DataFrame:

@@ -81,7 +81,7 @@ def matching_rows(
 
 
 def within_bounds(stored: DataFrame, arriving: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows between the least and greatest arriving keys, by a filter that scans push down."""
+    """The stored rows between the least and greatest arriving keys. Scans push this filter down."""
     bounds = arriving.agg(*(F.array(F.min(name), F.max(name)) for name in key)).first()
     for name, (low, high) in zip(key, bounds):
         stored = stored.where(F.col(name).between(low, high))

@@ -50,8 +50,10 @@ class Constraints:
         def repeated_keys() -> int:
             keys = rows.selectExpr(self.key, "true AS is_new")
             if stored is not None:
-                keys = keys.union(within_bounds(stored, rows, [self.key]).selectExpr(self.key, "false"))
-            uses = keys.dropna().groupBy(self.key).agg(F.expr("IF(count(*) > 1, count_if(is_new), 0) n"))
+                nearby = within_bounds(stored, rows, [self.key])
+                keys = keys.union(nearby.selectExpr(self.key, "false"))
+            offending = F.expr("IF(count(*) > 1, count_if(is_new), 0) AS n")
+            uses = keys.dropna().groupBy(self.key).agg(offending)
             return uses.agg(F.zeroifnull(F.sum("n"))).first()[0]
 
         by_rule = rows.agg(F.count("*"), *violation_counts(self.rules))

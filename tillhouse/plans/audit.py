@@ -69,7 +69,8 @@ def logged(
     """Time a load of the batches in ``sources``, and log the results it puts in the yielded list.
 
     Batches that are loaded in one pass have one duration, which is logged with the last of them. An
-    exception is logged as a failure of each batch and raised again, so that later layers do not run.
+    exception is logged as a failure of each batch and raised again, so that later layers do not
+    run.
     """
     sources = sources or {None: None}
     results: list[LoadResult] = []
@@ -77,7 +78,8 @@ def logged(
     try:
         yield results
     except Exception as error:
-        results[:] = [LoadResult(each, error=f"{type(error).__name__}: {error}") for each in sources]
+        message = f"{type(error).__name__}: {error}"
+        results[:] = [LoadResult(batch_no, error=message) for batch_no in sources]
         raise
     finally:
         if results:

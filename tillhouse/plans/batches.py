@@ -34,12 +34,14 @@ def number_batches(warehouse: Warehouse, staged: DataFrame) -> tuple[DataFrame,
     """Give batches that bring their own ``batch_no`` the warehouse's, and name their sources.
 
     A batch is known by its own number and a checksum of its rows, so it gets the same number again
-    when a load is resumed. A new one keeps its own number unless the warehouse is already past that.
+    when a load is resumed. A new one keeps its own number unless the warehouse is already past
+    that.
     """
     summaries = staged.groupBy("batch_no").agg(checksum(ORDER_COLUMNS)).collect()
     own = {f"batch {number}, checksum {total}": number for number, total in sorted(summaries)}
     known = F.when(F.col("source").isin(list(own)), F.struct("source", "batch_no"))
-    last, found = warehouse.table(BATCHES).read().agg(F.max("batch_no"), F.collect_list(known)).first()
+    registered = warehouse.table(BATCHES).read()
+    last, found = registered.agg(F.max("batch_no"), F.collect_list(known)).first()
 
     numbers, new = dict(found), {}
     for source in (source for source in own if source not in numbers):

@@ -33,7 +33,10 @@ UNCONVERTIBLE_ROWS = TableSpec(
 """The quarantine for staged rows that cannot be typed, with their raw values."""
 
 DELIVERED_LINES = TableSpec(
-    "bronze", "delivered_lines", {"row_id": "bigint", "batch_no": "int", "load_no": "int"}, "load_no"
+    "bronze",
+    "delivered_lines",
+    {"row_id": "bigint", "batch_no": "int", "load_no": "int"},
+    "load_no",
 )
 """Per load, the last batch that brought each line, whether or not that made a new version."""
 
@@ -64,7 +67,7 @@ def import_history(warehouse: Warehouse, versions: DataFrame) -> None:
 
 
 def compact_bronze(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Fold bronze's small files into large ones, sorted by line. No version, id or stamp changes."""
+    """Fold bronze's small files into large ones, sorted by line. No row changes."""
     compact(warehouse.table(BRONZE), FILE_ORDER, target_bytes)
 
 
@@ -117,7 +120,8 @@ def append_batches(
         if options.keep_reverts:
             # Against the state that they have led to, these batches would look like changes back.
             incoming = incoming.where(batch_no > max(present))
-        for logged_before, _ in finished_batches(warehouse).where(batch_no.isin(*present)).collect():
+        finished = finished_batches(warehouse).where(batch_no.isin(*present))
+        for logged_before, _ in finished.collect():
             present.pop(logged_before, None)
 
     appended, *_ = concurrently(

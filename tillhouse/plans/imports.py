@@ -37,7 +37,8 @@ def offer_import(warehouse: Warehouse, layer: str, rows: DataFrame) -> ImportRes
     key, rules = spec.constraints.key, spec.constraints.rules
     others = all_of(_OTHER_RULES, [rule for rule in rules if rule != TEXT_LENGTH])
     with logged(warehouse, layer, {None: "import"}) as results:
-        offered, broken = Constraints(key, (*rules, others)).count(rows, warehouse.table(spec).read())
+        stored = warehouse.table(spec).read()
+        offered, broken = Constraints(key, (*rules, others)).count(rows, stored)
         kinds = [broken.get(name, 0) for name in (PRIMARY_KEY, TEXT_LENGTH.name, _OTHER_RULES)]
         broken.pop(_OTHER_RULES, None)
         if broken:

@@ -46,7 +46,7 @@ COMMON_REPAIRS = {
 
 @scratch_scope()
 def replay_quarantine(warehouse: Warehouse, repairs: Mapping[str, str]) -> DataFrame:
-    """Apply SQL ``repairs`` to the raw columns of the quarantine, and return each row's ``outcome``.
+    """Apply SQL ``repairs`` to the quarantine's raw columns, and return each row's ``outcome``.
 
     A row is ``unconvertible`` if it still cannot be typed, and then stays in the quarantine. It is
     ``superseded`` if a later batch delivered its line, since loading it would undo that. The others
@@ -61,7 +61,8 @@ def replay_quarantine(warehouse: Warehouse, repairs: Mapping[str, str]) -> DataF
         judged = snapshot(_judged(warehouse, of_batches(how="left_semi"), repairs))
 
         content = F.struct("batch_no", *ORDER_COLUMNS).alias("content")
-        offered = pin(judged.where("outcome IS NULL").groupBy(content).agg(F.min("row").alias("row")))
+        first = F.min("row").alias("row")
+        offered = pin(judged.where("outcome IS NULL").groupBy(content).agg(first))
         appended = draft_new_versions(warehouse, offered.select("content.*"))
         ids = offered.join(appended.read().select(content, "bronze_id"), "content").drop("content")
         outcome = F.expr("coalesce(outcome, IF(bronze_id IS NULL, 'known', 'appended'))")

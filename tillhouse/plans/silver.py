@@ -38,7 +38,7 @@ def load_silver(
     through_load = max(bronze.partitions(), default=0)
     history = bronze.read()
     with logged(warehouse, "silver", {batch_no: None}) as results:
-        new = _unreflected(warehouse, history, through_load, options) if options.incremental else None
+        new = _unreflected(warehouse, history, through_load, options)
         if new is None:
             counts = rebuild_silver(warehouse, history, options)
         else:
@@ -131,8 +131,8 @@ def _basis(warehouse: Warehouse, options: LoadOptions) -> str:
 def _unreflected(
     warehouse: Warehouse, history: DataFrame, through_load: int, options: LoadOptions
 ) -> DataFrame | None:
-    """The versions that silver lacks, or None if merging them would not equal a rebuild."""
-    last = last_success(warehouse, "silver")
+    """The versions that silver lacks, or None if it is to be rebuilt."""
+    last = options.incremental and last_success(warehouse, "silver")
     if not last or last.basis != _basis(warehouse, options) or last.through_load > through_load:
         return None
     versions = history.where(F.col("load_no") > last.through_load)

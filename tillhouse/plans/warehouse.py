@@ -41,7 +41,8 @@ BRONZE = TableSpec(
     {**LINE_VERSION, "batch_no": "int", "load_no": "int"},
     partition_by="load_no",
     constraints=Constraints(
-        "bronze_id", (TEXT_LENGTH, not_null("not_null", ["bronze_id", "row_id", "bronze_load_date"]))
+        "bronze_id",
+        (TEXT_LENGTH, not_null("not_null", ["bronze_id", "row_id", "bronze_load_date"])),
     ),
 )
 """Every version of every line, typed, and only ever appended to."""
@@ -61,8 +62,8 @@ class Warehouse:
     """A warehouse with the namespaces ``<name>_<layer>`` and its files below ``root``.
 
     Opening one creates what is missing and keeps what is there. ``root`` defaults to a folder in
-    ``spark.sql.warehouse.dir``, which on a cluster must not be local. With ``reset``, all tables and
-    views are dropped and the warehouse starts again, empty, in a new generation folder; the old
+    ``spark.sql.warehouse.dir``, which on a cluster must not be local. With ``reset``, all tables
+    and views are dropped and the warehouse starts again, empty, in a new generation folder; the old
     generation's files stay where they are.
     """
 

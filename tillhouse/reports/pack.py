@@ -41,8 +41,8 @@ REPORTS: dict[str, Callable[[Facts], DataFrame]] = {
 def save_reports(warehouse: Warehouse, facts: Facts) -> dict[str, Table]:
     """Save every report as the gold table ``report_<name>``, replacing an earlier one.
 
-    The reports share their summaries, and are published as one, so the pack always describes
-    one state of the facts.
+    The reports share their summaries and are published as one, so the pack always describes one
+    state of the facts.
     """
     facts.precompute()
 

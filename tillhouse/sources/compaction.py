@@ -69,7 +69,7 @@ def fold_aged(
 
 
 def checksum(columns: Sequence[str]) -> Column:
-    """An aggregate that depends on every value and repeat of these columns, but not on row order."""
+    """An aggregate that depends on every value and repeat of these columns, but not on order."""
     nulls = ", ".join(f"isnull({name})" for name in columns)
     return F.expr(f"sum(CAST(xxhash64({', '.join(columns)}, {nulls}) AS decimal(28, 0)))")
 

@@ -99,8 +99,8 @@ class Table:
     def draft(self, rows: DataFrame, partitions: Collection[int] | None = None) -> Draft:
         """Write a replacement for the table, or for the given partitions, without publishing it.
 
-        Raises ``ConstraintViolation`` if the rows, as they were stored, break a rule or repeat a key
-        among themselves or with the partitions that stay.
+        Raises ``ConstraintViolation`` if the rows, as they were stored, break a rule or repeat a
+        key among themselves or with the partitions that stay.
         """
         number = max(self.folder.numbered(_WRITE), default=0) + 1
         folder = self._location(None, number)

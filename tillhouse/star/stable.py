@@ -49,7 +49,8 @@ def import_members(warehouse: Warehouse, members: Members) -> None:
     """Add members with keys that were given out elsewhere. A key that is taken refuses them all."""
 
     def draft(each: Dimension) -> Draft:
-        return warehouse.table(_MEMBERS[each]).under(Constraints(each.key)).draft_next(members[each])
+        table = warehouse.table(_MEMBERS[each]).under(Constraints(each.key))
+        return table.draft_next(members[each])
 
     publish_together(concurrently(warehouse.spark, [partial(draft, each) for each in members]))
 
@@ -63,8 +64,9 @@ def load_stable_star(warehouse: Warehouse, silver: DataFrame) -> None:
 def refresh_stable_star(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
     """Apply bronze versions that are newer than the star, and return each changed key's ``action``.
 
-    A line's latest version adds or replaces its fact row if it is valid, and removes it if not. Only
-    the order months that change are written, and applying the same versions again changes nothing.
+    A line's latest version adds or replaces its fact row if it is valid, and removes it if not.
+    Only the order months that change are written, and applying the same versions again changes
+    nothing.
     """
     latest = latest_versions(versions.select("bronze_id", *ORDER_COLUMNS))
     judged = snapshot(latest.withColumn("valid", is_valid()))
@@ -121,7 +123,8 @@ def _fact_rows(lines: DataFrame, members: Mapping[Dimension, Draft]) -> DataFram
         each: draft.whole_table().groupBy(*each.attributes).agg(F.min(each.key).alias(each.key))
         for each, draft in members.items()
     }
-    fact = with_keys(lines, key_lookups(lowest, by_description=True)).selectExpr(*fact_columns_sql())
+    keyed = with_keys(lines, key_lookups(lowest, by_description=True))
+    fact = keyed.selectExpr(*fact_columns_sql())
     return fact.withColumn("month_key", F.expr("int(order_date_key DIV 100)"))
 
 

@@ -63,8 +63,8 @@ def track_customer_value(
 ) -> StreamingQuery:
     """Keep the customer totals current from versions that arrive in any order.
 
-    Customers are hashed into ``buckets``, of which a micro-batch rewrites only those that it touches.
-    Choose their number for the customers to come: it cannot change once there are totals.
+    Customers are hashed into ``buckets``, of which a micro-batch rewrites only those that it
+    touches. Choose their number for the customers to come: it cannot change once there are totals.
     """
     ledger, totals = warehouse.table(LEDGER), warehouse.table(TOTALS)
     bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
