@@ -37,6 +37,7 @@ END = ""
 """The word under which the ends of documents are counted."""
 
 _SMOOTHING = 0.5
+_BANDS_PER_DOUBLING = 8
 _PARTIAL_SCORES = (
     "doc_id long, n_tokens long, n_known long, log_counts double, score double, rare array<string>"
 )
@@ -120,8 +121,7 @@ def score_documents(
     known.
     """
     total, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    common = counts.where(F.octet_length("word") <= 32).orderBy(F.desc("count"), "word")
-    common = common.limit(common_words).toArrow()
+    common = _most_frequent(counts.where(F.octet_length("word") <= 32), common_words).toArrow()
     words = common["word"].combine_chunks()
     shared = docs.sparkSession.sparkContext.broadcast(
         (model, words, common["count"].to_numpy(), model.log10_probabilities(words))
@@ -149,6 +149,15 @@ def score_documents(
     )
 
 
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The words of the highest bands of counts, as many bands as hold ``most`` words at most."""
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2("count"))
+    for number, words in sorted(counts.groupBy(band).count().collect(), reverse=True):
+        if (most := most - words) < 0:
+            return counts.where(band > number)
+    return counts
+
+
 def _tokens(texts: pa.Array) -> Words:
     words = Words.of(texts, WHITE_SPACE)
     codes = np.insert(words.codes, np.cumsum(words.per_text), len(words.distinct))
@@ -160,7 +169,7 @@ def _after_space(words: pa.Array) -> pa.Array:
 
 
 def _count_batches(batches: Batches) -> Batches:
-    for batch in sized_batches(batches, "text", 3 * BATCH_BYTES):
+    for batch in sized_batches(batches, "text", 2 * BATCH_BYTES):
         tokens = _tokens(batch["text"])
         yield pa.record_batch({"word": tokens.distinct, "count": np.bincount(tokens.codes)})
 
