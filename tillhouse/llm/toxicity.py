@@ -89,7 +89,7 @@ def train_toxicity(
     best = np.argsort(-odds, kind="stable")[: min(max_terms, np.count_nonzero(odds > _HOPELESS))]
     terms = candidates.take(best)
 
-    unlabelled = texts.sample(min(max_unlabelled / n_documents, 1.0), seed=0)
+    unlabelled = texts.where(F.pmod(F.xxhash64(*KEY), F.lit(n_documents)) < max_unlabelled)
     examples = _examples(positives, unlabelled, terms)
     expected = np.append(np.arcsinh(odds[best]), _HOPELESS - 1)
     return ToxicityModel(terms, fit_classifier(examples, prior, expected))
@@ -160,7 +160,9 @@ def _examples(positives: DataFrame, unlabelled: DataFrame, terms: pa.Array) -> E
         map_batches(both, term_sets, "terms array<int>, known boolean")
         .groupBy("terms")
         .agg(F.expr("count_if(known) AS positive"), F.expr("count_if(NOT known) AS unlabelled"))
+        .withColumn("fixed_order", F.xxhash64("terms"))
         .toArrow()
+        .sort_by("fixed_order")
     )
     return Examples(
         pc.list_parent_indices(sets["terms"]).to_numpy(),
