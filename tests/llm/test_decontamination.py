@@ -67,6 +67,12 @@ def test_documents_or_spans_are_removed_and_other_rows_left_alone(spark, benchma
     ]
 
 
+def test_a_passage_is_found_wherever_it_starts(spark, benchmark):
+    rows = [(before, "x " * before + QUESTION) for before in range(530)]
+    found = find_contamination(corpus(spark, rows), benchmark)
+    assert values(found, "doc_id", "hit_words") == [(n, [*range(n + 1, n + 16)]) for n, _ in rows]
+
+
 def test_empty_tables(spark, benchmark):
     assert find_contamination(corpus(spark, []), benchmark).count() == 0
     found = find_contamination(corpus(spark, [QUESTION]), benchmark.limit(0))

@@ -18,6 +18,7 @@ from tillhouse.llm.corpus import KEY, lower_ascii, texts_of, with_new_text, with
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _LEADING_WORDS = 4
+_STRETCH_WORDS = 256
 _BYTES_PER_WINDOW = 96
 
 
@@ -45,10 +46,8 @@ def find_contamination(
     leading = min(shortest or size, _LEADING_WORDS)
     parts = -(-(total or 1) // broadcast_bytes)
 
-    scans = [
-        _hits(docs, windows.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part), leading)
-        for part in range(parts)
-    ]
+    stretches, part = _stretches(docs, size), F.pmod(F.xxhash64("window"), F.lit(parts))
+    scans = [_hits(stretches, windows.where(part == each), leading) for each in range(parts)]
     # All scans but one run ahead, so that only one part is broadcast at a time.
     hits = reduce(DataFrame.union, map(snapshot, scans[1:]), scans[0])
     found = hits.groupBy(*KEY).agg(
@@ -91,27 +90,38 @@ def _windows(benchmark: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _hits(docs: DataFrame, windows: DataFrame, leading: int) -> DataFrame:
+def _stretches(docs: DataFrame, size: int) -> DataFrame:
+    """Each text's words in overlapping stretches, so that no position's row holds a long text."""
+    starts = F.sequence(F.lit(0), F.size("all_words"), F.lit(_STRETCH_WORDS))
+    cut = F.transform(starts, lambda at: F.slice("all_words", at + 1, _STRETCH_WORDS + size - 1))
+    return (
+        texts_of(docs)
+        .select(*KEY, _words().alias("all_words"))
+        .select(*KEY, F.size("all_words").alias("n_words"), F.posexplode(cut))
+        .selectExpr(*KEY, "n_words", f"pos * {_STRETCH_WORDS} AS before", "col AS words")
+    )
+
+
+def _hits(stretches: DataFrame, windows: DataFrame, leading: int) -> DataFrame:
     """A row per occurrence of a window, and one at position 0 that carries a document's length."""
     position = F.col("position")
     first_words = _leading_hash(F.split("window", " "), F.lit(1), leading)
     leads = windows.select(first_words.alias("lead"), "size").distinct()
     whole = windows.select(F.xxhash64("window").alias("window_hash"), "window", "items")
+    last = F.least(F.size("words"), F.lit(_STRETCH_WORDS))
     candidates = (
-        texts_of(docs)
-        .select(*KEY, _words().alias("words"))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.size("words"))))
+        stretches.withColumn("position", F.explode(F.sequence(F.lit(0), last)))
         .withColumn("lead", F.when(position > 0, _leading_hash(F.col("words"), position, leading)))
         .join(F.broadcast(leads), "lead", "left")
         .where((position == 0) | (position + F.col("size") - 1 <= F.size("words")))
-        .select(*KEY, F.size("words").alias("n_words"), "position", "size", _window().alias("seen"))
+        .select(*KEY, "n_words", "before", "position", "size", _window().alias("seen"))
     )
     verified = (F.xxhash64("seen") == F.col("window_hash")) & (F.col("seen") == F.col("window"))
     return (
         candidates.join(F.broadcast(whole), verified, "left")
         .where((position == 0) | F.col("window").isNotNull())
-        .withColumn("hit_words", F.sequence(position, position + F.col("size") - 1))
-        .select(*KEY, "n_words", "hit_words", "items")
+        .withColumn("first", F.col("before") + position)
+        .selectExpr(*KEY, "n_words", "sequence(first, first + size - 1) AS hit_words", "items")
     )
 
 
