@@ -58,9 +58,9 @@ def test_deep_recursion_through_spilled_queues(folder, text):
 
 
 def test_memory_stays_far_below_the_size_of_the_arrays(folder):
-    symbols = np.frombuffer(prose(2, 120_000, 50).encode() + b"\0", np.uint8)
+    symbols = np.frombuffer(prose(2, 50_000, 50).encode() + b"\0", np.uint8)
     tracemalloc.start()
-    chunks = sorted_suffixes(symbols, 256, 400, Workspace(16_384, folder))
+    chunks = sorted_suffixes(symbols, 256, 400, Workspace(2048, folder))
     sorted_count = sum(len(some) for some, _ in chunks)
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
