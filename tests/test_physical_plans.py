@@ -43,3 +43,13 @@ def test_a_small_delivery_does_not_shuffle_the_history(spark, small_data):
 def test_a_report_scans_the_lines_twice(spark, small_data, plans):
     reports.margin_by_subcategory(spark, small_data).toArrow()
     assert sum(plan.count("FileScan") for plan in plans) == 2
+
+
+def test_a_report_stores_only_the_members_while_they_are_small(spark, small_data, plans):
+    reports.margin_by_subcategory(spark, small_data)
+    assert len(plans) == 1
+
+
+def test_a_report_broadcasts_no_members_that_are_too_large(spark, small_data, as_if_large):
+    plan = final_plan(reports.margin_by_subcategory(spark, small_data))
+    assert re.search(r"SortMergeJoin.*product_id", plan)

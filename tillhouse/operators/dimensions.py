@@ -7,8 +7,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import pin
-from tillhouse.operators.joins import Lookup
+from tillhouse.operators.joins import Lookup, pin_and_measure
 from tillhouse.operators.ordering import number_rows
 
 
@@ -40,14 +39,20 @@ def members_of(rows: DataFrame, dimension: Dimension) -> DataFrame:
     return rows.select(*dimension.attributes).distinct()
 
 
-def members_of_all(rows: DataFrame, dimensions: Sequence[Dimension]) -> dict[Dimension, DataFrame]:
-    """The ``members_of`` several dimensions without a common column, pinned from a single scan."""
+def members_of_all(
+    rows: DataFrame, dimensions: Sequence[Dimension]
+) -> tuple[dict[Dimension, DataFrame], int]:
+    """The ``members_of`` several dimensions without a common column, and their bytes in all.
+
+    They are pinned from a single scan.
+    """
     sets = [dimension.attributes for dimension in dimensions]
     absent = [F.grouping(each.attributes[0]).alias(f"not_{each.name}") for each in dimensions]
-    found = pin(rows.groupingSets(sets, *chain.from_iterable(sets)).agg(*absent))
-    return {
+    found, size = pin_and_measure(rows.groupingSets(sets, *chain.from_iterable(sets)).agg(*absent))
+    members = {
         each: found.where(f"not_{each.name} = 0").select(*each.attributes) for each in dimensions
     }
+    return members, size
 
 
 def build_dimension(rows: DataFrame, dimension: Dimension) -> DataFrame:

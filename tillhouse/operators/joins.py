@@ -5,6 +5,7 @@ shuffled at all. Otherwise both sides are shuffled, with the rows of each hot ke
 several tasks and that key's few table rows copied to each of them.
 """
 
+import math
 import re
 from collections.abc import Collection, Sequence
 from functools import partial
@@ -27,16 +28,28 @@ _LARGEST_BROADCAST = 2**30
 class Lookup:
     """A table made ready for joins on the columns ``on``: computed once, and measured.
 
-    In the ``null_safe`` columns a null matches a null; in the others it matches nothing.
+    In the ``null_safe`` columns a null matches a null; in the others it matches nothing. A table
+    that derives from a measured pin may come with a bound, ``most_bytes``. If that already fits a
+    broadcast, the table is used as it is.
     """
 
     def __init__(
-        self, table: DataFrame, on: Sequence[str], null_safe: Collection[str] = ()
+        self,
+        table: DataFrame,
+        on: Sequence[str],
+        null_safe: Collection[str] = (),
+        most_bytes: float = math.inf,
     ) -> None:
-        self.table, size = pin_and_total(table, " + ".join(map(_field_bytes, table.schema)))
+        limit = broadcast_limit(table.sparkSession)
+        self.table, size = (table, most_bytes) if most_bytes <= limit else pin_and_measure(table)
         self.on = tuple(on)
         self.null_safe = frozenset(null_safe)
-        self.fits_broadcast = size <= broadcast_limit(table.sparkSession)
+        self.fits_broadcast = size <= limit
+
+
+def pin_and_measure(table: DataFrame) -> tuple[DataFrame, int]:
+    """Pin a table, and find on the way how many bytes its rows take in memory at most."""
+    return pin_and_total(table, " + ".join(map(_field_bytes, table.schema)))
 
 
 def look_up(

@@ -6,6 +6,7 @@ and a customer with a third of all lines weighs no more in it than any other.
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from functools import cached_property, partial
@@ -17,7 +18,7 @@ from tillhouse.execution import concurrently, pin, snapshot
 from tillhouse.functions.arithmetic import money_sum
 from tillhouse.functions.calendar import key_month, key_year
 from tillhouse.operators.dimensions import Dimension, members_of_all
-from tillhouse.operators.joins import Lookup, look_up
+from tillhouse.operators.joins import Lookup, broadcast_limit, look_up
 from tillhouse.star.build import Star
 from tillhouse.star.model import CUSTOMER, DIMENSIONS, FACT_SALES, PRODUCT, fact_columns_sql
 
@@ -34,6 +35,9 @@ _SUMMARIES = (
 class Facts(ABC):
     """Fact rows and their dimensions. A row stands for as many facts as its ``copies`` says."""
 
+    member_bytes: float = math.inf
+    """A bound on the size of any dimension's members, and so of any count taken over them."""
+
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
 
@@ -97,9 +101,8 @@ class Facts(ABC):
         link = self.link(CUSTOMER)
         shown = dict.fromkeys([*link, "customer_id", "segment"])
         segments = self.members(CUSTOMER).groupBy(*shown).agg(F.count("*").alias("members"))
-        rows, lookup = concurrently(
-            self.spark, [lambda: self.rows(CUSTOMER), lambda: Lookup(segments, link)]
-        )
+        prepare = partial(Lookup, segments, link, most_bytes=self.member_bytes)
+        rows, lookup = concurrently(self.spark, [lambda: self.rows(CUSTOMER), prepare])
         return look_up(rows, lookup, spread_by="sales_key", how="inner").select(
             "customer_id",
             "segment",
@@ -119,10 +122,12 @@ class Facts(ABC):
     def _per_member(
         self, dimension: Dimension, aggregates: list[Column], *also_by: Column
     ) -> DataFrame:
-        link = self.link(dimension)
-        totals = Lookup(self.rows(dimension).groupBy(*link, *also_by).agg(*aggregates), link)
+        link, members = self.link(dimension), self.members(dimension)
+        totals = self.rows(dimension).groupBy(*link, *also_by).agg(*aggregates)
+        if self.member_bytes <= broadcast_limit(self.spark):
+            return F.broadcast(members).join(totals, link)
         described = F.struct(*dimension.description)
-        return look_up(self.members(dimension), totals, spread_by=described, how="inner")
+        return look_up(members, Lookup(totals, link), spread_by=described, how="inner")
 
 
 class StarFacts(Facts):
@@ -152,7 +157,7 @@ class SilverFacts(Facts):
 
     def __init__(self, silver: DataFrame) -> None:
         super().__init__(silver.sparkSession)
-        self._members = members_of_all(silver, DIMENSIONS)
+        self._members, self.member_bytes = members_of_all(silver, DIMENSIONS)
         surrogates = {dimension.key for dimension in DIMENSIONS}
         self._rows = silver.selectExpr(
             *fact_columns_sql(name for name in FACT_SALES if name not in surrogates),
@@ -184,7 +189,7 @@ class SilverFacts(Facts):
         name = _count_column(dimension)
         counts = self.members(dimension).groupBy(*dimension.natural_key).count()
         conflicts = counts.where("count > 1").withColumnRenamed("count", name)
-        return Lookup(conflicts, dimension.natural_key, dimension.nullable)
+        return Lookup(conflicts, dimension.natural_key, dimension.nullable, self.member_bytes)
 
 
 def roll_up(summary: DataFrame, by: Iterable[Column | str], *measures: str) -> DataFrame:
