@@ -6,7 +6,11 @@ from threading import Event
 import pytest
 
 from tests.support import assert_matches_sql
+from tillhouse.datasets import ORDER_HISTORY
 from tillhouse.named_queries import named_queries
+from tillhouse.plans.audit import LoadResult
+from tillhouse.plans.silver import rebuild_silver
+from tillhouse.plans.warehouse import SILVER
 
 
 @pytest.fixture
@@ -32,3 +36,17 @@ def losing_shuffles(spark):
 @pytest.mark.parametrize("name", ["load_bronze", "fact_sales", "customer_value_quartiles"])
 def test_numbering_and_salted_joins_survive(spark, small_data, as_if_large, losing_shuffles, name):
     assert_matches_sql(named_queries()[name], spark, small_data)
+
+
+@pytest.mark.parametrize(
+    ("versions", "lossy"),
+    [("true", False), ("true", True), ("sales <= 0", False), ("false", False)],
+)
+def test_a_rebuild_counts_each_line_once(spark, small_data, warehouse, request, versions, lossy):
+    history = ORDER_HISTORY.read(spark, small_data).where(versions)
+    row_ids = [row.row_id for row in history.select("row_id").collect()]
+    if lossy:
+        request.getfixturevalue("losing_shuffles")
+    result = rebuild_silver(warehouse, history)
+    stored = warehouse.table(SILVER).read().count()
+    assert result == LoadResult(None, len(row_ids), stored, len(set(row_ids)) - stored)

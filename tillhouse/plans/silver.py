@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently, pin, scratch_scope
@@ -56,17 +56,20 @@ def rebuild_silver(
     The new rows are checked once more, as they were stored, before they replace the old ones. On a
     ``ConstraintViolation`` silver stays as it was.
     """
-    latest = latest_versions(history.select("bronze_id", *ORDER_COLUMNS))
-    lines = _stamped(cleanse(latest, options.ignore_case))
-    draft, (read, known_lines) = concurrently(
-        warehouse.spark,
-        [
-            lambda: _table(warehouse, options).draft(lines),
-            lambda: history.agg(F.count("*"), F.count_distinct("row_id")).first(),
-        ],
+    latest = latest_versions(history.select("bronze_id", *ORDER_COLUMNS), F.count("*").alias("n"))
+    seen = Observation()
+    counted = latest.observe(seen, F.sum("n").alias("versions"), F.count("row_id").alias("lines"))
+    lines = _stamped(cleanse(counted, options.ignore_case))
+    draft, read = concurrently(
+        warehouse.spark, [lambda: _table(warehouse, options).draft(lines), history.count]
     )
-    draft.publish()
     written = draft.checked_rows
+    # A pass without output leaves no counts, and a task that ran twice has counted twice.
+    if written and seen.get["versions"] == read:
+        known_lines = seen.get["lines"]
+    else:
+        known_lines = history.agg(F.count_distinct("row_id")).first()[0]
+    draft.publish()
     return LoadResult(rows_read=read, rows_written=written, rows_rejected=known_lines - written)
 
 
