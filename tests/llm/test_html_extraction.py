@@ -87,3 +87,10 @@ def test_empty_tables(spark):
     untrained = train_extractor(labelled(spark, []))
     assert untrained.main_texts(["<p>a<p>b", None]) == ["a\nb", ""]
     assert extract_main_text(pages(spark, []), untrained).count() == 0
+
+
+def test_a_character_number_of_any_length_is_decoded():
+    # Corrupted markup, made up for the test.
+    zeros = "0" * 5000
+    nodes, _ = parse_page(f"<p>&#1{zeros};-&#{zeros}65;-&#{zeros}-&#x{zeros}42;-&#233;</p>")
+    assert [node.text for node in nodes] == ["\ufffd-A-\ufffd-B-é"]

@@ -38,6 +38,9 @@ _MARKUP = re.compile(
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_STEM = re.compile("([A-Za-z][a-z]{1,4})[a-z]*")
 
+# Python refuses numbers of thousands of digits, and eight are already beyond every code point.
+_LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True)
 class Node:
@@ -55,7 +58,8 @@ class Node:
 def parse_page(html: str) -> tuple[list[Node], list[int]]:
     """The nodes that hold text, in page order, and the place of each one's parent, or -1.
 
-    Any string parses. Stray end tags are ignored, and whatever is open at the end is closed.
+    Any string parses. Stray end tags are ignored, and whatever is open at the end is closed. A
+    character number beyond Unicode, however long, becomes U+FFFD.
     """
     root = _TreeBuilder().build(html)
     nodes, parents, waiting = [], [], [(child, -1) for child in reversed(root.children)]
@@ -109,7 +113,7 @@ class _TreeBuilder:
 
     def _add_text(self, raw: str) -> None:
         if raw:
-            self._texts.append(unescape(raw))
+            self._texts.append(unescape(_LONG_NUMBER.sub(r"&#\1", raw)))
             self._link_chars += self._in_link * len(raw.strip())
 
     def _end_block(self) -> None:
