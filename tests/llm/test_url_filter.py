@@ -48,6 +48,33 @@ def test_the_longest_fitting_rule_wins(spark, rules):
     ]
 
 
+def test_a_host_may_have_most_pages_and_most_of_a_list_too_long_to_broadcast(spark, as_if_large):
+    listed = [("block" if n % 3 else "allow", "big.com", f"/u/{n}") for n in range(1, 20_000, 2)]
+    listed += [("block", "com", "/u/2"), ("allow", "www.big.com", ""), listed[0]]
+    urls = [(("big.com", "www.big.com", f"{n}.com")[n % 3], f"/u/{37 * n}") for n in range(900)]
+
+    def plain_best(host, path):
+        fitting = [
+            (len(domain + prefix), verdict, domain + prefix)
+            for verdict, domain, prefix in listed
+            if path.startswith(prefix) and f".{host}".endswith(f".{domain}")
+        ]
+        return max(fitting)[2] if fitting else None
+
+    judged = judge_urls(
+        pages(spark, [(n, f"http://{host}{path}", None) for n, (host, path) in enumerate(urls)]),
+        spark.createDataFrame(listed, "verdict string, host string, path string"),
+    )
+    assert values(judged, "page_id", "rule") == [(n, plain_best(*u)) for n, u in enumerate(urls)]
+
+
+@pytest.mark.parametrize("settings", [{"damping": 1}, {"tolerance": 0}])
+def test_settings_under_which_a_cycle_would_never_settle_are_refused(spark, settings):
+    edges = spark.sql("VALUES ('a', 'b', 1), ('b', 'a', 1) AS edges(source, target, weight)")
+    with pytest.raises(ValueError, match="damping"):
+        host_trust(edges, spark.sql("SELECT 'a' AS host, 'allow' AS verdict"), **settings)
+
+
 def test_distrust_flows_back_along_links_unless_trust_outweighs_it(spark, rules):
     links = {
         "shady.test": ["spam.net"],

@@ -44,6 +44,7 @@ def judge_urls(
     links = F.transform(F.regexp_extract_all("html", F.lit(_LINKED_HOST)), lower_ascii)
     located = snapshot(
         pages.select(
+            F.monotonically_increasing_id().alias("row"),
             "page_id",
             host.alias("host"),
             F.coalesce(F.regexp_extract("url", _URL, 2), F.lit("")).alias("path"),
@@ -56,23 +57,16 @@ def judge_urls(
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
-    hosts = located.select("host").union(edges.select("target")).distinct()
-    fitting = Lookup(_rules_by_host(hosts, rules), ["host"])
-
-    def ruled(urls: DataFrame) -> DataFrame:
-        with_rules = look_up(urls, fitting, spread_by=F.xxhash64(*urls.columns))
-        fits = F.filter("rules", lambda rule: F.col("path").startswith(rule["path"]))
-        return with_rules.withColumn("best", F.array_max(fits))
-
-    front_pages = edges.selectExpr("target", "'/'", "false").distinct()
-    voters = located.selectExpr("host", "path", "true AS own").union(front_pages)
-    voted = _majority_seeds(ruled(voters))
+    front_pages = edges.selectExpr("target AS host", "'/' AS path").distinct()
+    urls = located.drop("links").unionByName(front_pages, allowMissingColumns=True)
+    ruled = snapshot(_with_best_rule(urls, rules)).withColumn("own", F.isnotnull("row"))
+    voted = _majority_seeds(ruled)
     seeds = voted if seeds is None else voted.union(seeds.select(_lower("host"), "verdict"))
     scores = Lookup(host_trust(edges, seeds, damping, tolerance), ["host"])
 
     trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
     by_links = F.when((distrust >= threshold) & (distrust > trust), "block").otherwise("allow")
-    return look_up(ruled(located.drop("links")), scores, spread_by="page_id").select(
+    return look_up(ruled.where("own"), scores, spread_by="row").select(
         "page_id",
         "host",
         "path",
@@ -93,6 +87,8 @@ def host_trust(
     host receives more than ``tolerance``. The totals are personalised PageRank up to a constant
     factor, in a unit that does not shrink as seeds are added.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("damping must be from 0 to below 1, and tolerance above 0")
     flows = edges.selectExpr(
         "stack(2, 'allow', source, target, 'block', target, source) AS (verdict, host, next)",
         "weight",
@@ -121,20 +117,29 @@ def host_trust(
     )
 
 
-def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each host, the ``rules`` of itself and its parent domains. They compare by precedence."""
-    last_labels = "substring_index(host, '.', -1 - i)"
-    domains = hosts.selectExpr(
-        "host",
-        rf"explode(transform(split(host, '\\.'), (_, i) -> {last_labels})) AS domain",
-    )
-    name = F.concat("host", "path")
-    rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("rule"), "path")
+def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the ``best`` rule, or null, to distinct rows that have a ``host`` and a ``path``.
+
+    A URL is looked up under each of its domains, with its path cut to each length that the rules
+    of that domain have. Its cost thus does not grow with the number of rules for its host.
+    """
     usable = rules.select(_lower("host"), "path", "verdict").dropna().where("host <> ''")
+    by_prefix = Lookup(usable.toDF("domain", "prefix", "verdict").distinct(), ["domain", "prefix"])
+    lengths = by_prefix.table.selectExpr("domain", "length(prefix) AS cut").distinct()
+
+    last_labels = "substring_index(host, '.', -1 - i)"
+    domains = F.expr(rf"transform(split(host, '\\.'), (_, i) -> {last_labels})")
+    place = F.xxhash64(*urls.columns)
+    tried = look_up(
+        urls.withColumn("domain", F.explode(domains)), Lookup(lengths, ["domain"]), spread_by=place
+    ).withColumn("prefix", F.left("path", "cut"))
+
+    name = F.concat("domain", "prefix")
+    precedence = F.struct(F.length(name).alias("length"), "verdict", name.alias("rule"))
     return (
-        domains.join(usable.select(F.col("host").alias("domain"), rule.alias("rule")), "domain")
-        .groupBy("host")
-        .agg(F.collect_set("rule").alias("rules"))
+        look_up(tried, by_prefix, spread_by=place)
+        .groupBy(*urls.columns)
+        .agg(F.max(F.when(F.isnotnull("verdict"), precedence)).alias("best"))
     )
 
 
