@@ -13,7 +13,7 @@ from tillhouse.llm.cluster import stored_result
 from tillhouse.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, in_fold
 from tillhouse.llm.decontamination import drop_contaminated, find_contamination
 from tillhouse.llm.packing import pack_documents
-from tillhouse.llm.repeats import cut_repeats, repeated_spans
+from tillhouse.llm.repeats import cut_repeats, repeated_spans, repeated_word_spans, united_spans
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.tokenization import vocabulary_file
 from tillhouse.llm.toxicity import drop_toxic, train_from_labels
@@ -30,8 +30,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every occurrence of 400 bytes that occur twice. A document may be left empty."""
-    return cut_repeats(docs, repeated_spans(docs, length=400))
+    """Cut every occurrence of 51 words or 400 bytes that occur twice. A text may be left empty."""
+    spans = united_spans(repeated_word_spans(docs, words=51), repeated_spans(docs, length=400))
+    return cut_repeats(docs, spans)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

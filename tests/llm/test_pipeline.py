@@ -1,12 +1,14 @@
+import string
+
 import pytest
 
-from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing_columns
 from tests.support import values
 from tillhouse.llm.cluster import stored
 from tillhouse.llm.corpus import DOCUMENTS
 from tillhouse.schema import ddl
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, remove_repeated_passages, run
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +52,16 @@ def test_each_stage_catches_its_cases_and_nothing_else(spark, planted):
     assert values(pieces.where("piece = 0"), "doc_id") == values(docs, "doc_id")
 
 
+def test_passages_of_over_50_words_or_400_bytes_are_cut_and_shorter_ones_stay(spark):
+    shortest = " ".join(string.ascii_letters[:51])
+    cut, left = [prose(1, 51), shortest, prose(2, 150).replace(" ", "_")], [prose(3, 50)]
+    assert len(cut[0]) < 400 and len(shortest) == 101
+    frames = ["one ({}) two", "three [{}] four"]
+    docs = corpus(spark, [frame.format(passage) for passage in cut + left for frame in frames])
+    expected = [frame.format(rest) for rest in [""] * len(cut) + left for frame in frames]
+    assert values(remove_repeated_passages(spark, docs, "")) == [*enumerate(expected)]
+
+
 def test_empty_tables_pass_through_the_whole_pipeline(spark, planted, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         rows = spark.read.parquet(f"{planted}/{name}.parquet")

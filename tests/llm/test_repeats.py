@@ -1,13 +1,16 @@
 import hashlib
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
+
+import pytest
 
 from tests.llm.support import ODD_TEXTS, corpus, prose, read_rows, with_clashing_columns
 from tests.support import values
 from tillhouse.llm import repeats
 from tillhouse.llm.queries import repeated_passages
-from tillhouse.llm.repeats import cut_repeats, remaining_bytes, repeated_spans
+from tillhouse.llm.repeats import cut_repeats, remaining_bytes, repeated_spans, repeated_word_spans
 
 
 def brute_force(rows, length):
@@ -56,6 +59,30 @@ def test_chance_repeats_in_random_text_beside_a_hot_group_of_copies(spark, as_if
     assert_like_brute_force(spark, [*enumerate(texts + ["the very same text"] * 2000)], 14)
 
 
+@pytest.mark.parametrize("shard_bytes", [2**20, 600])
+def test_word_spans_match_a_count_of_all_windows(spark, shard_bytes):
+    draw, words = random.Random(2), ["a ", "é ", "(a ", "é. ", "- ", "a\n"]
+    texts = ["".join(draw.choices(words, [9, 9, 1, 1, 1, 1], k=size)) for size in range(45)]
+    rows = [*enumerate([*ODD_TEXTS, *texts, "x y " * 40_000]), *[(None, prose(4, 12))] * 2]
+    encoded, places = [(text or "").encode() for _, text in rows], defaultdict(set)
+    for row, text in enumerate(encoded):
+        whole = list(re.finditer(rb"\S+", text))
+        letters = re.compile(rb"[a-zA-Z0-9\x80-\xff](.*[a-zA-Z0-9\x80-\xff])?")
+        forms = [(word, letters.search(text, *word.span()) or word) for word in whole]
+        for firsts, lasts in zip(forms, forms[8:]):
+            for first, last in product(firsts, lasts):
+                places[text[first.start() : last.end()]].add((row, first.start(), last.end()))
+    twins = (place for found in places.values() if len(found) > 1 for place in found)
+    gone = {(row, at) for row, start, end in twins for at in range(start, end)}
+    expected = [
+        (rows[row][0], bytes(byte for at, byte in enumerate(text) if (row, at) not in gone))
+        for row, text in enumerate(encoded)
+    ]
+    docs = with_clashing_columns(corpus(spark, rows))
+    found = remaining_bytes(docs, repeated_word_spans(docs, 9, shard_bytes))
+    assert sorted(values(found, "doc_id", "kept"), key=repr) == sorted(expected, key=repr)
+
+
 def test_cutting_never_leaves_part_of_a_character(spark):
     texts = ["keep é 0123456789 東 this", "and ĩ 0123456789 杰 that", None]
     docs = with_clashing_columns(corpus(spark, texts).selectExpr("*", "-1L AS n_chars"))

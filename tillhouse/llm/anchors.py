@@ -3,7 +3,8 @@
 The anchor of a window is the shorter string, or gram, inside it that has the least hash, the first
 such if there are several. It depends on the window's bytes alone (winnowing; Schleimer et al.,
 2003). A segment is a run of consecutive windows with their anchor at one place, so every window
-lies in exactly one segment, and no segment holds two equal windows.
+lies in exactly one segment, and no segment holds two equal windows. Windows of words are cut in the
+same way, with a hash of each word in the place of a byte.
 """
 
 from collections.abc import Iterator
@@ -11,6 +12,9 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
+
+from tillhouse.llm.batches import ASCII_NON_ALPHANUMERIC, WHITE_SPACE, binary_array
 
 _BASE = 0x9E3779B97F4A7C15
 _WINDOWS_AT_ONCE = 2**16
@@ -47,6 +51,45 @@ def cut_segments(
         yield Segments(*(column[ends - starts >= length] for column in found))
 
 
+def cut_word_segments(
+    content: np.ndarray, offsets: np.ndarray, length: int, gram: int
+) -> Iterator[Segments]:
+    """Segment the windows of ``length`` words. Punctuation around a word moves no anchor."""
+    whole, bare = word_bounds(content, offsets)
+    if len(whole) < length:
+        return
+    words = binary_array(content, bare.ravel())[::2].dictionary_encode()
+    hashes = np.fromiter(map(xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64)
+    starts, ends = whole.T
+    first_words = np.searchsorted(starts, offsets)
+    for cut in cut_segments(hashes[words.indices.to_numpy()], first_words, length, gram):
+        start, end = starts[cut.start], ends[cut.start + cut.size - 1]
+        anchor_at = starts[cut.start + cut.anchor_at] - start
+        yield Segments(cut.text, start, end - start, cut.anchor, anchor_at)
+
+
+def word_bounds(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word between white space: whole, and bare of punctuation around it.
+
+    White space and punctuation are those of ASCII. A word of punctuation alone stays whole.
+    """
+    whole = _runs(~WHITE_SPACE[content], offsets)
+    letters = _runs(~ASCII_NON_ALPHANUMERIC[content], offsets)
+    first, beyond = np.searchsorted(letters[:, 0], whole).T
+    bare, spelled = whole.copy(), first < beyond
+    bare[spelled, 0], bare[spelled, 1] = letters[first[spelled], 0], letters[beyond[spelled] - 1, 1]
+    return whole, bare
+
+
+def _runs(inside: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Start and end of each run of marked bytes. None crosses from one text into the next."""
+    joined = np.zeros(len(inside) + 1, bool)
+    joined[1:-1] = inside[:-1] & inside[1:]
+    joined[offsets] = False
+    starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
+    return np.column_stack((starts, lasts + 1))
+
+
 def _gram_hashes(content: np.ndarray, gram: int, longest: int) -> np.ndarray:
     powers, inverses = _powers(longest)
     sums = np.zeros(len(content) + 1, np.uint64)

@@ -11,10 +11,13 @@ Four steps keep the shards small and even, and lose no match:
   segment without copies shares its anchor.
 - The segments of a crowded anchor are cut again by longer grams, up to whole windows.
 - The anchor, which every window of a segment contains, is sorted as its 128-bit hash.
+
+Windows of words take the same way to their shards, and are compared there by 128-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillhouse.llm.anchors import cut_segments
-from tillhouse.llm.batches import Batches, flat_bytes, offsets_of, sized_batches
-from tillhouse.llm.cluster import map_batches, mounted_scratch, stored
+from tillhouse.llm.anchors import Segments, cut_segments, cut_word_segments, word_bounds
+from tillhouse.llm.batches import Batches, flat_bytes, offsets_of, ranges, sized_batches
+from tillhouse.llm.cluster import map_batches, mounted_scratch, stored, stored_result
 from tillhouse.llm.corpus import KEY, join_null_safe, texts_of, with_new_text, with_results
 from tillhouse.llm.external_memory import Workspace
 from tillhouse.llm.induced_sorting import LONGEST_RUN, sorted_suffixes
@@ -39,6 +42,8 @@ _SEPARATOR, _FIRST_BYTE, _FIRST_DIGEST, _ALPHABET = 1, 2, 258, 514
 _DIGEST_BYTES = 16
 _ANCHORS_PER_SHARD = 2
 
+_Cutter = Callable[[np.ndarray, np.ndarray, int, int], Iterator[Segments]]
+
 
 def repeated_spans(
     docs: DataFrame,
@@ -60,31 +65,39 @@ def repeated_spans(
     """
     if not 0 < 2 * length < LONGEST_RUN:
         raise ValueError(f"length must be from 1 to {LONGEST_RUN // 2}")
-    texts = texts_of(docs).selectExpr(*KEY, "0L AS base", "CAST(text AS BINARY) AS content")
-    copied, undecided, total = [], [], 0
-    grams = sorted({length - length // 3, length - length // 25, length})
-    for gram in grams:
-        limit = shard_bytes // _ANCHORS_PER_SHARD if gram < length else float("inf")
-        copies, segments = _triage(texts, length, gram)
-        crowded = F.col("anchor_bytes") > limit
-        sizes = dict(segments.groupBy(crowded).agg(F.sum("size")).collect())
-        copied.append(copies)
-        undecided.append(segments.where(~crowded))
-        total += sizes.get(False, 0)
-        if True not in sizes:
-            break
-        texts = segments.where(crowded).selectExpr(*KEY, "start AS base", "content")
-
-    busy = min(docs.sparkSession.sparkContext.defaultParallelism, 32 * total // shard_bytes)
-    shards = reduce(DataFrame.union, undecided).repartition(
-        max(total // shard_bytes + 1, busy), "anchor"
-    )
+    copied, shards = _deal(docs, length, shard_bytes, cut_segments)
     workspace = Workspace(memory_budget, spill_folder or mounted_scratch(docs.sparkSession, "sort"))
-    work = partial(_repeats_in_shard, length=length, gram=grams[0], workspace=workspace)
+    work = partial(_repeats_in_shard, length=length, gram=_grams(length)[0], workspace=workspace)
     found = map_batches(shards.select(*_SPAN, "anchor_at", "content"), work, _SPANS)
     return stored(_maximal_runs(reduce(DataFrame.union, copied, found)))
 
 
+def repeated_word_spans(
+    docs: DataFrame, words: int = 51, shard_bytes: int = 4 * 2**20
+) -> DataFrame:
+    """As ``repeated_spans``, for windows of ``words`` words, however few bytes they have.
+
+    Words are separated by ASCII white space. Windows must agree byte for byte, except for the
+    punctuation before the first word and after the last, which is covered only if it agrees too.
+    """
+    if words < 2:
+        raise ValueError("words must be at least 2")
+
+    def find() -> DataFrame:
+        copied, shards = _deal(docs, words, shard_bytes, cut_word_segments)
+        work = partial(_word_repeats_in_shard, words=words)
+        found = map_batches(shards.select(*_SPAN, "content"), work, _SPANS)
+        return _maximal_runs(reduce(DataFrame.union, copied, found))
+
+    return stored_result(docs.sparkSession, find)
+
+
+def united_spans(*spans: DataFrame) -> DataFrame:
+    """Per document: the maximal runs of the bytes that any of the given spans cover."""
+    runs = reduce(DataFrame.union, spans).select(*KEY, F.inline(F.arrays_zip("starts", "ends")))
+    return stored(_maximal_runs(runs.selectExpr(*KEY, "starts AS start", "ends - starts AS size")))
+
+
 def remaining_bytes(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, ``n_spans``, and the very bytes ``kept`` outside them."""
     joined = with_results(docs, spans).withColumn("content", _content())
@@ -115,12 +128,44 @@ def cut_repeats(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return with_new_text(joined.withColumns(widened), _outside_spans())
 
 
-def _triage(texts: DataFrame, length: int, gram: int) -> tuple[DataFrame, DataFrame]:
+def _grams(length: int) -> list[int]:
+    return sorted({length - length // 3, length - length // 25, length})
+
+
+def _deal(
+    docs: DataFrame, length: int, shard_bytes: int, cutter: _Cutter
+) -> tuple[list[DataFrame], DataFrame]:
+    """The spans of segments that have copies, and the undecided segments in shards by anchor."""
+    texts = texts_of(docs).selectExpr(*KEY, "0L AS base", "CAST(text AS BINARY) AS content")
+    copied, undecided, total = [], [], 0
+    for gram in _grams(length):
+        limit = shard_bytes // _ANCHORS_PER_SHARD if gram < length else float("inf")
+        copies, segments = _triage(texts, length, gram, cutter)
+        crowded = F.col("anchor_bytes") > limit
+        sizes = dict(segments.groupBy(crowded).agg(F.sum("size")).collect())
+        copied.append(copies)
+        undecided.append(segments.where(~crowded))
+        total += sizes.get(False, 0)
+        if True not in sizes:
+            break
+        texts = segments.where(crowded).selectExpr(*KEY, "start AS base", "content")
+
+    busy = min(docs.sparkSession.sparkContext.defaultParallelism, 32 * total // shard_bytes)
+    shards = reduce(DataFrame.union, undecided).repartition(
+        max(total // shard_bytes + 1, busy), "anchor"
+    )
+    return copied, shards
+
+
+def _triage(
+    texts: DataFrame, length: int, gram: int, cutter: _Cutter
+) -> tuple[DataFrame, DataFrame]:
     """The spans of segments that have copies, and the distinct segments that need sorting.
 
     ``texts`` are stretches of documents from the offset ``base``.
     """
-    segments = stored(map_batches(texts, partial(_segments, length=length, gram=gram), _SEGMENTS))
+    work = partial(_segments, length=length, gram=gram, cutter=cutter)
+    segments = stored(map_batches(texts, work, _SEGMENTS))
     # A hot anchor is certainly shared, so its segments need not meet to be counted.
     marked = HotKeys(segments, ["anchor"]).mark(segments)
     uses = F.sum(F.expr("IF(extent > size, 2, 1)"))
@@ -153,11 +198,11 @@ def _triage(texts: DataFrame, length: int, gram: int) -> tuple[DataFrame, DataFr
     return copied.selectExpr(*KEY, "start", "extent AS size"), stored(fetched.distinct())
 
 
-def _segments(batches: Batches, length: int, gram: int) -> Batches:
+def _segments(batches: Batches, length: int, gram: int, cutter: _Cutter) -> Batches:
     for batch in sized_batches(batches, "content"):
         content, offsets = flat_bytes(batch["content"])
         raw = content.tobytes()
-        for cut in cut_segments(content, offsets, length, gram):
+        for cut in cutter(content, offsets, length, gram):
             ends = cut.start + cut.size
             digests = _digests(raw, cut.start, ends).view(np.int64)
             # Periodic text is one segment over and over, and becomes one row of a greater extent.
@@ -217,6 +262,48 @@ def _repeats_in_shard(batches: Batches, length: int, gram: int, workspace: Works
         )
 
 
+def _word_repeats_in_shard(batches: Batches, words: int) -> Batches:
+    """Report the windows that have a twin. Those of a segment share its anchor, so form one run."""
+    places, digests = [], []
+    for batch in sized_batches(batches, "content"):
+        content, offsets = flat_bytes(batch["content"])
+        starts, ends = _word_windows(content, offsets, words)
+        segment = np.searchsorted(offsets, starts, "right") - 1
+        digests.append(_digests(content.tobytes(), starts, ends).view(f"V{_DIGEST_BYTES}").ravel())
+        shift = (batch["start"].to_numpy() - offsets[:-1])[segment]
+        places.append((batch.select(KEY), np.stack((segment, starts + shift, ends + shift))))
+    if not places:
+        return
+    _, code, counts = np.unique(np.concatenate(digests), return_inverse=True, return_counts=True)
+    twinned = counts[code] > 1
+
+    for keys, windows in places:
+        marks, twinned = np.split(twinned, [windows.shape[1]])
+        segment, starts, ends = windows[:, marks]
+        first = np.flatnonzero(np.diff(segment, prepend=-1))
+        yield pa.record_batch(
+            {
+                **{name: keys[name].take(segment[first]) for name in KEY},
+                "start": starts[first],
+                "size": np.maximum.reduceat(ends, first) - starts[first],
+            }
+        )
+
+
+def _word_windows(
+    content: np.ndarray, offsets: np.ndarray, words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts, in order, and ends of all windows, with and without punctuation at either end."""
+    whole, bare = word_bounds(content, offsets)
+    first_words = np.searchsorted(whole[:, 0], offsets)
+    first = ranges(first_words[:-1], np.diff(first_words) - words + 1)
+    last = first + words - 1
+    forms = [a[first, 0] << 32 | b[last, 1] for a, b in product((whole, bare), repeat=2)]
+    windows = np.sort(np.concatenate(forms))
+    windows = windows[np.diff(windows, prepend=-1) > 0]
+    return windows >> 32, windows & 0xFFFFFFFF
+
+
 def _abbreviated(segments: pa.RecordBatch, gram: int) -> np.ndarray:
     """Segments as separated symbols, with ``gram`` bytes of each anchor replaced by their hash."""
     content, offsets = flat_bytes(segments["content"])
