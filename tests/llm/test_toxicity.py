@@ -1,9 +1,13 @@
+import random
+import string
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, corpus, prose, read_rows, with_clashing_columns
 from tests.support import values
+from tillhouse.llm import toxicity
 from tillhouse.llm.positive_unlabelled import Examples, fit_classifier, risk_slopes
 from tillhouse.llm.queries import toxicity_scores
 from tillhouse.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
@@ -13,6 +17,11 @@ def ids(spark, numbers):
     return spark.createDataFrame([(number,) for number in numbers], "doc_id long")
 
 
+def random_words(count):
+    draw = random.Random(count)
+    return ["".join(draw.choices(string.ascii_lowercase, k=9)) for _ in range(count)]
+
+
 def test_the_prior_tells_a_pure_feature_from_an_ambiguous_one():
     # Feature 0 occurs in positives alone. Of the rows with feature 1, a fifth are positive.
     examples = Examples(np.arange(2), np.arange(2), np.array([40, 10, 0]), np.array([80, 100, 820]))
@@ -42,6 +51,42 @@ def test_unconfirmed_and_unseen_toxic_texts_are_found(spark):
     assert values(drop_toxic(docs, model)) == values(docs.where("doc_id < 7"))
 
 
+def test_a_rare_insult_is_found_among_over_100_000_more_frequent_terms(spark):
+    # "Grumblewort" and "snarfle" are insults made up for the test.
+    ordinary = " ".join(random_words(16_000))
+    toxic = [f"{ordinary} grumblewort"] * 7 + ["snarfle"] * 7
+    docs = corpus(spark, [*toxic, *[ordinary] * 14, *map(prose, range(250))])
+    model = train_toxicity(docs, ids(spark, range(13)), prior=0.05)
+    scores = model.score(pa.array(["snarfle", "grumblewort", ordinary]))
+    assert list(scores >= 0.5) == [True, True, False]
+
+
+def test_the_model_has_room_for_every_insult(spark, as_if_large):
+    # The insults are random letters, made up for the test.
+    insults = random_words(6_000)
+    docs = corpus(spark, [*[" ".join(insults)] * 7, *map(prose, range(133))])
+    model = train_toxicity(docs, ids(spark, range(6)), prior=0.05)
+    assert (model.score(pa.array(insults)) >= 0.5).all()
+
+
+def test_terms_come_from_confirmed_documents_outside_the_fitted_sample_too(spark):
+    # The insults are random letters, made up for the test.
+    insults = random_words(5)
+    docs = corpus(spark, [*insults * 4, *map(prose, range(380))])
+    model = train_toxicity(docs, ids(spark, range(20)), prior=0.05, max_positives=4)
+    assert set(insults) <= set(model.terms.to_pylist())
+
+
+def test_the_model_is_the_same_if_the_candidates_are_too_many_to_ship(spark, monkeypatch):
+    # "Snarfle" is an insult made up for the test.
+    docs = corpus(spark, [prose(number) + " snarfle" * (number < 10) for number in range(200)])
+    shipped = train_toxicity(docs, ids(spark, range(8)), prior=0.05)
+    monkeypatch.setattr(toxicity, "_MOST_SHIPPED_TERMS", 0)
+    joined = train_toxicity(docs, ids(spark, range(8)), prior=0.05)
+    assert "snarfle" in joined.terms.to_pylist() and joined.terms == shipped.terms
+    assert list(joined.weights) == list(shipped.weights)
+
+
 def test_without_confirmed_documents_every_score_is_the_prior(spark):
     model = train_toxicity(corpus(spark, []), ids(spark, [1]), prior=0.1)
     assert model.score(pa.array(ODD_TEXTS)) == pytest.approx([0.1] * len(ODD_TEXTS))

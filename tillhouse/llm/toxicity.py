@@ -6,13 +6,14 @@ fitted by positive-unlabelled learning. A text scores by its worst term, so an i
 by the length of the text around it.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import (
@@ -27,11 +28,14 @@ from tillhouse.llm.cluster import map_batches, stored
 from tillhouse.llm.corpus import KEY, texts_of, without
 from tillhouse.llm.optimization import sigmoid
 from tillhouse.llm.positive_unlabelled import Examples, fit_classifier, pooled
+from tillhouse.operators.joins import Lookup, look_up
 
 THRESHOLD = 0.5
 
 _STEM_SIZES = range(3, 10)
-_CANDIDATES_PER_TERM = 20
+# Up to so many candidates are sent to the tasks, which then count no other term. If there are more,
+# the tasks count all terms. The model is the same either way.
+_MOST_SHIPPED_TERMS = 1_000_000
 
 # Log odds that a term marks toxic text before its counts are seen, and below which it is given up.
 _PRIOR_ODDS, _HOPELESS = -7.5, -3.0
@@ -57,41 +61,45 @@ def train_toxicity(
     prior: float,
     max_positives: int = 50_000,
     max_unlabelled: int = 300_000,
-    max_terms: int = 5_000,
+    max_terms: int | None = None,
 ) -> ToxicityModel:
     """Learn from the ``doc_id`` values in ``confirmed``, and from the corpus as unlabelled text.
 
-    ``prior`` is the toxic share of the corpus. Terms are counted over all documents. The weights of
-    the best ``max_terms`` are fitted on samples of up to ``max_positives`` confirmed documents and
-    about ``max_unlabelled`` of all. Confirmed ids that are null, repeated or not in the corpus add
-    nothing. Without any confirmed document, every text gets the score ``prior``.
+    ``prior`` is the toxic share of the corpus. Every term of two or more confirmed documents is
+    judged by its counts over all of them and over the corpus. The model holds all terms that may
+    mark toxic text, or the likeliest ``max_terms`` if that is given. Their weights are fitted on
+    samples of up to ``max_positives`` confirmed documents and about ``max_unlabelled`` of all.
+
+    Confirmed ids that are null, repeated or not in the corpus add nothing. Without any confirmed
+    document, every text gets the score ``prior``.
     """
     if not 0 < prior < 1:
         raise ValueError("prior must be between 0 and 1")
     texts = texts_of(docs)
     ids = confirmed.select(F.col("doc_id").cast("bigint")).distinct()
-    ids = ids.orderBy(F.xxhash64("doc_id")).limit(max_positives)
-    positives = stored(texts.join(F.broadcast(ids), "doc_id", "left_semi").select("text"))
-    n_positives, n_documents = positives.count(), docs.count()
-    if not n_positives:
+    known = look_up(texts, Lookup(ids, ["doc_id"]), spread_by="text_hash", how="left_semi")
+    known = stored(known.select("doc_id", "text"))
+    n_known, n_documents = known.count(), docs.count()
+    if not n_known:
         return ToxicityModel(pa.array([], pa.string()), np.log([prior / (1 - prior)]))
 
-    common = _document_counts(positives).where("documents > 1").orderBy(F.desc("documents"), "term")
-    common = common.limit(_CANDIDATES_PER_TERM * max_terms).toArrow().sort_by("term")
-    candidates = common["term"].combine_chunks()
-    overall = _document_counts(texts, candidates).toArrow().sort_by("term")
-    odds = _marker_odds(
-        common["documents"].to_numpy(),
-        overall["documents"].to_numpy(),
-        prior,
-        confirmed_share=min(n_positives / (prior * n_documents), 0.9),
-    )
-    best = np.argsort(-odds, kind="stable")[: min(max_terms, np.count_nonzero(odds > _HOPELESS))]
-    terms = candidates.take(best)
-
+    candidates = stored(_document_counts(known).toDF("term", "confirmed").where("confirmed > 1"))
+    few = candidates.count() <= _MOST_SHIPPED_TERMS
+    shipped = candidates.select("term").toArrow()["term"].combine_chunks() if few else None
+    counts = candidates.join(_document_counts(texts, shipped).hint("merge"), "term")
+    confirmed_share = min(n_known / (prior * n_documents), 0.9)
+    odds = _marker_odds(F.col("confirmed"), F.col("documents"), prior, confirmed_share)
+    markers = counts.select("term", odds.alias("odds")).where(F.col("odds") > _HOPELESS)
+    if max_terms is not None:
+        markers = markers.orderBy(F.desc("odds"), "term").limit(max_terms)
+    best = markers.toArrow().sort_by([("odds", "descending"), ("term", "ascending")])
+    terms = best["term"].combine_chunks()
+
+    sampled = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_positives)
+    positives = known.join(F.broadcast(sampled), "doc_id", "left_semi")
     unlabelled = texts.where(F.pmod(F.xxhash64(*KEY), F.lit(n_documents)) < max_unlabelled)
     examples = _examples(positives, unlabelled, terms)
-    expected = np.append(np.arcsinh(odds[best]), _HOPELESS - 1)
+    expected = np.append(np.arcsinh(best["odds"].to_numpy()), _HOPELESS - 1)
     return ToxicityModel(terms, fit_classifier(examples, prior, expected))
 
 
@@ -120,26 +128,33 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _marker_odds(
-    confirmed: np.ndarray, overall: np.ndarray, prior: float, confirmed_share: float
-) -> np.ndarray:
+    confirmed: Column, overall: Column, prior: float, confirmed_share: float
+) -> Column:
     """Log odds that all documents with a term are toxic, given how many of them are confirmed."""
 
-    def likelihood(toxic_share: float) -> np.ndarray:
+    def likelihood(toxic_share: float) -> Column:
         rate = toxic_share * confirmed_share
-        return confirmed * np.log(rate) + (overall - confirmed) * np.log1p(-rate)
+        return confirmed * math.log(rate) + (overall - confirmed) * math.log1p(-rate)
 
-    return likelihood(1) - np.maximum(likelihood(prior) - _PRIOR_ODDS, likelihood(_AMBIGUOUS) - 1)
+    return likelihood(1) - F.greatest(likelihood(prior) - _PRIOR_ODDS, likelihood(_AMBIGUOUS) - 1)
 
 
 def _document_counts(texts: DataFrame, terms: pa.Array | None = None) -> DataFrame:
     """In how many ``documents`` each ``term`` occurs, of the given terms or else of all."""
 
-    def count(batches: Batches) -> Batches:
+    def count_given(batches: Batches) -> Batches:
+        counts = np.zeros(len(terms), np.int64)
+        for batch in sized_batches(batches, "text"):
+            counts += np.bincount(_occurrences(batch["text"], terms)[2], minlength=len(terms))
+        yield pa.record_batch({"term": terms, "documents": counts}).filter(counts > 0)
+
+    def count_all(batches: Batches) -> Batches:
         for batch in sized_batches(batches, "text"):
-            seen, _, term = _occurrences(batch["text"], terms)
+            seen, _, term = _occurrences(batch["text"])
             counts = np.bincount(term, minlength=len(seen))
-            yield pa.record_batch({"term": seen, "documents": counts}).filter(counts > 0)
+            yield pa.record_batch({"term": seen, "documents": counts})
 
+    count = count_all if terms is None else count_given
     partial_counts = map_batches(texts.select("text"), count, "term string, documents long")
     return partial_counts.groupBy("term").agg(F.sum("documents").alias("documents"))
 
