@@ -97,6 +97,14 @@ def test_distrust_flows_back_along_links_unless_trust_outweighs_it(spark, rules)
     ]
 
 
+def test_distrust_that_fans_out_thinly_still_reaches_the_host_where_it_joins(spark, rules):
+    fans = [f"fan{number}.test" for number in range(1000)]
+    rows = [(1, f"http://{fan}/", '<a href="//spam.net/">') for fan in fans]
+    rows.append((2, "http://hub.test/", "".join(f'<a href="//{fan}/">' for fan in fans)))
+    judged = judge_urls(pages(spark, rows), rules).where("verdict = 'block'")
+    assert values(judged, "host", "distrust") == [("hub.test", pytest.approx(0.85**2))]
+
+
 def test_scores_solve_the_pagerank_equations(spark):
     weights = np.random.default_rng(0).integers(0, 4, (8, 8)) * (1 - np.eye(8, dtype=int))
     edges = [(str(a), str(b), int(weights[a, b])) for a, b in zip(*weights.nonzero())]

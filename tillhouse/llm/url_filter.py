@@ -83,9 +83,11 @@ def host_trust(
     """The ``trust`` and ``distrust`` of each ``host`` that a seed reaches.
 
     ``edges`` have ``source``, ``target`` and ``weight``. Each seed starts with 1. In each round,
-    every host passes on ``damping`` times what it has just received, divided by weight, until no
-    host receives more than ``tolerance``. The totals are personalised PageRank up to a constant
-    factor, in a unit that does not shrink as seeds are added.
+    every host passes on ``damping`` times what it has just received, divided by weight, until all
+    hosts together receive no more than ``tolerance`` of either score. What is then still missing
+    from a score sums, over all hosts, to at most ``tolerance * damping / (1 - damping)``. The
+    totals are personalised PageRank up to a constant factor, in a unit that does not shrink as
+    seeds are added.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and tolerance above 0")
@@ -100,7 +102,7 @@ def host_trust(
     flows = pin(flows.select(*sender, "next", share.alias("share")))
 
     received = [Lookup(seeds.select(*sender).distinct().withColumn("mass", F.lit(1.0)), sender)]
-    while not received[-1].table.where(F.col("mass") > tolerance).isEmpty():
+    while _moving_mass(received[-1].table) > tolerance:
         passed = (
             look_up(flows, received[-1], spread_by="next", how="inner")
             .groupBy("verdict", F.col("next").alias("host"))
@@ -117,6 +119,12 @@ def host_trust(
     )
 
 
+def _moving_mass(received: DataFrame) -> float:
+    """The ``mass`` that all hosts together have received, of the verdict that has more."""
+    totals = received.groupBy("verdict").agg(F.sum("mass")).collect()
+    return max((mass or 0.0 for _, mass in totals), default=0.0)
+
+
 def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the ``best`` rule, or null, to distinct rows that have a ``host`` and a ``path``.
 
