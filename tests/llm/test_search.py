@@ -60,6 +60,27 @@ def test_pruning_skips_most_postings_and_changes_no_result(monkeypatch, pivot_sh
     assert sum(read) < listed / 2
 
 
+def test_queries_as_long_as_documents_skip_most_postings_too(monkeypatch):
+    draw = np.random.default_rng(0)
+    present = draw.random((1000, 2001)) < 20 / np.arange(21, 1021)[:, None]
+    impacts = present * draw.uniform(0.5, 2, present.shape)
+    searcher = ShardSearcher(
+        present.sum(axis=1), present.nonzero()[1], impacts[present], np.arange(2001)
+    )
+    read, plain_read = [], searcher._read
+    monkeypatch.setattr(searcher, "_read", lambda *a: read.append(a[2].sum()) or plain_read(*a))
+    idf = 2.0**32 * -np.log(present.mean(axis=1))
+    asked = [(own, idf[own], 0) for own in map(np.flatnonzero, present.T[:300])]
+
+    alone = [searcher.search(own, weights, 10) for own, weights, _ in asked]
+    assert sum(read) < sum(present[own].sum() for own, _, _ in asked) / 15
+    for (own, weights, _), *answers in zip(asked, alone, searcher.search_each(asked, 10)):
+        scores = np.rint(weights[:, None] * impacts[own]).sum(axis=0)
+        best = np.argsort(-scores, kind="stable")[:10]
+        for found, found_scores in answers:
+            assert (found.tolist(), found_scores.tolist()) == (best.tolist(), scores[best].tolist())
+
+
 def test_many_shards_and_rounds_merge_exactly(spark):
     ordinary = (prose(number, 5 + number, 300) for number in range(120))
     texts = [*ODD_TEXTS, *[prose(1)] * 9, *ordinary, prose(0, 60_000)]

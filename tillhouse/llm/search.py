@@ -202,10 +202,11 @@ def _search_block(
     ends = np.cumsum(queries["terms"].value_lengths().to_numpy())
     weights = queries["weights"].flatten().to_numpy()
     floors = queries["floor"].fill_null(0).to_numpy()
-    found = [
-        searcher.search(own[own >= 0], weight[own >= 0], k, floor)
+    known = (
+        (own[own >= 0], weight[own >= 0], floor)
         for own, weight, floor in zip(np.split(terms, ends), np.split(weights, ends), floors)
-    ]
+    )
+    found = list(searcher.search_each(known, k))
     query = owners(np.array([len(docs) for docs, _ in found]))
     docs, scores = map(np.concatenate, zip(*found))
     hits = {"doc_id": shard["doc_ids"].values.take(docs), "score": scores}

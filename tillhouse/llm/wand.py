@@ -1,121 +1,138 @@
 """Exact top-k BM25 within one shard of an inverted index, by block-max WAND.
 
 The method is that of Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes"
-(2011), with blocks aligned on document numbers so that NumPy can take many pivots at once.
-Documents are visited in order, in ever larger strides, and each stride raises the threshold for the
-next. In each block the lists' maxima are summed, densest list first. A block whose sum stays below
-the threshold is skipped. In the others, the pivot is the list at which the sum nears the threshold:
-only documents in lists from the pivot on can qualify, and the lists before it are merely probed,
-for those documents whose bound still reaches the threshold.
+(2011), with the same blocks of documents for all lists, so that one matrix product sums the block
+maxima for many queries. Blocks are tiny: a query as long as a document finds some match for nearly
+every term in a large block, and could skip none.
+
+A document whose bound stays below the threshold is skipped. Those with the highest bounds are
+scored first, to raise the threshold. For the rest, the lists' maxima are summed, densest list
+first, and the pivot is the list at which the sum nears the threshold. The lists before it are
+probed only for documents whose bound, after the lists from the pivot on, still reaches it.
 
 Each term's share of a score is rounded to a whole number, so that sums are exact in any order and
 equal documents tie exactly, in whichever shard they are.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
 import numpy as np
 
 from tillhouse.llm.batches import offsets_of, owners, ranges
 
-_BLOCK = 64
-_FIRST_STRIDE = 16
-_LONG_LIST = 8
+Query = tuple[np.ndarray, np.ndarray, float]
+"""Distinct terms, their weights, and the least score that is of interest."""
+
+Hits = tuple[np.ndarray, np.ndarray]
+"""Documents, the best first, and their scores."""
 
-# Probing costs more than reading, so the pivot comes once the bounds reach this share of the
-# threshold. Any share up to 1 gives the same result.
+_BLOCK = 2
+_LONG_SHARE = 1 / 16
+_CELLS_PER_POSTING = 4
+_STRIDE = 16
+_QUERIES_AT_ONCE = 256
+_LEADERS_PER_HIT = 3
+
+# A late pivot leaves too loose a bound to drop documents, so it comes once the maxima reach this
+# share of the threshold. Any share up to 1 gives the same result.
 _PIVOT_SHARE = 0.4
 
 
 class ShardSearcher:
     """Posting lists, one after another, as ascending ``docs`` with their ``impacts``.
 
-    ``tie_ranks`` orders documents of equal score. Lists with several postings per block get
-    the maximum, the members and the first posting of each block. Shorter ones are read whole.
+    ``tie_ranks`` orders documents of equal score. Long lists get a cell for each document and the
+    maximum of each block, in memory proportional to the postings. The others are read whole.
     """
 
     def __init__(
         self, sizes: np.ndarray, docs: np.ndarray, impacts: np.ndarray, tie_ranks: np.ndarray
     ) -> None:
         self._sizes, self._starts = sizes, offsets_of(sizes)[:-1]
-        self._docs, self._impacts, self._tie_ranks = docs.astype(np.intp), impacts, tie_ranks
-        self._blocks = -(-len(tie_ranks) // _BLOCK)
-
-        long = np.flatnonzero(sizes >= _LONG_LIST * self._blocks)
-        self._row = np.full(len(sizes), -1)
-        self._row[long] = np.arange(len(long))
+        self._docs, self._impacts = _strides(docs, np.intp), _strides(impacts, np.float64)
+        self._tie_ranks = tie_ranks
+        blocks = -(-len(tie_ranks) // _BLOCK)
+        self._places = blocks * _BLOCK
+
+        long = np.flatnonzero(sizes >= _LONG_SHARE * self._places)
+        long = long[np.argsort(-sizes[long])[: _CELLS_PER_POSTING * len(docs) // self._places]]
+        self._column = np.full(len(sizes), -1)
+        self._column[long] = np.arange(len(long))
         postings = ranges(self._starts[long], sizes[long])
-        cells = owners(sizes[long]) * self._blocks + docs[postings] // _BLOCK
-        opens = np.flatnonzero(np.diff(cells, prepend=-1))
-
-        def by_block(values: np.ndarray) -> np.ndarray:
-            table = np.zeros((len(long), self._blocks), values.dtype)
-            table.put(cells[opens], values)
-            return table
+        self._cells = np.zeros((self._places, len(long)))
+        self._cells[docs[postings], owners(sizes[long])] = impacts[postings]
 
-        self._first = by_block(postings[opens])
-        self._maxima = by_block(np.maximum.reduceat(impacts[postings], opens))
-        self._members = by_block(np.bitwise_or.reduceat(_bit(docs[postings]), opens))
+        maxima = self._cells.reshape(_BLOCK, blocks, len(long)).max(axis=0)
+        self._list_maxima = maxima.max(axis=0)
+        # Raised by more than single precision can lose in a sum, so that no bound is too low.
+        maxima *= 1 + (len(long) + 4) * 2.0**-23
+        self._block_maxima = maxima.astype(np.float32).T
 
-    def search(
-        self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float = 0
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float = 0) -> Hits:
         """The best ``k`` documents that score above 0 and at least ``floor``, and their scores."""
-        short = self._row[terms] < 0
-        scores = np.zeros(self._blocks * _BLOCK)
+        return next(self.search_each([(terms, weights, floor)], k))
+
+    def search_each(self, queries: Iterable[Query], k: int) -> Iterator[Hits]:
+        """As ``search`` for each query in turn, which is much faster than asking one by one."""
+        for group in batched(queries, _QUERIES_AT_ONCE):
+            # The spare last column takes the weights of the lists that have no blocks.
+            weighted = np.zeros((len(group), len(self._list_maxima) + 1), np.float32)
+            for own, (terms, weights, _) in zip(weighted, group):
+                own[self._column[terms]] = weights
+            for query, bounds in zip(group, weighted[:, :-1] @ self._block_maxima):
+                yield self._best(query, bounds, k)
+
+    def _best(self, query: Query, block_bounds: np.ndarray, k: int) -> Hits:
+        terms, weights, floor = query
+        short = self._column[terms] < 0
+        scores = np.zeros(self._places)
         self._read(scores, self._starts[terms[short]], self._sizes[terms[short]], weights[short])
+
+        bounds = (scores.reshape(_BLOCK, -1) + block_bounds.astype(np.float64)).ravel()
+        threshold, rounding = max(floor, 1), len(terms)
+        docs = np.flatnonzero(bounds > max(threshold - rounding, 0))
+        if not len(docs):
+            return docs, scores[docs]
         terms, weights = terms[~short], weights[~short]
         order = np.argsort(weights / self._sizes[terms])
-        rows, weights = self._row[terms[order]], weights[order]
-
-        best, threshold = np.empty(0, np.int64), max(floor, 1)
-        first, end = 0, self._blocks if floor else _FIRST_STRIDE
-        while first < self._blocks:
-            best = np.append(best, self._visit(slice(first, end), rows, weights, scores, threshold))
-            best = best[np.lexsort((self._tie_ranks[best], -scores[best]))[:k]]
-            if len(best) == k:
-                threshold = scores[best[-1]]
-            first, end = end, 16 * end
+        columns, weights = self._column[terms[order]], weights[order]
+
+        if len(docs) > 2 * (leading := _LEADERS_PER_HIT * k):
+            leaders = docs[np.argpartition(bounds[docs], -leading)[-leading:]]
+            reached = scores[leaders] + self._probe(leaders, columns, weights)
+            threshold = max(threshold, np.sort(reached)[-k])
+            docs = docs[bounds[docs] > threshold - rounding]
+
+        before = np.append(0, np.cumsum(np.rint(weights * self._list_maxima[columns])))
+        pivot = np.searchsorted(before[1:], _PIVOT_SHARE * threshold)
+        for lists, unread in ((slice(pivot, None), before[pivot]), (slice(pivot), 0)):
+            scores[docs] += self._probe(docs, columns[lists], weights[lists])
+            docs = docs[scores[docs] + unread >= threshold]
+        best = docs[np.lexsort((self._tie_ranks[docs], -scores[docs]))[:k]]
         return best, scores[best]
 
-    def _visit(
-        self, blocks: slice, rows: np.ndarray, weights: np.ndarray, scores: np.ndarray, least: float
-    ) -> np.ndarray:
-        """The documents in some blocks that score at ``least`` so much. Completes their scores."""
-        so_far = scores.reshape(-1, _BLOCK)[blocks]
-        bounds = np.zeros((len(rows) + 1, len(so_far)))
-        np.cumsum(np.rint(weights[:, None] * self._maxima[rows, blocks]), axis=0, out=bounds[1:])
-        live = bounds[-1] + so_far.max(axis=1) >= least
-        read = live & (bounds[1:] >= _PIVOT_SHARE * least)
-
-        sizes = np.bitwise_count(self._members[rows, blocks][read])
-        weighted = np.broadcast_to(weights[:, None], read.shape)[read]
-        self._read(scores, self._first[rows, blocks][read], sizes, weighted)
-
-        pivot = len(rows) - np.count_nonzero(read, axis=0)
-        unread = bounds[pivot, np.arange(len(pivot))]
-        hopeful = np.flatnonzero(so_far >= (least - unread)[:, None])
-        probes = pivot[hopeful // _BLOCK]
-        hopeful += blocks.start * _BLOCK
-        lists = ranges(np.zeros_like(probes), probes)
-        self._probe(scores, hopeful.repeat(probes), rows[lists], weights[lists])
-        return hopeful[scores[hopeful] >= least]
-
     def _read(
         self, scores: np.ndarray, starts: np.ndarray, sizes: np.ndarray, weights: np.ndarray
     ) -> None:
-        postings = ranges(starts, sizes)
-        shares = self._impacts.take(postings)
-        shares *= weights.repeat(sizes)
-        np.add.at(scores, self._docs.take(postings), np.rint(shares, out=shares))
-
-    def _probe(
-        self, scores: np.ndarray, docs: np.ndarray, rows: np.ndarray, weights: np.ndarray
-    ) -> None:
-        cells, bit = rows * self._blocks + docs // _BLOCK, _bit(docs)
-        members = self._members.take(cells)
-        found = np.flatnonzero(members & bit)
-        postings = self._first.take(cells[found]) + np.bitwise_count((members & (bit - 1))[found])
-        np.add.at(scores, docs[found], np.rint(weights[found] * self._impacts.take(postings)))
-
-
-def _bit(docs: np.ndarray) -> np.ndarray:
-    return np.uint64(1) << (docs & (_BLOCK - 1)).astype(np.uint64)
+        """Add whole lists to the scores. What a last stride holds beyond its list weighs 0."""
+        strides = -(-sizes // _STRIDE)
+        offsets = _STRIDE * offsets_of(strides)
+        firsts = (starts - offsets[:-1]).repeat(strides) + np.arange(0, offsets[-1], _STRIDE)
+        factors, lengths = np.zeros((len(sizes), 2)), np.empty((len(sizes), 2), np.intp)
+        factors[:, 0], lengths[:, 0], lengths[:, 1] = weights, sizes, _STRIDE * strides - sizes
+        shares = self._impacts[firsts].view(np.float64)
+        shares *= factors.repeat(lengths.ravel())
+        np.add.at(scores, self._docs[firsts].view(np.intp), np.rint(shares, out=shares))
+
+    def _probe(self, docs: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What some long lists add to the score of each document."""
+        shares = self._cells.take(docs[:, None] * self._cells.shape[1] + columns)
+        shares *= weights
+        return np.rint(shares, out=shares).sum(axis=1)
+
+
+def _strides(values: np.ndarray, kind: type) -> np.ndarray:
+    """For each place, the stride of values from there on as one item, which is copied at once."""
+    padded = np.concatenate((values, np.zeros(_STRIDE, values.dtype)), dtype=kind)
+    return np.ndarray(len(values), f"V{_STRIDE * padded.itemsize}", padded, strides=padded.strides)
