@@ -1,32 +1,48 @@
 """What Python tasks need on a cluster: this package's code, and files that all machines share."""
 
+import ctypes
 import io
 import re
+import sys
 import threading
 import zipfile
 from collections.abc import Callable
 from contextvars import Context
 from pathlib import Path
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.execution import scratch_folder, scratch_scope, snapshot
-from tillhouse.llm.batches import Batches
+from tillhouse.llm.batches import BATCH_BYTES, Batches
 from tillhouse.session import overridden
 from tillhouse.sources.folders import Folder
 
 _PACKAGE = Path(__file__).parents[1]
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that uses this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: work(batches), schema)
+    """``mapInArrow`` for a function that uses this package, sparing with memory beside the heap.
+
+    Spark sends ten thousand texts at once, which are held several times over on their way. So a
+    session that has no byte limit of its own for Arrow batches is given one, and keeps it.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+    def task(batches: Batches) -> Batches:
+        yield from work(batches)
+        _release_memory()
+
+    return rows.mapInArrow(task, schema)
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -73,3 +89,10 @@ def ship_package(spark: SparkSession) -> None:
         folder.write("tillhouse-tasks.zip", content.getvalue())
         context.addPyFile(f"{folder.path}/tillhouse-tasks.zip")
         _shipped_to.add(context.applicationId)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back. A worker is reused, and Arrow and NumPy each keep their own peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
