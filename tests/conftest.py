@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import awkward
 from tillhouse.plans.warehouse import scratch_warehouse
@@ -78,3 +79,26 @@ def plans(spark, monkeypatch):
     for name in ("checkpoint", "toArrow"):
         monkeypatch.setattr(frames, name, recording(getattr(frames, name)))
     return seen
+
+
+@pytest.fixture
+def shuffled_lines(spark, monkeypatch):
+    """Per write, how many whole order lines are shuffled. Only a few keys fit a broadcast."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def shuffled(node):
+        whole = node.nodeName() == "Exchange" and "product_name" in node.schema().catalogString()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if whole else 0
+        below = node.children()
+        return own + sum(shuffled(below.apply(at)) for at in range(below.size()))
+
+    def record(writer, *given, **named):
+        with overridden(writer._df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            plan = writer._df.select("*")._jdf.queryExecution().executedPlan()
+            plan.execute().count()
+        counts.append(shuffled(plan))
+        write(writer, *given, **named)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "200"}):
+        yield counts

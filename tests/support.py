@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from tillhouse.schema import ORDER_COLUMNS, ORDER_LINE, RAW_LINE
+from tillhouse.schema import LINE_VERSION, ORDER_COLUMNS, ORDER_LINE, RAW_LINE
 from tillhouse.verification import expected_sql
 
 _ARROW_TYPES = {
@@ -78,6 +78,13 @@ def lines_frame(spark, rows):
     return frame(spark, ORDER_LINE, rows)
 
 
+def many_versions(spark, first, count, **changes):
+    """One version each of consecutive lines, whose ``bronze_id`` is their ``row_id``."""
+    ids = spark.range(first, first + count).selectExpr("id AS bronze_id", "id AS row_id")
+    rest = frame(spark, LINE_VERSION, [version(0, 0, **changes)]).drop(*ids.columns)
+    return ids.crossJoin(rest.hint("broadcast")).select(*LINE_VERSION).coalesce(1)
+
+
 def values(rows, *columns):
     """The rows as sorted tuples, of the given columns or else all."""
     return sorted(map(tuple, rows.select(*columns or ["*"]).collect()), key=_sort_key)

@@ -93,6 +93,12 @@ def matching_rows(
     return look_up(stored, keys, spread_by=spread_by, how="left_semi")
 
 
+def shared_keys(stored: DataFrame, arriving: DataFrame, key: Sequence[str]) -> Lookup:
+    """The distinct keys that both a large table and some arriving rows have. Only keys move."""
+    found = matching_rows(stored.select(*key), arriving, key, spread_by=key[0])
+    return Lookup(found.distinct(), key)
+
+
 def within_bounds(stored: DataFrame, arriving: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows between the least and greatest arriving keys. Scans push this filter down."""
     bounds = arriving.agg(*(F.array(F.min(name), F.max(name)) for name in key)).first()

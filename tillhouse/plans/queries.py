@@ -63,9 +63,12 @@ def merge_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the history is merged into the existing lines, with what befell each row."""
     with scratch_warehouse(spark) as warehouse:
         silver.import_silver(warehouse, ORDER_LINES.read(spark, data_dir))
+        stamp = F.col("dwh_create_date")
+        newest = warehouse.table(SILVER).read().agg(F.max(stamp).cast("string")).first()[0]
         actions = silver.merge_silver(warehouse, ORDER_HISTORY.read(spark, data_dir))
-        merged = warehouse.table(SILVER).read().select(*ORDER_COLUMNS)
-    return with_actions(merged, actions, ["row_id"])
+        merged = warehouse.table(SILVER).read()
+    written = stamp > F.lit(newest).cast("timestamp_ntz")
+    return with_actions(merged, actions, ["row_id"], written).select(*ORDER_COLUMNS, "action")
 
 
 def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Insert, update and delete by key, for Parquet tables, which have no ``MERGE``."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently, pin, snapshot
-from tillhouse.operators.joins import Lookup, look_up, matching_rows
+from tillhouse.operators.joins import Lookup, look_up, shared_keys, within_bounds
 from tillhouse.sources.tables import Draft, Table
 
 INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
@@ -26,6 +27,7 @@ def merge_into(
     returned, and only the partitions that gain or lose a row are written again.
 
     The key must not be null. The table is searched only between the least and the greatest key.
+    While the keys that it already has fit a broadcast, new rows are shuffled only to be written.
     """
     actions, drafts = draft_merge(table, changes, key, compared, delete_when)
     for draft in drafts:
@@ -46,39 +48,51 @@ def draft_merge(
     changes = snapshot(changes)
     values = F.struct(*(compared or table.schema))
     partition = F.col(table.partition_by) if table.partition_by else F.lit(0)
+    deletes = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
 
-    replaced = matching_rows(stored, changes, key, spread_by=key[0]).select(
+    def among(rows: DataFrame, keys: Lookup) -> DataFrame:
+        return look_up(rows, keys, spread_by=key[0], how="left_semi")
+
+    def outside(rows: DataFrame, keys: Lookup) -> DataFrame:
+        return look_up(rows, keys, spread_by=key[0], how="left_anti")
+
+    known = shared_keys(stored, changes, key)
+    replaced = among(within_bounds(stored, known.table, key), known).select(
         *key, values.alias("_old_values"), partition.alias("_old_partition")
     )
+    if known.fits_broadcast:
+        paired = among(changes, known).join(replaced, key)
+        paired = paired.unionByName(outside(changes, known), allowMissingColumns=True)
+    else:
+        paired = changes.join(replaced, key, "left")
     exists = F.col("_old_values").isNotNull()
     action = (
-        F.when(F.lit(False) if delete_when is None else delete_when, F.when(exists, DELETED))
+        F.when(deletes, F.when(exists, DELETED))
         .when(~exists, INSERTED)
         .when(values != F.col("_old_values"), UPDATED)
     )
     actions = snapshot(
-        changes.join(replaced, key, "left")
-        .select(
+        paired.select(
             *key,
             action.alias("action"),
             F.array("_old_partition", F.when(action != DELETED, partition)).alias("_partitions"),
-        )
-        .where(F.col("action").isNotNull())
+        ).where(F.col("action").isNotNull())
     )
 
     partitions = actions.select(F.explode("_partitions")).dropna().distinct()
-    touched, leaving = concurrently(
+    outdated = actions.where(F.col("action") != INSERTED).select(key)
+    touched, leaving, idle = concurrently(
         table.spark,
         [
             lambda: [row[0] for row in partitions.collect()],
-            lambda: Lookup(actions.where(F.col("action") != INSERTED).select(key), key),
+            lambda: Lookup(outdated, key),
+            lambda: Lookup(known.table.join(outdated.hint("merge"), key, "left_anti"), key),
         ],
     )
     drafts = []
     if touched:
-        affected = stored.where(partition.isin(touched))
-        kept = look_up(affected, leaving, spread_by=key[0], how="left_anti")
-        added = changes.join(actions.where(F.col("action") != DELETED), key, "left_semi")
+        kept = outside(stored.where(partition.isin(touched)), leaving)
+        added = outside(changes.where(~deletes).dropna(subset=key), idle)
         drafts.append(table.draft(kept.unionByName(added.select(*table.schema)), touched))
     return actions.select(*key, "action"), drafts
 
@@ -89,6 +103,20 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     table.replace(table.read().join(rows, list(key), "left_anti").unionByName(rows))
 
 
-def with_actions(rows: DataFrame, actions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Label every row of a merged table with what the merge did to it."""
-    return rows.join(actions, list(key), "left").fillna({"action": UNCHANGED})
+def with_actions(
+    rows: DataFrame, actions: DataFrame, key: Sequence[str], written: Column | None = None
+) -> DataFrame:
+    """Label every row of a merged table with what the merge did to it.
+
+    ``written`` is a condition that no row met before the merge, such as having a later stamp. If it
+    finds all that the merge wrote, only the keys of the rarer action need looking up, which often
+    spares shuffling the table.
+    """
+    counts = Counter(dict(actions.groupBy("action").count().collect()))
+    if written is None or rows.where(written).count() != counts[INSERTED] + counts[UPDATED]:
+        return rows.join(actions, list(key), "left").fillna({"action": UNCHANGED})
+    rare, usual = sorted((INSERTED, UPDATED), key=lambda action: counts[action])
+    marks = actions.where(F.col("action") == rare).selectExpr(*key, "true AS _is_rare")
+    action = F.when(F.col("_is_rare"), rare).when(written, usual).otherwise(UNCHANGED)
+    marked = look_up(rows, Lookup(marks, key), spread_by=key[0])
+    return marked.select(*rows.columns, action.alias("action"))
