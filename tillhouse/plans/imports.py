@@ -3,7 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.execution import snapshot
+from tillhouse.operators.joins import look_up, shared_keys
 from tillhouse.operators.rules import PRIMARY_KEY, Constraints, ConstraintViolation, all_of
 from tillhouse.plans.audit import LoadResult, logged
 from tillhouse.plans.bronze import import_history
@@ -47,3 +50,16 @@ def offer_import(warehouse: Warehouse, layer: str, rows: DataFrame) -> ImportRes
             append(warehouse, rows)
             results.append(LoadResult(None, offered, offered, 0))
     return ImportResult("refused" if broken else "imported", offered, *kinds)
+
+
+def unstored_rows(warehouse: Warehouse, layer: str, rows: DataFrame) -> DataFrame:
+    """The rows whose key ``bronze`` or ``silver`` does not have yet, to be offered to it.
+
+    An import reads its rows several times. They are shuffled only if the keys to leave out are too
+    many to broadcast, and then just once.
+    """
+    spec, _ = IMPORTS[layer]
+    key = spec.constraints.key
+    taken = shared_keys(warehouse.table(spec).read(), rows, [key])
+    unstored = look_up(rows, taken, spread_by=F.xxhash64(*rows.columns), how="left_anti")
+    return unstored if taken.fits_broadcast else snapshot(unstored)
