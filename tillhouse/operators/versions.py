@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.hot_keys import PARTS, HotKeys
+from tillhouse.operators.joins import Lookup, look_up
 from tillhouse.operators.ordering import RANGE, sorted_ranges
 
 
@@ -25,6 +26,20 @@ def latest_per_key(
     return grouped.select(*own, *extras)
 
 
+def latest_by_id(versions: DataFrame, key: Sequence[str], version: str) -> tuple[DataFrame, int]:
+    """The rows of ``latest_per_key`` and their number, where ``version`` is a unique integer.
+
+    Only keys and ids are aggregated, into a bitmap of the latest ids that filters the stored rows
+    where they lie. They are shuffled once if the ids are too many or too scattered to broadcast.
+    """
+    word, bit = F.shiftright(version, 6), F.expr(f"shiftleft(1L, int({version} & 63))")
+    ids = versions.groupBy(*key).agg(F.max(version).alias(version))
+    bitmap = Lookup(ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")), ["_word"])
+    marked = look_up(versions.withColumn("_word", word), bitmap, spread_by=version, how="inner")
+    latest = marked.where(bit.bitwiseAND(F.col("_bits")) != 0).drop("_word", "_bits")
+    return latest, bitmap.table.agg(F.zeroifnull(F.sum(F.bit_count("_bits")))).first()[0]
+
+
 def chain_versions(
     versions: DataFrame,
     key: str,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.execution import concurrently, pin, scratch_scope
 from tillhouse.functions.calendar import month_key
 from tillhouse.operators.rules import check_constraints
+from tillhouse.operators.versions import latest_by_id
 from tillhouse.plans.audit import LoadResult, last_success, logged
 from tillhouse.plans.cleansing import (
     cleanse,
@@ -40,7 +41,7 @@ def load_silver(
     with logged(warehouse, "silver", {batch_no: None}) as results:
         new = _unreflected(warehouse, history, through_load, options)
         if new is None:
-            counts = rebuild_silver(warehouse, history, options)
+            counts = rebuild_silver(warehouse, history, options, is_bronze=True)
         else:
             counts = _catch_up(warehouse, new, options)
         basis = _basis(warehouse, options)
@@ -49,26 +50,37 @@ def load_silver(
 
 
 def rebuild_silver(
-    warehouse: Warehouse, history: DataFrame, options: LoadOptions = DEFAULT_OPTIONS
+    warehouse: Warehouse,
+    history: DataFrame,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    is_bronze: bool = False,
 ) -> LoadResult:
     """Replace silver with the valid latest versions of a history, without writing to the load log.
 
     The new rows are checked once more, as they were stored, before they replace the old ones. On a
     ``ConstraintViolation`` silver stays as it was.
+
+    ``is_bronze`` vouches that the history meets bronze's constraints. Its ids then name the latest
+    versions, which spares sorting and shuffling whole rows to find them.
     """
-    latest = latest_versions(history.select("bronze_id", *ORDER_COLUMNS), F.count("*").alias("n"))
-    seen = Observation()
-    counted = latest.observe(seen, F.sum("n").alias("versions"), F.count("row_id").alias("lines"))
-    lines = _stamped(cleanse(counted, options.ignore_case))
+    versions, seen = history.select("bronze_id", *ORDER_COLUMNS), Observation()
+    if is_bronze:
+        latest, known_lines = latest_by_id(versions, ["row_id"], "bronze_id")
+    else:
+        latest = latest_versions(versions, F.count("*").alias("n")).observe(
+            seen, F.sum("n").alias("versions"), F.count("row_id").alias("lines")
+        )
+    lines = _stamped(cleanse(latest, options.ignore_case))
     draft, read = concurrently(
         warehouse.spark, [lambda: _table(warehouse, options).draft(lines), history.count]
     )
     written = draft.checked_rows
-    # A pass without output leaves no counts, and a task that ran twice has counted twice.
-    if written and seen.get["versions"] == read:
-        known_lines = seen.get["lines"]
-    else:
-        known_lines = history.agg(F.count_distinct("row_id")).first()[0]
+    if not is_bronze:
+        # A pass without output leaves no counts, and a task that ran twice has counted twice.
+        if written and seen.get["versions"] == read:
+            known_lines = seen.get["lines"]
+        else:
+            known_lines = history.agg(F.count_distinct("row_id")).first()[0]
     draft.publish()
     return LoadResult(rows_read=read, rows_written=written, rows_rejected=known_lines - written)
 
