@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, line, values, version, write_csv
+from tests.support import frame, line, many_versions, values, version, write_csv
 from tillhouse.datasets import ORDER_HISTORY, ORDER_LINES, STORED_DIMENSIONS
 from tillhouse.execution import shared_folder
 from tillhouse.operators.rules import check_constraints
@@ -72,6 +72,18 @@ def test_streamed_silver_equals_a_rebuild(warehouse, feed):
     assert values(streamed) == values(cleanse(latest_versions(history)), *streamed.columns)
 
 
+def test_a_few_late_versions_cost_no_shuffle_of_a_batch(spark, warehouse, tmp_path, shuffled_lines):
+    first = frame(spark, LINE_VERSION, [version(5000, 1, sales=5), version(-1, 2, sales=7)])
+    for batch in (first, many_versions(spark, 0, 1000)):
+        batch.write.parquet(str(tmp_path), mode="append")
+        arriving = watch_parquet(spark, str(tmp_path), LINE_VERSION)
+        layers.versions_to_silver(warehouse, arriving).awaitTermination()
+
+    streamed = values(layers.streamed_silver(warehouse), "row_id", "bronze_id", "sales")
+    assert streamed == [(1, 5000, 5) if n == 1 else (n, n, 100) for n in range(1000)]
+    assert 2000 < sum(shuffled_lines) < 2020
+
+
 def test_customer_value_equals_totals_over_rebuilt_silver(warehouse, feed):
     history = feed(customer_value.track_customer_value, ORDER_HISTORY)
     expected = (

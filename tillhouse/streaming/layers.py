@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.execution import snapshot
-from tillhouse.operators.joins import matching_rows
+from tillhouse.operators.joins import Lookup, look_up, matching_rows
 from tillhouse.plans.audit import finished_batches, logged
 from tillhouse.plans.batches import number_delivery
 from tillhouse.plans.bronze import FILE_ORDER, load_bronze
@@ -86,7 +86,9 @@ def versions_to_silver(
         newest = newest.withColumnRenamed("bronze_id", "applied_id")
         # An equal id means that this micro-batch is being repeated, and must be finished.
         wins = "applied_id IS NULL OR bronze_id >= applied_id"
-        winners = snapshot(arrived.join(newest, "row_id", "left").where(wins))
+        contested = arrived.select("row_id", "bronze_id").join(newest.hint("merge"), "row_id")
+        losers = Lookup(contested.where(f"({wins}) IS NOT TRUE").select("row_id"), ["row_id"])
+        winners = look_up(arrived, losers, spread_by="bronze_id", how="left_anti")
         applied.replace(winners.withColumn("epoch", F.lit(epoch)), [epoch])
         merge_latest(warehouse, winners, options)
         fold_aged(applied, ["row_id"], fold_every, _newest)
