@@ -25,6 +25,20 @@ def brute_force(rows, length):
         yield doc_id, len(text), len(re.findall(b"x+", covered)), kept
 
 
+def in_repeated_words(encoded, words):
+    """The row and offset of each byte in a window of ``words`` words that occurs twice."""
+    places = defaultdict(set)
+    for row, text in enumerate(encoded):
+        whole = list(re.finditer(rb"\S+", text))
+        letters = re.compile(rb"[a-zA-Z0-9\x80-\xff](.*[a-zA-Z0-9\x80-\xff])?")
+        forms = [(word, letters.search(text, *word.span()) or word) for word in whole]
+        for firsts, lasts in zip(forms, forms[words - 1 :]):
+            for first, last in product(firsts, lasts):
+                places[text[first.start() : last.end()]].add((row, first.start(), last.end()))
+    twins = (place for found in places.values() if len(found) > 1 for place in found)
+    return {(row, at) for row, start, end in twins for at in range(start, end)}
+
+
 def assert_like_brute_force(spark, rows, length, **options):
     docs = with_clashing_columns(corpus(spark, rows))
     found = values(remaining_bytes(docs, repeated_spans(docs, length, **options)))
@@ -64,16 +78,8 @@ def test_word_spans_match_a_count_of_all_windows(spark, shard_bytes):
     draw, words = random.Random(2), ["a ", "é ", "(a ", "é. ", "- ", "a\n"]
     texts = ["".join(draw.choices(words, [9, 9, 1, 1, 1, 1], k=size)) for size in range(45)]
     rows = [*enumerate([*ODD_TEXTS, *texts, "x y " * 40_000]), *[(None, prose(4, 12))] * 2]
-    encoded, places = [(text or "").encode() for _, text in rows], defaultdict(set)
-    for row, text in enumerate(encoded):
-        whole = list(re.finditer(rb"\S+", text))
-        letters = re.compile(rb"[a-zA-Z0-9\x80-\xff](.*[a-zA-Z0-9\x80-\xff])?")
-        forms = [(word, letters.search(text, *word.span()) or word) for word in whole]
-        for firsts, lasts in zip(forms, forms[8:]):
-            for first, last in product(firsts, lasts):
-                places[text[first.start() : last.end()]].add((row, first.start(), last.end()))
-    twins = (place for found in places.values() if len(found) > 1 for place in found)
-    gone = {(row, at) for row, start, end in twins for at in range(start, end)}
+    encoded = [(text or "").encode() for _, text in rows]
+    gone = in_repeated_words(encoded, 9)
     expected = [
         (rows[row][0], bytes(byte for at, byte in enumerate(text) if (row, at) not in gone))
         for row, text in enumerate(encoded)
@@ -100,8 +106,31 @@ def test_an_empty_corpus_has_no_spans(spark):
 
 
 def test_the_query_matches_a_count_of_all_windows(spark, small_data):
-    expected = brute_force(read_rows(small_data, "documents", "doc_id", "text"), 400)
+    rows = sorted(read_rows(small_data, "documents", "doc_id", "text"))
+    covered = in_repeated_words([(text or "").encode() for _, text in rows], 51)
+    sizes = Counter(row for row, _ in covered)
+    runs = Counter(row for row, at in covered if (row, at - 1) not in covered)
     assert values(repeated_passages(spark, small_data)) == [
         (doc_id, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in sorted(expected)
+        + (sizes[row], runs[row])
+        for row, (doc_id, size, spans, kept) in enumerate(brute_force(rows, 400))
+    ]
+
+
+def test_the_query_reports_passages_of_51_words_that_are_too_short_to_remove(spark, tmp_path):
+    one, other, fifty, long_word = prose(1, 51), prose(2, 60), prose(3, 50), "é" * 200
+    assert len(one) < len(other) < 400
+    cases = [
+        (1, f"a {one} b {other} c", (0, len(one) + len(other), 2)),
+        (1, f"d {fifty} e", (0, 0, 0)),
+        (2, f"f {fifty} g", (0, 0, 0)),
+        (None, f"h {one} i", (0, len(one), 1)),
+        *[(3, other, (0, len(other), 1))] * 2,
+        *[(4, long_word, (400, 0, 0))] * 2,
+        (5, None, (0, 0, 0)),
     ]
+    corpus(spark, [case[:2] for case in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+    report = repeated_passages(spark, str(tmp_path))
+    found = values(report, "doc_id", "n_bytes", "n_removed", "n_word_span_bytes", "n_word_spans")
+    expected = [(doc_id, len((text or "").encode()), *counts) for doc_id, text, counts in cases]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)

@@ -8,7 +8,7 @@ from tillhouse.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES, in_fold
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.language_model import PieceModel, adapt_scores, count_words, score_documents
 from tillhouse.llm.packing import pack_documents
-from tillhouse.llm.repeats import remaining_bytes, repeated_spans
+from tillhouse.llm.repeats import measure_repeats, repeated_spans, repeated_word_spans
 from tillhouse.llm.search import build_index, search
 from tillhouse.llm.simhash import near_duplicate_groups
 from tillhouse.llm.token_files import read_token_files, write_token_files
@@ -92,12 +92,19 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and what is left."""
+    """How much of each document lies in 400-byte strings that occur twice, and what is left.
+
+    A repeated passage of over 50 words often has fewer bytes, and then stays. The last two columns
+    measure all such passages, whatever their size.
+    """
     docs = DOCUMENTS.read(spark, data_dir)
-    return remaining_bytes(docs, repeated_spans(docs, length=400)).selectExpr(
+    word_spans = repeated_word_spans(docs, words=51)
+    return measure_repeats(docs, repeated_spans(docs, length=400), word_spans).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "n_word_span_bytes",
+        "n_word_spans",
     )

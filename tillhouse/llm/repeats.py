@@ -100,12 +100,23 @@ def united_spans(*spans: DataFrame) -> DataFrame:
 
 def remaining_bytes(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, ``n_spans``, and the very bytes ``kept`` outside them."""
-    joined = with_results(docs, spans).withColumn("content", _content())
-    return joined.select(
-        "doc_id",
-        F.length("content").cast("bigint").alias("n_bytes"),
-        F.zeroifnull(F.array_size("starts")).cast("bigint").alias("n_spans"),
-        F.coalesce(_outside_spans().cast("binary"), "content").alias("kept"),
+    return _remaining(with_results(docs, spans))
+
+
+def measure_repeats(docs: DataFrame, spans: DataFrame, word_spans: DataFrame) -> DataFrame:
+    """As ``remaining_bytes``, followed by each row's ``n_word_span_bytes`` and ``n_word_spans``.
+
+    ``word_spans`` are measured in full, also where they overlap ``spans``, and are not cut.
+    """
+    totals = word_spans.selectExpr(
+        *KEY,
+        "aggregate(arrays_zip(starts, ends), 0L, (n, run) -> n + run.ends - run.starts) AS size",
+        "bigint(array_size(starts)) AS runs",
+    )
+    return _remaining(
+        join_null_safe(with_results(docs, spans), totals.hint("merge"), KEY, "left"),
+        F.zeroifnull("size").alias("n_word_span_bytes"),
+        F.zeroifnull("runs").alias("n_word_spans"),
     )
 
 
@@ -334,6 +345,16 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
     )
 
 
+def _remaining(joined: DataFrame, *more: Column) -> DataFrame:
+    return joined.withColumn("content", _content()).select(
+        "doc_id",
+        F.length("content").cast("bigint").alias("n_bytes"),
+        F.zeroifnull(F.array_size("starts")).cast("bigint").alias("n_spans"),
+        F.coalesce(_outside_spans().cast("binary"), "content").alias("kept"),
+        *more,
+    )
+
+
 def _content() -> Column:
     return F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
 
